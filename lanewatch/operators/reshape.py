@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,14 +108,14 @@ def flatten_ports(records: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_metrics(records: DataFrame) -> DataFrame:
-    """Eighteen ``(lane_type, metric, value)`` rows per record, null values included."""
+def unpivot_metrics(records: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """A ``(lane_type, metric, value)`` row per record, standard lane and metric, even if null."""
     cells = []
     for slot in STANDARD_SLOTS:
         values = _lane_values(slot)
-        for metric in METRICS:
+        for metric in metrics:
             cells += [values["lane_type"], F.lit(metric), values[metric]]
-    long_rows = F.stack(F.lit(len(STANDARD_SLOTS) * len(METRICS)), *cells)
+    long_rows = F.stack(F.lit(len(STANDARD_SLOTS) * len(metrics)), *cells)
     return records.select(
         "pull_id", "port_pos", "port_number", long_rows.alias("lane_type", "metric", "value")
     )

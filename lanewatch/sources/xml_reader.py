@@ -2,7 +2,7 @@
 
 ``from_xml`` cannot decide whether a pull may be loaded, because it accepts text after the root
 element. It also finds records at one fixed depth only, and loses leaves when a block is repeated.
-Each function here gives null for a document that is not well-formed.
+Each reader here gives null for a document that is not well-formed.
 """
 
 from __future__ import annotations
@@ -79,6 +79,11 @@ def _parse(column: str, read: Callable[[Element], object], result: DataType) ->
     return parse_xml.asNondeterministic()(F.col(column).cast("binary"))
 
 
+def is_well_formed(column: str) -> Column:
+    """Whether the text is exactly one well-formed XML document."""
+    return _parse(column, lambda root: root.tag, StringType()).isNotNull()
+
+
 def xml_records(column: str, tag: str, schema: StructType, first_wins: bool = False) -> Column:
     """Every ``tag`` element below the root, at any depth and in order, read with ``schema``.
 
