@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanewatch.functions.periods import DAY, HOUR, MINUTE, wall_seconds
+from lanewatch.functions.periods import HOUR, MINUTE, wall_seconds
 from lanewatch.functions.text import as_column, first_match
 
 MOUNTAIN = "America/Denver"
@@ -58,11 +58,8 @@ def clock_seconds(clock: Column | str) -> Column:
 
 def format_time(seconds: Column | str) -> Column:
     """A count of seconds as the ``HH:mm:ss`` that it falls on, wrapping at midnight."""
-    parts = [
-        F.lpad((F.pmod(seconds, period) / unit).cast("int").cast("string"), 2, "0")
-        for period, unit in ((DAY, HOUR), (HOUR, MINUTE), (MINUTE, 1))
-    ]
-    return F.when(as_column(seconds).isNotNull(), F.concat_ws(":", *parts))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.substring(F.timestamp_add("SECOND", seconds, epoch).cast("string"), -8, 8)
 
 
 def is_time(text: Column | str) -> Column:
@@ -100,13 +97,13 @@ def _instant(wall: Column, region: str) -> Column:
     return F.greatest(to_utc(wall), to_utc(wall + HOUR) - HOUR)
 
 
-def convert_wall_clock(
+def convert_time(
     wall: Column | str,
     zone: Column | str,
     target: str = MOUNTAIN,
     regions: Mapping[str, str] = ZONE_REGIONS,
 ) -> Column:
-    """Turn wall-clock seconds in the region that ``zone`` names into those of ``target``.
+    """The ``HH:mm:ss`` in ``target`` of wall-clock seconds in the region that ``zone`` names.
 
     A label picks a region, not an offset, so ``MST`` in July is daylight time. Each region gets a
     branch of its own because Spark resolves a constant region once and a computed one per row.
@@ -118,4 +115,4 @@ def convert_wall_clock(
         )
         for region in dict.fromkeys(regions.values())
     ]
-    return wall_seconds(F.timestamp_seconds(F.coalesce(*instants)), target)
+    return format_time(wall_seconds(F.timestamp_seconds(F.coalesce(*instants)), target))

@@ -51,8 +51,9 @@ def split_fields(record: Column | str, separator: str = ",") -> Column:
 
 def unquote(field: Column) -> Column:
     """The value of a field. Inside quotes a doubled quote is one; a backslash is plain text."""
-    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, rest = (F.regexp_extract(field, rf'(?s)"({_INSIDE_QUOTES})"?(.*)', n) for n in (1, 2))
+    value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), value).otherwise(field)
 
 
 def quote(value: Column) -> Column:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.clock import MOUNTAIN
 from lanewatch.functions.periods import hour_in, hour_start
-from lanewatch.functions.text import empty_to_null, fold
+from lanewatch.functions.text import empty_to_null, fold, has_text
 from lanewatch.jobs import job
 from lanewatch.operators.joins import look_up
-from lanewatch.reports.series import greatest_delay, identified, pull_hour
+from lanewatch.operators.notices import NOTICE
+from lanewatch.reports.series import greatest_delay, is_passenger_standard, pull_hour
 from lanewatch.runtime import checkpoint
-from lanewatch.schemas import LANE
 from lanewatch.sources.tables import read_history
 
 OTHER = "other"
@@ -71,29 +71,30 @@ def _most_frequent(values: Column) -> Column:
 
 
 def _exposure(history: DataFrame) -> DataFrame:
-    """Per notice and crossing, the lane-hours under the notice with their summed delay.
+    """Per notice and crossing, the hours with a passenger delay under the notice, and its sum.
 
-    ``excess`` sums how far they lay above the same lane and clock hour without any notice, for the
-    ``compared_hours`` that have such a baseline.
+    ``excess`` sums how far they lay above the same crossing and clock hour without any notice, for
+    the ``compared_hours`` that have such a baseline. Notices that never met a delay are kept.
     """
-    notice = empty_to_null(F.regexp_replace(fold("construction_notice"), r"(?U)\s+", " "))
+    notice = empty_to_null(F.regexp_replace(fold(NOTICE), r"(?U)\s+", " "))
     clock_hour = hour_in(hour_start("hour"), MOUNTAIN).alias("clock_hour")
+    same_time = ["port_number", "clock_hour"]
     cells = checkpoint(
-        identified(history)
-        .where(F.coalesce("delay_minutes", "construction_notice").isNotNull())
-        .groupBy(*LANE, pull_hour(), "construction_notice")
+        history.where(is_passenger_standard() | F.col(NOTICE).isNotNull())
+        .withColumn("delay_minutes", F.when(is_passenger_standard(), F.col("delay_minutes")))
+        .groupBy("port_number", pull_hour(), NOTICE)
         .agg(greatest_delay())
-        .groupBy(*LANE, clock_hour, "construction_notice")
+        .groupBy("port_number", clock_hour, NOTICE)
         .agg(F.count("delay").alias("hours"), F.sum("delay").alias("total"))
     )
     baselines = (
-        cells.where(notice.isNull())
-        .groupBy(*LANE, "clock_hour")
+        cells.where(~has_text(NOTICE))
+        .groupBy(*same_time)
         .agg(F.try_divide(F.sum("total"), F.sum("hours")).alias("baseline"))
     )
     return (
-        look_up(cells.where(F.col("construction_notice").isNotNull()), baselines, [*LANE, "clock_hour"])
-        .groupBy("construction_notice", "port_number")
+        look_up(cells.where(has_text(NOTICE)), baselines, same_time)
+        .groupBy(NOTICE, "port_number")
         .agg(
             F.sum("hours").alias("hours"),
             F.sum("total").alias("total"),
@@ -101,14 +102,13 @@ def _exposure(history: DataFrame) -> DataFrame:
             F.sum(F.col("total") - F.col("hours") * F.col("baseline")).alias("excess"),
         )
         .withColumn("notice", notice)
-        .where(F.col("notice").isNotNull())
     )
 
 
 def _delay_figures() -> list[Column]:
     return [
         F.count_distinct("port_number").alias("crossings"),
-        F.sum("hours").alias("lane_hours"),
+        F.sum("hours").alias("hours_seen"),
         F.try_divide(F.sum("total"), F.sum("hours")).alias("mean_delay"),
         F.try_divide(F.sum("excess"), F.sum("compared_hours")).alias("mean_excess_delay"),
     ]

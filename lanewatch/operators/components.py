@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.operators.joins import look_up
-from lanewatch.runtime import checkpoint
+from lanewatch.runtime import written
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -44,11 +44,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node names, without nulls.
     """
     ends = links.columns
-    edges = checkpoint(
+    edges = written(
         links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = written(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")

@@ -1,4 +1,4 @@
-"""From lane rows to observations: empty text becomes null and the clock becomes three columns."""
+"""From port records to observations: one row per lane, with its clock read into three columns."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from lanewatch.functions import clock
 from lanewatch.functions.periods import DAY, utc_day
 from lanewatch.functions.text import empty_to_null, first_match
 from lanewatch.jobs import job
-from lanewatch.operators.reshape import explode_lanes, with_pull_slots
-from lanewatch.schemas import CONTEXT_COLUMNS, LANE_COLUMNS, OBSERVATION_COLUMNS, RECORD_ID
+from lanewatch.operators.reshape import METRICS, explode_lanes, with_pull_slots
+from lanewatch.schemas import CONTEXT_COLUMNS, OBSERVATION_COLUMNS, RECORD_ID
 from lanewatch.sources.tables import read_port_records
 
 
@@ -25,43 +25,41 @@ def _local_midnight() -> Column:
     return F.unix_date(day).cast("bigint") * DAY
 
 
-def normalize_lanes(
-    lanes: DataFrame,
+def to_observations(
+    records: DataFrame,
     parse_midnight: bool = False,
     target: str = clock.MOUNTAIN,
     regions: Mapping[str, str] = clock.ZONE_REGIONS,
 ) -> DataFrame:
-    """Add ``time``, ``time_zone`` and ``time_mdt`` to lane rows, and turn empty text into null.
+    """The lane rows of records that carry their ``pull_slots``, normalized. Nothing is shuffled.
 
+    Empty text becomes null, and ``update_time`` gives ``time``, ``time_zone`` and ``time_mdt``.
     ``At Midnight`` is left unread unless ``parse_midnight`` is set, which keeps new rows in line
     with the stored history. ``date`` never rolls over with the converted time.
     """
-    cleaned = {name: empty_to_null(name) for name in (*CONTEXT_COLUMNS, *LANE_COLUMNS)}
-    cleaned["update_time"] = clock.rewrite_noon(cleaned["update_time"])
+    per_record = {name: empty_to_null(name) for name in CONTEXT_COLUMNS}
+    per_record["_midnight"] = _local_midnight()
+    per_lane = {name: empty_to_null(name) for name in METRICS}
+    per_lane["update_time"] = clock.rewrite_noon(per_lane["update_time"])
     text = clock.rewrite_midnight("update_time") if parse_midnight else F.col("update_time")
 
     # Each step is a column of its own, so that Spark evaluates it once however often it is used.
     return (
-        lanes.withColumns(cleaned)
+        explode_lanes(records.withColumns(per_record))
+        .withColumns(per_lane)
         .withColumns({"_clock": clock.clock_text(text), "_zone": clock.zone_label(text)})
-        .withColumn("_local", clock.clock_seconds("_clock") + _local_midnight())
-        .withColumn("_target", clock.convert_wall_clock("_local", "_zone", target, regions))
+        .withColumn("_local", F.col("_midnight") + clock.clock_seconds("_clock"))
         .withColumns(
             {
                 "time": clock.format_time("_local"),
                 "time_zone": F.col("_zone"),
-                "time_mdt": clock.format_time("_target"),
+                "time_mdt": clock.convert_time("_local", "_zone", target, regions),
             }
         )
-        .drop("_clock", "_zone", "_local", "_target")
+        .drop("_midnight", "_clock", "_zone", "_local")
     )
 
 
-def to_observations(records: DataFrame) -> DataFrame:
-    """The normalized lane rows of port records that carry their ``pull_slots``. No shuffle."""
-    return normalize_lanes(explode_lanes(records))
-
-
 def repair_midnight(history: DataFrame) -> DataFrame:
     """Fill the clock columns of unread ``At Midnight`` readings and flag them as ``repaired``."""
     zone = first_match("update_time", "At Midnight ([A-Za-z]{3})")
@@ -69,15 +67,14 @@ def repair_midnight(history: DataFrame) -> DataFrame:
     fixes = {
         "time": F.lit("00:00:00"),
         "time_zone": F.col("_zone"),
-        "time_mdt": clock.format_time("_target"),
+        "time_mdt": clock.convert_time("_local", "_zone"),
     }
     return (
         history.withColumn("_zone", F.when(F.col("time").isNull(), zone))
         .withColumn("_local", F.when(repaired, _local_midnight()))
-        .withColumn("_target", clock.convert_wall_clock("_local", "_zone"))
         .withColumns({n: F.when(repaired, fix).otherwise(F.col(n)) for n, fix in fixes.items()})
         .withColumn("repaired", repaired)
-        .drop("_zone", "_local", "_target")
+        .drop("_zone", "_local")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.jobs import job
 from lanewatch.operators.joins import look_up
+from lanewatch.runtime import on_all_cores
 from lanewatch.schemas import (
     AUTOMATION_TAGS,
     BLOCK_FIELDS,
@@ -34,15 +35,12 @@ ALL_SLOTS = 2 ** len(SLOTS) - 1
 _WIDE_COLUMNS = [name for name in PORT.names if name not in CONTEXT_COLUMNS]
 
 
-def _lane_values(slot: Slot) -> dict[str, Column]:
-    """Where a port record holds each lane column of ``slot``."""
-    absent = F.lit(None).cast("string")
+def _metric_paths(slot: Slot) -> dict[str, str]:
+    """Where a port record holds each metric of a standard slot."""
     return {
-        "lane_type": F.lit(slot.lane_type),
-        "lane_subtype": F.lit(slot.lane_subtype),
-        "automation_type": F.col(AUTOMATION_TAGS[slot.lane_type]) if slot.is_standard else absent,
-        "max_lanes": F.col(f"{slot.section}.maximum_lanes") if slot.is_standard else absent,
-        **{field: F.col(f"{slot.section}.{slot.block}.{field}") for field in BLOCK_FIELDS},
+        "automation_type": AUTOMATION_TAGS[slot.lane_type],
+        "max_lanes": f"{slot.section}.maximum_lanes",
+        **{field: f"{slot.section}.{slot.block}.{field}" for field in BLOCK_FIELDS},
     }
 
 
@@ -72,11 +70,12 @@ def with_pull_slots(records: DataFrame) -> DataFrame:
         .agg(F.bit_or(own).alias("pull_slots"))
         .where(F.col("pull_slots") != ALL_SLOTS)
     )
-    return (
+    slotted = (
         look_up(records.where(own != ALL_SLOTS), short_pulls, PULL_ORDER)
         .unionByName(records.where(own == ALL_SLOTS), allowMissingColumns=True)
         .fillna({"pull_slots": ALL_SLOTS})
     )
+    return on_all_cores(slotted, "pull_id", source=records)
 
 
 def explode_lanes(records: DataFrame) -> DataFrame:
@@ -84,15 +83,18 @@ def explode_lanes(records: DataFrame) -> DataFrame:
 
     The lane columns replace the nested ones and all other columns are repeated. No text changes.
     """
-    lanes = []
-    for number, slot in enumerate(SLOTS):
-        values = _lane_values(slot)
-        fields = (values[name].alias(name) for name in LANE_COLUMNS)
-        lanes.append(F.struct(F.lit(number).alias("slot"), *fields))
+    slot = F.col("slot")
+    values = {name: F.col(f"_block.{name}") for name in BLOCK_FIELDS}
+    for name in ("lane_type", "lane_subtype"):
+        values[name] = F.get(F.lit([getattr(each, name) for each in SLOTS]), slot)
+    for name in ("automation_type", "max_lanes"):
+        values[name] = F.get(F.array(*(_metric_paths(each)[name] for each in STANDARD_SLOTS)), slot)
+    blocks = F.array(*(f"{each.section}.{each.block}" for each in SLOTS))
     return (
-        records.select("*", F.inline(F.array(*lanes)))
-        .where(F.getbit("pull_slots", "slot") == 1)
-        .drop("pull_slots", *_WIDE_COLUMNS)
+        records.select("*", F.posexplode(blocks).alias("slot", "_block"))
+        .where(F.getbit("pull_slots", slot) == 1)
+        .withColumns({name: values[name] for name in LANE_COLUMNS})
+        .drop("pull_slots", "_block", *_WIDE_COLUMNS)
     )
 
 
@@ -112,9 +114,8 @@ def unpivot_metrics(records: DataFrame, metrics: Sequence[str] = METRICS) -> Dat
     """A ``(lane_type, metric, value)`` row per record, standard lane and metric, even if null."""
     cells = []
     for slot in STANDARD_SLOTS:
-        values = _lane_values(slot)
         for metric in metrics:
-            cells += [values["lane_type"], F.lit(metric), values[metric]]
+            cells += [F.lit(slot.lane_type), F.lit(metric), _metric_paths(slot)[metric]]
     long_rows = F.stack(F.lit(len(STANDARD_SLOTS) * len(metrics)), *cells)
     return records.select(
         "pull_id", "port_pos", "port_number", long_rows.alias("lane_type", "metric", "value")

@@ -10,7 +10,7 @@ from lanewatch.functions.file_names import pull_file_name
 from lanewatch.functions.periods import utc_day
 from lanewatch.functions.text import empty_to_null
 from lanewatch.jobs import job
-from lanewatch.runtime import cached
+from lanewatch.runtime import cached, concurrently
 from lanewatch.schemas import PORT, TEXT_FILES
 from lanewatch.sinks.warehouse import Warehouse
 from lanewatch.sources.feed import parse_pulls, rejected_pulls, salvage_pieces
@@ -40,8 +40,11 @@ def _publish_with_rejects(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace ``table`` and ``<table>_quarantine`` together, and return both as read back."""
     with warehouse.transaction() as transaction:
-        transaction.replace(table, rows)
-        transaction.replace(f"{table}_quarantine", rejects)
+        concurrently(
+            rows.sparkSession,
+            lambda: transaction.replace(table, rows),
+            lambda: transaction.replace(f"{table}_quarantine", rejects),
+        )
     return transaction.read(table), transaction.read(f"{table}_quarantine")
 
 

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from lanewatch.functions.periods import utc_day
 from lanewatch.jobs import job
 from lanewatch.operators.normalize import repair_midnight
+from lanewatch.plans.intake import DAY
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS
 from lanewatch.sinks.csv_export import read_csv, write_csv
 from lanewatch.sinks.warehouse import Warehouse
 from lanewatch.sources.tables import read_history
 
-DAY = "snapshot_date"
+
+def compact(history: DataFrame) -> DataFrame:
+    """One of each set of equal rows, gathered by day so that a day is a few files of even size.
+
+    Repeats go first, on the map side, so that no number of copies can overload a task.
+    """
+    return history.distinct().hint("rebalance", DAY)
 
 
 @job
 def history_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the history by day without repeated rows, and count each day before and after."""
     history = read_history(spark, data_dir).withColumn(DAY, utc_day("snapshot_ts"))
-    compacted = Warehouse(spark, output).publish("compacted_history", history.distinct(), DAY)
+    compacted = Warehouse(spark, output).publish("compacted_history", compact(history), DAY)
     before = history.groupBy(DAY).agg(F.count("*").alias("rows_before"))
     after = compacted.groupBy(DAY).agg(
         F.count("*").alias("rows_after"), F.count_distinct("port_number").alias("crossings")

@@ -16,8 +16,8 @@ from lanewatch.operators.lane_merge import (
 )
 from lanewatch.operators.lookups import of_known_ports
 from lanewatch.operators.normalize import to_observations
-from lanewatch.plans.intake import PROD, QUARANTINE, keeps_history, open_pulls
-from lanewatch.runtime import cached
+from lanewatch.plans.intake import PROD, keeps_history, open_pulls
+from lanewatch.runtime import cached, concurrently
 from lanewatch.schemas import OBSERVATION_COLUMNS, STANDARD
 from lanewatch.sinks.csv_export import read_csv, write_csv
 from lanewatch.sinks.load_files import read_load_files, write_load_files
@@ -90,18 +90,20 @@ def csv_state_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     listed = csv_files.port_list_records(read_files(spark, data_dir, "port_files"))
     stored = csv_files.state_records(read_files(spark, data_dir, "state_files"))
     state = csv_files.state_rows(stored).drop("encoding")
-    state_folder = warehouse.new_path("state_csv")
-
-    with cached(parse_pulls(read_pulls(spark, data_dir))) as parsed:
-        records = port_records(parsed)
-        observations = to_observations(records).select(*OBSERVATION_COLUMNS)
-        write_csv(observations, warehouse.new_path("observations_csv"))
-
-        known = of_known_ports(records, csv_files.port_list(listed))
-        write_csv(merge_legacy_lanes(state, to_observations(known)), state_folder)
-
-        overlong = csv_files.overlong_records(listed).union(csv_files.overlong_records(stored))
-        with warehouse.transaction() as transaction:
-            transaction.replace(QUARANTINE, rejected_pulls(parsed))
-            transaction.replace("overlong_records", overlong)
+    overlong = csv_files.overlong_records(listed).union(csv_files.overlong_records(stored))
+    observations_folder, state_folder = map(warehouse.new_path, ("observations_csv", "state_csv"))
+
+    with (
+        cached(parse_pulls(read_pulls(spark, data_dir))) as parsed,
+        warehouse.transaction() as transaction,
+    ):
+        observations = to_observations(port_records(parsed))
+        known = of_known_ports(observations, csv_files.port_list(listed))
+        concurrently(
+            spark,
+            lambda: write_csv(observations.select(*OBSERVATION_COLUMNS), observations_folder),
+            lambda: write_csv(merge_legacy_lanes(state, known), state_folder),
+            lambda: transaction.replace("pulls_quarantine", rejected_pulls(parsed)),
+            lambda: transaction.replace("csv_quarantine", overlong),
+        )
     return read_csv(spark, state_folder, state.schema)

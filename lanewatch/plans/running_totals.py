@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions.clock import calendar_date
+from lanewatch.jobs import job
+from lanewatch.operators.normalize import to_observations
+from lanewatch.operators.reshape import with_pull_slots
 from lanewatch.reports.dashboard import SUMMARY_KEY, hourly_summary
 from lanewatch.runtime import checkpoint
 from lanewatch.sinks.warehouse import Transaction, Warehouse
+from lanewatch.sources.tables import read_history, read_port_records
 
 HOURLY_SUMMARY = "hourly_summary"
 
@@ -57,3 +61,19 @@ def add_to_summary(warehouse: Warehouse, instalment: str, observations: DataFram
 def stored_summary(warehouse: Warehouse) -> DataFrame:
     """The hourly summary of all instalments so far."""
     return warehouse.read(HOURLY_SUMMARY).drop(DAY)
+
+
+@job
+def update_hourly_summary(
+    spark: SparkSession, data_dir: str, instalment: str, output: str | None = None
+) -> DataFrame:
+    """Merge the port records into the stored hourly summary, as the instalment of that name.
+
+    The first run on an output location builds the summary from the history beforehand.
+    """
+    warehouse = Warehouse(spark, output)
+    if not warehouse.latest().has(HOURLY_SUMMARY):
+        add_to_summary(warehouse, "history", read_history(spark, data_dir))
+    records = with_pull_slots(read_port_records(spark, data_dir))
+    add_to_summary(warehouse, f"records/{instalment}", to_observations(records))
+    return stored_summary(warehouse)

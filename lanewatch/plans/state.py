@@ -95,3 +95,9 @@ def clear_database_notices(database: Database) -> DataFrame:
     groups = database.read(GROUPS, ["id", NOTICE])
     database.replace(LANES, clear_notices(database.read(LANES), groups))
     return database.read(LANES)
+
+
+@job
+def clean_database(spark: SparkSession, url: str) -> DataFrame:
+    """Remove redundant lane notices from the state tables behind a JDBC URL, all or nothing."""
+    return clear_database_notices(Database(spark, url))

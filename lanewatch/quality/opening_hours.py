@@ -19,13 +19,11 @@ _SIDE = r"(Noon|Midnight|(?:0?[1-9]|1[0-2])(?::[0-5]\d)? [ap]m)"
 _SPAN = rf"\A{_SIDE}-{_SIDE}\z"
 
 
-def _minute(side: Column) -> Column:
-    clock = F.regexp_replace(side, r"\A(\d+) ", "$1:00 ")
-    return (
-        F.when(side == "Midnight", 0)
-        .when(side == "Noon", MINUTES_PER_DAY // 2)
-        .otherwise((clock_seconds(clock) / MINUTE).cast("int"))
-    )
+def _as_clock(side: Column) -> Column:
+    """One end of the opening hours in the form ``5:00 am``."""
+    for pattern, spelling in (("Noon", "12 pm"), ("Midnight", "12 am"), (r"\A(\d+) ", "$1:00 ")):
+        side = F.regexp_replace(side, pattern, spelling)
+    return side
 
 
 def with_opening_minutes(rows: DataFrame) -> DataFrame:
@@ -33,14 +31,13 @@ def with_opening_minutes(rows: DataFrame) -> DataFrame:
 
     Adds ``opens_minute`` and ``closes_minute``, which are both null for other text.
     """
-    always = F.col("hours") == ALWAYS_OPEN
-    opens, closes = (_minute(first_match("hours", _SPAN, side)) for side in (1, 2))
-    return rows.withColumns(
-        {
-            "opens_minute": F.when(always, 0).otherwise(opens),
-            "closes_minute": F.when(always, MINUTES_PER_DAY).otherwise(closes),
-        }
-    )
+    ends = (("opens_minute", 1, 0), ("closes_minute", 2, MINUTES_PER_DAY))
+    for name, side, if_always_open in ends:
+        minute = (clock_seconds(name) / MINUTE).cast("int")
+        rows = rows.withColumn(name, _as_clock(first_match("hours", _SPAN, side))).withColumn(
+            name, F.when(F.col("hours") == ALWAYS_OPEN, if_always_open).otherwise(minute)
+        )
+    return rows
 
 
 def readings_outside_hours(history: DataFrame) -> DataFrame:

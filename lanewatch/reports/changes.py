@@ -53,7 +53,7 @@ def status_intervals(history: DataFrame) -> DataFrame:
     statuses = (
         identified(history)
         .where(has_text("operational_status"))
-        .groupBy(*LANE, "snapshot_ts")
+        .groupBy("snapshot_ts", *LANE)
         .agg(F.max(strip("operational_status")).alias("operational_status"))
     )
     return runs(statuses, LANE, "snapshot_ts", "operational_status", utc_day("snapshot_ts")).select(

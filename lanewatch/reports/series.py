@@ -21,11 +21,15 @@ def identified(history: DataFrame) -> DataFrame:
     return history.where(F.col("port_number").isNotNull())
 
 
+def is_passenger_standard() -> Column:
+    """Whether a row is of a crossing's standard passenger lane, which stands for the crossing."""
+    lane = (F.col("lane_type") == "passenger") & (F.col("lane_subtype") == STANDARD)
+    return F.col("port_number").isNotNull() & lane
+
+
 def passenger_standard(history: DataFrame) -> DataFrame:
-    """The rows of each crossing's standard passenger lane, which stands for the crossing."""
-    return identified(history).where(
-        (F.col("lane_type") == "passenger") & (F.col("lane_subtype") == STANDARD)
-    )
+    """The rows of each crossing's standard passenger lane."""
+    return history.where(is_passenger_standard())
 
 
 def with_delay(history: DataFrame) -> DataFrame:

@@ -1,23 +1,35 @@
-"""Sessions, shared storage and ways to compute a DataFrame only once."""
+"""Sessions, shared storage, and control over when and how widely a DataFrame is computed."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these. They keep plans adaptive and tidy up checkpoints.
+# Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
+SMALL_BYTES_PER_CORE = 4 * 2**20
+
+# No result depends on these settings.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A megabyte of history holds 200,000 rows, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "128k",
+    # A refresh has some hundred generated classes. Keep them compiled between runs and batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -59,6 +71,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose true size the planner then knows.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, and every join multiplies
+    that estimate until computing it takes longer than the job.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost partitions are recomputed from lineage."""
@@ -67,3 +90,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def on_all_cores(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """Spread ``rows`` by ``key`` if they, or their ``source``, are too small to be read in parallel.
+
+    The feed compresses about twentyfold and is costly per byte, so a file that cannot be split may
+    still hold seconds of work. Larger input is left where it is and never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    plan = (rows if source is None else source)._jdf.queryExecution().optimizedPlan()
+    is_small = int(str(plan.stats().sizeInBytes())) < cores * SMALL_BYTES_PER_CORE
+    return rows.repartition(cores, key) if is_small else rows
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, and return their results in order.
+
+    If a step fails, its error is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

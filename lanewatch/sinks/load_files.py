@@ -48,10 +48,8 @@ def read_load_files(
     spark: SparkSession, folder: str, separator: str, schema: StructType
 ) -> DataFrame:
     """Exactly the rows that :func:`write_load_files` was given."""
+    fields = split_fields("record", separator)
+    values = F.transform(fields, lambda field: F.when(field != NULL_MARKER, unquote(field)))
+    columns = (F.col("values")[n].cast(c.dataType).alias(c.name) for n, c in enumerate(schema))
     records = read_load_records(spark, folder, separator)
-    values = []
-    for number, column in enumerate(schema):
-        field = F.col("fields")[number]
-        value = F.when(field != NULL_MARKER, unquote(field))
-        values.append(value.cast(column.dataType).alias(column.name))
-    return records.select(split_fields("record", separator).alias("fields")).select(*values)
+    return records.select(values.alias("values")).select(*columns)

@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys the old rows before the new ones exist. So
 to a folder of its own, and a small numbered file then says which folders make up each table::
 
     <root>/lanes/batch=<random>/part-...parquet
-    <root>/history/batch=<random>/snapshot_date=2025-03-09/part-...parquet
+    <root>/lane_history/batch=<random>/snapshot_date=2025-03-09/part-...parquet
     <root>/_commits/0000000007.json
 
 Readers follow the newest commit. A job that stops early leaves folders that no commit names, and

@@ -17,7 +17,8 @@ Reader = Callable[[Column], Column]
 
 
 def _values(record: Column) -> Column:
-    return F.transform(split_fields(record), unquote)
+    unquoted = F.transform(split_fields(record), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def csv_records(files: DataFrame, columns: Sequence[str], by_header: bool = True) -> DataFrame:

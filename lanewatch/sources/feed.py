@@ -86,8 +86,9 @@ def salvage_pieces(pulls: DataFrame) -> DataFrame:
     ).withColumn("port", xml_root_record("piece", PORT))
 
 
+@job
 def scan_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One flat row of 42 leaves per port element of the well-formed files in ``folder``."""
+    """Scan the well-formed XML files of a folder into one flat row of 42 leaves per port."""
     return flatten_ports(port_records(parse_pulls(read_folder(spark, folder, PULLS))))
 
 

@@ -1,6 +1,7 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, as one file or a folder of parts.
 
-The tables that hold whole files may instead be a plain folder of such files, ``<data_dir>/<name>/``.
+A table that holds whole files may instead be a plain folder of them, ``<data_dir>/<name>/``. And
+``data_dir`` may be the output location of another job, whose committed tables are then read.
 """
 
 from __future__ import annotations
@@ -13,12 +14,18 @@ from lanewatch import schemas
 from lanewatch.filesystem import Folder
 from lanewatch.functions.delimited import decode
 from lanewatch.functions.file_names import pull_time
+from lanewatch.runtime import on_all_cores
+from lanewatch.sinks.warehouse import Warehouse
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
     """A Parquet table. State tables are read without a schema, so extra columns pass through."""
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        committed = Warehouse(spark, data_dir).latest()
+        if committed.has(name):
+            return committed.read(name).select(*(schema.names if schema else "*"))
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -41,23 +48,13 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return files.select(*(columns[name].alias(name) for name in schema.names))
 
 
-def _on_all_cores(rows: DataFrame, *row_key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A larger scan is left as it is.
-
-    Feed text compresses about twentyfold and is costly per byte, so a file that is too small to
-    split can still hold seconds of work.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *row_key)
-
-
 def read_files(
     spark: SparkSession, data_dir: str, name: str, schema: StructType = schemas.BINARY_FILES
 ) -> DataFrame:
     """A table with one file per row, ready to be parsed."""
     if Folder(spark, data_dir).has(name):
         return read_folder(spark, f"{data_dir}/{name}", schema)
-    return _on_all_cores(read_table(spark, data_dir, name, schema), schema.names[0])
+    return on_all_cores(read_table(spark, data_dir, name, schema), schema.names[0])
 
 
 def read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewatch.jobs import job
 from lanewatch.plans.intake import load_history, stored_history
 from lanewatch.plans.refresh import FeedRefresh
+from lanewatch.runtime import on_all_cores
 from lanewatch.schemas import PULLS
 from lanewatch.sinks.warehouse import Warehouse
 from lanewatch.streaming.runner import start, stream_table
@@ -22,7 +23,11 @@ def start_history_load(
     pulls: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each accepted pull to history once, however late, and quarantine the others."""
-    return start(pulls, warehouse, "history", lambda batch, _: load_history(batch, warehouse), every)
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_history(on_all_cores(batch, "pull_id"), warehouse)
+
+    return start(pulls, warehouse, "history", load, every)
 
 
 def start_refresh(pulls: DataFrame, refresh: FeedRefresh, every: str | None = None) -> StreamingQuery:
@@ -30,8 +35,11 @@ def start_refresh(pulls: DataFrame, refresh: FeedRefresh, every: str | None = No
 
     Pulls must land in the order of their ``pull_id``.
     """
-    refresh = replace(refresh, skip_stale=True)
-    return start(pulls, refresh.warehouse, "refresh", lambda batch, _: refresh.run(batch), every)
+
+    def run(batch: DataFrame, _: int) -> None:
+        replace(refresh, skip_stale=True).run(on_all_cores(batch, "pull_id"))
+
+    return start(pulls, refresh.warehouse, "refresh", run, every)
 
 
 @job
