@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from lanewatch.operators.normalize import to_observations
 from lanewatch.operators.reshape import with_pull_slots
 from lanewatch.reports.dashboard import SUMMARY_KEY, hourly_summary
 from lanewatch.runtime import checkpoint
-from lanewatch.sinks.warehouse import Transaction, Warehouse
+from lanewatch.sinks.warehouse import Transaction, Warehouse, days_in
 from lanewatch.sources.tables import read_history, read_port_records
 
 HOURLY_SUMMARY = "hourly_summary"
@@ -23,11 +22,6 @@ HOURLY_SUMMARY = "hourly_summary"
 DAY = "day"
 
 
-def days_in(rows: DataFrame) -> set[date | None]:
-    """The distinct values of the ``day`` column, whose number the calendar bounds."""
-    return {row[DAY] for row in rows.select(DAY).distinct().collect()}
-
-
 def add_totals(
     transaction: Transaction, table: str, totals: DataFrame, key: Sequence[str], day: Column
 ) -> None:
@@ -40,7 +34,7 @@ def add_totals(
     totals, days = totals.withColumn(DAY, day), set()
     if transaction.has(table):
         totals = checkpoint(totals)
-        days = days_in(totals)
+        days = days_in(totals, DAY)
         totals = totals.unionByName(transaction.read(table, days)).groupBy(*key, DAY).agg(*sums)
     transaction.replace_days(table, totals.hint("rebalance", DAY), DAY, days)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions.numbers import non_negative
@@ -67,8 +67,12 @@ def delay_against_open_lanes(history: DataFrame) -> DataFrame:
 
     Each is null where it is undefined. Neither is a causal effect: booths open when it gets busy.
     """
+
+    def variance(name: str) -> Column:
+        # Merging partial results leaves a rounding error where the variance should be zero.
+        return F.when(F.min(name) < F.max(name), F.var_pop(name))
+
     covariance = F.covar_pop("open", "delay")
-    spreads = F.sqrt(F.var_pop("open") * F.var_pop("delay"))
     return (
         staffing_points(history)
         .groupBy(*LANE)
@@ -76,8 +80,8 @@ def delay_against_open_lanes(history: DataFrame) -> DataFrame:
             F.count("*").alias("points"),
             F.avg("open").alias("mean_lanes_open"),
             F.avg("delay").alias("mean_delay"),
-            F.try_divide(covariance, F.var_pop("open")).alias("slope"),
-            F.try_divide(covariance, spreads).alias("correlation"),
+            (covariance / variance("open")).alias("slope"),
+            (covariance / F.sqrt(variance("open") * variance("delay"))).alias("correlation"),
         )
     )
 

@@ -19,7 +19,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Days = Collection[date | None]
 
 
+def days_in(rows: DataFrame, day: Column | str) -> Days:
+    """The distinct values of a date expression, whose number the calendar bounds."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
+
+
 def _day_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewatch.functions.clock import calendar_date
 from lanewatch.functions.periods import epoch_hour, hour_start, utc_day
 from lanewatch.jobs import job
-from lanewatch.plans.running_totals import DAY, add_totals, days_in
+from lanewatch.plans.running_totals import DAY, add_totals
 from lanewatch.quality.readings import READING, published
 from lanewatch.reports.dashboard import measures, typed
 from lanewatch.reports.series import LONG_WAIT_MINUTES, identified, pull_hour, with_delay
 from lanewatch.runtime import checkpoint
 from lanewatch.schemas import HISTORY, LANE, STANDARD
-from lanewatch.sinks.warehouse import Transaction, Warehouse
+from lanewatch.sinks.warehouse import Transaction, Warehouse, days_in
 from lanewatch.streaming.runner import start_exactly_once, stream_table
 
 HOURLY_SUMS = "hourly_sums"
@@ -49,7 +49,7 @@ def _append_new_readings(transaction: Transaction, readings: DataFrame) -> None:
     new = readings.distinct().withColumn(DAY, calendar_date("date"))
     if transaction.has(READINGS):
         new = checkpoint(new)
-        new = new.subtract(transaction.read(READINGS, days_in(new)))
+        new = new.subtract(transaction.read(READINGS, days_in(new, DAY)))
     transaction.append(READINGS, new.hint("rebalance", DAY), by_day=DAY)
 
 

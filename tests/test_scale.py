@@ -11,7 +11,7 @@ from lanewatch.operators.normalize import lane_observations, to_observations
 from lanewatch.plans.intake import pull_preview
 from lanewatch.quality.opening_hours import opening_hours_conflicts
 from lanewatch.quality.pulls import pull_arrival_audit
-from lanewatch.reports import changes, comparisons, dashboard, distributions, timelines
+from lanewatch.reports import changes, comparisons, dashboard, distributions, staffing, timelines
 from lanewatch.sources.feed import parse_pulls, port_records
 from lanewatch.sources.tables import read_pulls
 from tests.support.rows import assert_same_rows, session_settings
@@ -108,3 +108,17 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, large_tables, plan
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = plan_of(job(spark, large_tables), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES
+
+
+def test_a_constant_has_no_slope_however_its_rows_are_split(spark):
+    history = spark.range(20_000, numPartitions=8).select(
+        (F.xxhash64("id") % 40).cast("string").alias("port_number"),
+        F.lit("passenger").alias("lane_type"),
+        F.lit("standard").alias("lane_subtype"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("snapshot_ts"),
+        F.lit("7").alias("lanes_open"),
+        (F.col("id") % 97).cast("string").alias("delay_minutes"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = staffing.delay_against_open_lanes(history).collect()
+    assert {(row.slope, row.correlation) for row in result} == {(None, None)}
