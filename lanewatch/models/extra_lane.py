@@ -2,12 +2,12 @@
 
 Booths open when it gets busy, so a plain regression finds that they make waits longer. Two controls
 take demand out of the comparison. Each hour is set against the same lane at the same hour of other
-days, which removes the daily rush. And the delay of the crossing's other lane types, which share its
-traffic surges but not this lane's booths, stands in for the demand that is left.
+days, which removes the daily rush. And the delay of the crossing's other lane types, which share
+its traffic surges but not this lane's booths, stands in for the demand that is left.
 
 What remains gives the elasticity of delay in open booths. Few crossings vary their staffing enough
 to measure it alone, so each estimate is drawn towards that of all crossings by its precision. The
-data is observational: a surge that hits one lane type alone makes savings look smaller than they are.
+data is observational: a surge that hits one lane type alone makes savings look too small.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ PLACEHOLDER = 999
 
 _CELL = ("port_number", "lane_type", "day_part")
 
+# A sum of squares below this is rounding error.
+_EPSILON = 1e-9
+
 
 def _deviations(history: DataFrame) -> DataFrame:
-    """Per standard lane and hour, how unusual its ``wait``, its ``booths`` and the ``demand`` were."""
+    """Per standard lane and hour, how unusual ``wait``, ``booths`` and ``demand`` were."""
     same_hour = Window.partitionBy("port_number", "lane_type", "clock_hour")
     same_moment = Window.partitionBy("port_number", "hour")
     wait = F.col("wait")
@@ -68,8 +71,8 @@ def _evidence(deviations: DataFrame) -> DataFrame:
         return F.sum(F.when(controlled, F.col(a) * F.col(b)).otherwise(0.0))
 
     def net(a: str, b: str) -> Column:
-        explained = product(a, "demand") * product(b, "demand") / (product("demand", "demand") + 1e-9)
-        return product(a, b) - explained
+        shared = product(a, "demand") * product(b, "demand")
+        return product(a, b) - shared / (product("demand", "demand") + _EPSILON)
 
     day_part = F.get(F.array(*map(F.lit, DAY_PARTS)), (F.col("clock_hour") / 6).cast("int"))
     return (
@@ -100,9 +103,9 @@ def minutes_per_extra_lane(history: DataFrame, spread: float = 0.2) -> DataFrame
         .agg(
             F.sum("booths_squared").alias("variation"),
             F.try_divide(F.sum("booths_by_wait"), F.sum("booths_squared")).alias("pooled"),
-            (F.try_divide(F.sum("wait_squared"), F.sum("freedom")) + 1e-9).alias("noise"),
+            (F.try_divide(F.sum("wait_squared"), F.sum("freedom")) + _EPSILON).alias("noise"),
         )
-        .where(F.col("variation") > 1e-6)
+        .where(F.col("variation") > _EPSILON)
     )
     prior = F.col("noise") / spread**2
     precision = F.col("booths_squared") + prior

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.clock import MOUNTAIN
 from lanewatch.functions.periods import epoch_hour, hour_in, hour_start
 from lanewatch.operators.joins import look_up
+from lanewatch.runtime import written
 
 # Waits are mostly published in steps of five minutes, and zero needs a logarithm too.
 DELAY_OFFSET = 5.0
@@ -50,9 +51,10 @@ def first_test_hour(history: DataFrame, test_hours: int) -> int:
 
 
 def with_typical(rows: DataFrame, known: Column) -> DataFrame:
-    """Add ``typical``: the mean ``log_delay`` of the ``known`` rows of that kind of lane and hour."""
+    """Add ``typical``: the mean ``log_delay`` of ``known`` rows of that kind of lane and hour."""
     kind = ["lane_type", "lane_subtype", "clock_hour"]
-    means = rows.where(known).groupBy(*kind).agg(F.avg("log_delay").alias("typical"))
+    # Once written, the means are known to be small, and ``rows`` are not shuffled to meet them.
+    means = written(rows.where(known).groupBy(*kind).agg(F.avg("log_delay").alias("typical")))
     default = to_log(F.lit(DEFAULT_DELAY))
     return look_up(rows, means, kind).withColumn("typical", F.coalesce("typical", default))
 
@@ -74,7 +76,7 @@ class LinearScore:
         return sum(terms, F.lit(self.intercept))
 
     def refit(self, estimator: Predictor, rows: DataFrame, label: Column) -> LinearScore:
-        """The weights that a linear MLlib ``estimator`` learns, or these if ``rows`` teach nothing."""
+        """The weights that a linear MLlib ``estimator`` learns; these if ``rows`` teach nothing."""
         features = array_to_vector(F.array(*self.weights)).alias("features")
         examples = rows.select(features, label.cast("double").alias("label"))
         count, varies = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()

@@ -18,6 +18,7 @@ from lanewatch.models.features import (
     LinearScore,
     first_test_hour,
     shrunk_mean,
+    to_log,
     to_minutes,
     with_model_inputs,
 )
@@ -44,12 +45,17 @@ def forecast_features(hourly: DataFrame, horizon: int) -> DataFrame:
         with_model_inputs(hourly)
         .repartition(*LANE)
         .withColumns(
-            {"total": F.sum("log_delay").over(earlier_days), "days": F.count("*").over(earlier_days)}
+            {
+                "total": F.sum("log_delay").over(earlier_days),
+                "days": F.count("*").over(earlier_days),
+            }
         )
         .withColumns(
             {
                 "level": F.avg("log_delay").over(along_lane().rangeBetween(*known)),
-                **{f"{n}_then": F.first(n).over(then) for n in ("delay", "log_delay", "total", "days")},
+                "delay_then": F.first("delay").over(then),
+                "total_then": F.first("total").over(then),
+                "days_then": F.first("days").over(then),
             }
         )
         .where(F.col("delay_then").isNotNull())
@@ -60,7 +66,7 @@ def forecast_features(hourly: DataFrame, horizon: int) -> DataFrame:
             "delay_then",
             "log_delay",
             level,
-            (F.col("log_delay_then") - level).alias("swing"),
+            (to_log(F.col("delay_then")) - level).alias("swing"),
             usual_swing("total", "days").alias("usual_swing"),
             usual_swing("total_then", "days_then").alias("usual_swing_then"),
         )

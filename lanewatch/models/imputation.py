@@ -56,7 +56,7 @@ def _with_estimate(hours: DataFrame) -> DataFrame:
         lane = along_lane().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(F.when(adjacent, product).otherwise(0.0)).over(lane)
 
-    persistence = (over_adjacent(before["surprise"] * surprise) + USUAL_PERSISTENCE) / (
+    learned = (over_adjacent(before["surprise"] * surprise) + USUAL_PERSISTENCE) / (
         over_adjacent(before["surprise"] ** 2) + 1
     )
     left, right = (
@@ -70,7 +70,7 @@ def _with_estimate(hours: DataFrame) -> DataFrame:
     return (
         hours.withColumn("after", nearest(F.desc("hour")))
         .withColumn("before", nearest(F.asc("hour")))
-        .withColumn("persistence", F.greatest(F.least(persistence, F.lit(MAX_PERSISTENCE)), F.lit(0)))
+        .withColumn("persistence", F.least(F.greatest(learned, F.lit(0)), F.lit(MAX_PERSISTENCE)))
         .withColumn("estimate", to_minutes(F.col("usual") + expected_surprise))
     )
 
@@ -78,7 +78,7 @@ def _with_estimate(hours: DataFrame) -> DataFrame:
 def estimate_pending(history: DataFrame, holdout_every: int = 11) -> DataFrame:
     """Estimates for ``pending`` hours, and for ``holdout`` hours to judge them by.
 
-    The delays of every ``holdout_every``-th hour are hidden, for all lanes, before anything is fitted.
+    The delays of every ``holdout_every``-th hour are hidden for all lanes before any fitting.
     """
     hidden, delay = F.pmod("hour", holdout_every) == 0, F.col("delay")
     kind = F.when(delay.isNull(), "pending").when(hidden, "holdout")

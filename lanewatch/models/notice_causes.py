@@ -25,21 +25,23 @@ from lanewatch.sources.tables import read_history
 
 OTHER = "other"
 
-# Words that give a cause away, without accents; "*" stands for any ending. A sentence takes the first
-# cause that fits, so a scanner under repair is equipment, and a detour around a flood is weather.
+# Words that give a cause away, without accents; "*" stands for any ending. A sentence takes the
+# first cause that fits, so a scanner under repair is equipment and a detour around a flood weather.
 CAUSE_WORDS = {
-    "weather": "ice, icy, snow*, storm*, flood*, high water, fog*, wind, winds, rain, heat, weather, "
-    "hielo, nieve, tormenta*, inundacion*, niebla, lluvia*, verglas, neige, tempete*, inondation*",
-    "equipment": "scanner*, x-ray*, outage*, power, computer*, system*, reader*, camera*, broken, "
-    "malfunction*, equipment, escaner*, sistema*, falla*, apagon*, panne*, lecteur*",
-    "incident": "accident*, crash*, collision*, spill*, fire, police, protest*, blockade*, strike, "
-    "choque*, incendi*, bloqueo*, manifestacion*, manifestation*, greve*",
-    "event": "fair, festival*, parade*, holiday*, concert*, marathon*, event, events, "
-    "feria*, desfile*, fiesta*, foire*, defile*, fete*",
-    "road_works": "construction, roadwork*, road work*, works, resurfac*, repav*, paving, repaint*, "
-    "restrip*, repair*, maintenance, obras, construccion, repara*, mantenimiento, travaux, refection",
-    "restriction": "axle*, oversize*, overweight, loads, permit*, prohibit*, restrict*, hazardous, "
-    "ejes, sobrepeso, prohibid*, essieu*, interdi*",
+    "weather": """ice, icy, snow*, storm*, flood*, high water, fog*, wind, winds, rain, heat,
+        weather, hielo, nieve, tormenta*, inundacion*, niebla, lluvia*, verglas, neige, tempete*,
+        inondation*""",
+    "equipment": """scanner*, x-ray*, outage*, power, computer*, system*, reader*, camera*, broken,
+        malfunction*, equipment, escaner*, sistema*, falla*, apagon*, panne*, lecteur*""",
+    "incident": """accident*, crash*, collision*, spill*, fire, police, protest*, blockade*, strike,
+        choque*, incendi*, bloqueo*, manifestacion*, manifestation*, greve*""",
+    "event": """fair, festival*, parade*, holiday*, concert*, marathon*, event, events, feria*,
+        desfile*, fiesta*, foire*, defile*, fete*""",
+    "road_works": """construction, roadwork*, road work*, works, resurfac*, repav*, paving,
+        repaint*, restrip*, repair*, maintenance, obras, construccion, repara*, mantenimiento,
+        travaux, refection""",
+    "restriction": """axle*, oversize*, overweight, loads, permit*, prohibit*, restrict*, hazardous,
+        ejes, sobrepeso, prohibid*, essieu*, interdi*""",
     "detour": "detour*, divert*, diversion*, rerout*, desvio*, desviacion*, deviation*",
     "schedule": "hours, hrs, schedule*, horario*, horaire*",
 }

@@ -45,7 +45,8 @@ def daily_profiles(history: DataFrame, min_hours: int = 12) -> DataFrame:
 
 def cluster_profiles(history: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Each profiled crossing's k-means cluster, and its squared distance to the cluster's mean."""
-    profiles = checkpoint(daily_profiles(history)).withColumn("features", array_to_vector("profile"))
+    profiles = checkpoint(daily_profiles(history))
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:

@@ -34,8 +34,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that points to a smaller one has any other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from lanewatch.schemas import CONTEXT_COLUMNS, OBSERVATION_COLUMNS, RECORD_ID
 from lanewatch.sources.tables import read_port_records
 
 
-def _local_midnight() -> Column:
+def local_midnight() -> Column:
     """Wall-clock seconds at the start of the row's ``date``, or else of the UTC day of its pull.
 
     Anchoring on the row and not on today makes a backfill give the same times as a live run.
@@ -25,41 +26,46 @@ def _local_midnight() -> Column:
     return F.unix_date(day).cast("bigint") * DAY
 
 
-def to_observations(
-    records: DataFrame,
+def with_clock_columns(
+    lanes: DataFrame,
+    midnight: Column,
     parse_midnight: bool = False,
     target: str = clock.MOUNTAIN,
     regions: Mapping[str, str] = clock.ZONE_REGIONS,
 ) -> DataFrame:
-    """The lane rows of records that carry their ``pull_slots``, normalized. Nothing is shuffled.
+    """Read ``update_time``, on the day of ``midnight``, into ``time``, ``time_zone``, ``time_mdt``.
 
-    Empty text becomes null, and ``update_time`` gives ``time``, ``time_zone`` and ``time_mdt``.
-    ``At Midnight`` is left unread unless ``parse_midnight`` is set, which keeps new rows in line
-    with the stored history. ``date`` never rolls over with the converted time.
+    ``At Noon`` is stored as a clock. ``At Midnight`` is left unread unless ``parse_midnight`` is
+    set, which keeps new rows in line with the stored history.
     """
-    per_record = {name: empty_to_null(name) for name in CONTEXT_COLUMNS}
-    per_record["_midnight"] = _local_midnight()
-    per_lane = {name: empty_to_null(name) for name in METRICS}
-    per_lane["update_time"] = clock.rewrite_noon(per_lane["update_time"])
     text = clock.rewrite_midnight("update_time") if parse_midnight else F.col("update_time")
-
     # Each step is a column of its own, so that Spark evaluates it once however often it is used.
     return (
-        explode_lanes(records.withColumns(per_record))
-        .withColumns(per_lane)
-        .withColumns({"_clock": clock.clock_text(text), "_zone": clock.zone_label(text)})
-        .withColumn("_local", F.col("_midnight") + clock.clock_seconds("_clock"))
+        lanes.withColumn("update_time", clock.rewrite_noon("update_time"))
+        .withColumns({"_clock": clock.clock_text(text), "time_zone": clock.zone_label(text)})
+        .withColumn("_local", midnight + clock.clock_seconds("_clock"))
         .withColumns(
             {
                 "time": clock.format_time("_local"),
-                "time_zone": F.col("_zone"),
-                "time_mdt": clock.convert_time("_local", "_zone", target, regions),
+                "time_mdt": clock.convert_time("_local", "time_zone", target, regions),
             }
         )
-        .drop("_midnight", "_clock", "_zone", "_local")
+        .drop("_clock", "_local")
     )
 
 
+def to_observations(records: DataFrame, **clock_options: Any) -> DataFrame:
+    """The lane rows of records that carry their ``pull_slots``, normalized. Nothing is shuffled.
+
+    Empty text becomes null, and the clock is read by :func:`with_clock_columns`, which takes the
+    options. ``date`` never rolls over with the converted time.
+    """
+    per_record = {name: empty_to_null(name) for name in CONTEXT_COLUMNS}
+    lanes = explode_lanes(records.withColumns({**per_record, "_midnight": local_midnight()}))
+    lanes = lanes.withColumns({name: empty_to_null(name) for name in METRICS})
+    return with_clock_columns(lanes, F.col("_midnight"), **clock_options).drop("_midnight")
+
+
 def repair_midnight(history: DataFrame) -> DataFrame:
     """Fill the clock columns of unread ``At Midnight`` readings and flag them as ``repaired``."""
     zone = first_match("update_time", "At Midnight ([A-Za-z]{3})")
@@ -71,7 +77,7 @@ def repair_midnight(history: DataFrame) -> DataFrame:
     }
     return (
         history.withColumn("_zone", F.when(F.col("time").isNull(), zone))
-        .withColumn("_local", F.when(repaired, _local_midnight()))
+        .withColumn("_local", F.when(repaired, local_midnight()))
         .withColumns({n: F.when(repaired, fix).otherwise(F.col(n)) for n, fix in fixes.items()})
         .withColumn("repaired", repaired)
         .drop("_zone", "_local")

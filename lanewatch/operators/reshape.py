@@ -40,7 +40,7 @@ def _metric_paths(slot: Slot) -> dict[str, str]:
     return {
         "automation_type": AUTOMATION_TAGS[slot.lane_type],
         "max_lanes": f"{slot.section}.maximum_lanes",
-        **{field: f"{slot.section}.{slot.block}.{field}" for field in BLOCK_FIELDS},
+        **{field: slot.path(field) for field in BLOCK_FIELDS},
     }
 
 

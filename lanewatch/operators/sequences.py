@@ -28,7 +28,8 @@ def runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Co
     """
 
     def continues(window: WindowSpec) -> Column:
-        return (F.row_number().over(window) > 1) & F.lag(value).over(window).eqNullSafe(F.col(value))
+        same_value = F.lag(value).over(window).eqNullSafe(F.col(value))
+        return same_value & (F.row_number().over(window) > 1)
 
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

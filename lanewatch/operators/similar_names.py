@@ -1,8 +1,8 @@
 """An exact edit-distance join that does not compare every name with every other.
 
 Cut a name into ``k + 1`` segments: ``k`` edits leave at least one of them intact, and move it by at
-most ``k`` places. So an equi-join on segments finds every pair within distance ``k`` (Li, Deng, Wang
-and Feng, "Pass-Join", 2011), and only those candidates are measured.
+most ``k`` places. So an equi-join on segments finds every pair within distance ``k`` (Li, Deng,
+Wang and Feng, "Pass-Join", 2011), and only those candidates are measured.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ def _segments(names: DataFrame, parts: int, slack: int) -> DataFrame:
     )
 
 
-def similar_names(wanted: DataFrame, listed: DataFrame, within: str, max_distance: int) -> DataFrame:
+def similar_names(
+    wanted: DataFrame, listed: DataFrame, within: str, max_distance: int
+) -> DataFrame:
     """Pair each ``wanted`` name with the ``listed`` rows at most ``max_distance`` edits away.
 
     Both sides have ``name`` and the column ``within``, which must be equal and not null. Empty

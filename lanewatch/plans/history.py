@@ -1,4 +1,4 @@
-"""Upkeep of the append-only history. Each job writes a copy and leaves its input alone."""
+"""Upkeep of the append-only history. Each job writes a new table and leaves its input alone."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions.periods import utc_day
+from lanewatch.functions.text import fold, strip
 from lanewatch.jobs import job
-from lanewatch.operators.normalize import repair_midnight
+from lanewatch.operators.conform import conform
+from lanewatch.operators.joins import look_up
+from lanewatch.operators.normalize import local_midnight, repair_midnight, with_clock_columns
 from lanewatch.plans.intake import DAY
-from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS
+from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, STANDARD, TEXT_FILES
 from lanewatch.sinks.csv_export import read_csv, write_csv
 from lanewatch.sinks.warehouse import Warehouse
-from lanewatch.sources.tables import read_history
+from lanewatch.sources.rss import archive_items, archive_lanes
+from lanewatch.sources.tables import read_files, read_history
 
 
 def compact(history: DataFrame) -> DataFrame:
@@ -23,6 +27,47 @@ def compact(history: DataFrame) -> DataFrame:
     return history.distinct().hint("rebalance", DAY)
 
 
+def archive_observations(lanes: DataFrame, history: DataFrame) -> DataFrame:
+    """The lane rows of the RSS archive as history rows. Those without a pull time are left out.
+
+    The archive has no port numbers or borders, so a crossing takes the pair that ``history`` shows
+    most often under its port and name. A reading's status follows from its delay.
+    """
+    name = {"port": strip("port_name"), "crossing": fold("crossing_name")}
+    usual = F.min(F.struct((-F.col("count")).alias("rarity"), "port_number", "border"))
+    numbers = (
+        history.dropna(subset=["port_number", "port_name", "crossing_name"])
+        .groupBy("port_name", "crossing_name", "port_number", "border")
+        .count()
+        .withColumns({**name, "border": strip("border")})
+        .groupBy(*name, "port_number", "border")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*name)
+        .agg(usual["port_number"].alias("port_number"), usual["border"].alias("border"))
+    )
+    delay, text = F.col("delay_minutes"), F.col("status_text")
+    is_garbled_reading = text.startswith("At ")
+    status = F.when(delay > 0, "delay").when(delay == 0, "no delay").when(~is_garbled_reading, text)
+    timed = lanes.where(F.col("snapshot_ts").isNotNull()).withColumns(
+        {
+            "port_pos": F.col("item_pos"),
+            "operational_status": status,
+            "max_lanes": F.when(F.col("lane_subtype") == STANDARD, F.col("max_lanes")),
+        }
+    )
+    return conform(with_clock_columns(look_up(timed, numbers, name), local_midnight()), HISTORY)
+
+
+@job
+def rss_history_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Turn the RSS archive into history rows, so that every report can reach back to its time."""
+    lanes = archive_lanes(archive_items(read_files(spark, data_dir, "rss_archive", TEXT_FILES)))
+    backfill = archive_observations(lanes, read_history(spark, data_dir))
+    return Warehouse(spark, output).publish("backfilled_history", backfill)
+
+
 @job
 def history_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the history by day without repeated rows, and count each day before and after."""

@@ -44,10 +44,9 @@ def merge_lane_state(spark: SparkSession, data_dir: str, output: str | None = No
     warehouse = Warehouse(spark, output)
     records = with_pull_slots(read_port_records(spark, data_dir))
     observations = to_observations(of_known_ports(records, read_ports(spark, data_dir)))
-    latest = attach_group_ids(
-        latest_lane_values(observations, LANE_UPDATES), _current(spark, data_dir, warehouse, GROUPS)
-    )
-    return warehouse.publish(LANES, merge_lanes(_current(spark, data_dir, warehouse, LANES), latest))
+    lanes, groups = (_current(spark, data_dir, warehouse, table) for table in (LANES, GROUPS))
+    latest = attach_group_ids(latest_lane_values(observations, LANE_UPDATES), groups)
+    return warehouse.publish(LANES, merge_lanes(lanes, latest))
 
 
 @job

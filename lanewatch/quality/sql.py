@@ -161,3 +161,35 @@ SELECT port_number, hours, opens_minute, closes_minute, count(*) AS readings,
        sum(outside::INTEGER)::BIGINT AS outside_readings
 FROM parsed GROUP BY ALL
 """
+
+_GROUP_NAME = f"coalesce({folded('crossing_name')}, '')"
+
+STATE_FAULTS = f"""
+WITH p AS (
+    SELECT id, min(id) OVER (PARTITION BY {stripped("port_name")}, {stripped("border")}) AS original
+    FROM ports),
+g AS (
+    SELECT id, port_id, {_GROUP_NAME} AS name,
+           min(id) OVER (PARTITION BY port_id, {_GROUP_NAME}) AS original
+    FROM crossing_groups),
+l AS (
+    SELECT id, port_id, {_GROUP_NAME} AS name, crossing_group_id,
+           min(id) OVER (PARTITION BY port_id, {folded("crossing_name")}, {folded("lane_type")},
+                                      {folded("lane_subtype")}) AS original
+    FROM lanes),
+owned AS (
+    SELECT 'crossing_groups' AS table_name, id, port_id, original FROM g
+    UNION ALL SELECT 'lanes', id, port_id, original FROM l)
+SELECT 'ports' AS table_name, id, 'duplicate' AS fault, original AS related_id
+FROM p WHERE original < id
+UNION ALL SELECT table_name, id, 'duplicate', original
+FROM owned WHERE original < id AND port_id IS NOT NULL
+UNION ALL SELECT table_name, id, 'unknown_port', port_id FROM owned ANTI JOIN p ON port_id = p.id
+UNION ALL SELECT table_name, owned.id, 'shadowed_port', p.original
+FROM owned JOIN p ON port_id = p.id AND p.original < p.id
+UNION ALL SELECT 'lanes', id, 'unknown_group', crossing_group_id
+FROM l ANTI JOIN g ON crossing_group_id = g.id WHERE crossing_group_id IS NOT NULL
+UNION ALL SELECT 'lanes', l.id, 'wrong_group', g.id
+FROM l JOIN g ON crossing_group_id = g.id
+WHERE l.port_id IS DISTINCT FROM g.port_id OR l.name <> g.name
+"""

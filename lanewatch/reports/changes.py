@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +27,11 @@ def change_log(records: DataFrame) -> DataFrame:
     Values are stripped and blanks are skipped. All fields of a crossing travel through the window
     side by side in one row, and only the changes are expanded afterwards.
     """
-    cells = {f"{field}_{n}": (slot, field) for n, slot in enumerate(SLOTS) for field in LOGGED_FIELDS}
-    values = (
-        strip_to_null(f"{slot.section}.{slot.block}.{field}").alias(cell)
-        for cell, (slot, field) in cells.items()
-    )
+    cells = {f"cell_{n}": pair for n, pair in enumerate(product(SLOTS, LOGGED_FIELDS))}
+    values = (strip_to_null(slot.path(field)).alias(cell) for cell, (slot, field) in cells.items())
+    crossings = records.where(has_text("port_number")).select("port_number", *RECORD_ID, *values)
     compared = with_previous(
-        records.where(has_text("port_number")).select("port_number", *RECORD_ID, *values).distinct(),
+        crossings.distinct(),
         keys=["port_number"],
         order=RECORD_ORDER,
         values=list(cells),
@@ -40,9 +40,9 @@ def change_log(records: DataFrame) -> DataFrame:
     steps = []
     for cell, (slot, field) in cells.items():
         steps += [*map(F.lit, (slot.lane_type, slot.lane_subtype, field)), f"previous_{cell}", cell]
-    step = F.stack(F.lit(len(cells)), *steps)
+    step_columns = ("lane_type", "lane_subtype", "field", "old_value", "new_value")
     return (
-        compared.select("*", step.alias("lane_type", "lane_subtype", "field", "old_value", "new_value"))
+        compared.select("*", F.stack(F.lit(len(cells)), *steps).alias(*step_columns))
         .where(F.col("new_value").isNotNull() & ~F.col("new_value").eqNullSafe(F.col("old_value")))
         .select(*LANE, "field", *RECORD_ID, "old_value", "new_value")
     )

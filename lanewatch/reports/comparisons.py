@@ -53,7 +53,8 @@ def fastest_crossings(history: DataFrame) -> DataFrame:
     waits = (
         passenger_standard(history)
         .where(~F.col("port_status").eqNullSafe("Closed"))
-        .groupBy(*(strip_to_null(name).alias(name) for name in PORT_KEY), pull_hour(), "port_number")
+        .withColumns({name: strip_to_null(name) for name in PORT_KEY})
+        .groupBy(*PORT_KEY, pull_hour(), "port_number")
         .agg(greatest_delay())
         .dropna()
     )

@@ -111,10 +111,10 @@ def filter_choices(rows: DataFrame, filters: Filters) -> DataFrame:
         "crossing_name": replace(filters, crossing_name=None).condition(),
     }
     cards = [
-        F.struct(F.lit(name).alias("filter_name"), F.col(name).alias("choice"), when.alias("offered"))
-        for name, when in offered.items()
+        F.when(condition, F.struct(F.lit(name).alias("filter_name"), F.col(name).alias("choice")))
+        for name, condition in offered.items()
     ]
-    return rows.select(F.inline(F.array(*cards))).where("offered").drop("offered").distinct()
+    return rows.select(F.inline(F.array(*cards))).dropna(subset=["filter_name"]).distinct()
 
 
 def _read_extract(spark: SparkSession, data_dir: str) -> DataFrame:

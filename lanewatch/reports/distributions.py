@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.clock import MOUNTAIN
@@ -52,12 +52,15 @@ def daily_percentiles(history: DataFrame) -> DataFrame:
     ).withColumns(
         {"at_most": F.sum("count").over(day.orderBy("delay")), "all": F.sum("count").over(day)}
     )
-    percentiles = (
-        F.min(F.when(F.col("at_most") * 100 >= F.col("all") * p, F.col("delay"))).alias(f"p{p}_delay")
-        for p in PERCENTILES
-    )
+
+    def percentile(p: int) -> Column:
+        reaches_rank = F.col("at_most") * 100 >= F.col("all") * p
+        return F.min(F.when(reaches_rank, F.col("delay"))).alias(f"p{p}_delay")
+
     return histogram.groupBy(*key).agg(
-        F.sum("count").alias("readings"), *percentiles, F.max("delay").alias("max_delay")
+        F.sum("count").alias("readings"),
+        *map(percentile, PERCENTILES),
+        F.max("delay").alias("max_delay"),
     )
 
 

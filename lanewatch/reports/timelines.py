@@ -14,7 +14,7 @@ from lanewatch.sources.tables import read_history
 
 
 def filled_series(history: DataFrame, bridge_hours: int = 3) -> DataFrame:
-    """Every hour from a lane's first delay to its last. A delay stands for ``bridge_hours`` more."""
+    """Every hour from a lane's first delay to its last. A delay stands for ``bridge_hours``."""
     last_hour_covered = F.coalesce(F.lead("hour").over(along_lane()) - 1, "hour")
     age = F.col("age")
     return (

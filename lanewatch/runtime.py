@@ -93,7 +93,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def on_all_cores(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Spread ``rows`` by ``key`` if they, or their ``source``, are too small to be read in parallel.
+    """Spread ``rows`` by ``key`` if they, or their ``source``, are too small to read in parallel.
 
     The feed compresses about twentyfold and is costly per byte, so a file that cannot be split may
     still hold seconds of work. Larger input is left where it is and never shuffled for this.

@@ -31,6 +31,10 @@ class Slot:
     def is_standard(self) -> bool:
         return self.lane_subtype == STANDARD
 
+    def path(self, field: str) -> str:
+        """The dotted path of one of the :data:`BLOCK_FIELDS` in a port record."""
+        return f"{self.section}.{self.block}.{field}"
+
 
 # Tag names of the feed and the labels that stored rows carry. "pedestrain" is the feed's spelling.
 SLOTS = (

@@ -1,7 +1,8 @@
 """Headerless files for a database's bulk loader, in which null differs from empty text.
 
-Null is a bare ``\\N``. Text is quoted only if it equals that marker or holds the separator, a double
-quote or a line break. Spark's CSV writer cannot quote the marker, nor its reader tell the two apart.
+Null is a bare ``\\N``. Text is quoted only if it equals that marker or holds the separator, a
+double quote or a line break. Spark's CSV writer cannot quote the marker, nor can its reader tell
+the two apart.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def load_record(columns: Sequence[str], separator: str) -> Column:
     for name in columns:
         text = F.col(name).cast("string")
         ambiguous = (text == NULL_MARKER) | text.rlike(rf'[{re.escape(separator)}"\r\n]')
-        fields.append(F.when(text.isNull(), NULL_MARKER).when(ambiguous, quote(text)).otherwise(text))
+        fields.append(F.coalesce(F.when(ambiguous, quote(text)), text, F.lit(NULL_MARKER)))
     return F.concat_ws(separator, *fields)
 
 

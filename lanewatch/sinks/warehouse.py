@@ -108,8 +108,8 @@ class Transaction(Snapshot):
     def _write(self, table: str, rows: DataFrame, by_day: str | None, keep: list[str]) -> None:
         batch = f"{table}/batch={uuid.uuid4()}"
         rows.write.parquet(f"{self._root.path}/{batch}", partitionBy=by_day)
-        written = [f"{batch}/{day}" for day in self._root.names(batch)] if by_day else [batch]
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": keep + written}
+        new = [f"{batch}/{day}" for day in self._root.names(batch)] if by_day else [batch]
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": keep + new}
 
     def _commit(self) -> None:
         self._state["version"] += 1

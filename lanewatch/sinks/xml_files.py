@@ -11,6 +11,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.filesystem import Folder
 from lanewatch.functions.file_names import pull_file_name
 
 
@@ -21,7 +22,7 @@ def write_xml_files(pulls: DataFrame, folder: str) -> int:
     moved into place when complete, and a retried task only writes the same bytes again. ``folder``
     is a mounted path or a URI that Arrow knows (``file``, ``hdfs``, ``s3``, ``gs``, ``abfss``).
     """
-    uri = re.sub(r"\As3a:", "s3:", str(folder))
+    uri = re.sub(r"\As3a:", "s3:", Folder(pulls.sparkSession, folder).uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)

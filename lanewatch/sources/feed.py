@@ -98,3 +98,9 @@ def flatten_port_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return port_leaves(read_pulls(spark, data_dir)).select(
         "pull_id", "port_pos", F.explode("leaves").alias("path", "value")
     )
+
+
+@job
+def feed_port_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the fetched documents into a ``port_records`` table, for the jobs that read one."""
+    return port_records(parse_pulls(read_pulls(spark, data_dir))).drop("pull_slots")

@@ -1,11 +1,11 @@
 """The older archive format: RSS items whose description is a tab-separated table.
 
-A description has a header line, then one line each for commercial, passenger and pedestrian traffic::
+A description has a header line, then a commercial, a passenger and a pedestrian line::
 
     hours TAB TAB date TAB TAB [label TAB max lanes TAB cell TAB cell TAB ...]
 
-A cell reads ``General Lanes: At 4:00 pm CDT 15 min delay 2 lane(s) open``, or has a status after the
-colon. The crossing's notice follows the last tab and may span lines.
+A cell reads ``General Lanes: At 4:00 pm CDT 15 min delay 2 lane(s) open``, or has a status after
+the colon. The crossing's notice follows the last tab and may span lines.
 """
 
 from __future__ import annotations

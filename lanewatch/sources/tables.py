@@ -52,7 +52,8 @@ def read_files(
     spark: SparkSession, data_dir: str, name: str, schema: StructType = schemas.BINARY_FILES
 ) -> DataFrame:
     """A table with one file per row, ready to be parsed."""
-    if Folder(spark, data_dir).has(name):
+    folder = Folder(spark, data_dir)
+    if not folder.has(f"{name}.parquet") and folder.has(name):
         return read_folder(spark, f"{data_dir}/{name}", schema)
     return on_all_cores(read_table(spark, data_dir, name, schema), schema.names[0])
 

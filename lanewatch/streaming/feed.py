@@ -30,7 +30,9 @@ def start_history_load(
     return start(pulls, warehouse, "history", load, every)
 
 
-def start_refresh(pulls: DataFrame, refresh: FeedRefresh, every: str | None = None) -> StreamingQuery:
+def start_refresh(
+    pulls: DataFrame, refresh: FeedRefresh, every: str | None = None
+) -> StreamingQuery:
     """Keep history, groups and lanes current. A late pull never rolls the state back.
 
     Pulls must land in the order of their ``pull_id``.

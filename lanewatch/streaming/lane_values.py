@@ -25,7 +25,7 @@ def _merge(transaction: Transaction, records: DataFrame) -> None:
     cells = {"last_seen": F.col("snapshot_ts")}
     for number, slot in enumerate(SLOTS):
         for field in BLOCK_FIELDS:
-            value = F.col(f"{slot.section}.{slot.block}.{field}")
+            value = F.col(slot.path(field))
             positioned = F.struct(*RECORD_ORDER, value.alias("value"))
             cells[f"{field}_{number}"] = F.when(has_text(value), positioned)
     candidates = records.where(has_text("port_number")).select(

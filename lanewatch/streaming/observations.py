@@ -49,7 +49,8 @@ def _append_new_readings(transaction: Transaction, readings: DataFrame) -> None:
     new = readings.distinct().withColumn(DAY, calendar_date("date"))
     if transaction.has(READINGS):
         new = checkpoint(new)
-        new = new.subtract(transaction.read(READINGS, days_in(new, DAY)))
+        # An anti join could broadcast the stored days, which are far larger than their files.
+        new = new.exceptAll(transaction.read(READINGS, days_in(new, DAY)))
     transaction.append(READINGS, new.hint("rebalance", DAY), by_day=DAY)
 
 
@@ -57,12 +58,13 @@ def start_new_readings(
     history: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each reading and delay once. A copy is checked against its own day's readings only."""
-    readings = with_delay(published(history)).select(*READING, F.col("delay").alias("delay_minutes"))
+    delay = F.col("delay").alias("delay_minutes")
+    readings = with_delay(published(history)).select(*READING, delay)
     return start_exactly_once(readings, warehouse, READINGS, _append_new_readings, every)
 
 
 def join_spells(spells: DataFrame) -> DataFrame:
-    """Merge each lane's spells (``first_ts``, ``last_ts``, ``peak_delay``) that lie within the gap."""
+    """Merge the spells (``first_ts``, ``last_ts``, ``peak_delay``) of a lane that nearly touch."""
     in_order = Window.partitionBy(*LANE).orderBy("first_ts", "last_ts")
     reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -44,7 +44,7 @@ def start_exactly_once(
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Like :func:`start`, but each batch is committed with its number and so never applied twice."""
+    """Like :func:`start`, but a batch is committed with its number and so never applied twice."""
     mark = f"streams/{name}"
 
     def handle(batch: DataFrame, number: int) -> None:

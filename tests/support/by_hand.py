@@ -236,7 +236,8 @@ def with_group_names(groups, lanes):
 def not_stale(pulls):
     kept = []
     for pull in sorted(pulls, key=lambda pull: pull["pull_id"]):
-        if status(pull) == "accepted" and (not kept or pull["snapshot_ts"] >= kept[-1]["snapshot_ts"]):
+        is_late = kept and pull["snapshot_ts"] < kept[-1]["snapshot_ts"]
+        if status(pull) == "accepted" and not is_late:
             kept.append(pull)
     return kept
 
@@ -264,11 +265,13 @@ def state_rows(files):
 
 def dashboard_types(row):
     numbers = {name: whole(row[name]) for name in ("port_number", "lanes_open", "delay_minutes")}
-    return row | numbers | {name: valid_time(row[name]) and row[name] for name in ("time", "time_mdt")}
+    times = {name: valid_time(row[name]) and row[name] for name in ("time", "time_mdt")}
+    return row | numbers | times
 
 
 def extract_rows(files):
-    return [without(dashboard_types(row), "encoding") for row in csv_rows(files, OBSERVATION_COLUMNS)]
+    rows = csv_rows(files, OBSERVATION_COLUMNS)
+    return [without(dashboard_types(row), "encoding") for row in rows]
 
 
 def without(row, *names):
@@ -280,6 +283,11 @@ def total(values):
     return sum(present) if present else None
 
 
+def measures(rows):
+    names = ("delay_minutes", "lanes_open")
+    return {f"total_{name}": total(row[name] for row in rows) for name in names}
+
+
 def hour_of(row):
     return row["snapshot_ts"].replace(minute=0, second=0, microsecond=0)
 

@@ -40,8 +40,8 @@ VALUES = {
     "port_name": ["Valdorra"] * 8 + ["Río Seco\n", "Río Seco", "Rio Sec", "valdorra", "O", *BLANKS],
     "crossing_name": ["Grey Heron Bridge"] * 6
     + [" GREY HERON BRIDGE", "Écluse", "éCLUSE\t", "a|b", 'Old "Span"', "none", *BLANKS],
-    "hours": ["24 hrs/day", "5 am-11 pm ", "7:30 am-Midnight", "9 pm-5 am", "Noon-Noon", "5 AM-9 PM"]
-    + ["13 pm-2 am", "Seasonal, ask", *BLANKS],
+    "hours": ["24 hrs/day", "5 am-11 pm ", "7:30 am-Midnight", "9 pm-5 am", "Noon-Noon"]
+    + ["5 AM-9 PM", "13 pm-2 am", "Seasonal, ask", *BLANKS],
     "date": ["3/9/2025", "03/09/2025", "11/2/2025", "11/2/2025", "7/1/2025", "2/30/2025"]
     + ["2025-11-02", " 3/9/2025", "3/9/25", "", None],
     "port_status": ["Open"] * 4 + ["Closed", *BLANKS],
@@ -53,7 +53,8 @@ VALUES = {
     "delay_minutes": COUNTS + ["30", "59", "60", "60", "75", "120"],
     "operational_status": ["delay"] * 3
     + ["no delay", " delay", "Lanes Closed", "Update Pending", "N/A", *BLANKS],
-    "update_time": ["At Noon PDT", "At Midnight EST", "At Midnight AKDT", "At Midnight 12", "At 2:00 am"]
+    "update_time": ["At Noon PDT", "At Midnight EST", "At Midnight AKDT"]
+    + ["At Midnight 12", "At 2:00 am"]
     + ["At 1:30 am EST", "At 2:30 am CST", "At 1:30 am MDT", "At 2:30 am MST", "At 11:30 pm PST"]
     + ["At 0:02 am EDT", "At 00:02 am EDT", "At 13:00 pm MDT", "At 2:60 pm MDT", "At 2:00 PM MDT"]
     + [" At 09:00 am AKDT (est.)", *BLANKS],
@@ -173,7 +174,7 @@ class Maker:
             spelling = self.random.choice([str, str, str.upper, " {} ".format])
             lane = self.values(LANES.names) | {"id": 5 * number}
             lane |= {name: self.random.choice([4, -1, None]) for name in schemas.COUNT_COLUMNS}
-            lane |= {"lane_type": spelling(slot.lane_type), "lane_subtype": spelling(slot.lane_subtype)}
+            lane |= {name: spelling(getattr(slot, name)) for name in ("lane_type", "lane_subtype")}
             lanes.append(lane)
         return lanes
 
@@ -185,12 +186,14 @@ class Maker:
         for row in rows:
             fields = [row.get(name) for name in header]
             writer.writerow(self.random.choice([fields] * 12 + [fields[:3], [*fields, ""], []]))
-        content = text.getvalue().removesuffix(line_end * self.chance(0.5)).encode(encoding, "replace")
+        whole = text.getvalue().removesuffix(line_end * self.chance(0.5))
+        content = whole.encode(encoding, "replace")
         return {"file_id": file_id, "file_name": f"{file_id}.csv", "content": content}
 
     def state_files(self):
         names = schemas.LEGACY_LANES.names
-        layouts = [(names, "utf-8-sig"), (names[:-2], "latin-1"), (["extra", *names[::-1]], "utf-8")]
+        reordered = ["extra", *names[::-1]]
+        layouts = [(names, "utf-8-sig"), (names[:-2], "latin-1"), (reordered, "utf-8")]
         files = [{"file_id": 9, "file_name": "empty.csv", "content": b""}]
         for file_id, (header, encoding) in enumerate(layouts):
             lanes = [lane | self.values(schemas.COUNT_COLUMNS) for lane in self.lanes(50)]
@@ -210,8 +213,11 @@ class Maker:
                 line += f" Vehicles\t{self.random.choice(['6', ''])}\t{''.join(cells)}"
             lines.append(line)
         description = "\r".join(lines) + self.random.choice(["", " Works\r\nahead 🚧\n\n"])
-        title = self.random.choice(["Río Seco - Cargo - East ", "Valdorra - ", " - Gate"] * 3 + ["Io"])
-        return f"<item><title>{title}</title><description><![CDATA[{description}]]></description></item>"
+        titles = ["Río Seco - Cargo - East ", "Valdorra - ", " - Gate"] * 3 + ["Io"]
+        return (
+            f"<item><title>{self.random.choice(titles)}</title>"
+            f"<description><![CDATA[{description}]]></description></item>"
+        )
 
     def rss_files(self):
         names = ["a/rss-2024-09-15_23-07-53.xml", "rss-latest.xml", "rss-2024-02-30_00-00-00.xml"]

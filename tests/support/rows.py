@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return value
 
 
@@ -68,7 +68,7 @@ def session_settings(spark, settings):
 
 
 def assert_same_rows(actual, expected) -> None:
-    """The same rows the same number of times, in any order; floats may differ in the last digits."""
+    """The same rows equally often, in any order. Floats may differ in their last digits."""
 
     def split(rows):
         for row in rows_of(rows):
@@ -81,7 +81,8 @@ def assert_same_rows(actual, expected) -> None:
     extra, missing = list(got - wanted), list(wanted - got)
     if extra or missing:
         raise AssertionError(
-            f"{len(extra)} unexpected rows, like {extra[:2]}\n{len(missing)} missing, like {missing[:2]}"
+            f"{len(extra)} unexpected rows, like {extra[:2]}\n"
+            f"{len(missing)} missing rows, like {missing[:2]}"
         )
     for (row, mine), (_, theirs) in zip(actual, expected):
         close = all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(mine, theirs))

@@ -22,15 +22,14 @@ def extract(tables):
 
 
 def shown(rows, choices=SAVED, low=10401, high=535504):
-    in_range = [row for row in rows if row["port_number"] is None or low <= row["port_number"] <= high]
+    in_range = [r for r in rows if r["port_number"] is None or low <= r["port_number"] <= high]
     return [row for row in in_range if all(row[name] in choices[name] for name in choices)]
 
 
 def hourly_totals(rows):
     hours = by_hand.indexed(rows, lambda r: (r["date"], r["time_mdt"] and int(r["time_mdt"][:2])))
     return [
-        {"date": date, "hour_mdt": hour}
-        | {f"total_{n}": by_hand.total(r[n] for r in group) for n in ("delay_minutes", "lanes_open")}
+        {"date": date, "hour_mdt": hour} | by_hand.measures(group)
         for (date, hour), group in hours.items()
     ]
 

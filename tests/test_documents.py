@@ -2,13 +2,15 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+from lanewatch.operators.normalize import lane_observations
 from lanewatch.plans import documents, intake
+from lanewatch.plans.history import rss_history_backfill
 from lanewatch.quality.pulls import feed_schema_drift
-from lanewatch.schemas import PORT, PULLS, leaf_paths
+from lanewatch.schemas import HISTORY, PORT, PULLS, leaf_paths
 from lanewatch.sinks.xml_files import write_xml_files
-from lanewatch.sources.feed import flatten_port_leaves, scan_xml_folder
+from lanewatch.sources.feed import feed_port_records, flatten_port_leaves, scan_xml_folder
 from lanewatch.sources.tables import read_pulls
 from tests.support import by_hand
 from tests.support.rows import assert_same_rows, frame, rows_of, stored, utc
@@ -35,7 +37,8 @@ def test_validation_and_its_quarantine(spark, tables, warehouse):
 def test_history_load_appends_each_pull_once(spark, tables, warehouse):
     pulls = stored(tables, "feed_pulls")
     intake.load_history(frame(spark, pulls[::2], PULLS), warehouse)
-    assert_same_rows(intake.feed_history_load(spark, tables, warehouse.root), by_hand.history(pulls))
+    history = intake.feed_history_load(spark, tables, warehouse.root)
+    assert_same_rows(history, by_hand.history(pulls))
     assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
 
 
@@ -161,7 +164,8 @@ def archive_cells(item):
             text = {"port_name": port, "crossing_name": crossing, "construction_notice": notice}
             text |= {"hours": fields[0], "date": fields[2], "max_lanes": fields[5]}
             text |= {"lane_type": lane_type, "lane_subtype": subtypes[label]}
-            text |= {"update_time": reading and reading[1], "status_text": None if reading else body}
+            text["update_time"] = reading[1] if reading else None
+            text["status_text"] = None if reading else body
             row = {name: by_hand.strip(value) or None for name, value in text.items()}
             row["delay_minutes"] = reading and int(reading[2])
             rows.append(row | {"lanes_open": reading and int(reading[3]), "cell_pos": len(rows)})
@@ -185,3 +189,34 @@ def test_rss_archive_load(spark, tables, warehouse):
     assert_same_rows(documents.rss_archive_load(spark, tables, warehouse.root), expected)
     quarantine = warehouse.read("archive_lanes_quarantine")
     assert_same_rows(quarantine.select("file_id", "item_pos", "reason"), rejects)
+
+
+def test_backfill_gives_archive_rows_their_clocks_and_usual_numbers(spark, tables):
+    def name_of(row):
+        return by_hand.strip(row["port_name"]), by_hand.fold(row["crossing_name"])
+
+    seen, expected = defaultdict(Counter), []
+    for row in stored(tables, "lane_history"):
+        if None not in (row["port_number"], *name_of(row)):
+            seen[name_of(row)][row["port_number"], by_hand.strip(row["border"])] += 1
+    for lane in rows_of(documents.rss_archive_load(spark, tables).where("snapshot_ts IS NOT NULL")):
+        row = {name: lane.get(name) for name in HISTORY.names} | {"port_pos": lane["item_pos"]}
+        if pairs := seen[name_of(lane)]:
+            usual = min(pairs, key=lambda pair: (-pairs[pair], pair[0], pair[1] or ""))
+            row["port_number"], row["border"] = usual
+        if lane["lane_subtype"] != "standard":
+            row["max_lanes"] = None
+        if lane["update_time"]:
+            row |= {name: str(lane[name]) for name in ("delay_minutes", "lanes_open")}
+            row["operational_status"] = "delay" if lane["delay_minutes"] else "no delay"
+            row["update_time"] = lane["update_time"].replace("Noon", "12:00 pm")
+        elif "min delay" not in (lane["status_text"] or ""):
+            row["operational_status"] = lane["status_text"]
+        expected.append(row | by_hand.clock_columns(row))
+    assert_same_rows(rss_history_backfill(spark, tables), expected)
+
+
+def test_parsed_records_give_the_same_observations_as_their_documents(spark, tables, tmp_path):
+    feed_port_records(spark, tables).write.parquet(str(tmp_path / "port_records.parquet"))
+    expected = by_hand.history(stored(tables, "feed_pulls"))
+    assert_same_rows(lane_observations(spark, str(tmp_path)), expected)

@@ -11,7 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewatch.functions.periods import epoch_hour
-from lanewatch.models import extra_lane, forecast, imputation, notice_causes, outlook, profiles, risk
+from lanewatch.models import (
+    extra_lane,
+    forecast,
+    imputation,
+    notice_causes,
+    outlook,
+    profiles,
+    risk,
+)
 from lanewatch.quality.readings import READING, approx_distinct_readings
 from lanewatch.reports.distributions import approx_delay_quantiles
 from lanewatch.schemas import HISTORY, LANE
@@ -43,8 +51,8 @@ def mean_error(predicted, actual):
 def scrambled(history, condition):
     """The history with a quite different delay in each row that has one and meets ``condition``."""
     delay = F.col("delay_minutes")
-    has_delay = delay.rlike(r"^\s*\d+(\.0)?\s*$")
-    return history.withColumn("delay_minutes", F.when(condition & has_delay, "777").otherwise(delay))
+    chosen = condition & delay.rlike(r"^\s*\d+(\.0)?\s*$")
+    return history.withColumn("delay_minutes", F.when(chosen, "777").otherwise(delay))
 
 
 def reading(port_number, hour, delay, **others):
@@ -167,6 +175,12 @@ def test_clusters_are_tight_and_report_true_distances(history):
     assert rows.distance.sum() < 0.75 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
+def test_fewer_profiles_than_clusters(spark):
+    rows = [reading(n, hour, 5, time=f"{hour:02d}:00:00") for n in "AB" for hour in range(12)]
+    result = profiles.cluster_profiles(frame(spark, rows, HISTORY))
+    assert sorted(result.collect()) == [("A", 12, 5.0, 0, 0.0), ("B", 12, 5.0, 0, 0.0)]
+
+
 def test_extra_lane_effect_is_found_although_booths_follow_demand(spark):
     draw, rows, elasticity = random.Random(1), [], -0.5
     for crossing in "ABCDEF":

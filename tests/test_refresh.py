@@ -156,5 +156,6 @@ def test_csv_refresh(spark, tables, warehouse):
     result = legacy.csv_state_refresh(spark, tables, warehouse.root)
     assert_same_rows(result, by_hand.merged(lanes, history, ports, LEGACY_COLUMNS))
 
-    written = read_csv(spark, f"{warehouse.root}/observations_csv/*", text_schema(OBSERVATION_COLUMNS))
-    assert_same_rows(written, [{name: row[name] for name in OBSERVATION_COLUMNS} for row in history])
+    folder = f"{warehouse.root}/observations_csv/*"
+    expected = [{name: row[name] for name in OBSERVATION_COLUMNS} for row in history]
+    assert_same_rows(read_csv(spark, folder, text_schema(OBSERVATION_COLUMNS)), expected)

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that decide whether a job still works on a thousand times the data."""
+"""Properties of the plans that decide whether a job still works on a thousand times the data."""
 
 import re
 

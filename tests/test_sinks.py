@@ -93,7 +93,8 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, warehouse):
     warehouse.publish("sums", rows((first, 1), (second, 2), (third, 3), (None, 4)), "day")
     untouched = warehouse.latest().read("sums", {first}).inputFiles()
     with warehouse.transaction() as transaction:
-        transaction.replace_days("sums", rows((third, 30), (None, 40)), "day", {second, third, None})
+        corrected = rows((third, 30), (None, 40))
+        transaction.replace_days("sums", corrected, "day", {second, third, None})
 
     assert set(warehouse.read("sums").collect()) == {(first, 1), (third, 30), (None, 40)}
     assert warehouse.latest().days("sums") == {first, third, None}

@@ -105,7 +105,7 @@ def test_late_rows_correct_the_hourly_sums(odd_tables, deliver):
     expected = [
         dict(zip(("hour_start", "port_name", "lane_type"), key))
         | {"observations": len(group)}
-        | {f"total_{n}": by_hand.total(r[n] for r in group) for n in ("delay_minutes", "lanes_open")}
+        | by_hand.measures(group)
         for key, group in windows.items()
     ]
     result = deliver(observations.follow_hourly_sums, "lane_history", HISTORY, in_any_order(rows))
@@ -113,7 +113,8 @@ def test_late_rows_correct_the_hourly_sums(odd_tables, deliver):
 
 
 def test_each_reading_is_passed_on_once(odd_tables, deliver):
-    rows, columns = stored(odd_tables, "lane_history"), (*LANE, "date", "update_time", "delay_minutes")
+    rows = stored(odd_tables, "lane_history")
+    columns = (*LANE, "date", "update_time", "delay_minutes")
     timed = (row for row in delays(rows) if by_hand.strip(row["update_time"]))
     expected = [dict(zip(columns, key)) for key in {tuple(map(row.get, columns)) for row in timed}]
     result = deliver(observations.follow_new_readings, "lane_history", HISTORY, in_any_order(rows))
