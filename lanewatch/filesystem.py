@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +26,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted names in ``subfolder``, without hidden ones; none if it does not exist."""
-        if not self.has(subfolder):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(subfolder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names_descending(self, subfolder: str) -> Iterator[str]:
+        """The visible names in ``subfolder``, from the last in text order. Fetched as needed."""
+        for entry in reversed(self._fs.globStatus(self._at(f"{subfolder}/[!._]*")) or []):
+            yield entry.getPath().getName()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

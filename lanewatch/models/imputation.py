@@ -76,7 +76,7 @@ def _with_estimate(hours: DataFrame) -> DataFrame:
 
 
 def estimate_pending(history: DataFrame, holdout_every: int = 11) -> DataFrame:
-    """Estimates for ``pending`` hours, and for ``holdout`` hours to judge them by.
+    """Estimates for ``pending`` hours, and for ``holdout`` hours to check them on.
 
     The delays of every ``holdout_every``-th hour are hidden for all lanes before any fitting.
     """

@@ -50,8 +50,9 @@ def cluster_profiles(history: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-        assigned = k_means.fit(profiles).transform(profiles)
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        assigned = k_means.setPredictionCol("cluster_id").fit(profiles).transform(profiles)
 
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
     one_per_cluster = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("centre")))

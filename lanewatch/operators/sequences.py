@@ -8,6 +8,7 @@ the order; the day or hour of the timestamp is the usual choice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -121,8 +122,8 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _per_range(values: dict[int, int | None]) -> Column:
     """The number that ``values`` holds for the row's range."""
-    literals = [F.lit(values.get(index)) for index in range(max(values, default=0) + 1)]
-    return F.get(F.array(*literals).cast("array<bigint>"), F.col("_range"))
+    numbers = json.dumps([values.get(index) for index in range(max(values, default=0) + 1)])
+    return F.get(F.from_json(F.lit(numbers), "array<bigint>"), F.col("_range"))
 
 
 def with_numbers(

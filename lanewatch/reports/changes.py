@@ -100,7 +100,7 @@ def end_of_day_state(history: DataFrame) -> DataFrame:
         identified(history)
         .groupBy(*LANE, utc_day("snapshot_ts").alias("day"))
         .agg(
-            *(last_non_blank(name, ["snapshot_ts", name]).alias(name) for name in DAILY_FIELDS),
+            *(last_non_blank(name, ["snapshot_ts"]).alias(name) for name in DAILY_FIELDS),
             F.max("snapshot_ts").alias("last_seen"),
         )
         .withColumns(carried)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -48,10 +49,13 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Folder) -> None:
         self._spark = spark
         self._root = root
-        commits = root.names(_COMMITS)
         self._state = {"version": 0, "tables": {}, "marks": {}}
-        if commits:
-            self._state = json.loads(root.read_text(f"{_COMMITS}/{commits[-1]}"))
+        if newest := next(root.names_descending(_COMMITS), None):
+            self._state = json.loads(root.read_text(f"{_COMMITS}/{newest}"))
+
+    def folder_counts(self) -> dict[str, int]:
+        """Every table with the number of folders that it is spread over."""
+        return {table: len(self._folders(table)) for table in self._state["tables"]}
 
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -101,6 +105,20 @@ class Transaction(Snapshot):
         keep = [folder for folder in self._folders(table) if _day_of(folder) not in days]
         self._write(table, rows, by_day, keep)
 
+    def consolidate(self, table: str) -> None:
+        """Rewrite what several appends left in many small files. No row changes.
+
+        Of a table stored by day, only the days that lie in more than one folder are rewritten.
+        """
+        folders = self._folders(table)
+        if by_day := self._state["tables"][table]["by_day"]:
+            days = {day for day, count in Counter(map(_day_of, folders)).items() if count > 1}
+            if days:
+                rows = self.read(table, days).hint("rebalance", by_day)
+                self.replace_days(table, rows, by_day, days)
+        elif len(folders) > 1:
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def set_mark(self, name: str, value: int) -> None:
         """Record progress, so that a retry can tell whether this commit happened."""
         self._state["marks"][name] = value
@@ -108,8 +126,10 @@ class Transaction(Snapshot):
     def _write(self, table: str, rows: DataFrame, by_day: str | None, keep: list[str]) -> None:
         batch = f"{table}/batch={uuid.uuid4()}"
         rows.write.parquet(f"{self._root.path}/{batch}", partitionBy=by_day)
-        new = [f"{batch}/{day}" for day in self._root.names(batch)] if by_day else [batch]
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": keep + new}
+        days = self._root.names_descending(batch)
+        new = [f"{batch}/{day}" for day in days] if by_day else [batch]
+        entry = {"schema": rows.schema.jsonValue(), "by_day": by_day, "folders": keep + new}
+        self._state["tables"][table] = entry
 
     def _commit(self) -> None:
         self._state["version"] += 1
@@ -145,6 +165,8 @@ class Warehouse:
 
         Raises ``FileExistsError`` if another writer committed in the meantime.
         """
+        if set(self.root) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {self.root} back as a pattern.")
         transaction = Transaction(self._spark, self._root)
         yield transaction
         transaction._commit()

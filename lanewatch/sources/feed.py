@@ -89,7 +89,7 @@ def salvage_pieces(pulls: DataFrame) -> DataFrame:
 @job
 def scan_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the well-formed XML files of a folder into one flat row of 42 leaves per port."""
-    return flatten_ports(port_records(parse_pulls(read_folder(spark, folder, PULLS))))
+    return flatten_ports(port_records(parse_pulls(read_folder(spark.read, folder, PULLS))))
 
 
 @job

@@ -6,8 +6,9 @@ A table that holds whole files may instead be a plain folder of them, ``<data_di
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lanewatch import schemas
@@ -17,6 +18,8 @@ from lanewatch.functions.file_names import pull_time
 from lanewatch.runtime import on_all_cores
 from lanewatch.sinks.warehouse import Warehouse
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
@@ -30,21 +33,30 @@ def read_table(
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def is_plain_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is given as a folder of its files and not as Parquet."""
+    folder = Folder(spark, data_dir)
+    return not folder.has(f"{name}.parquet") and folder.has(name)
+
+
+def read_folder(
+    reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType
+) -> DataFrame:
     """One row per file below ``folder``, in the columns of a pulls table or a files table.
 
-    The id is a hash of the file's path. The pull time comes from the file's name or, failing that,
-    from its modification time.
+    The pull time comes from the file's name or, failing that, from its modification time. A file's
+    id is a hash of its path. A pull's id is its time followed by such a hash, so that ids rise.
     """
+    time, digest = F.coalesce(pull_time("path"), "modificationTime"), F.xxhash64("path")
     columns = {
-        "file_id": F.xxhash64("path"),
+        "file_id": digest,
         "file_name": F.col("path"),
         "content": F.col("content"),
-        "pull_id": F.xxhash64("path"),
-        "snapshot_ts": F.coalesce(pull_time("path"), "modificationTime"),
+        "pull_id": F.shiftleft(F.unix_seconds(time), 30) + F.pmod(digest, 2**30),
+        "snapshot_ts": time,
         "payload": decode("content"),
     }
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    files = reader.load(str(folder), "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return files.select(*(columns[name].alias(name) for name in schema.names))
 
 
@@ -52,9 +64,8 @@ def read_files(
     spark: SparkSession, data_dir: str, name: str, schema: StructType = schemas.BINARY_FILES
 ) -> DataFrame:
     """A table with one file per row, ready to be parsed."""
-    folder = Folder(spark, data_dir)
-    if not folder.has(f"{name}.parquet") and folder.has(name):
-        return read_folder(spark, f"{data_dir}/{name}", schema)
+    if is_plain_folder(spark, data_dir, name):
+        return read_folder(spark.read, f"{data_dir}/{name}", schema)
     return on_all_cores(read_table(spark, data_dir, name, schema), schema.names[0])
 
 

@@ -16,9 +16,17 @@ from lanewatch.plans.refresh import FeedRefresh
 from lanewatch.runtime import on_all_cores
 from lanewatch.schemas import PULLS
 from lanewatch.sinks.warehouse import Warehouse
+from lanewatch.sources.tables import is_plain_folder, read_folder
 from lanewatch.streaming.runner import start, stream_table
 
 
+def stream_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pulls as they land, be it as Parquet files or as one XML file each."""
+    if is_plain_folder(spark, data_dir, "feed_pulls"):
+        return read_folder(spark.readStream, f"{data_dir}/feed_pulls", PULLS)
+    return stream_table(spark, data_dir, "feed_pulls", PULLS)
+
+
 def start_history_load(
     pulls: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -50,8 +58,7 @@ def follow_history(
 ) -> DataFrame:
     """Stream newly landed documents into the history."""
     warehouse = Warehouse(spark, output)
-    pulls = stream_table(spark, data_dir, "feed_pulls", PULLS)
-    start_history_load(pulls, warehouse, every).awaitTermination()
+    start_history_load(stream_pulls(spark, data_dir), warehouse, every).awaitTermination()
     return stored_history(warehouse)
 
 
@@ -61,6 +68,5 @@ def follow_feed(
 ) -> DataFrame:
     """Stream newly landed documents through the production job."""
     refresh = FeedRefresh.from_tables(spark, data_dir, output)
-    pulls = stream_table(spark, data_dir, "feed_pulls", PULLS)
-    start_refresh(pulls, refresh, every).awaitTermination()
+    start_refresh(stream_pulls(spark, data_dir), refresh, every).awaitTermination()
     return refresh.lanes_with_group_names()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewatch.functions.aggregates import positioned
 from lanewatch.functions.numbers import whole_number
 from lanewatch.functions.text import has_text
 from lanewatch.jobs import job
@@ -25,9 +26,7 @@ def _merge(transaction: Transaction, records: DataFrame) -> None:
     cells = {"last_seen": F.col("snapshot_ts")}
     for number, slot in enumerate(SLOTS):
         for field in BLOCK_FIELDS:
-            value = F.col(slot.path(field))
-            positioned = F.struct(*RECORD_ORDER, value.alias("value"))
-            cells[f"{field}_{number}"] = F.when(has_text(value), positioned)
+            cells[f"{field}_{number}"] = positioned(slot.path(field), RECORD_ORDER)
     candidates = records.where(has_text("port_number")).select(
         "port_number", *(cell.alias(name) for name, cell in cells.items())
     )

@@ -1,5 +1,7 @@
 """Every batch job copes with tables that have no rows."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +9,11 @@ import pytest
 
 from lanewatch.jobs import all_jobs
 
-OTHER_ARGUMENTS = {"clean_database", "scan_xml_folder", "update_hourly_summary"}
-BATCH_JOBS = [
-    job
-    for name, job in all_jobs().items()
-    if name not in OTHER_ARGUMENTS and not job.__module__.startswith("lanewatch.streaming")
-]
+
+def reads_only_tables(job):
+    parameters = inspect.signature(job).parameters
+    required = [name for name, spec in parameters.items() if spec.default is spec.empty]
+    return required == ["spark", "data_dir"] and "every" not in parameters
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,9 @@ def empty_tables(odd_tables, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_no_rows_in_no_rows_out(spark, empty_tables, job):
-    grand_totals = int(job.__name__ == "average_delay_totals")
-    assert len(job(spark, empty_tables).collect()) == grand_totals
+def test_no_rows_in_no_rows_out(spark, empty_tables):
+    jobs = {name: job for name, job in all_jobs().items() if reads_only_tables(job)}
+    with ThreadPoolExecutor(4) as pool:
+        sizes = pool.map(lambda job: len(job(spark, empty_tables).collect()), jobs.values())
+    grand_total = {"average_delay_totals": 1}
+    assert dict(zip(jobs, sizes)) == dict.fromkeys(jobs, 0) | grand_total

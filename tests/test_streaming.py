@@ -9,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 from lanewatch.operators.sql import OBSERVATIONS
 from lanewatch.plans.intake import stored_history
 from lanewatch.plans.running_totals import update_hourly_summary
+from lanewatch.plans.upkeep import merge_small_files
 from lanewatch.reports.sql import hourly_summary_of
 from lanewatch.schemas import BLOCK_FIELDS, HISTORY, LANE, PORT_RECORDS, PORTS, PULLS, SLOTS
 from lanewatch.sinks.warehouse import Transaction
+from lanewatch.sinks.xml_files import write_xml_files
+from lanewatch.sources.tables import read_history
 from lanewatch.streaming import feed, lane_values, observations
 from tests.support import by_hand
 from tests.support.odd_tables import GROUPS, LANES
-from tests.support.rows import assert_matches_sql, assert_same_rows, store, stored, utc
+from tests.support.rows import assert_matches_sql, assert_same_rows, frame, store, stored, utc
 
 
 @pytest.fixture
@@ -66,6 +69,20 @@ def test_history_gets_every_pull_once(odd_tables, deliver, warehouse):
     assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
 
 
+def test_xml_files_are_streamed_and_their_history_consolidated(spark, odd_tables, tmp_path):
+    pulls, output = stored(odd_tables, "feed_pulls"), str(tmp_path / "output")
+    for part in (pulls[0::2], pulls[1::2]):
+        write_xml_files(frame(spark, part, PULLS), tmp_path / "feed_pulls")
+        feed.follow_history(spark, str(tmp_path), output)
+
+    folders = {row.table: row[1:] for row in merge_small_files(spark, output).collect()}
+    expected = [by_hand.without(row, "pull_id") for row in by_hand.history(pulls)]
+    before, after = folders["lane_history"]
+    assert before > after == len({row["snapshot_ts"].date() for row in expected})
+    assert folders["quarantine"] == (2, 1)
+    assert_same_rows(read_history(spark, output), expected)
+
+
 def test_late_pulls_reach_history_but_not_state(odd_tables, tmp_path, deliver, warehouse):
     initial = {"ports": PORTS, "crossing_groups": GROUPS, "lanes": LANES}
     for name, schema in initial.items():
