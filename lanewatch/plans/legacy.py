@@ -37,14 +37,12 @@ def _refresh(
     update: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Record the new pulls, then replace the state table with ``update(lanes, observations)``."""
-    with open_pulls(read_pulls(spark, data_dir), warehouse.latest(), keep_history) as intake:
-        with warehouse.transaction() as transaction:
-            intake.record(transaction)
-        with warehouse.transaction() as transaction:
-            lanes = transaction.read_or(LEGACY_LANES, read_table(spark, data_dir, LEGACY_LANES))
-            records = of_known_ports(port_records(intake.unapplied()), read_ports(spark, data_dir))
-            transaction.replace(LEGACY_LANES, update(lanes, to_observations(records)))
-            intake.log_applied(transaction)
+    with open_pulls(read_pulls(spark, data_dir), warehouse, keep_history) as intake:
+        intake.commit_history()
+        lanes = intake.transaction.read_or(LEGACY_LANES, read_table(spark, data_dir, LEGACY_LANES))
+        records = of_known_ports(port_records(intake.unapplied()), read_ports(spark, data_dir))
+        intake.transaction.replace(LEGACY_LANES, update(lanes, to_observations(records)))
+        intake.commit_state()
     return warehouse.read(LEGACY_LANES)
 
 

@@ -92,6 +92,8 @@ class Transaction(Snapshot):
     ``by_day`` names a date column to partition by, and must be the same for all writes to a table.
     """
 
+    _has_changes = False
+
     def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
         """Add rows to a table."""
         self._write(table, rows, by_day, keep=self._folders(table))
@@ -122,6 +124,17 @@ class Transaction(Snapshot):
     def set_mark(self, name: str, value: int) -> None:
         """Record progress, so that a retry can tell whether this commit happened."""
         self._state["marks"][name] = value
+        self._has_changes = True
+
+    def commit(self) -> None:
+        """Publish the changes so far. The transaction can go on and commit again.
+
+        Raises ``FileExistsError`` if another writer has committed since it began.
+        """
+        if self._has_changes:
+            state = self._state | {"version": self._state["version"] + 1}
+            self._root.create_text(f"{_COMMITS}/{state['version']:010d}.json", json.dumps(state))
+            self._state, self._has_changes = state, False
 
     def _write(self, table: str, rows: DataFrame, by_day: str | None, keep: list[str]) -> None:
         batch = f"{table}/batch={uuid.uuid4()}"
@@ -130,11 +143,7 @@ class Transaction(Snapshot):
         new = [f"{batch}/{day}" for day in days] if by_day else [batch]
         entry = {"schema": rows.schema.jsonValue(), "by_day": by_day, "folders": keep + new}
         self._state["tables"][table] = entry
-
-    def _commit(self) -> None:
-        self._state["version"] += 1
-        name = f"{_COMMITS}/{self._state['version']:010d}.json"
-        self._root.create_text(name, json.dumps(self._state))
+        self._has_changes = True
 
 
 class Warehouse:
@@ -159,17 +168,18 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.latest().read(table)
 
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's writes if it ends normally, and none of them otherwise.
-
-        Raises ``FileExistsError`` if another writer committed in the meantime.
-        """
+    def begin(self) -> Transaction:
+        """Start from the latest commit. Nothing is published until the transaction is committed."""
         if set(self.root) & set("*?[]{}"):
             raise ValueError(f"Spark would read {self.root} back as a pattern.")
-        transaction = Transaction(self._spark, self._root)
+        return Transaction(self._spark, self._root)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit the block's writes if it ends normally, and none of them otherwise."""
+        transaction = self.begin()
         yield transaction
-        transaction._commit()
+        transaction.commit()
 
     def publish(self, table: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
         """Replace one table and return it as read back."""

@@ -3,7 +3,7 @@
 import pytest
 
 from lanewatch.plans import legacy, refresh, state
-from lanewatch.plans.intake import stored_history
+from lanewatch.plans.intake import load_history, open_pulls, stored_history
 from lanewatch.plans.refresh import FeedRefresh
 from lanewatch.schemas import OBSERVATION_COLUMNS, PORTS, PULLS, text_schema
 from lanewatch.sinks.csv_export import read_csv
@@ -104,6 +104,15 @@ def test_a_failed_run_leaves_the_state_and_is_finished_by_the_next(spark, wareho
         assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
 
 
+def test_a_run_that_was_overtaken_appends_nothing(spark, warehouse):
+    pulls = Maker(7).pulls(4)
+    with open_pulls(frame(spark, pulls, PULLS), warehouse, keep_history=True) as slow_run:
+        load_history(frame(spark, pulls, PULLS), warehouse)
+        with pytest.raises(FileExistsError):
+            slow_run.commit_history()
+    assert_same_rows(stored_history(warehouse), by_hand.history(pulls))
+
+
 def test_nothing_changes_without_an_accepted_pull(spark, warehouse):
     make = Maker(6)
     groups, lanes = make.groups(15), make.lanes(300)

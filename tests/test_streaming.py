@@ -28,7 +28,7 @@ def deliver(spark, tmp_path, warehouse, monkeypatch):
     The first attempt at the second part crashes after its first commit, before the stream has saved
     its progress, so that this batch comes twice.
     """
-    commit = Transaction._commit
+    commit = Transaction.commit
 
     def commit_and_crash(transaction):
         commit(transaction)
@@ -41,7 +41,7 @@ def deliver(spark, tmp_path, warehouse, monkeypatch):
             store(folder, number, part, schema)
             if number == 1:
                 with monkeypatch.context() as patch:
-                    patch.setattr(Transaction, "_commit", commit_and_crash)
+                    patch.setattr(Transaction, "commit", commit_and_crash)
                     with pytest.raises(StreamingQueryException, match="made-up crash"):
                         follow(spark, str(tmp_path), warehouse.root)
             result = follow(spark, str(tmp_path), warehouse.root)
