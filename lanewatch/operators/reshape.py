@@ -75,7 +75,7 @@ def with_pull_slots(records: DataFrame) -> DataFrame:
         .unionByName(records.where(own == ALL_SLOTS), allowMissingColumns=True)
         .fillna({"pull_slots": ALL_SLOTS})
     )
-    return on_all_cores(slotted, "pull_id", source=records)
+    return on_all_cores(slotted, source=records)
 
 
 def explode_lanes(records: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 A plain window sends all rows of a key to one task, and the busiest crossing is in nearly every
 pull. These operators cut each sequence into blocks, work on the blocks in parallel, and connect
-them through one or two summary rows per block. A ``block`` expression must never decrease along
-the order; the day or hour of the timestamp is the usual choice.
+them through one or two summary rows per block.
 """
 
 from __future__ import annotations
@@ -24,8 +23,9 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 def runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Column) -> DataFrame:
     """Condense each key's rows into maximal runs of equal ``value``, null equal to null.
 
-    ``order`` must be unique within a key. A run has the keys, the value, ``run_start``,
-    ``run_end`` (the start of the next run, null for the last) and ``run_length`` in rows.
+    ``order`` must be unique within a key, and ``block``, such as its day, must never decrease along
+    it. A run has the keys, the value, ``run_start``, ``run_end`` (the start of the next run, null
+    for the last) and ``run_length`` in rows.
     """
 
     def continues(window: WindowSpec) -> Column:
@@ -75,51 +75,39 @@ def runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Co
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into ranges of even size: ``_range`` numbers them, ``_serial`` counts up within one.
+
+    Spark picks the range bounds by sampling, so the result is checkpointed to pin them down.
+    """
+    tags = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(tags))
+
+
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    block: Column,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Add ``previous_<value>``: the last non-null value before this row in its key's order."""
-    rows = rows.withColumn("_block", block)
-    position = F.struct(*order)
-    earlier_blocks = _earlier(Window.partitionBy(*keys).orderBy("_block"))
+    ranged = _in_ranges(rows, [*keys, *order])
+    lasts = (F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_serial"))).alias(v) for v in values)
+    earlier_ranges = _earlier(Window.partitionBy(*keys).orderBy("_range"))
     carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*(F.max_by(v, F.when(F.col(v).isNotNull(), position)).alias(v) for v in values))
-        .select(
-            *keys,
-            "_block",
-            *(F.last(v, ignorenulls=True).over(earlier_blocks).alias(v) for v in values),
-            F.lit(True).alias("_carried"),
-        )
+        ranged.groupBy(*keys, "_range")
+        .agg(*lasts)
+        .withColumns({v: F.last(v, ignorenulls=True).over(earlier_ranges) for v in values})
     )
 
-    # Each block starts with one extra row, which holds what the earlier blocks left behind.
-    earlier_rows = _earlier(
-        Window.partitionBy(*keys, "_block").orderBy(F.desc_nulls_last("_carried"), *order)
-    )
+    # In each range, a key starts with one extra row that holds what the earlier ranges left behind.
+    earlier_rows = _earlier(Window.partitionBy(*keys, "_range").orderBy("_serial"))
+    previous = {f"previous_{v}": F.last(v, ignorenulls=True).over(earlier_rows) for v in values}
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns(
-            {f"previous_{v}": F.last(v, ignorenulls=True).over(earlier_rows) for v in values}
-        )
-        .where(F.col("_carried").isNull())
-        .drop("_block", "_carried")
+        ranged.unionByName(carried, allowMissingColumns=True)
+        .withColumns(previous)
+        .where(F.col("_serial").isNotNull())
+        .drop("_range", "_serial")
     )
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into ranges of even size: ``_range`` numbers them, ``_serial`` counts up within one.
-
-    Spark picks the range bounds by sampling, so the result is checkpointed to pin them down.
-    """
-    tags = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order).withColumns(tags))
-
-
 def _per_range(values: dict[int, int | None]) -> Column:
     """The number that ``values`` holds for the row's range."""
     numbers = json.dumps([values.get(index) for index in range(max(values, default=0) + 1)])

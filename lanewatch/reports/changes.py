@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.aggregates import last_non_blank
 from lanewatch.functions.numbers import whole_number
-from lanewatch.functions.periods import epoch_hour, utc_day
+from lanewatch.functions.periods import utc_day
 from lanewatch.functions.text import empty_to_null, fold, has_text, strip, strip_to_null
 from lanewatch.jobs import job
 from lanewatch.operators.sequences import runs, with_previous
@@ -30,13 +30,7 @@ def change_log(records: DataFrame) -> DataFrame:
     cells = {f"cell_{n}": pair for n, pair in enumerate(product(SLOTS, LOGGED_FIELDS))}
     values = (strip_to_null(slot.path(field)).alias(cell) for cell, (slot, field) in cells.items())
     crossings = records.where(has_text("port_number")).select("port_number", *RECORD_ID, *values)
-    compared = with_previous(
-        crossings.distinct(),
-        keys=["port_number"],
-        order=RECORD_ORDER,
-        values=list(cells),
-        block=epoch_hour("snapshot_ts"),
-    )
+    compared = with_previous(crossings.distinct(), ["port_number"], RECORD_ORDER, list(cells))
     steps = []
     for cell, (slot, field) in cells.items():
         steps += [*map(F.lit, (slot.lane_type, slot.lane_subtype, field)), f"previous_{cell}", cell]

@@ -92,8 +92,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def on_all_cores(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Spread ``rows`` by ``key`` if they, or their ``source``, are too small to read in parallel.
+def on_all_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Spread ``rows`` evenly if they, or their ``source``, are too small to be read in parallel.
 
     The feed compresses about twentyfold and is costly per byte, so a file that cannot be split may
     still hold seconds of work. Larger input is left where it is and never shuffled for this.
@@ -101,7 +101,7 @@ def on_all_cores(rows: DataFrame, key: str, source: DataFrame | None = None) ->
     cores = rows.sparkSession.sparkContext.defaultParallelism
     plan = (rows if source is None else source)._jdf.queryExecution().optimizedPlan()
     is_small = int(str(plan.stats().sizeInBytes())) < cores * SMALL_BYTES_PER_CORE
-    return rows.repartition(cores, key) if is_small else rows
+    return rows.repartition(cores) if is_small else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

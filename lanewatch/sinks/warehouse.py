@@ -70,6 +70,8 @@ class Snapshot:
 
     def read(self, table: str, days: Days | None = None) -> DataFrame:
         """A table's rows. With ``days``, the folders of other days are not even listed."""
+        if not self.has(table):
+            raise LookupError(f"No table {table} has been committed in {self._root.path}.")
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
         folders = [f for f in self._folders(table) if days is None or _day_of(f) in days]
         if not folders:

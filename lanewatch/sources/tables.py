@@ -66,7 +66,7 @@ def read_files(
     """A table with one file per row, ready to be parsed."""
     if is_plain_folder(spark, data_dir, name):
         return read_folder(spark.read, f"{data_dir}/{name}", schema)
-    return on_all_cores(read_table(spark, data_dir, name, schema), schema.names[0])
+    return on_all_cores(read_table(spark, data_dir, name, schema))
 
 
 def read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def start_history_load(
     """Append each accepted pull to history once, however late, and quarantine the others."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_history(on_all_cores(batch, "pull_id"), warehouse)
+        load_history(on_all_cores(batch), warehouse)
 
     return start(pulls, warehouse, "history", load, every)
 
@@ -47,7 +47,7 @@ def start_refresh(
     """
 
     def run(batch: DataFrame, _: int) -> None:
-        replace(refresh, skip_stale=True).run(on_all_cores(batch, "pull_id"))
+        replace(refresh, skip_stale=True).run(on_all_cores(batch))
 
     return start(pulls, refresh.warehouse, "refresh", run, every)
 

@@ -51,16 +51,16 @@ def test_runs_do_not_depend_on_the_blocks(spark, series, block_size):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
-def test_previous_values_carry_across_blocks(spark, series, block_size):
+@pytest.mark.parametrize("partitions", ["1", "7", "150"])
+def test_previous_values_carry_across_partitions(spark, series, partitions):
     expected = []
     for key, values in series.items():
         previous = None
         for time, value in values:
             expected.append({"key": key, "time": time, "value": value, "previous_value": previous})
             previous = value or previous
-    block = F.floor(F.col("time") / block_size)
-    result = sequences.with_previous(as_frame(spark, series), ["key"], ["time"], ["value"], block)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        result = sequences.with_previous(as_frame(spark, series), ["key"], ["time"], ["value"])
     assert_same_rows(result, expected)
 
 
