@@ -12,10 +12,9 @@ from lanewatch.operators.groups import upsert_groups, with_stored_ids
 from lanewatch.operators.lane_merge import LANE_UPDATES, latest_lane_values, merge_lanes
 from lanewatch.operators.lookups import attach_group_ids, of_known_ports
 from lanewatch.operators.normalize import to_observations
-from lanewatch.operators.notices import NOTICE, clear_notices
+from lanewatch.operators.notices import clear_notices
 from lanewatch.operators.reshape import with_pull_slots
 from lanewatch.plans.refresh import GROUPS, LANES
-from lanewatch.sinks.database import Database
 from lanewatch.sinks.load_files import SEPARATORS, read_load_records, write_load_files
 from lanewatch.sinks.warehouse import Warehouse
 from lanewatch.sources.tables import read_port_records, read_ports, read_table
@@ -87,16 +86,3 @@ def lanes_bulk_export(spark: SparkSession, data_dir: str, output: str | None = N
         )
 
     return export("csv").union(export("tsv"))
-
-
-def clear_database_notices(database: Database) -> DataFrame:
-    """Remove redundant lane notices in a relational database, and return its lanes afterwards."""
-    groups = database.read(GROUPS, ["id", NOTICE])
-    database.replace(LANES, clear_notices(database.read(LANES), groups))
-    return database.read(LANES)
-
-
-@job
-def clean_database(spark: SparkSession, url: str) -> DataFrame:
-    """Remove redundant lane notices from the state tables behind a JDBC URL, all or nothing."""
-    return clear_database_notices(Database(spark, url))

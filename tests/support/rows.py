@@ -89,7 +89,7 @@ def assert_same_rows(actual, expected) -> None:
         assert close and len(mine) == len(theirs), f"{row}: {mine} != {theirs}"
 
 
-def assert_matches_sql(result: DataFrame, folder, statement) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder, statement) -> None:
     expected = run_sql(folder, statement)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)

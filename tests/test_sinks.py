@@ -11,18 +11,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lanewatch.plans.database_state import clean_database, refresh_database
 from lanewatch.plans.sql import CLEARED_LANES
-from lanewatch.plans.state import clean_database
 from lanewatch.runtime import new_folder
 from lanewatch.sinks.csv_export import read_csv, write_csv
 from lanewatch.sinks.database import Database
 from lanewatch.sinks.load_files import read_load_files, write_load_files
 from lanewatch.sources.tables import read_table
-from tests.support.rows import assert_same_rows, run_sql
+from tests.support import by_hand
+from tests.support.rows import assert_same_rows, run_sql, stored
 
 AWKWARD = [None, "", " ", "\\N", '"\\N"', "\\", '\\"', "a,b\tc", "\r", "x\r\ny\n", "#", "007 🚧"]
 TEXTS = st.lists(st.none() | st.text(alphabet='aNé #,\t"\\\r\n'), min_size=1, max_size=30)
 TWO_TEXTS = "id long, first string, last string"
+STATE_TABLES = ("ports", "crossing_groups", "lanes")
 
 
 def numbered(texts):
@@ -136,10 +138,40 @@ def test_rows_that_a_retried_task_staged_twice_are_not_published(spark, database
     assert database.read("lanes").count() == 5 and len(doubled) == 2
 
 
-def test_notices_are_cleared_in_the_database(spark, odd_tables, database):
-    for table in ("lanes", "crossing_groups"):
+def test_tables_are_replaced_together_or_not_at_all(spark, database):
+    database.execute(
+        'CREATE TABLE parents ("id" BIGINT PRIMARY KEY)',
+        'CREATE TABLE children ("id" BIGINT REFERENCES parents)',
+    )
+    for size in (2, 3):
+        database.replace_together({"parents": spark.range(size), "children": spark.range(size)})
+    with pytest.raises(Py4JJavaError):
+        database.replace_together({"parents": spark.range(1), "children": spark.range(9)})
+    assert database.read("parents").count() == database.read("children").count() == 3
+
+
+@pytest.fixture
+def filled_database(spark, odd_tables, database):
+    for table in STATE_TABLES:
         rows = read_table(spark, odd_tables, table)
         database.create(table, rows.schema)
         database.append(table, rows)
+    return database
+
+
+def test_notices_are_cleared_in_the_database(spark, odd_tables, filled_database):
     expected = run_sql(odd_tables, CLEARED_LANES).drop_columns("cleared")
-    assert_same_rows(clean_database(spark, database.url), expected)
+    assert_same_rows(clean_database(spark, filled_database.url), expected)
+
+
+def test_the_feed_refreshes_the_database_and_keeps_its_edits(
+    spark, odd_tables, filled_database, warehouse
+):
+    inputs = (stored(odd_tables, table) for table in ("feed_pulls", *STATE_TABLES))
+    groups, lanes = by_hand.refreshed(*inputs)
+    arguments = (spark, odd_tables, filled_database.url, warehouse.root)
+    assert_same_rows(refresh_database(*arguments), lanes)
+    assert_same_rows(filled_database.read("crossing_groups"), groups)
+
+    filled_database.execute('INSERT INTO lanes ("id") VALUES (-1)')
+    assert refresh_database(*arguments).count() == len(lanes) + 1
