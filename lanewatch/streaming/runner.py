@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lanewatch.filesystem import Folder
 from lanewatch.sinks.warehouse import Transaction, Warehouse
 
+_PROGRESS = "_streams"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """The files that land in the folder ``<data_dir>/<name>.parquet``, as a stream."""
@@ -31,7 +34,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/{_PROGRESS}/{name}")
         .trigger(**trigger)
         .start()
     )
@@ -44,15 +47,19 @@ def start_exactly_once(
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Like :func:`start`, but a batch is committed with its number and so never applied twice."""
-    mark = f"streams/{name}"
+    """Like :func:`start`, but a batch is committed with its number and so never applied twice.
+
+    Batch numbers mean nothing without the saved progress, so the stream will not start if that is
+    gone while its table is still there.
+    """
+    mark = f"{_PROGRESS}/{name}"
+    has_progress = Folder(stream.sparkSession, warehouse.root).has(f"{_PROGRESS}/{name}")
+    if warehouse.latest().mark(mark) is not None and not has_progress:
+        raise RuntimeError(f"The saved progress of {name} is missing from {warehouse.root}.")
 
     def handle(batch: DataFrame, number: int) -> None:
         with warehouse.transaction() as transaction:
-            applied = transaction.mark(mark)
-            if applied is not None and number < applied:
-                raise RuntimeError(f"The saved progress of {name} is older than its table.")
-            if number != applied:
+            if transaction.mark(mark) != number:
                 apply(transaction, batch)
                 transaction.set_mark(mark, number)
 

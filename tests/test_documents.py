@@ -10,7 +10,12 @@ from lanewatch.plans.history import rss_history_backfill
 from lanewatch.quality.pulls import feed_schema_drift
 from lanewatch.schemas import HISTORY, PORT, PULLS, leaf_paths
 from lanewatch.sinks.xml_files import write_xml_files
-from lanewatch.sources.feed import feed_port_records, flatten_port_leaves, scan_xml_folder
+from lanewatch.sources.feed import (
+    feed_port_records,
+    flatten_port_leaves,
+    parse_pulls,
+    scan_xml_folder,
+)
 from lanewatch.sources.tables import read_pulls
 from tests.support import by_hand
 from tests.support.rows import assert_same_rows, frame, rows_of, stored, utc
@@ -34,6 +39,26 @@ def test_validation_and_its_quarantine(spark, tables, warehouse):
     assert_same_rows(warehouse.read("validation_quarantine"), by_hand.quarantine(pulls))
 
 
+def test_hostile_documents_only_affect_themselves(spark):
+    # Documents made up for the test.
+    def entity(level):
+        return f'<!ENTITY e{level} "{f"&e{level - 1};" * 10}">'
+
+    expansion = '<!ENTITY e0 "x">' + "".join(map(entity, range(1, 11)))
+    statuses = {
+        f"<!DOCTYPE a [{expansion}]><a><port>&e10;</port></a>": "malformed",
+        '<!DOCTYPE a [<!ENTITY e SYSTEM "file:///made-up">]><a><port>&e;</port></a>': "malformed",
+        "<a><port>\x00</port></a>": "malformed",
+        "<a><port/></a><a/>": "malformed",
+        "<a><!-- <port/> --><![CDATA[<port/>]]></a>": "no_ports",
+        '<?xml version="1.0" encoding="made-up"?><a><port/></a>': "accepted",
+        '\N{BYTE ORDER MARK}<?xml version="1.0" encoding="UTF-16"?><a><port/></a>': "accepted",
+        "<a>" * 50_000 + "<port/>" + "</a>" * 50_000: "accepted",
+    }
+    parsed = parse_pulls(frame(spark, [{"payload": payload} for payload in statuses], PULLS))
+    assert [row.status for row in parsed.collect()] == list(statuses.values())
+
+
 def test_history_load_appends_each_pull_once(spark, tables, warehouse):
     pulls = stored(tables, "feed_pulls")
     intake.load_history(frame(spark, pulls[::2], PULLS), warehouse)
@@ -42,6 +67,14 @@ def test_history_load_appends_each_pull_once(spark, tables, warehouse):
     assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
 
 
+def test_a_backlog_too_long_to_broadcast_is_resumed_too(spark, odd_tables, warehouse, monkeypatch):
+    monkeypatch.setattr(intake, "MAX_BROADCAST_IDS", 0)
+    pulls = stored(odd_tables, "feed_pulls")
+    for given in (pulls[::2], pulls):
+        intake.load_history(frame(spark, given, PULLS), warehouse)
+    assert_same_rows(intake.stored_history(warehouse), by_hand.history(pulls))
+
+
 def test_history_is_only_appended_in_prod_mode(spark, odd_tables, warehouse):
     pulls = stored(odd_tables, "feed_pulls")
     assert intake.feed_history_load(spark, odd_tables, warehouse.root, mode="dev").isEmpty()

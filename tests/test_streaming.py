@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the batches, their order and the restarts."""
 
 import random
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -16,6 +17,7 @@ from lanewatch.sinks.warehouse import Transaction
 from lanewatch.sinks.xml_files import write_xml_files
 from lanewatch.sources.tables import read_history
 from lanewatch.streaming import feed, lane_values, observations
+from lanewatch.streaming.runner import stream_table
 from tests.support import by_hand
 from tests.support.odd_tables import GROUPS, LANES
 from tests.support.rows import assert_matches_sql, assert_same_rows, frame, store, stored, utc
@@ -169,6 +171,26 @@ def test_a_late_hit_joins_two_alerts_across_midnight(deliver):
     assert_same_rows(deliver(observations.follow_alerts, "lane_history", HISTORY, parts), expected)
 
 
+def test_a_running_stream_takes_new_files_and_needs_its_progress(spark, tmp_path, warehouse):
+    row = {"snapshot_ts": utc("2024-11-01"), "lane_type": "passenger", "lane_subtype": "standard"}
+    (tmp_path / "lane_history.parquet").mkdir()
+    history = stream_table(spark, str(tmp_path), "lane_history", HISTORY)
+    query = observations.start_hourly_sums(history, warehouse, every="200 milliseconds")
+    try:
+        for landed in (1, 2):
+            frame(spark, [row], HISTORY).write.parquet(f"{tmp_path}/lane_history.parquet", "append")
+            # The first wait may end with a trigger that looked before the file had landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert warehouse.read("hourly_sums").first().observations == landed
+    finally:
+        query.stop()
+
+    copy = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=lambda *_: ["_streams"])
+    with pytest.raises(RuntimeError, match="progress"):
+        observations.follow_hourly_sums(spark, str(tmp_path), str(copy))
+
+
 def test_a_resubmitted_instalment_counts_once_in_the_summary(spark, odd_tables, warehouse):
     everything = hourly_summary_of(f"(FROM lane_history UNION ALL BY NAME FROM ({OBSERVATIONS}))")
     for _ in range(2):
