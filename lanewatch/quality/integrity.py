@@ -45,14 +45,14 @@ def _findings(table: str, rows: DataFrame, checks: Checks) -> DataFrame:
 def state_faults(ports: DataFrame, groups: DataFrame, lanes: DataFrame) -> DataFrame:
     """One row per stored row and fault, with the id of the row that it collides with or misses."""
     is_copy = F.col("original") < F.col("id")
-    row_checks = {
+    of_any_row = {
         "duplicate": (is_copy & F.col("port_id").isNotNull(), "original"),
         "unknown_port": (F.col("listed_port").isNull(), "port_id"),
         "shadowed_port": (F.col("listed_port") != F.col("port_id"), "listed_port"),
     }
     crossing = F.struct(*(part.alias(name) for name, part in group_key().items()))
     link, linked_crossing = "crossing_group_id", F.col("linked_crossing")
-    link_checks = {
+    of_the_link = {
         "unknown_group": (F.col(link).isNotNull() & linked_crossing.isNull(), link),
         "wrong_group": (linked_crossing != crossing, link),
     }
@@ -64,8 +64,8 @@ def state_faults(ports: DataFrame, groups: DataFrame, lanes: DataFrame) -> DataF
     groups = look_up(_with_original(groups, group_key()), listed, {"id": "port_id"})
     return (
         _findings("ports", ports, {"duplicate": (is_copy, "original")})
-        .union(_findings("crossing_groups", groups, row_checks))
-        .union(_findings("lanes", lanes, row_checks | link_checks))
+        .union(_findings("crossing_groups", groups, of_any_row))
+        .union(_findings("lanes", lanes, of_any_row | of_the_link))
     )
 
 
