@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 
-from lanewatch.jobs import all_jobs
+from lanewatch.jobs import WAIT_TIME_PACKAGES, all_jobs
 from lanewatch.runtime import build_session
 
 
@@ -19,10 +19,10 @@ def _reader(default: object) -> Callable[[str], object]:
     return str if default is None else type(default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lanewatch", description="Border wait times on Spark.")
+def build_parser(packages: Sequence[str] = WAIT_TIME_PACKAGES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lanewatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -33,16 +33,16 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name)
             else:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(
-                    flag, type=_reader(default), default=default, help="default: %(default)s"
-                )
+                switch = {"action": argparse.BooleanOptionalAction}
+                how = switch if isinstance(default, bool) else {"type": _reader(default)}
+                command.add_argument(flag, default=default, help="default: %(default)s", **how)
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         command.add_argument("--show", type=int, default=20, help="otherwise, print this many rows")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = WAIT_TIME_PACKAGES) -> None:
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, folder, rows = (arguments.pop(name) for name in ("job", "save", "show"))
     result = job(build_session(), **arguments)
     if folder:

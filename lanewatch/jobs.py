@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-import lanewatch
-
 Job = Callable[..., DataFrame]
 
+WAIT_TIME_PACKAGES = tuple(
+    f"lanewatch.{name}"
+    for name in ("sources", "operators", "plans", "streaming", "reports", "quality", "models")
+)
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -21,9 +24,14 @@ def job(function: Job) -> Job:
     return function
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every entry point of the library, by name."""
-    for module in pkgutil.walk_packages(lanewatch.__path__, "lanewatch."):
-        if not module.name.endswith("__main__"):
-            importlib.import_module(module.name)
-    return dict(sorted(_JOBS.items()))
+def all_jobs(packages: Sequence[str] = WAIT_TIME_PACKAGES) -> dict[str, Job]:
+    """Every entry point of the named packages, by name."""
+    for package in packages:
+        for module in pkgutil.iter_modules(importlib.import_module(package).__path__):
+            if module.name != "__main__":
+                importlib.import_module(f"{package}.{module.name}")
+    return {
+        name: function
+        for name, function in sorted(_JOBS.items())
+        if function.__module__.rpartition(".")[0] in packages
+    }
