@@ -32,12 +32,12 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, letters: bytes = NOT_SPACE, lower: bool = False) -> None:
-        data, text_starts = end_to_end(texts)
+        data, self.text_starts = end_to_end(texts)
         self.data = data.lower() if lower else data
         inside = np.frombuffer(data.translate(letters), bool)
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = self._edges[0::2], self._edges[1::2]
-        self.bounds = np.append(np.searchsorted(self.starts, text_starts), len(self.starts))
+        self.bounds = np.append(np.searchsorted(self.starts, self.text_starts), len(self.starts))
         self.counts = np.diff(self.bounds)
 
     def __len__(self) -> int:
