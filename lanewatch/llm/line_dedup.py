@@ -46,9 +46,13 @@ def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     Places count the lines that are not blank, from 0. Runs may overlap, but none lies inside another.
     """
     suffixes = with_common_prefixes(suffix_array(written(_line_ids(texts_by_id(docs)))))
-    joins_previous = F.col("lcp") >= F.when(F.col("chars") >= min_chars, 1).otherwise(2)
+    # A suffix is in one interval for its first two lines, and in a wider one if its first is long.
+    depths = F.when(F.col("chars") >= min_chars, F.lit([1, 2])).otherwise(F.lit([2]))
+    entries = suffixes.withColumn("least", F.explode(depths))
+    entries = entries.withColumn("slot", F.col("least") * 2**61 + F.col("slot"))
+    joins_previous = F.col("lcp") >= F.col("least")
     opening = F.when(~joins_previous, F.col("slot"))
-    members = with_earlier_maximum(suffixes, "slot", opening, "interval").withColumn(
+    members = with_earlier_maximum(entries, "slot", opening, "interval").withColumn(
         "interval", F.coalesce(opening, "interval")
     )
 
@@ -61,7 +65,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     later = look_up(members, intervals, ["interval"]).where(where > F.col("source"))
 
     end = F.col("place") + F.col("n_lines")
-    above = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id").orderBy("place", F.desc("n_lines"))
+    above = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         later.withColumn("reached", F.coalesce(F.max(end).over(above), F.lit(0)))
         .where(end > F.col("reached"))
