@@ -74,10 +74,11 @@ class Codec:
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self.automaton = ahocorasick.Automaton()
         self.next_shorter = {}
-        for token in self.ranks:
+        reachable = {token for token in self.ranks if self._merged(token) == [token]}
+        for token in reachable:
             self.automaton.add_word(token, token)
             prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-            self.next_shorter[token] = next(filter(self.ranks.__contains__, prefixes), "")
+            self.next_shorter[token] = next(filter(reachable.__contains__, prefixes), "")
         self.automaton.make_automaton()
         by_rank = {rank: token for token, rank in ranks.items()}
         self.spellings = pa.array([*map(by_rank.get, range(max(by_rank) + 1)), None], pa.binary())
@@ -86,8 +87,11 @@ class Codec:
         self.memo = _PieceMemo(self.encode_piece)
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in just those two."""
-        parts, rank_of = list(left + right), self.ranks.get
+        return self._merged(left + right) == [left, right]
+
+    def _merged(self, short: str) -> list[str]:
+        """What merging makes of the bytes of one or two tokens, lowest rank first."""
+        parts, rank_of = list(short), self.ranks.get
         ranks = [rank_of(a + b, math.inf) for a, b in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < math.inf:
             at = ranks.index(best)
@@ -97,7 +101,7 @@ class Codec:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], math.inf)
             if at < len(ranks):
                 ranks[at] = rank_of(parts[at] + parts[at + 1], math.inf)
-        return parts == [left, right]
+        return parts
 
     def encode_piece(self, data: bytes) -> list[int]:
         piece = data.decode("latin-1")
