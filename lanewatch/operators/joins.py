@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.text import as_column
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def look_up(
     rows: DataFrame,
@@ -28,3 +30,12 @@ def look_up(
     hidden = {name: f"_key_{name}" for name in keys}
     equal = [as_column(keys[name]).eqNullSafe(F.col(hidden[name])) for name in keys]
     return rows.join(table.withColumnsRenamed(hidden), equal, how).drop(*hidden.values())
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """``table``, to be broadcast only if its rows really are small, and shuffled otherwise.
+
+    The planner goes by the size of files, and text that repeats compresses twentyfold or more.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")

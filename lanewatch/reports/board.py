@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.text import prefer_non_blank, strip
 from lanewatch.jobs import job
-from lanewatch.operators.joins import look_up
+from lanewatch.operators.joins import look_up, measured
 from lanewatch.sources.tables import read_ports, read_table
 
 
 def wait_board(lanes: DataFrame, groups: DataFrame, ports: DataFrame) -> DataFrame:
     """Every lane with its port and group. Its own hours and notice come before the group's."""
     port = ports.select("id", F.struct("port_name", "border").alias("port"))
-    group = groups.select("id", F.struct("*").alias("group"))
+    group = measured(groups.select("id", F.struct("*").alias("group")))
     joined = look_up(look_up(lanes, port, {"id": "port_id"}), group, {"id": "crossing_group_id"})
     return joined.select(
         "id",
