@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
-from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
+from contextlib import suppress
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
+from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -62,13 +64,26 @@ def _leaves(record: Element) -> list[tuple[str, str]]:
     return list(leaves.items())
 
 
+def _root_of(document: bytes) -> Element:
+    """The document with its tags as written. The faster parser would rename those in namespaces."""
+    if b"xmlns" not in document:
+        with suppress(ParseError):
+            return fromstring(document, XMLParser(encoding="utf-8"))
+    builder, parser = TreeBuilder(), ParserCreate("utf-8")
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.ExternalEntityRefHandler = lambda *_: False
+    parser.Parse(document, True)
+    return builder.close()
+
+
 def _parse(column: str, read: Callable[[Element], object], result: DataType) -> Column:
     arrow_type = to_arrow_type(result)
 
     def read_document(document: bytes | None) -> object:
         try:
-            return read(fromstring(document or b"", XMLParser(encoding="utf-8")))
-        except ParseError:
+            return read(_root_of(document or b""))
+        except ExpatError:
             return None
 
     @F.arrow_udf(result)
