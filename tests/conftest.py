@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of samples")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,8 +46,10 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", params=os.getenv("TEST_SAMPLES", f"sf0.001,{MADE_UP}").split(","))
-def tables(request, samples, odd_tables):
-    return odd_tables if request.param == MADE_UP else str(samples / request.param)
+def tables(request, odd_tables):
+    if request.param == MADE_UP:
+        return odd_tables
+    return str(request.getfixturevalue("samples") / request.param)
 
 
 @pytest.fixture
