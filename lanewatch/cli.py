@@ -48,4 +48,4 @@ def main(argv: Sequence[str] | None = None, packages: Sequence[str] = WAIT_TIME_
     if folder:
         result.write.parquet(folder)
     else:
-        result.show(rows, truncate=40)
+        result.show(rows, truncate=40 if len(result.columns) > 1 else False)

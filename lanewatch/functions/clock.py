@@ -41,6 +41,12 @@ def clock_text(update_time: Column | str) -> Column:
     return first_match(update_time, CLOCK_PATTERN, 1)
 
 
+def real_clock(update_time: Column | str) -> Column:
+    """The :func:`clock_text` if :func:`clock_seconds` can read it, else empty text."""
+    written = F.regexp_extract(update_time, CLOCK_PATTERN, 1)
+    return F.regexp_extract(written, r"\A(?:\d|0[1-9]|1[0-2]):[0-5]\d [ap]m", 0)
+
+
 def zone_label(update_time: Column | str) -> Column:
     """The ``CST`` of ``At 3:00 pm CST``: always three characters, so ``AKDT`` gives ``AKD``."""
     return first_match(update_time, CLOCK_PATTERN, 2)

@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewatch.jobs import job
 from lanewatch.operators.joins import look_up
-from lanewatch.runtime import on_all_cores
+from lanewatch.runtime import on_all_cores, written
 from lanewatch.schemas import (
     AUTOMATION_TAGS,
     BLOCK_FIELDS,
@@ -44,57 +45,65 @@ def _metric_paths(slot: Slot) -> dict[str, str]:
     }
 
 
-def record_slots(field: Callable[[str], Column] = F.col) -> Column:
+def slots_in(record: StructType) -> list[Slot]:
+    """The slots that records of this schema have a block for."""
+    leaves = set(leaf_paths(record))
+    return [slot for slot in SLOTS if slot.path(BLOCK_FIELDS[0]) in leaves]
+
+
+def record_slots(field: Callable[[str], Column] = F.col, slots: Sequence[Slot] = SLOTS) -> Column:
     """The slots that one record reports: the standard ones, and each special one with any tag.
 
-    ``field`` gives the record's top-level fields by name.
+    ``field`` gives the record's top-level fields by name. Only ``slots`` are looked at.
     """
     mask = F.lit(2 ** len(STANDARD_SLOTS) - 1)
-    for number, slot in enumerate(SLOTS):
+    for slot in slots:
         if not slot.is_standard:
             block = field(slot.section)[slot.block]
             reported = F.coalesce(*(block[name] for name in BLOCK_FIELDS)).isNotNull()
-            mask += reported.cast("int") * 2**number
+            mask += reported.cast("int") * 2 ** SLOTS.index(slot)
     return mask
 
 
 def with_pull_slots(records: DataFrame) -> DataFrame:
     """Add ``pull_slots``: the slots that any record of the same pull reports.
 
-    A record that reports every slot settles the question itself and is not shuffled. Only the
-    others are joined with the few pulls that lack a slot altogether.
+    A narrow scan lists the few pulls that lack a slot altogether. Once that list is written, its
+    size is known, and the records are shuffled to meet it only if it is large.
     """
-    own = record_slots()
-    short_pulls = (
+    short_pulls = written(
         records.groupBy(*PULL_ORDER)
-        .agg(F.bit_or(own).alias("pull_slots"))
+        .agg(F.bit_or(record_slots()).alias("pull_slots"))
         .where(F.col("pull_slots") != ALL_SLOTS)
     )
-    slotted = (
-        look_up(records.where(own != ALL_SLOTS), short_pulls, PULL_ORDER)
-        .unionByName(records.where(own == ALL_SLOTS), allowMissingColumns=True)
-        .fillna({"pull_slots": ALL_SLOTS})
-    )
-    return on_all_cores(slotted, source=records)
+    slotted = look_up(on_all_cores(records), short_pulls, PULL_ORDER)
+    return slotted.fillna({"pull_slots": ALL_SLOTS})
 
 
 def explode_lanes(records: DataFrame) -> DataFrame:
     """One row per record and slot in its ``pull_slots``, with the slot's number in ``slot``.
 
     The lane columns replace the nested ones and all other columns are repeated. No text changes.
+    Records that were read with only some blocks give only those lanes.
     """
-    slot = F.col("slot")
+    slots = slots_in(records.schema)
+
+    def own(choices: Column) -> Column:
+        return F.get(choices, F.col("_place"))
+
     values = {name: F.col(f"_block.{name}") for name in BLOCK_FIELDS}
     for name in ("lane_type", "lane_subtype"):
-        values[name] = F.get(F.lit([getattr(each, name) for each in SLOTS]), slot)
+        values[name] = own(F.lit([getattr(slot, name) for slot in slots]))
     for name in ("automation_type", "max_lanes"):
-        values[name] = F.get(F.array(*(_metric_paths(each)[name] for each in STANDARD_SLOTS)), slot)
-    blocks = F.array(*(f"{each.section}.{each.block}" for each in SLOTS))
+        paths = (_metric_paths(slot)[name] for slot in slots if slot.is_standard)
+        values[name] = own(F.array(*paths).cast("array<string>"))
+    blocks = F.array(*(f"{slot.section}.{slot.block}" for slot in slots))
     return (
-        records.select("*", F.posexplode(blocks).alias("slot", "_block"))
-        .where(F.getbit("pull_slots", slot) == 1)
+        records.select("*", F.posexplode(blocks).alias("_place", "_block"))
+        .withColumn("slot", own(F.lit([SLOTS.index(slot) for slot in slots])))
+        .where(F.getbit("pull_slots", F.col("slot")) == 1)
         .withColumns({name: values[name] for name in LANE_COLUMNS})
-        .drop("pull_slots", "_block", *_WIDE_COLUMNS)
+        .drop("pull_slots", "_place", "_block", *_WIDE_COLUMNS)
     )
 
 

@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewatch.jobs import job
+from lanewatch.runtime import written
 from lanewatch.sinks.warehouse import Warehouse
 from lanewatch.sources import csv_files
 from lanewatch.sources.tables import read_files
 
 
+def _screened(records: DataFrame, warehouse: Warehouse, quarantine: str) -> DataFrame:
+    """Parse the files once, and fill the quarantine from the stored outcome."""
+    parsed = written(records.withColumn("fields", F.when(F.col("overlong"), F.col("fields"))))
+    warehouse.publish(quarantine, csv_files.overlong_records(parsed))
+    return parsed
+
+
 @job
 def state_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read lane state files of differing encodings and columns into one typed table."""
     records = csv_files.state_records(read_files(spark, data_dir, "state_files"))
-    Warehouse(spark, output).publish("state_files_quarantine", csv_files.overlong_records(records))
-    return csv_files.state_rows(records)
+    parsed = _screened(records, Warehouse(spark, output), "state_files_quarantine")
+    return csv_files.state_rows(parsed)
 
 
 @job
 def report_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the dashboard's 19-column extract with its types."""
     records = csv_files.extract_records(read_files(spark, data_dir, "report_files"))
-    Warehouse(spark, output).publish("report_files_quarantine", csv_files.overlong_records(records))
-    return csv_files.extract_rows(records)
+    parsed = _screened(records, Warehouse(spark, output), "report_files_quarantine")
+    return csv_files.extract_rows(parsed)

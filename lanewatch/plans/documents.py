@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewatch.functions.file_names import pull_file_name
-from lanewatch.functions.periods import utc_day
 from lanewatch.functions.text import empty_to_null
 from lanewatch.jobs import job
+from lanewatch.plans.intake import DAY, identity_of, ids_of, only_these, pull_day
 from lanewatch.runtime import cached, concurrently
 from lanewatch.schemas import PORT, TEXT_FILES
-from lanewatch.sinks.warehouse import Warehouse
+from lanewatch.sinks.warehouse import Snapshot, Warehouse, days_in
 from lanewatch.sources.feed import parse_pulls, rejected_pulls, salvage_pieces
 from lanewatch.sources.rss import archive_items, archive_lanes
 from lanewatch.sources.tables import read_files, read_pulls
@@ -59,22 +59,30 @@ def pull_verdicts(parsed: DataFrame) -> DataFrame:
     return parsed.select("pull_id", "snapshot_ts", "status", *zero_if_rejected)
 
 
+def unarchived(pulls: DataFrame, stored: Snapshot) -> DataFrame:
+    """The pulls that the archive lacks. They are picked by id, against their own days only."""
+    if not stored.has(RAW_PULLS):
+        return pulls
+    identity = identity_of(pulls)
+    archived = stored.read(RAW_PULLS, days_in(pulls, pull_day())).select(identity)
+    return only_these(pulls, ids_of(pulls).join(archived, identity, "left_anti"))
+
+
 def archive_pulls(pulls: DataFrame, warehouse: Warehouse) -> None:
     """Store the bytes of every payload that is not archived yet, by day and keyed by ``pull_id``.
 
     Parquet instead of a file per pull keeps the archive compact and quick to list.
     """
-    raw = pulls.where(F.col("payload").isNotNull()).select(
-        "pull_id",
-        "snapshot_ts",
-        pull_file_name("snapshot_ts").alias("archive_name"),
-        F.col("payload").cast("binary").alias("content"),
-        utc_day("snapshot_ts").alias("snapshot_date"),
-    )
     with warehouse.transaction() as transaction:
-        if transaction.has(RAW_PULLS):
-            raw = raw.join(transaction.read(RAW_PULLS).select("pull_id"), "pull_id", "left_anti")
-        transaction.append(RAW_PULLS, raw, by_day="snapshot_date")
+        new = unarchived(pulls, transaction).where(F.col("payload").isNotNull())
+        raw = new.select(
+            *ids_of(pulls).columns,
+            "snapshot_ts",
+            pull_file_name("snapshot_ts").alias("archive_name"),
+            F.col("payload").cast("binary").alias("content"),
+            pull_day(),
+        )
+        transaction.append(RAW_PULLS, raw, by_day=DAY)
 
 
 @job

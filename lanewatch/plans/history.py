@@ -1,34 +1,60 @@
-"""Upkeep of the append-only history. Each job writes a new table and leaves its input alone."""
+"""Upkeep of the history.
+
+Each job publishes a new version of ``lane_history`` in its output location, where reports read it and
+later loads add to it. It starts from the history that is there, or else from that of its input.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lanewatch.functions.periods import utc_day
-from lanewatch.functions.text import fold, strip
+from lanewatch.functions.file_names import pull_time
+from lanewatch.functions.numbers import non_negative
+from lanewatch.functions.text import first_match, fold, strip, strip_to_null
 from lanewatch.jobs import job
 from lanewatch.operators.conform import conform
 from lanewatch.operators.joins import look_up
 from lanewatch.operators.normalize import local_midnight, repair_midnight, with_clock_columns
-from lanewatch.plans.intake import DAY
-from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, STANDARD, TEXT_FILES
-from lanewatch.sinks.csv_export import read_csv, write_csv
-from lanewatch.sinks.warehouse import Warehouse
+from lanewatch.plans.intake import DAY, pull_day
+from lanewatch.plans.intake import HISTORY as HISTORY_TABLE
+from lanewatch.runtime import cached, written
+from lanewatch.schemas import HISTORY, PULLS, STANDARD, TEXT_FILES
+from lanewatch.sinks.csv_export import current_extract, publish_extract
+from lanewatch.sinks.warehouse import Snapshot, Warehouse, days_in
 from lanewatch.sources.rss import archive_items, archive_lanes
-from lanewatch.sources.tables import read_files, read_history
+from lanewatch.sources.tables import read_files, read_history, read_table
+
+BACKFILLED_FILES = "backfilled_files"
+BACKFILL_QUARANTINE = "backfill_quarantine"
+
+# A reading with any text for its counts, such as "69.0", "N/A", "5 min" or nothing.
+_ANY_READING = r"(?s)\A(At .*?) (\S*(?: min)?) min delay (.*) lane\(s\) open\z"
+
+
+def _as_stored(history: DataFrame) -> DataFrame:
+    """History rows with their day, and with a null ``pull_id`` where no load gave them one."""
+    return conform(history, StructType([PULLS["pull_id"], *HISTORY])).select("*", pull_day())
+
+
+def _current(spark: SparkSession, data_dir: str, stored: Snapshot) -> DataFrame:
+    if stored.has(HISTORY_TABLE):
+        return stored.read(HISTORY_TABLE)
+    return _as_stored(read_table(spark, data_dir, HISTORY_TABLE))
 
 
 def compact(history: DataFrame) -> DataFrame:
-    """One of each set of equal rows, gathered by day so that a day is a few files of even size.
+    """One of each set of rows that differ at most in ``pull_id``, gathered by day.
 
     Repeats go first, on the map side, so that no number of copies can overload a task.
     """
-    return history.distinct().hint("rebalance", DAY)
+    once = history.groupBy(*HISTORY.names, DAY).agg(F.min("pull_id").alias("pull_id"))
+    return once.select(*history.columns).hint("rebalance", DAY)
 
 
 def archive_observations(lanes: DataFrame, history: DataFrame) -> DataFrame:
-    """The lane rows of the RSS archive as history rows. Those without a pull time are left out.
+    """The lane rows of the RSS archive as history rows, with odd counts kept as they were sent.
 
     The archive has no port numbers or borders, so a crossing takes the pair that ``history`` shows
     most often under its port and name. A reading's status follows from its delay.
@@ -45,55 +71,86 @@ def archive_observations(lanes: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*name)
         .agg(usual["port_number"].alias("port_number"), usual["border"].alias("border"))
     )
-    delay, text = F.col("delay_minutes"), F.col("status_text")
-    is_garbled_reading = text.startswith("At ")
-    status = F.when(delay > 0, "delay").when(delay == 0, "no delay").when(~is_garbled_reading, text)
-    timed = lanes.where(F.col("snapshot_ts").isNotNull()).withColumns(
+    is_odd_reading = F.col("status_text").rlike(_ANY_READING)
+    reading = {
+        name: F.coalesce(
+            F.col(name).cast("string"), strip_to_null(first_match("status_text", _ANY_READING, part))
+        )
+        for part, name in enumerate(("update_time", "delay_minutes", "lanes_open"), start=1)
+    }
+    delay = non_negative("delay_minutes")
+    status = F.when(delay > 0, "delay").when(delay == 0, "no delay")
+    rows = lanes.withColumns(reading).withColumns(
         {
             "port_pos": F.col("item_pos"),
-            "operational_status": status,
+            "operational_status": status.when(~is_odd_reading, F.col("status_text")),
             "max_lanes": F.when(F.col("lane_subtype") == STANDARD, F.col("max_lanes")),
         }
     )
-    return conform(with_clock_columns(look_up(timed, numbers, name), local_midnight()), HISTORY)
+    return conform(with_clock_columns(look_up(rows, numbers, name), local_midnight()), HISTORY)
 
 
 @job
 def rss_history_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Turn the RSS archive into history rows, so that every report can reach back to its time."""
-    lanes = archive_lanes(archive_items(read_files(spark, data_dir, "rss_archive", TEXT_FILES)))
-    backfill = archive_observations(lanes, read_history(spark, data_dir))
-    return Warehouse(spark, output).publish("backfilled_history", backfill)
+    """Add the RSS archive to the history, so that every report can reach back to its time.
+
+    Each file is taken once, and the rows that this run added are returned. Malformed files, broken
+    items and the items of files whose name has no pull time go to ``backfill_quarantine``.
+    """
+    files = read_files(spark, data_dir, "rss_archive", TEXT_FILES)
+    reason = F.coalesce("reason", F.when(pull_time("file_name").isNull(), "no_pull_time"))
+    with Warehouse(spark, output).transaction() as transaction:
+        history = _current(spark, data_dir, transaction)
+        if not transaction.has(HISTORY_TABLE):
+            transaction.replace(HISTORY_TABLE, history, by_day=DAY)
+        if transaction.has(BACKFILLED_FILES):
+            new = files.select("file_id").join(transaction.read(BACKFILLED_FILES), "file_id", "anti")
+            files = files.join(written(new), "file_id", "semi")
+        with cached(archive_items(files).withColumn("reason", reason)) as items:
+            added = written(archive_observations(archive_lanes(items), history))
+            transaction.append(BACKFILL_QUARANTINE, items.where(F.col("reason").isNotNull()))
+        transaction.append(HISTORY_TABLE, _as_stored(added).hint("rebalance", DAY), by_day=DAY)
+        transaction.append(BACKFILLED_FILES, files.select("file_id"))
+    return added
 
 
 @job
 def history_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the history by day without repeated rows, and count each day before and after."""
-    history = read_history(spark, data_dir).withColumn(DAY, utc_day("snapshot_ts"))
-    compacted = Warehouse(spark, output).publish("compacted_history", compact(history), DAY)
+    with Warehouse(spark, output).transaction() as transaction:
+        history = _current(spark, data_dir, transaction)
+        transaction.replace(HISTORY_TABLE, compact(history), by_day=DAY)
     before = history.groupBy(DAY).agg(F.count("*").alias("rows_before"))
-    after = compacted.groupBy(DAY).agg(
-        F.count("*").alias("rows_after"), F.count_distinct("port_number").alias("crossings")
-    )
-    return before.join(after, DAY)
+    counts = F.count("*").alias("rows_after"), F.count_distinct("port_number").alias("crossings")
+    return before.join(transaction.read(HISTORY_TABLE).groupBy(DAY).agg(*counts), DAY)
 
 
 @job
 def repair_midnight_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write a history in which ``At Midnight`` readings have their times; return those rows."""
-    repaired = repair_midnight(read_history(spark, data_dir))
-    stored = Warehouse(spark, output).publish("repaired_history", repaired)
-    return stored.where("repaired").select(*HISTORY.names)
+    """Give the history's ``At Midnight`` readings their times, and return those rows.
+
+    Of a history that is already in the output location, only days with such rows are rewritten.
+    """
+    with Warehouse(spark, output).transaction() as transaction:
+        history = _current(spark, data_dir, transaction)
+        fixed = written(repair_midnight(history).where("repaired"))
+        days = days_in(fixed, DAY)
+        if transaction.has(HISTORY_TABLE):
+            history = transaction.read(HISTORY_TABLE, days)
+        transaction.replace_days(HISTORY_TABLE, repair_midnight(history).drop("repaired"), DAY, days)
+    return fixed.select(*HISTORY.names)
 
 
 @job
 def history_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the history as the CSV extract that the dashboard reads, and read it back."""
-    extract = read_history(spark, data_dir).select(*OBSERVATION_COLUMNS)
-    folder = Warehouse(spark, output).new_path("history_csv")
-    write_csv(extract, folder)
-    return read_csv(spark, folder, extract.schema)
+    """Publish the history as the dashboard's CSV extract, and read it back.
+
+    The dashboard's reports find the current edition when they are given ``output`` as their input.
+    """
+    warehouse = Warehouse(spark, output)
+    publish_extract(read_history(spark, data_dir), warehouse)
+    return current_extract(spark, warehouse.root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from lanewatch.operators.lookups import of_known_ports
 from lanewatch.operators.normalize import to_observations
 from lanewatch.plans.intake import PROD, keeps_history, open_pulls
 from lanewatch.runtime import cached, concurrently
-from lanewatch.schemas import OBSERVATION_COLUMNS, STANDARD
+from lanewatch.schemas import OBSERVATION_COLUMNS, STANDARD_SLOTS
 from lanewatch.sinks.csv_export import read_csv, write_csv
 from lanewatch.sinks.load_files import read_load_files, write_load_files
-from lanewatch.sinks.warehouse import Warehouse
+from lanewatch.sinks.warehouse import Transaction, Warehouse
 from lanewatch.sources import csv_files
 from lanewatch.sources.feed import parse_pulls, port_records, rejected_pulls
 from lanewatch.sources.tables import read_files, read_ports, read_pulls, read_table
@@ -34,21 +35,21 @@ def _refresh(
     data_dir: str,
     warehouse: Warehouse,
     keep_history: bool,
-    update: Callable[[DataFrame, DataFrame], DataFrame],
+    update: Callable[[Transaction, DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Record the new pulls, then replace the state table with ``update(lanes, observations)``."""
+    """Record the new pulls, then replace the state table with what ``update`` makes of it."""
     with open_pulls(read_pulls(spark, data_dir), warehouse, keep_history) as intake:
         intake.commit_history()
         lanes = intake.transaction.read_or(LEGACY_LANES, read_table(spark, data_dir, LEGACY_LANES))
         records = of_known_ports(port_records(intake.unapplied()), read_ports(spark, data_dir))
-        intake.transaction.replace(LEGACY_LANES, update(lanes, to_observations(records)))
+        intake.transaction.replace(LEGACY_LANES, update(intake.transaction, lanes, records))
         intake.commit_state()
     return warehouse.read(LEGACY_LANES)
 
 
-def merge_legacy_lanes(lanes: DataFrame, observations: DataFrame) -> DataFrame:
-    """Update readings, status and notice of the lanes that ``observations`` match."""
-    return merge_lanes(lanes, latest_lane_values(observations, LEGACY_UPDATES))
+def merge_legacy_lanes(lanes: DataFrame, records: DataFrame) -> DataFrame:
+    """Update readings, status and notice of the lanes that ``records`` match."""
+    return merge_lanes(lanes, latest_lane_values(records, LEGACY_UPDATES))
 
 
 @job
@@ -56,8 +57,11 @@ def legacy_state_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, mode: str = PROD
 ) -> DataFrame:
     """Append history (in ``prod`` mode) and merge the feed into the legacy lanes table."""
-    warehouse = Warehouse(spark, output)
-    return _refresh(spark, data_dir, warehouse, keeps_history(mode), merge_legacy_lanes)
+
+    def update(_: Transaction, lanes: DataFrame, records: DataFrame) -> DataFrame:
+        return merge_legacy_lanes(lanes, records)
+
+    return _refresh(spark, data_dir, Warehouse(spark, output), keeps_history(mode), update)
 
 
 @job
@@ -66,42 +70,42 @@ def dev_state_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 
     The table is rebuilt from the tab-separated file, so it shows what a bulk loader would get.
     """
-    warehouse = Warehouse(spark, output)
 
-    def through_load_file(lanes: DataFrame, observations: DataFrame) -> DataFrame:
-        standard = observations.where(F.col("lane_subtype") == STANDARD)
-        merged = merge_lanes(lanes, latest_lane_values(standard, READING_UPDATES))
-        folder = warehouse.new_path("legacy_lanes_tsv")
-        write_load_files(merged, folder, "\t")
+    def update(transaction: Transaction, lanes: DataFrame, records: DataFrame) -> DataFrame:
+        merged = merge_lanes(lanes, latest_lane_values(records, READING_UPDATES, STANDARD_SLOTS))
+        write = partial(write_load_files, merged, separator="\t")
+        folder = transaction.export("legacy_lanes_tsv", write)
         return read_load_files(spark, folder, "\t", lanes.schema)
 
-    return _refresh(spark, data_dir, warehouse, True, through_load_file)
+    return _refresh(spark, data_dir, Warehouse(spark, output), True, update)
 
 
 @job
 def csv_state_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed into a state held in CSV files; write observations and new state as CSV.
 
-    Ports and state may each be UTF-8 or Latin-1. The input files are left as they are.
+    Ports and state may each be UTF-8 or Latin-1. The input files are left as they are, and the new
+    ones are published together as the exports ``observations_csv`` and ``state_csv``.
     """
     warehouse = Warehouse(spark, output)
     listed = csv_files.port_list_records(read_files(spark, data_dir, "port_files"))
     stored = csv_files.state_records(read_files(spark, data_dir, "state_files"))
     state = csv_files.state_rows(stored).drop("encoding")
     overlong = csv_files.overlong_records(listed).union(csv_files.overlong_records(stored))
-    observations_folder, state_folder = map(warehouse.new_path, ("observations_csv", "state_csv"))
 
     with (
         cached(parse_pulls(read_pulls(spark, data_dir))) as parsed,
+        cached(stored),
         warehouse.transaction() as transaction,
     ):
-        observations = to_observations(port_records(parsed))
-        known = of_known_ports(observations, csv_files.port_list(listed))
+        records = port_records(parsed)
+        observations = to_observations(records).select(*OBSERVATION_COLUMNS)
+        merged = merge_legacy_lanes(state, of_known_ports(records, csv_files.port_list(listed)))
         concurrently(
             spark,
-            lambda: write_csv(observations.select(*OBSERVATION_COLUMNS), observations_folder),
-            lambda: write_csv(merge_legacy_lanes(state, known), state_folder),
+            lambda: transaction.export("observations_csv", partial(write_csv, observations)),
+            lambda: transaction.export("state_csv", partial(write_csv, merged)),
             lambda: transaction.replace("pulls_quarantine", rejected_pulls(parsed)),
             lambda: transaction.replace("csv_quarantine", overlong),
         )
-    return read_csv(spark, state_folder, state.schema)
+    return read_csv(spark, transaction.export_folder("state_csv"), state.schema)

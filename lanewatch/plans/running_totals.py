@@ -21,6 +21,17 @@ HOURLY_SUMMARY = "hourly_summary"
 # The partition column of tables that are updated day by day.
 DAY = "day"
 
+_STAND_IN_DAYS = 64
+
+
+def storage_day(date_text: str) -> Column:
+    """The day that a date names. Unreadable dates are spread over stand-in days early in 1970.
+
+    In one partition of their own, each new such date would have all earlier ones read again.
+    """
+    stand_in = F.date_from_unix_date(F.pmod(F.hash(date_text), _STAND_IN_DAYS))
+    return F.coalesce(calendar_date(date_text), stand_in)
+
 
 def add_totals(
     transaction: Transaction, table: str, totals: DataFrame, key: Sequence[str], day: Column
@@ -48,7 +59,7 @@ def add_to_summary(warehouse: Warehouse, instalment: str, observations: DataFram
     with warehouse.transaction() as transaction:
         if transaction.mark(mark) is None:
             totals = hourly_summary(observations)
-            add_totals(transaction, HOURLY_SUMMARY, totals, SUMMARY_KEY, calendar_date("date"))
+            add_totals(transaction, HOURLY_SUMMARY, totals, SUMMARY_KEY, storage_day("date"))
             transaction.set_mark(mark, 1)
 
 

@@ -11,7 +11,6 @@ from lanewatch.operators.conform import conform
 from lanewatch.operators.groups import upsert_groups, with_stored_ids
 from lanewatch.operators.lane_merge import LANE_UPDATES, latest_lane_values, merge_lanes
 from lanewatch.operators.lookups import attach_group_ids, of_known_ports
-from lanewatch.operators.normalize import to_observations
 from lanewatch.operators.notices import clear_notices
 from lanewatch.operators.reshape import with_pull_slots
 from lanewatch.plans.refresh import GROUPS, LANES
@@ -42,9 +41,9 @@ def merge_lane_state(spark: SparkSession, data_dir: str, output: str | None = No
     """Merge the port records into the stored lanes. Blanks never overwrite; no lane is added."""
     warehouse = Warehouse(spark, output)
     records = with_pull_slots(read_port_records(spark, data_dir))
-    observations = to_observations(of_known_ports(records, read_ports(spark, data_dir)))
+    known = of_known_ports(records, read_ports(spark, data_dir))
     lanes, groups = (_current(spark, data_dir, warehouse, table) for table in (LANES, GROUPS))
-    latest = attach_group_ids(latest_lane_values(observations, LANE_UPDATES), groups)
+    latest = attach_group_ids(latest_lane_values(known, LANE_UPDATES), groups)
     return warehouse.publish(LANES, merge_lanes(lanes, latest))
 
 
@@ -73,16 +72,17 @@ def migrate_legacy_lanes(
 
 @job
 def lanes_bulk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the lanes as comma- and tab-separated load files, and list the records in them."""
+    """Publish the lanes as the load files ``lanes_csv`` and ``lanes_tsv``, and list their records."""
     warehouse = Warehouse(spark, output)
     lanes = _current(spark, data_dir, warehouse, LANES)
 
     def export(name: str) -> DataFrame:
-        folder, separator = warehouse.new_path(f"lanes_{name}"), SEPARATORS[name]
-        write_load_files(lanes, folder, separator)
+        separator = SEPARATORS[name]
+        folder = transaction.export(f"lanes_{name}", lambda to: write_load_files(lanes, to, separator))
         lane_id = split_fields("record", separator)[lanes.columns.index("id")].cast("bigint")
         return read_load_records(spark, folder, separator).select(
             lane_id.alias("id"), F.lit(name).alias("format"), "record"
         )
 
-    return export("csv").union(export("tsv"))
+    with warehouse.transaction() as transaction:
+        return export("csv").union(export("tsv"))

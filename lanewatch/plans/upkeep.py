@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewatch.jobs import job
 from lanewatch.sinks.warehouse import Warehouse
@@ -17,3 +18,10 @@ def merge_small_files(spark: SparkSession, output: str) -> DataFrame:
             transaction.consolidate(table)
     counts = [(table, before[table], after) for table, after in transaction.folder_counts().items()]
     return spark.createDataFrame(counts, "table string, folders_before int, folders_after int")
+
+
+@job
+def locate_export(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """Give the folder of the current edition of an export, such as ``history_csv``."""
+    folder = Warehouse(spark, output).latest().export_folder(name)
+    return spark.range(1).select(F.lit(folder).cast("string").alias("folder")).dropna()

@@ -13,8 +13,9 @@ from lanewatch.functions.numbers import whole_number
 from lanewatch.jobs import job
 from lanewatch.operators.normalize import to_observations
 from lanewatch.operators.sequences import with_numbers
-from lanewatch.schemas import STANDARD
-from lanewatch.sources.csv_files import extract_records, extract_rows
+from lanewatch.schemas import SLOTS, STANDARD, Slot, port_schema
+from lanewatch.sinks.csv_export import current_extract
+from lanewatch.sources.csv_files import extract_records, extract_rows, in_dashboard_types
 from lanewatch.sources.feed import parse_pulls, port_records
 from lanewatch.sources.tables import read_files, read_history, read_pulls
 
@@ -38,15 +39,26 @@ class Filters:
     lane_subtype: Choice = STANDARD
     port_numbers: Sequence[int] = (10401, 535504)
 
+    def _chosen(self) -> dict[str, list[str]]:
+        choices = ((name, getattr(self, name)) for name in CATEGORIES)
+        return {
+            name: [choice] if isinstance(choice, str) else list(choice)
+            for name, choice in choices
+            if choice is not None
+        }
+
     def condition(self) -> Column:
         """The filters as a predicate on rows with an integer ``port_number``."""
         passes = F.coalesce(F.col("port_number").between(*self.port_numbers), F.lit(True))
-        for name in CATEGORIES:
-            choice = getattr(self, name)
-            if choice is not None:
-                passes &= F.col(name).isin([choice] if isinstance(choice, str) else list(choice))
+        for name, values in self._chosen().items():
+            passes &= F.col(name).isin(values)
         return passes
 
+    def admits(self, slot: Slot) -> bool:
+        """Whether any lane of this kind can pass."""
+        labels = {name: getattr(slot, name) for name in ("lane_type", "lane_subtype")}
+        return all(label in self._chosen().get(name, [label]) for name, label in labels.items())
+
 
 SAVED_VIEW = Filters()
 ALL_LANES = Filters(**dict.fromkeys(CATEGORIES))
@@ -118,6 +130,9 @@ def filter_choices(rows: DataFrame, filters: Filters) -> DataFrame:
 
 
 def _read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract that is published at ``data_dir``, or else the one given as its report files."""
+    if (published := current_extract(spark, data_dir)) is not None:
+        return in_dashboard_types(published)
     return extract_rows(extract_records(read_files(spark, data_dir, "report_files")))
 
 
@@ -133,8 +148,13 @@ def hourly_delay_report(
 def feed_to_hourly_report(
     spark: SparkSession, data_dir: str, filters: Filters = SAVED_VIEW
 ) -> DataFrame:
-    """Answer the dashboard straight from the XML documents, with no stored table in between."""
-    observations = to_observations(port_records(parse_pulls(read_pulls(spark, data_dir))))
+    """Answer the dashboard straight from the XML documents, with no stored table in between.
+
+    Only the leaves of the chosen kinds of lane are taken out of the documents.
+    """
+    slots = [slot for slot in SLOTS if filters.admits(slot)] or SLOTS[:1]
+    schema = port_schema(slots, context=("port_number", "port_name", "crossing_name", "date"))
+    observations = to_observations(port_records(parse_pulls(read_pulls(spark, data_dir), schema)))
     return hourly_totals(typed(observations), filters)
 
 

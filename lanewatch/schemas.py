@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -105,19 +105,22 @@ def leaf_paths(schema: StructType) -> list[str]:
     return paths
 
 
-def _section(name: str) -> StructField:
-    blocks = [
-        StructField(slot.block, text_schema(BLOCK_FIELDS)) for slot in SLOTS if slot.section == name
-    ]
-    return StructField(name, StructType([*text_schema(["maximum_lanes"]), *blocks]))
+def port_schema(
+    slots: Sequence[Slot] = SLOTS, context: Sequence[str] = CONTEXT_COLUMNS
+) -> StructType:
+    """A port record, or the part of it that describes some of its lanes."""
 
+    def section(name: str) -> StructField:
+        own = (slot.block for slot in slots if slot.section == name)
+        blocks = [StructField(block, text_schema(BLOCK_FIELDS)) for block in own]
+        return StructField(name, StructType([*text_schema(["maximum_lanes"]), *blocks]))
+
+    automation = [AUTOMATION_TAGS[slot.lane_type] for slot in slots if slot.is_standard]
+    sections = dict.fromkeys(slot.section for slot in slots)
+    return StructType([*text_schema([*context, *automation]), *map(section, sections)])
 
-PORT = StructType(
-    [
-        *text_schema([*CONTEXT_COLUMNS, *AUTOMATION_TAGS.values()]),
-        *(_section(slot.section) for slot in STANDARD_SLOTS),
-    ]
-)
+
+PORT = port_schema()
 
 _PULL_ID = StructField("pull_id", LongType())
 _SNAPSHOT_TS = StructField("snapshot_ts", TimestampType())
@@ -130,6 +133,13 @@ HISTORY = StructType([_SNAPSHOT_TS, _PORT_POS, *text_schema(OBSERVATION_COLUMNS)
 BINARY_FILES = StructType([*_FILE, StructField("content", BinaryType())])
 TEXT_FILES = StructType([*_FILE, StructField("payload", StringType())])
 
+TRAFFIC_COUNTS = StructType(
+    [
+        StructField("hour_start", TimestampType()),
+        *text_schema([*LANE, "arrivals"], integers=["arrivals"]),
+    ]
+)
+
 PORTS = text_schema(["id", "port_name", "border"], integers=["id"])
 LEGACY_LANES = text_schema(
     [

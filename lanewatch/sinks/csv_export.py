@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lanewatch.schemas import OBSERVATION_COLUMNS, text_schema
+from lanewatch.sinks.warehouse import Warehouse
+
+# The name under which an output location keeps the dashboard's extract.
+EXTRACT = "history_csv"
+
 # A file with line breaks inside fields can only be read by one task, so files are kept small.
 RECORDS_PER_FILE = 500_000
 
@@ -26,3 +32,16 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Empty fields are null."""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
+
+
+def publish_extract(history: DataFrame, warehouse: Warehouse) -> None:
+    """Make ``history`` the current edition of the extract. Until it is whole, the last one stays."""
+    rows = history.select(*OBSERVATION_COLUMNS)
+    with warehouse.transaction() as transaction:
+        transaction.export(EXTRACT, lambda folder: write_csv(rows, folder))
+
+
+def current_extract(spark: SparkSession, location: str) -> DataFrame | None:
+    """The text in the files of the current edition, if one has been published at ``location``."""
+    folder = Warehouse(spark, location).latest().export_folder(EXTRACT)
+    return read_csv(spark, folder, text_schema(OBSERVATION_COLUMNS)) if folder else None

@@ -5,7 +5,8 @@ to a folder of its own, and a small numbered file then says which folders make u
 
     <root>/lanes/batch=<random>/part-...parquet
     <root>/lane_history/batch=<random>/snapshot_date=2025-03-09/part-...parquet
-    <root>/_commits/0000000007.json
+    <root>/history_csv/<random>/part-...csv
+    <root>/_commits/v0000/000/0000000007.json
 
 Readers follow the newest commit. A job that stops early leaves folders that no commit names, and
 nothing is ever overwritten or deleted.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -30,6 +31,11 @@ from lanewatch.runtime import new_folder
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A day that lies in more folders than this is rewritten by the next append. The newest day is still
+# being added to, and an older one only gets the odd late pull.
+MAX_FOLDERS_OF_NEWEST_DAY = 48
+MAX_FOLDERS_OF_OLDER_DAY = 4
+
 Days = Collection[date | None]
 
 
@@ -43,15 +49,28 @@ def _day_of(folder: str) -> date | None:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
+def _commit_file(version: int) -> str:
+    """Commits are filed by their leading digits, so that no folder lists more than a thousand."""
+    digits = f"{version:010d}"
+    return f"{_COMMITS}/v{digits[:4]}/{digits[4:7]}/{digits}.json"
+
+
+def _newest_commit(root: Folder, path: str = _COMMITS) -> str | None:
+    if path.endswith(".json"):
+        return path
+    below = (_newest_commit(root, f"{path}/{name}") for name in root.names_descending(path))
+    return next(filter(None, below), None)
+
+
 class Snapshot:
     """The tables as of one commit."""
 
     def __init__(self, spark: SparkSession, root: Folder) -> None:
         self._spark = spark
         self._root = root
-        self._state = {"version": 0, "tables": {}, "marks": {}}
-        if newest := next(root.names_descending(_COMMITS), None):
-            self._state = json.loads(root.read_text(f"{_COMMITS}/{newest}"))
+        self._state = {"version": 0, "tables": {}, "exports": {}, "marks": {}}
+        if newest := _newest_commit(root):
+            self._state |= json.loads(root.read_text(newest))
 
     def folder_counts(self) -> dict[str, int]:
         """Every table with the number of folders that it is spread over."""
@@ -64,6 +83,11 @@ class Snapshot:
         """A progress mark that was committed along with the tables."""
         return self._state["marks"].get(name)
 
+    def export_folder(self, name: str) -> str | None:
+        """Where the current edition of an export lies, if one has been published."""
+        folder = self._state["exports"].get(name)
+        return folder and f"{self._root.path}/{folder}"
+
     def days(self, table: str) -> set[date | None]:
         """The days that a table stored by day has rows for."""
         return set(map(_day_of, self._folders(table)))
@@ -97,8 +121,12 @@ class Transaction(Snapshot):
     _has_changes = False
 
     def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
-        """Add rows to a table."""
+        """Add rows to a table. Days that this leaves in too many folders are rewritten as one."""
+        if not by_day and self.has(table) and rows.isEmpty():
+            return
         self._write(table, rows, by_day, keep=self._folders(table))
+        if by_day:
+            self._merge_days(table, MAX_FOLDERS_OF_OLDER_DAY, MAX_FOLDERS_OF_NEWEST_DAY)
 
     def replace(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
         """Replace all rows of a table. ``rows`` may be computed from that same table."""
@@ -114,15 +142,19 @@ class Transaction(Snapshot):
 
         Of a table stored by day, only the days that lie in more than one folder are rewritten.
         """
-        folders = self._folders(table)
-        if by_day := self._state["tables"][table]["by_day"]:
-            days = {day for day, count in Counter(map(_day_of, folders)).items() if count > 1}
-            if days:
-                rows = self.read(table, days).hint("rebalance", by_day)
-                self.replace_days(table, rows, by_day, days)
-        elif len(folders) > 1:
+        if self._state["tables"][table]["by_day"]:
+            self._merge_days(table, most=1, most_of_newest=1)
+        elif len(self._folders(table)) > 1:
             self.replace(table, self.read(table).hint("rebalance"))
 
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder, which becomes the current edition of export ``name``."""
+        folder = f"{name}/{uuid.uuid4()}"
+        write(f"{self._root.path}/{folder}")
+        self._state["exports"][name] = folder
+        self._has_changes = True
+        return self.export_folder(name)
+
     def set_mark(self, name: str, value: int) -> None:
         """Record progress, so that a retry can tell whether this commit happened."""
         self._state["marks"][name] = value
@@ -135,9 +167,17 @@ class Transaction(Snapshot):
         """
         if self._has_changes:
             state = self._state | {"version": self._state["version"] + 1}
-            self._root.create_text(f"{_COMMITS}/{state['version']:010d}.json", json.dumps(state))
+            self._root.create_text(_commit_file(state["version"]), json.dumps(state))
             self._state, self._has_changes = state, False
 
+    def _merge_days(self, table: str, most: int, most_of_newest: int) -> None:
+        counts = Counter(map(_day_of, self._folders(table)))
+        newest = max(filter(None, counts), default=None)
+        days = {day for day, n in counts.items() if n > (most_of_newest if day == newest else most)}
+        if days:
+            by_day = self._state["tables"][table]["by_day"]
+            self.replace_days(table, self.read(table, days).hint("rebalance", by_day), by_day, days)
+
     def _write(self, table: str, rows: DataFrame, by_day: str | None, keep: list[str]) -> None:
         batch = f"{table}/batch={uuid.uuid4()}"
         rows.write.parquet(f"{self._root.path}/{batch}", partitionBy=by_day)
@@ -159,10 +199,6 @@ class Warehouse:
     def root(self) -> str:
         return self._root.path
 
-    def new_path(self, kind: str) -> str:
-        """An unused path for files other than Parquet tables, such as a CSV export."""
-        return f"{self.root}/{kind}/{uuid.uuid4()}"
-
     def latest(self) -> Snapshot:
         """A consistent view of all tables, which later commits do not change."""
         return Snapshot(self._spark, self._root)

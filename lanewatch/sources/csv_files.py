@@ -98,8 +98,14 @@ def extract_records(files: DataFrame) -> DataFrame:
     return csv_records(files, OBSERVATION_COLUMNS, by_header=False)
 
 
+def in_dashboard_types(rows: DataFrame) -> DataFrame:
+    """The text of the extract with its numbers and times read. A bad value is null."""
+    numbers = {name: whole_number(name) for name in ("port_number", "lanes_open", "delay_minutes")}
+    times = {name: F.when(is_time(name), F.col(name)) for name in ("time", "time_mdt")}
+    return rows.withColumns(numbers | times)
+
+
 def extract_rows(records: DataFrame) -> DataFrame:
-    """:func:`extract_records` in the dashboard's types. A bad value is null and keeps its row."""
-    numbers = dict.fromkeys(["port_number", "lanes_open", "delay_minutes"], whole_number)
-    times = dict.fromkeys(["time", "time_mdt"], lambda text: F.when(is_time(text), text))
-    return _typed(records, numbers | times).select("file_id", *OBSERVATION_COLUMNS)
+    """:func:`extract_records` in the dashboard's types, but for the overlong ones."""
+    rows = in_dashboard_types(records.where(~F.col("overlong")))
+    return rows.select("file_id", *OBSERVATION_COLUMNS)

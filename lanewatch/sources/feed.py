@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from lanewatch.functions.text import has_text
 from lanewatch.jobs import job
-from lanewatch.operators.reshape import flatten_ports, record_slots
-from lanewatch.schemas import PORT, PULLS, RECORD_ID
+from lanewatch.operators.conform import with_missing_columns
+from lanewatch.operators.reshape import flatten_ports, record_slots, slots_in
+from lanewatch.schemas import CONTEXT_COLUMNS, PORT, PULLS, RECORD_ID, text_schema
 from lanewatch.sources.tables import read_folder, read_pulls
 from lanewatch.sources.xml_reader import xml_leaves, xml_records, xml_root_record
 
@@ -54,16 +55,20 @@ def rejected_pulls(parsed: DataFrame) -> DataFrame:
 def port_records(parsed: DataFrame) -> DataFrame:
     """One nested record per port element of the accepted pulls.
 
-    ``pull_slots`` is worked out while the records of a pull still share a row.
+    ``pull_slots`` is worked out while the records of a pull still share a row. Context columns that
+    were not parsed are null.
     """
-    slots = F.aggregate(
-        "ports", F.lit(0), lambda seen, port: seen.bitwiseOR(record_slots(port.getField))
-    )
-    return (
-        parsed.withColumn("pull_slots", slots)
+    parsed_slots = slots_in(parsed.schema["ports"].dataType.elementType)
+
+    def add(seen: Column, port: Column) -> Column:
+        return seen.bitwiseOR(record_slots(port.getField, parsed_slots))
+
+    records = (
+        parsed.withColumn("pull_slots", F.aggregate("ports", F.lit(0), add))
         .select("*", F.posexplode("ports").alias("port_pos", "port"))
         .select(*RECORD_ID, "port.*", "pull_slots")
     )
+    return with_missing_columns(records, text_schema(CONTEXT_COLUMNS))
 
 
 def port_leaves(pulls: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def read_table(
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether :func:`read_table` would find a table."""
+    is_given = Folder(spark, data_dir).has(f"{name}.parquet")
+    return is_given or Warehouse(spark, data_dir).latest().has(name)
+
+
 def is_plain_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a table is given as a folder of its files and not as Parquet."""
     folder = Folder(spark, data_dir)
@@ -44,20 +50,24 @@ def read_folder(
 ) -> DataFrame:
     """One row per file below ``folder``, in the columns of a pulls table or a files table.
 
-    The pull time comes from the file's name or, failing that, from its modification time. A file's
-    id is a hash of its path. A pull's id is its time followed by such a hash, so that ids rise.
+    The pull time comes from the file's name or, failing that, from when it landed: its modification
+    time. A pull's id is that landing time followed by a hash of its path, so ids rise in order of
+    landing. Pulls also get a ``file_id``, which stays the same when the file is touched or copied in
+    again.
     """
     time, digest = F.coalesce(pull_time("path"), "modificationTime"), F.xxhash64("path")
+    is_pulls = "pull_id" in schema.names
     columns = {
-        "file_id": digest,
+        "file_id": F.xxhash64("path", time) if is_pulls else digest,
         "file_name": F.col("path"),
         "content": F.col("content"),
-        "pull_id": F.shiftleft(F.unix_seconds(time), 30) + F.pmod(digest, 2**30),
+        "pull_id": F.shiftleft(F.unix_millis("modificationTime"), 21) + F.pmod(digest, 2**21),
         "snapshot_ts": time,
         "payload": decode("content"),
     }
     files = reader.load(str(folder), "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    return files.select(*(columns[name].alias(name) for name in schema.names))
+    names = schema.names + ["file_id"] * is_pulls
+    return files.select(*(columns[name].alias(name) for name in names))
 
 
 def read_files(

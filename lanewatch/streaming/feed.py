@@ -17,23 +17,23 @@ from lanewatch.runtime import on_all_cores
 from lanewatch.schemas import PULLS
 from lanewatch.sinks.warehouse import Warehouse
 from lanewatch.sources.tables import is_plain_folder, read_folder
-from lanewatch.streaming.runner import start, stream_table
+from lanewatch.streaming.runner import BATCH_BYTES, batched_reader, start, stream_table
 
 
-def stream_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pulls(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The pulls as they land, be it as Parquet files or as one XML file each."""
     if is_plain_folder(spark, data_dir, "feed_pulls"):
-        return read_folder(spark.readStream, f"{data_dir}/feed_pulls", PULLS)
-    return stream_table(spark, data_dir, "feed_pulls", PULLS)
+        return read_folder(batched_reader(spark, batch_bytes), f"{data_dir}/feed_pulls", PULLS)
+    return stream_table(spark, data_dir, "feed_pulls", PULLS, batch_bytes)
 
 
 def start_history_load(
-    pulls: DataFrame, warehouse: Warehouse, every: str | None = None
+    pulls: DataFrame, warehouse: Warehouse, every: str | None = None, parse_midnight: bool = False
 ) -> StreamingQuery:
     """Append each accepted pull to history once, however late, and quarantine the others."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_history(on_all_cores(batch), warehouse)
+        load_history(on_all_cores(batch), warehouse, parse_midnight=parse_midnight)
 
     return start(pulls, warehouse, "history", load, every)
 
@@ -54,19 +54,30 @@ def start_refresh(
 
 @job
 def follow_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    parse_midnight: bool = False,
 ) -> DataFrame:
     """Stream newly landed documents into the history."""
     warehouse = Warehouse(spark, output)
-    start_history_load(stream_pulls(spark, data_dir), warehouse, every).awaitTermination()
+    pulls = stream_pulls(spark, data_dir, batch_bytes)
+    start_history_load(pulls, warehouse, every, parse_midnight).awaitTermination()
     return stored_history(warehouse)
 
 
 @job
 def follow_feed(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    parse_midnight: bool = False,
 ) -> DataFrame:
     """Stream newly landed documents through the production job."""
-    refresh = FeedRefresh.from_tables(spark, data_dir, output)
-    start_refresh(stream_pulls(spark, data_dir), refresh, every).awaitTermination()
+    refresh = FeedRefresh.from_tables(spark, data_dir, output, parse_midnight=parse_midnight)
+    start_refresh(stream_pulls(spark, data_dir, batch_bytes), refresh, every).awaitTermination()
     return refresh.lanes_with_group_names()

@@ -17,7 +17,7 @@ from lanewatch.functions.text import has_text
 from lanewatch.jobs import job
 from lanewatch.schemas import BLOCK_FIELDS, PORT_RECORDS, RECORD_ORDER, SLOTS
 from lanewatch.sinks.warehouse import Transaction, Warehouse
-from lanewatch.streaming.runner import start_exactly_once, stream_table
+from lanewatch.streaming.runner import BATCH_BYTES, start_exactly_once, stream_table
 
 LANE_VALUES = "lane_values"
 
@@ -62,10 +62,14 @@ def current_lane_values(warehouse: Warehouse) -> DataFrame:
 
 @job
 def follow_lane_values(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream port records into a table of every lane's latest known readings."""
     warehouse = Warehouse(spark, output)
-    records = stream_table(spark, data_dir, "port_records", PORT_RECORDS)
+    records = stream_table(spark, data_dir, "port_records", PORT_RECORDS, batch_bytes)
     start_lane_values(records, warehouse, every).awaitTermination()
     return current_lane_values(warehouse)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewatch.functions.clock import calendar_date
 from lanewatch.functions.periods import epoch_hour, hour_start, utc_day
 from lanewatch.jobs import job
-from lanewatch.plans.running_totals import DAY, add_totals
+from lanewatch.plans.running_totals import DAY, add_totals, storage_day
 from lanewatch.quality.readings import READING, published
 from lanewatch.reports.dashboard import measures, typed
 from lanewatch.reports.series import LONG_WAIT_MINUTES, identified, pull_hour, with_delay
 from lanewatch.runtime import checkpoint
 from lanewatch.schemas import HISTORY, LANE, STANDARD
 from lanewatch.sinks.warehouse import Transaction, Warehouse, days_in
-from lanewatch.streaming.runner import start_exactly_once, stream_table
+from lanewatch.streaming.runner import BATCH_BYTES, start_exactly_once, stream_table
 
 HOURLY_SUMS = "hourly_sums"
 READINGS = "readings"
@@ -46,7 +45,7 @@ def start_hourly_sums(
 
 
 def _append_new_readings(transaction: Transaction, readings: DataFrame) -> None:
-    new = readings.distinct().withColumn(DAY, calendar_date("date"))
+    new = readings.distinct().withColumn(DAY, storage_day("date"))
     if transaction.has(READINGS):
         new = checkpoint(new)
         # An anti join could broadcast the stored days, which are far larger than their files.
@@ -114,35 +113,46 @@ def start_alerts(
     return start_exactly_once(needed, warehouse, ALERTS, _merge_alerts, every)
 
 
-def _history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "lane_history", HISTORY)
-
-
 @job
 def follow_hourly_sums(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the history into the dashboard's sums per hour, port and lane type."""
     warehouse = Warehouse(spark, output)
-    start_hourly_sums(_history_stream(spark, data_dir), warehouse, every).awaitTermination()
+    history = stream_table(spark, data_dir, "lane_history", HISTORY, batch_bytes)
+    start_hourly_sums(history, warehouse, every).awaitTermination()
     return warehouse.read(HOURLY_SUMS).drop(DAY)
 
 
 @job
 def follow_new_readings(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the history into a table that gets each published reading once."""
     warehouse = Warehouse(spark, output)
-    start_new_readings(_history_stream(spark, data_dir), warehouse, every).awaitTermination()
+    history = stream_table(spark, data_dir, "lane_history", HISTORY, batch_bytes)
+    start_new_readings(history, warehouse, every).awaitTermination()
     return warehouse.read(READINGS).drop(DAY)
 
 
 @job
 def follow_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the history into one alert per spell of long waits."""
     warehouse = Warehouse(spark, output)
-    start_alerts(_history_stream(spark, data_dir), warehouse, every).awaitTermination()
+    history = stream_table(spark, data_dir, "lane_history", HISTORY, batch_bytes)
+    start_alerts(history, warehouse, every).awaitTermination()
     return warehouse.read(ALERTS).drop(DAY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lanewatch.filesystem import Folder
@@ -13,10 +13,20 @@ from lanewatch.sinks.warehouse import Transaction, Warehouse
 
 _PROGRESS = "_streams"
 
+# The stored bytes of the files in one micro-batch. Progress is saved after each.
+BATCH_BYTES = 2**30
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+
+def batched_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes files in order of landing, ``batch_bytes`` or one larger file at a time."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The files that land in the folder ``<data_dir>/<name>.parquet``, as a stream."""
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return batched_reader(spark, batch_bytes).schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def start(

@@ -254,6 +254,16 @@ def csv_rows(files, columns):
                 yield {"file_id": file["file_id"], "encoding": encoding} | values
 
 
+def overlong_records(files):
+    """The ``(file_id, record_pos)`` of each record with more fields than its file's header."""
+    found = []
+    for file in files:
+        text = io.StringIO(file["content"].decode("latin-1"), newline="")
+        header, *records = [record for record in csv.reader(text) if record] or [[]]
+        found += [(file["file_id"], at) for at, own in enumerate(records) if len(own) > len(header)]
+    return sorted(found)
+
+
 def state_rows(files):
     return [
         row

@@ -164,6 +164,14 @@ class Maker:
                 rows.append(row | {"snapshot_ts": time, "port_pos": self.random.randrange(3)})
         return rows + rows[::20]
 
+    def traffic(self, history):
+        def count(row):
+            time = row["snapshot_ts"] + timedelta(days=self.random.choice([0, 0, 0, 20]))
+            arrivals = self.random.choice([None, -1, 0, 1, 9, 10, 90])
+            return row | {"hour_start": time, "arrivals": arrivals}
+
+        return [count(row) for row in history for _ in range(self.random.randrange(3))]
+
     def groups(self, count):
         return [self.values(GROUPS.names) | {"id": number} for number in range(1, count + 1)]
 
@@ -245,7 +253,8 @@ def write_odd_tables(folder, seed=1) -> str:
     ]
     store(folder, "feed_pulls", make.pulls(60), schemas.PULLS)
     store(folder, "port_records", make.records(60), schemas.PORT_RECORDS)
-    store(folder, "lane_history", make.history(6000), schemas.HISTORY)
+    history = make.history(6000)
+    store(folder, "lane_history", history, schemas.HISTORY)
     store(folder, "ports", port_rows(), schemas.PORTS)
     store(folder, "crossing_groups", make.groups(12), GROUPS)
     store(folder, "lanes", make.lanes(200), LANES)
@@ -254,4 +263,5 @@ def write_odd_tables(folder, seed=1) -> str:
     store(folder, "state_files", make.state_files(), schemas.BINARY_FILES)
     store(folder, "report_files", report_files, schemas.BINARY_FILES)
     store(folder, "rss_archive", list(make.rss_files()), schemas.TEXT_FILES)
+    store(folder, "traffic_counts", make.traffic(history), schemas.TRAFFIC_COUNTS)
     return str(folder)

@@ -3,9 +3,19 @@
 from datetime import datetime
 from statistics import fmean
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from lanewatch.plans import csv_scans
+from lanewatch.plans.history import history_csv_export
+from lanewatch.plans.upkeep import locate_export
 from lanewatch.reports import dashboard
 from lanewatch.reports.dashboard import Filters
+from lanewatch.schemas import OBSERVATION_COLUMNS, text_schema
+from lanewatch.sinks.csv_export import publish_extract, read_csv
+from lanewatch.sources.tables import read_history
 from tests.support import by_hand
 from tests.support.rows import assert_same_rows, rows_of, stored
 
@@ -34,15 +44,51 @@ def hourly_totals(rows):
     ]
 
 
-def test_state_files_of_either_encoding(spark, tables):
-    expected = by_hand.state_rows(stored(tables, "state_files"))
-    assert_same_rows(csv_scans.state_csv_scan(spark, tables), expected)
+def quarantined(warehouse, table):
+    return sorted(warehouse.read(f"{table}_quarantine").select("file_id", "record_pos").collect())
+
+
+def test_state_files_of_either_encoding(spark, tables, warehouse):
+    files = stored(tables, "state_files")
+    result = csv_scans.state_csv_scan(spark, tables, warehouse.root)
+    assert_same_rows(result, by_hand.state_rows(files))
+    assert quarantined(warehouse, "state_files") == by_hand.overlong_records(files)
 
 
 def test_extract_scan_quarantines_overlong_records(spark, tables, warehouse):
     assert_same_rows(csv_scans.report_csv_scan(spark, tables, warehouse.root), extract(tables))
-    rejects = rows_of(warehouse.read("report_files_quarantine"))
-    assert all(len(row["fields"]) > 19 for row in rejects)
+    expected = by_hand.overlong_records(stored(tables, "report_files"))
+    assert quarantined(warehouse, "report_files") == expected
+
+
+@pytest.mark.parametrize("table", ["state_files", "report_files"])
+def test_the_made_up_files_have_overlong_records(odd_tables, table):
+    assert by_hand.overlong_records(stored(odd_tables, table))
+
+
+def test_the_report_finds_the_one_current_edition_of_the_extract(spark, tables, warehouse):
+    history, rows = read_history(spark, tables), stored(tables, "lane_history")
+    publish_extract(history.where("port_pos = 0"), warehouse)
+    history_csv_export(spark, tables, warehouse.root)
+    broken = history.withColumn("hours", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        publish_extract(broken, warehouse)
+
+    as_text = ({name: value or None for name, value in row.items()} for row in rows)
+    expected = hourly_totals(shown(map(by_hand.dashboard_types, as_text)))
+    assert_same_rows(dashboard.hourly_delay_report(spark, warehouse.root).drop("position"), expected)
+    folder = locate_export(spark, warehouse.root, "history_csv").first().folder
+    assert read_csv(spark, folder, text_schema(OBSERVATION_COLUMNS)).count() == len(rows)
+
+    publish_extract(history.limit(0), warehouse)
+    assert dashboard.hourly_delay_report(spark, warehouse.root).isEmpty()
+
+
+@pytest.mark.parametrize("subtypes", [["ready_lanes"], ["FAST lanes", "standard"], ["no such"]])
+def test_the_feed_is_read_for_just_the_chosen_lanes(spark, odd_tables, subtypes):
+    rows = map(by_hand.dashboard_types, by_hand.history(stored(odd_tables, "feed_pulls")))
+    result = dashboard.feed_to_hourly_report(spark, odd_tables, Filters(None, None, None, subtypes))
+    assert_same_rows(result, hourly_totals(shown(rows, {"lane_subtype": subtypes})))
 
 
 def test_report_comes_in_chart_order(spark, tables):

@@ -6,9 +6,8 @@ from collections import Counter, defaultdict
 
 from lanewatch.operators.normalize import lane_observations
 from lanewatch.plans import documents, intake
-from lanewatch.plans.history import rss_history_backfill
 from lanewatch.quality.pulls import feed_schema_drift
-from lanewatch.schemas import HISTORY, PORT, PULLS, leaf_paths
+from lanewatch.schemas import PORT, PULLS, leaf_paths
 from lanewatch.sinks.xml_files import write_xml_files
 from lanewatch.sources.feed import (
     feed_port_records,
@@ -53,6 +52,9 @@ def test_hostile_documents_only_affect_themselves(spark):
         "<a><!-- <port/> --><![CDATA[<port/>]]></a>": "no_ports",
         '<?xml version="1.0" encoding="made-up"?><a><port/></a>': "accepted",
         '\N{BYTE ORDER MARK}<?xml version="1.0" encoding="UTF-16"?><a><port/></a>': "accepted",
+        '<a xmlns="urn:made-up"><port/></a>': "accepted",
+        '<a xmlns:x="urn:made-up"><x:port/></a>': "no_ports",
+        "<a><x:note/><port/></a>": "accepted",
         "<a>" * 50_000 + "<port/>" + "</a>" * 50_000: "accepted",
     }
     parsed = parse_pulls(frame(spark, [{"payload": payload} for payload in statuses], PULLS))
@@ -64,7 +66,7 @@ def test_history_load_appends_each_pull_once(spark, tables, warehouse):
     intake.load_history(frame(spark, pulls[::2], PULLS), warehouse)
     history = intake.feed_history_load(spark, tables, warehouse.root)
     assert_same_rows(history, by_hand.history(pulls))
-    assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
+    assert_same_rows(intake.stored_quarantine(warehouse), by_hand.quarantine(pulls))
 
 
 def test_a_backlog_too_long_to_broadcast_is_resumed_too(spark, odd_tables, warehouse, monkeypatch):
@@ -80,7 +82,7 @@ def test_history_is_only_appended_in_prod_mode(spark, odd_tables, warehouse):
     assert intake.feed_history_load(spark, odd_tables, warehouse.root, mode="dev").isEmpty()
     history = intake.feed_history_load(spark, odd_tables, warehouse.root, mode="PROD")
     assert history.count() == len(by_hand.history(pulls))
-    assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
+    assert_same_rows(intake.stored_quarantine(warehouse), by_hand.quarantine(pulls))
 
 
 def test_preview_shows_the_first_five_rows_of_each_pull(spark, tables):
@@ -174,7 +176,8 @@ def test_xml_files_can_be_scanned_and_read_as_pulls(spark, tables, tmp_path):
     assert_same_rows(scanned, [dict(zip(scanned.columns, row)) for row in values])
 
     landed = read_pulls(spark, str(tmp_path))
-    assert_same_rows(landed.drop("pull_id"), [by_hand.without(pull, "pull_id") for pull in pulls])
+    expected = [by_hand.without(pull, "pull_id") for pull in pulls]
+    assert_same_rows(landed.select("snapshot_ts", "payload"), expected)
     assert len({row["pull_id"] for row in rows_of(landed)}) == len(pulls)
 
 
@@ -224,31 +227,6 @@ def test_rss_archive_load(spark, tables, warehouse):
     assert_same_rows(quarantine.select("file_id", "item_pos", "reason"), rejects)
 
 
-def test_backfill_gives_archive_rows_their_clocks_and_usual_numbers(spark, tables):
-    def name_of(row):
-        return by_hand.strip(row["port_name"]), by_hand.fold(row["crossing_name"])
-
-    seen, expected = defaultdict(Counter), []
-    for row in stored(tables, "lane_history"):
-        if None not in (row["port_number"], *name_of(row)):
-            seen[name_of(row)][row["port_number"], by_hand.strip(row["border"])] += 1
-    for lane in rows_of(documents.rss_archive_load(spark, tables).where("snapshot_ts IS NOT NULL")):
-        row = {name: lane.get(name) for name in HISTORY.names} | {"port_pos": lane["item_pos"]}
-        if pairs := seen[name_of(lane)]:
-            usual = min(pairs, key=lambda pair: (-pairs[pair], pair[0], pair[1] or ""))
-            row["port_number"], row["border"] = usual
-        if lane["lane_subtype"] != "standard":
-            row["max_lanes"] = None
-        if lane["update_time"]:
-            row |= {name: str(lane[name]) for name in ("delay_minutes", "lanes_open")}
-            row["operational_status"] = "delay" if lane["delay_minutes"] else "no delay"
-            row["update_time"] = lane["update_time"].replace("Noon", "12:00 pm")
-        elif "min delay" not in (lane["status_text"] or ""):
-            row["operational_status"] = lane["status_text"]
-        expected.append(row | by_hand.clock_columns(row))
-    assert_same_rows(rss_history_backfill(spark, tables), expected)
-
-
 def test_parsed_records_give_the_same_observations_as_their_documents(spark, tables, tmp_path):
     feed_port_records(spark, tables).write.parquet(str(tmp_path / "port_records.parquet"))
     expected = by_hand.history(stored(tables, "feed_pulls"))

@@ -11,9 +11,10 @@ from lanewatch.operators import sequences
 from lanewatch.operators.components import component_roots
 from lanewatch.operators.conform import conform
 from lanewatch.operators.lane_merge import latest_lane_values, merge_lanes
-from lanewatch.operators.reshape import line_up_metrics
+from lanewatch.operators.reshape import line_up_metrics, with_pull_slots
 from lanewatch.operators.similar_names import similar_names
-from tests.support.rows import assert_same_rows, session_settings, utc
+from lanewatch.schemas import PORT_RECORDS
+from tests.support.rows import assert_same_rows, frame, session_settings, utc
 
 
 @pytest.fixture(autouse=True)
@@ -122,23 +123,26 @@ def test_conform_adds_drops_orders_and_casts(spark):
 
 def test_merge_updates_each_column_by_itself_and_passes_others_through(spark):
     key = "port_id long, crossing_name string, lane_type string, lane_subtype string"
+    kind = ("PEDESTRIAN", "Standard ")
     lanes = spark.createDataFrame(
-        [(1, name, "P", "s", 30, 4, "kept") for name in (" North", "south", None, "retired")],
+        [(1, name, *kind, 30, 4, "kept") for name in (" North", "south", None, "retired")],
         f"{key}, delay_minutes long, lanes_open long, remark string",
     )
     sent = [("north", "10", "2"), ("NORTH", " ", "3"), ("south", "0", ""), ("south", "N/A", None)]
-    sent += [("none", "1", "1"), ("", "1", "1"), ("unknown", "1", "1")]
-    observations = spark.createDataFrame(
-        [(1, s[0], "p", "S ", *s[1:], "9-5", utc("2025-03-09"), n, 0) for n, s in enumerate(sent)],
-        f"{key}, delay_minutes string, lanes_open string, hours string, "
-        "snapshot_ts timestamp, pull_id long, port_pos int",
-    )
-    latest = latest_lane_values(observations, ["delay_minutes", "lanes_open", "hours"])
+    sent += [("", "2", "2"), ("none", "1", "1"), (" ", "1", "1"), ("unknown", "1", "1")]
+    records = [
+        {"pull_id": number, "snapshot_ts": utc("2025-03-09"), "port_pos": 0, "crossing_name": name}
+        | {"pedestrian_lanes": {"standard_lanes": {"delay_minutes": delay, "lanes_open": booths}}}
+        for number, (name, delay, booths) in enumerate(sent)
+    ]
+    known = with_pull_slots(frame(spark, records, PORT_RECORDS)).withColumn("port_id", F.lit(1))
+    latest = latest_lane_values(known, ["delay_minutes", "lanes_open", "hours"])
+    # An empty tag means no name, so that record reaches the lane without one.
     assert set(merge_lanes(lanes, latest).collect()) == {
-        (1, " North", "P", "s", 10, 3, "kept"),
-        (1, "south", "P", "s", None, 4, "kept"),
-        (1, None, "P", "s", 30, 4, "kept"),
-        (1, "retired", "P", "s", 30, 4, "kept"),
+        (1, " North", *kind, 10, 3, "kept"),
+        (1, "south", *kind, None, 4, "kept"),
+        (1, None, *kind, 2, 2, "kept"),
+        (1, "retired", *kind, 30, 4, "kept"),
     }
 
 

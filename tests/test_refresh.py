@@ -3,7 +3,7 @@
 import pytest
 
 from lanewatch.plans import legacy, refresh, state
-from lanewatch.plans.intake import load_history, open_pulls, stored_history
+from lanewatch.plans.intake import load_history, open_pulls, stored_history, stored_quarantine
 from lanewatch.plans.refresh import FeedRefresh
 from lanewatch.schemas import OBSERVATION_COLUMNS, PORTS, PULLS, text_schema
 from lanewatch.sinks.csv_export import read_csv
@@ -101,7 +101,7 @@ def test_a_failed_run_leaves_the_state_and_is_finished_by_the_next(spark, wareho
         job.run(frame(spark, pulls, PULLS))
         assert_state(warehouse, *by_hand.refreshed(pulls, port_rows(), groups, lanes))
         assert_same_rows(stored_history(warehouse), by_hand.history(pulls))
-        assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
+        assert_same_rows(stored_quarantine(warehouse), by_hand.quarantine(pulls))
 
 
 def test_a_run_that_was_overtaken_appends_nothing(spark, warehouse):
@@ -139,12 +139,13 @@ def test_clearing_notices_again_clears_nothing(spark, odd_tables, warehouse):
     assert second.where("cleared").isEmpty()
 
 
-def test_legacy_refresh(spark, tables, warehouse):
+@pytest.mark.parametrize("mode", ["dev", "prod"])
+def test_legacy_refresh(spark, tables, warehouse, mode):
     history = by_hand.history(stored(tables, "feed_pulls"))
     lanes, ports = stored(tables, "legacy_lanes"), stored(tables, "ports")
-    result = legacy.legacy_state_refresh(spark, tables, warehouse.root, mode="dev")
+    result = legacy.legacy_state_refresh(spark, tables, warehouse.root, mode)
     assert_same_rows(result, by_hand.merged(lanes, history, ports, LEGACY_COLUMNS))
-    assert stored_history(warehouse).isEmpty()
+    assert_same_rows(stored_history(warehouse), history if mode == "prod" else [])
 
 
 def test_development_refresh_updates_readings_of_standard_lanes(spark, tables, warehouse):
@@ -165,6 +166,12 @@ def test_csv_refresh(spark, tables, warehouse):
     result = legacy.csv_state_refresh(spark, tables, warehouse.root)
     assert_same_rows(result, by_hand.merged(lanes, history, ports, LEGACY_COLUMNS))
 
-    folder = f"{warehouse.root}/observations_csv/*"
+    folder = warehouse.latest().export_folder("observations_csv")
     expected = [{name: row[name] for name in OBSERVATION_COLUMNS} for row in history]
     assert_same_rows(read_csv(spark, folder, text_schema(OBSERVATION_COLUMNS)), expected)
+
+    rejected = by_hand.quarantine(stored(tables, "feed_pulls"))
+    assert_same_rows(warehouse.read("pulls_quarantine"), rejected)
+    overlong = by_hand.overlong_records(stored(tables, "port_files") + stored(tables, "state_files"))
+    found = warehouse.read("csv_quarantine").select("file_id", "record_pos")
+    assert sorted(found.collect()) == overlong

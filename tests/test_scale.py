@@ -6,15 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewatch import runtime
+from lanewatch.operators import joins
+from lanewatch.operators.lane_merge import LANE_UPDATES, latest_lane_values
 from lanewatch.operators.lookups import attach_group_ids
 from lanewatch.operators.normalize import lane_observations, to_observations
+from lanewatch.operators.notices import clear_notices
+from lanewatch.operators.reshape import with_pull_slots
+from lanewatch.plans.csv_scans import report_csv_scan, state_csv_scan
+from lanewatch.plans.documents import archive_pulls, unarchived
 from lanewatch.plans.intake import pull_preview
 from lanewatch.quality.opening_hours import opening_hours_conflicts
 from lanewatch.quality.pulls import pull_arrival_audit
 from lanewatch.reports import changes, comparisons, dashboard, distributions, staffing, timelines
+from lanewatch.reports.board import wait_board
+from lanewatch.sinks.warehouse import Snapshot
 from lanewatch.sources.feed import parse_pulls, port_records
-from lanewatch.sources.tables import read_pulls
-from tests.support.rows import assert_same_rows, session_settings
+from lanewatch.sources.tables import read_port_records, read_ports, read_pulls, read_table
+from tests.support.rows import assert_same_rows, session_settings, stored
 
 # The JVM does not compile longer methods, and they then run about ten times slower.
 JIT_LIMIT_BYTES = 8000
@@ -53,6 +61,45 @@ def test_the_report_from_the_feed_parses_once_and_shuffles_once(spark, large_tab
     assert plan.count("ArrowEvalPython") == plan.count("Exchange") == 1
 
 
+def test_records_are_scanned_once_and_reduced_before_they_are_split(spark, large_tables, plan_of):
+    records = with_pull_slots(read_port_records(spark, large_tables))
+    plan = plan_of(latest_lane_values(records.withColumn("port_id", F.lit(1)), LANE_UPDATES))
+    above, _, below = plan.partition("Generate")
+    assert "Sort" not in above and "Generate" not in below
+    assert len(re.findall(r"FileScan.*crossing_name", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [state_csv_scan, report_csv_scan])
+def test_csv_files_are_not_parsed_again_for_the_result(spark, large_tables, plan_of, job):
+    assert "content" not in plan_of(job(spark, large_tables))
+
+
+def test_archiving_again_reads_one_day_and_moves_no_payload(
+    spark, large_tables, warehouse, plan_of, monkeypatch
+):
+    pulls = read_pulls(spark, large_tables)
+    newest = max(stored(large_tables, "feed_pulls"), key=lambda pull: pull["pull_id"])
+    is_newest = F.col("pull_id") == newest["pull_id"]
+    archive_pulls(pulls.where(~is_newest), warehouse)
+
+    read, asked = Snapshot.read, []
+    monkeypatch.setattr(Snapshot, "read", lambda *given: asked.append(given[2]) or read(*given))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = unarchived(pulls.where(is_newest), warehouse.latest())
+        assert "hashpartitioning" not in plan_of(new)
+    assert asked == [{newest["snapshot_ts"].date()}] and new.count() == 1
+
+
+def test_groups_are_broadcast_by_their_true_size(spark, large_tables, plan_of, monkeypatch):
+    lanes, groups = (read_table(spark, large_tables, name) for name in ("lanes", "crossing_groups"))
+    wordy = groups.withColumn("construction_notice", F.repeat(F.col("id").cast("string"), 10_000))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    assert "SortMergeJoin" in plan_of(wait_board(lanes, wordy, read_ports(spark, large_tables)))
+    assert "BroadcastHashJoin" in plan_of(clear_notices(lanes, wordy))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    assert "Broadcast" not in plan_of(clear_notices(lanes, wordy))
+
+
 def test_history_scans_are_pruned_and_filtered(spark, large_tables, plan_of):
     plan = plan_of(comparisons.worst_crossings_daily(spark, large_tables), "formatted")
     assert "EqualTo(lane_subtype,standard)" in plan

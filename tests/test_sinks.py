@@ -11,7 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lanewatch.filesystem import Folder
 from lanewatch.plans.database_state import clean_database, refresh_database
+from lanewatch.plans.intake import stored_quarantine
 from lanewatch.plans.sql import CLEARED_LANES
 from lanewatch.runtime import new_folder
 from lanewatch.sinks.csv_export import read_csv, write_csv
@@ -104,6 +106,36 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, warehouse):
     assert len(list(Path(warehouse.root).glob("sums/*/day=2025-03-02"))) == 1
 
 
+def test_folders_grow_with_days_and_not_with_appends(spark, warehouse):
+    for run in range(19):
+        rows = spark.range(run, run + 1, numPartitions=1)
+        day = F.lit(date(2025, 3, 1 + run // 6))
+        with warehouse.transaction() as transaction:
+            transaction.append("history", rows.withColumn("day", day), by_day="day")
+            transaction.append("rejects", rows.where("id < 0"))
+    assert warehouse.latest().folder_counts() == {"history": 4, "rejects": 1}
+    assert sorted(row.id for row in warehouse.read("history").collect()) == list(range(19))
+
+
+def test_the_newest_commit_is_found_without_listing_the_old_ones(warehouse, monkeypatch):
+    transaction = warehouse.begin()
+    transaction._state["version"] = 990
+    for run in range(12):
+        transaction.set_mark("run", run)
+        transaction.commit()
+    Path(warehouse.root, "_commits/v0000/002").mkdir()
+
+    names, listed = Folder.names_descending, []
+
+    def recorded(folder, path):
+        listed.extend(found := list(names(folder, path)))
+        return iter(found)
+
+    monkeypatch.setattr(Folder, "names_descending", recorded)
+    assert warehouse.latest().mark("run") == 11
+    assert sum(name.endswith(".json") for name in listed) == 3
+
+
 def test_database_keeps_awkward_text_and_fits_rows_to_the_table(spark, database):
     texts = [*AWKWARD, "long " * 20_000]
     rows = spark.createDataFrame(numbered(texts), TWO_TEXTS)
@@ -144,9 +176,9 @@ def test_tables_are_replaced_together_or_not_at_all(spark, database):
         'CREATE TABLE children ("id" BIGINT REFERENCES parents)',
     )
     for size in (2, 3):
-        database.replace_together({"parents": spark.range(size), "children": spark.range(size)})
+        database.change(replace={"parents": spark.range(size), "children": spark.range(size)})
     with pytest.raises(Py4JJavaError):
-        database.replace_together({"parents": spark.range(1), "children": spark.range(9)})
+        database.change(replace={"parents": spark.range(1), "children": spark.range(9)})
     assert database.read("parents").count() == database.read("children").count() == 3
 
 
@@ -164,14 +196,26 @@ def test_notices_are_cleared_in_the_database(spark, odd_tables, filled_database)
     assert_same_rows(clean_database(spark, filled_database.url), expected)
 
 
-def test_the_feed_refreshes_the_database_and_keeps_its_edits(
+def test_the_feed_refreshes_the_database_once_and_deletes_no_group(
     spark, odd_tables, filled_database, warehouse
 ):
-    inputs = (stored(odd_tables, table) for table in ("feed_pulls", *STATE_TABLES))
-    groups, lanes = by_hand.refreshed(*inputs)
-    arguments = (spark, odd_tables, filled_database.url, warehouse.root)
-    assert_same_rows(refresh_database(*arguments), lanes)
-    assert_same_rows(filled_database.read("crossing_groups"), groups)
-
-    filled_database.execute('INSERT INTO lanes ("id") VALUES (-1)')
-    assert refresh_database(*arguments).count() == len(lanes) + 1
+    filled_database.execute(
+        'ALTER TABLE crossing_groups ALTER COLUMN "id" NOT NULL',
+        'ALTER TABLE crossing_groups ADD PRIMARY KEY ("id")',
+        'CREATE TABLE cameras ("id" BIGINT REFERENCES crossing_groups ON DELETE RESTRICT)',
+        'INSERT INTO cameras SELECT "id" FROM crossing_groups',
+    )
+    pulls = stored(odd_tables, "feed_pulls")
+    groups, lanes = by_hand.refreshed(pulls, *(stored(odd_tables, name) for name in STATE_TABLES))
+    arguments = (spark, odd_tables, filled_database.url)
+
+    assert_same_rows(refresh_database(*arguments, warehouse.root, mode="dev"), lanes)
+    assert filled_database.read("lane_history", key="pull_id").isEmpty()
+
+    filled_database.execute('UPDATE lanes SET "delay_minutes" = 1234')
+    edited = [lane | {"delay_minutes": 1234} for lane in lanes]
+    for output in (warehouse.root, None):
+        assert_same_rows(refresh_database(*arguments, output), edited)
+        assert_same_rows(filled_database.read("crossing_groups"), groups)
+        assert_same_rows(filled_database.read("lane_history", key="pull_id"), by_hand.history(pulls))
+    assert_same_rows(stored_quarantine(warehouse), by_hand.quarantine(pulls))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewatch.operators.sql import OBSERVATIONS
-from lanewatch.plans.intake import stored_history
+from lanewatch.plans.intake import stored_history, stored_quarantine
 from lanewatch.plans.running_totals import update_hourly_summary
 from lanewatch.plans.upkeep import merge_small_files
 from lanewatch.reports.sql import hourly_summary_of
@@ -68,7 +68,7 @@ def test_history_gets_every_pull_once(odd_tables, deliver, warehouse):
     pulls = stored(odd_tables, "feed_pulls")
     result = deliver(feed.follow_history, "feed_pulls", PULLS, in_any_order(pulls))
     assert_same_rows(result, by_hand.history(pulls))
-    assert_same_rows(warehouse.read("quarantine"), by_hand.quarantine(pulls))
+    assert_same_rows(stored_quarantine(warehouse), by_hand.quarantine(pulls))
 
 
 def test_xml_files_are_streamed_and_their_history_consolidated(spark, odd_tables, tmp_path):
@@ -81,7 +81,8 @@ def test_xml_files_are_streamed_and_their_history_consolidated(spark, odd_tables
     expected = [by_hand.without(row, "pull_id") for row in by_hand.history(pulls)]
     before, after = folders["lane_history"]
     assert before > after == len({row["snapshot_ts"].date() for row in expected})
-    assert folders["quarantine"] == (2, 1)
+    rejected_on = {row["snapshot_ts"].date() for row in by_hand.quarantine(pulls)}
+    assert folders["quarantine"][1] == len(rejected_on)
     assert_same_rows(read_history(spark, output), expected)
 
 
@@ -154,6 +155,26 @@ def test_alerts_equal_those_of_one_pass_in_time_order(odd_tables, deliver):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(
+    "follow, table, schema",
+    [
+        (feed.follow_history, "feed_pulls", PULLS),
+        (lane_values.follow_lane_values, "port_records", PORT_RECORDS),
+        (observations.follow_hourly_sums, "lane_history", HISTORY),
+        (observations.follow_new_readings, "lane_history", HISTORY),
+        (observations.follow_alerts, "lane_history", HISTORY),
+    ],
+)
+def test_a_backlog_is_taken_in_bounded_batches(spark, odd_tables, tmp_path, follow, table, schema):
+    rows, landing = stored(odd_tables, table), tmp_path / f"{table}.parquet"
+    landing.mkdir()
+    for part in range(2):
+        store(landing, part, rows[part::2], schema)
+    in_steps = follow(spark, str(tmp_path), str(tmp_path / "output"), batch_bytes=1)
+    assert len(list(tmp_path.glob("output/_streams/*/commits/[0-9]*"))) == 2
+    assert_same_rows(in_steps, follow(spark, str(tmp_path)))
+
+
 def test_a_late_hit_joins_two_alerts_across_midnight(deliver):
     lane = dict(zip(LANE, ("1", "passenger", "standard")))
 
