@@ -6,8 +6,9 @@ days, which removes the daily rush. And the delay of the crossing's other lane t
 its traffic surges but not this lane's booths, stands in for the demand that is left.
 
 What remains gives the elasticity of delay in open booths. Few crossings vary their staffing enough
-to measure it alone, so each estimate is drawn towards that of all crossings by its precision. The
-data is observational: a surge that hits one lane type alone makes savings look too small.
+to measure it for each part of the day, so each estimate is drawn, by its precision, towards that of
+its lane's whole day, and that towards all lanes of its kind. The data is observational: a surge that
+hits one lane type alone makes savings look too small.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from lanewatch.models.features import DELAY_OFFSET, with_model_inputs
 from lanewatch.operators.joins import look_up
 from lanewatch.reports.series import identified, pull_hour, with_delay
 from lanewatch.runtime import checkpoint
-from lanewatch.schemas import STANDARD
+from lanewatch.schemas import LANE
 from lanewatch.sources.tables import read_history
 
 # Six Mountain hours each, from midnight on.
@@ -30,23 +31,29 @@ DAY_PARTS = ("night", "morning", "afternoon", "evening")
 # The feed sends 999 for a count that it does not know.
 PLACEHOLDER = 999
 
-_CELL = ("port_number", "lane_type", "day_part")
+_KIND = ("lane_type", "lane_subtype")
+_CELL = (*LANE, "day_part")
 
 # A sum of squares below this is rounding error.
 _EPSILON = 1e-9
 
 
-def _deviations(history: DataFrame) -> DataFrame:
-    """Per standard lane and hour, how unusual ``wait``, ``booths`` and ``demand`` were."""
-    same_hour = Window.partitionBy("port_number", "lane_type", "clock_hour")
-    same_moment = Window.partitionBy("port_number", "hour")
-    wait = F.col("wait")
-    others = F.try_divide(F.sum(wait).over(same_moment) - wait, F.count("*").over(same_moment) - 1)
+def _deviations(history: DataFrame, placeholder: int | None) -> DataFrame:
+    """Per lane and hour, how unusual ``wait``, ``booths`` and ``demand`` were."""
+    same_hour = Window.partitionBy(*LANE, "clock_hour")
+
+    def of_other_types(aggregate: Column) -> Column:
+        moment = ("port_number", "hour")
+        everyone, own_type = Window.partitionBy(*moment), Window.partitionBy(*moment, "lane_type")
+        return aggregate.over(everyone) - aggregate.over(own_type)
+
+    others = F.try_divide(of_other_types(F.sum("wait")), of_other_types(F.count("*")))
+    is_unknown = F.col("open").eqNullSafe(placeholder) | F.col("delay").eqNullSafe(placeholder)
     hours = (
-        with_delay(identified(history).where(F.col("lane_subtype") == STANDARD))
+        with_delay(identified(history))
         .withColumn("open", non_negative("lanes_open"))
-        .where((F.col("open") > 0) & (F.greatest("open", "delay") < PLACEHOLDER))
-        .groupBy("port_number", "lane_type", pull_hour())
+        .where((F.col("open") > 0) & ~is_unknown)
+        .groupBy(*LANE, pull_hour())
         .agg(F.avg("delay").alias("delay"), F.avg("open").alias("open"))
         .repartition("port_number")
     )
@@ -64,7 +71,7 @@ def _deviations(history: DataFrame) -> DataFrame:
 
 
 def _evidence(deviations: DataFrame) -> DataFrame:
-    """Per crossing, lane type and part of the day, sums of squares net of what demand explains."""
+    """Per lane and part of the day, sums of squares net of what demand explains."""
     controlled = F.col("demand").isNotNull()
 
     def product(a: str, b: str) -> Column:
@@ -90,44 +97,68 @@ def _evidence(deviations: DataFrame) -> DataFrame:
     )
 
 
-def minutes_per_extra_lane(history: DataFrame, spread: float = 0.2) -> DataFrame:
-    """The saving from one more standard booth, per crossing, lane type and part of the day.
-
-    ``spread`` is how much true elasticities are thought to differ between crossings. ``own_weight``
-    is the share of an estimate that rests on the row's own data. Estimates are null for a lane type
-    whose staffing never varies.
-    """
-    evidence = checkpoint(_evidence(_deviations(history)))
-    pooled = (
-        evidence.groupBy("lane_type")
+def _pooled(evidence: DataFrame, lane_spread: float, daily_spread: float) -> DataFrame:
+    """Add each cell's ``elasticity`` and ``variance`` under a normal model with two levels."""
+    kinds = (
+        evidence.groupBy(*_KIND)
         .agg(
             F.sum("booths_squared").alias("variation"),
-            F.try_divide(F.sum("booths_by_wait"), F.sum("booths_squared")).alias("pooled"),
+            F.try_divide(F.sum("booths_by_wait"), F.sum("booths_squared")).alias("of_kind"),
             (F.try_divide(F.sum("wait_squared"), F.sum("freedom")) + _EPSILON).alias("noise"),
         )
         .where(F.col("variation") > _EPSILON)
     )
-    prior = F.col("noise") / spread**2
-    precision = F.col("booths_squared") + prior
-    elasticity = (F.col("booths_by_wait") + prior * F.col("pooled")) / precision
+    scale = F.col("booths_squared") + F.col("noise") / daily_spread**2
+    own_weight, own_part = F.col("booths_squared") / scale, F.col("booths_by_wait") / scale
+
+    whole_day, prior = Window.partitionBy(*LANE), (daily_spread / lane_spread) ** 2
+    support = F.sum(own_weight).over(whole_day) + prior
+    of_lane = (F.sum(own_part).over(whole_day) + prior * F.col("of_kind")) / support
+    borrowed = 1 - own_weight
+    return look_up(evidence, kinds, _KIND).withColumns(
+        {
+            "elasticity": own_part + borrowed * of_lane,
+            "variance": daily_spread**2 * (borrowed + borrowed**2 / support),
+            "own_weight": own_weight,
+            "lane_weight": 1 - borrowed * prior / support,
+        }
+    )
+
 
+def minutes_per_extra_lane(
+    history: DataFrame,
+    lane_spread: float = 0.2,
+    daily_spread: float = 0.1,
+    placeholder: int | None = PLACEHOLDER,
+) -> DataFrame:
+    """The saving from one more booth, for every lane and part of the day.
+
+    The spreads are how much true elasticities are thought to differ between lanes of one kind, and
+    within a lane's day. ``own_weight`` is the share of an estimate that rests on the row's own data,
+    and ``lane_weight`` that on its lane's at any time. Readings with a count equal to ``placeholder``
+    are unknown and left out. Estimates are null for a kind of lane whose staffing never varies.
+    """
+    evidence = checkpoint(_evidence(_deviations(history, placeholder)))
     step = F.log(1 + 1 / F.col("mean_lanes_open"))
     now = F.col("mean_delay") + DELAY_OFFSET
-    then = now * F.exp(elasticity * step)
+    then = now * F.exp(F.col("elasticity") * step)
     saved = F.when(then < DELAY_OFFSET, F.col("mean_delay")).otherwise(now - then)
-    return look_up(evidence, pooled, ["lane_type"]).select(
+    return _pooled(evidence, lane_spread, daily_spread).select(
         *_CELL,
         "hours_seen",
         "mean_lanes_open",
         "mean_delay",
         saved.alias("minutes_saved"),
-        (then * step * F.sqrt(F.col("noise") / precision)).alias("standard_error"),
-        elasticity.alias("elasticity"),
-        (F.col("booths_squared") / precision).alias("own_weight"),
+        (then * step * F.sqrt("variance")).alias("standard_error"),
+        "elasticity",
+        "own_weight",
+        "lane_weight",
     )
 
 
 @job
-def extra_lane_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def extra_lane_effect(
+    spark: SparkSession, data_dir: str, placeholder: int = PLACEHOLDER
+) -> DataFrame:
     """Estimate the minutes that one more open lane would save, per crossing and time of day."""
-    return minutes_per_extra_lane(read_history(spark, data_dir))
+    return minutes_per_extra_lane(read_history(spark, data_dir), placeholder=placeholder)

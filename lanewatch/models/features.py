@@ -6,11 +6,13 @@ such effects add up and a stray ``999`` does little harm.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Predictor
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param.shared import HasMaxIter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,6 @@ DELAY_OFFSET = 5.0
 DEFAULT_DELAY = 10.0
 
 TEST_HOURS = 72
-MIN_TRAINING_ROWS = 100
 
 
 def to_log(minutes: Column) -> Column:
@@ -64,6 +65,13 @@ def shrunk_mean(total: Column, count: Column, doubt: float) -> Column:
     return F.coalesce(total, F.lit(0.0)) / (count + doubt)
 
 
+def warn_if_cut_short(solver: HasMaxIter, iterations: int) -> None:
+    """Say so if a solver stopped because it ran out of iterations."""
+    if iterations >= solver.getMaxIter():
+        message = f"{type(solver).__name__} has not converged after {iterations} iterations."
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
+
+
 @dataclass(frozen=True)
 class LinearScore:
     """A weighted sum of feature columns."""
@@ -76,11 +84,14 @@ class LinearScore:
         return sum(terms, F.lit(self.intercept))
 
     def refit(self, estimator: Predictor, rows: DataFrame, label: Column) -> LinearScore:
-        """The weights that a linear MLlib ``estimator`` learns; these if ``rows`` teach nothing."""
+        """The weights that a linear MLlib ``estimator`` learns from any number of rows.
+
+        These weights stay only where no fit is defined: without rows, or if all have the same label.
+        """
         features = array_to_vector(F.array(*self.weights)).alias("features")
         examples = rows.select(features, label.cast("double").alias("label"))
-        count, varies = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
-        if count < MIN_TRAINING_ROWS or not varies:
+        if not examples.agg(F.min("label") < F.max("label")).first()[0]:
             return self
         model = estimator.fit(examples)
+        warn_if_cut_short(estimator, model.summary.totalIterations)
         return LinearScore(dict(zip(self.weights, map(float, model.coefficients))), model.intercept)

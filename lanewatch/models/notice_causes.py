@@ -1,15 +1,11 @@
 """Sort free-text notices by cause, and relate each cause to the delays seen under it.
 
-Notices come in English, Spanish and French, and often string several announcements together. So
-each sentence is matched against word lists, and a notice's main cause is the one that most of its
-sentences have. The lists are a parameter: a cause must keep its name from one report to the next,
-which topics found without supervision would not.
+Notices often string several announcements together. So each sentence gets a cause of its own, and a
+notice's main cause is the one that most of its sentences have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,52 +13,25 @@ from lanewatch.functions.clock import MOUNTAIN
 from lanewatch.functions.periods import hour_in, hour_start
 from lanewatch.functions.text import empty_to_null, fold, has_text
 from lanewatch.jobs import job
-from lanewatch.operators.joins import look_up
+from lanewatch.models.sentence_causes import OTHER, SentenceClassifier, sentences_of
+from lanewatch.operators.joins import look_up, measured
 from lanewatch.operators.notices import NOTICE
 from lanewatch.reports.series import greatest_delay, is_passenger_standard, pull_hour
 from lanewatch.runtime import checkpoint
-from lanewatch.sources.tables import read_history
-
-OTHER = "other"
-
-# Words that give a cause away, without accents; "*" stands for any ending. A sentence takes the
-# first cause that fits, so a scanner under repair is equipment and a detour around a flood weather.
-CAUSE_WORDS = {
-    "weather": """ice, icy, snow*, storm*, flood*, high water, fog*, wind, winds, rain, heat,
-        weather, hielo, nieve, tormenta*, inundacion*, niebla, lluvia*, verglas, neige, tempete*,
-        inondation*""",
-    "equipment": """scanner*, x-ray*, outage*, power, computer*, system*, reader*, camera*, broken,
-        malfunction*, equipment, escaner*, sistema*, falla*, apagon*, panne*, lecteur*""",
-    "incident": """accident*, crash*, collision*, spill*, fire, police, protest*, blockade*, strike,
-        choque*, incendi*, bloqueo*, manifestacion*, manifestation*, greve*""",
-    "event": """fair, festival*, parade*, holiday*, concert*, marathon*, event, events, feria*,
-        desfile*, fiesta*, foire*, defile*, fete*""",
-    "road_works": """construction, roadwork*, road work*, works, resurfac*, repav*, paving,
-        repaint*, restrip*, repair*, maintenance, obras, construccion, repara*, mantenimiento,
-        travaux, refection""",
-    "restriction": """axle*, oversize*, overweight, loads, permit*, prohibit*, restrict*, hazardous,
-        ejes, sobrepeso, prohibid*, essieu*, interdi*""",
-    "detour": "detour*, divert*, diversion*, rerout*, desvio*, desviacion*, deviation*",
-    "schedule": "hours, hrs, schedule*, horario*, horaire*",
-}
-
-_SENTENCE_END = r"(?<=[.!?])\s+"
-_ACCENTED, _PLAIN = "áàâäçéèêëíîïñóôöúùûü", "aaaaceeeeiiinooouuuu"
-
-
-def sentence_causes(notice: Column, cause_words: Mapping[str, str] = CAUSE_WORDS) -> Column:
-    """The cause of each sentence of a lower-cased notice that has one, or else just ``other``."""
-
-    def cause_of(sentence: Column) -> Column:
-        fits = []
-        for cause, words in cause_words.items():
-            choices = "|".join(word.strip().replace("*", r"\w*") for word in words.split(","))
-            fits.append(F.when(sentence.rlike(rf"\b(?:{choices})\b"), cause))
-        return F.coalesce(*fits)
-
-    sentences = F.split(F.translate(notice, _ACCENTED, _PLAIN), _SENTENCE_END)
-    causes = F.array_compact(F.transform(sentences, cause_of))
-    return F.when(F.size(causes) > 0, causes).otherwise(F.array(F.lit(OTHER)))
+from lanewatch.sources.tables import has_table, read_history, read_table
+
+LABELLED_NOTICES = "labelled_notices"
+
+
+def causes_of(notices: DataFrame, classifier: SentenceClassifier) -> DataFrame:
+    """Each distinct ``notice`` with the ``causes`` of its sentences in order, or just ``other``."""
+    each = F.posexplode_outer(sentences_of("notice")).alias("place", "sentence")
+    judged = classifier.classify(notices.select("notice").distinct().select("notice", each))
+    found = F.when(F.col("cause") != OTHER, F.struct("place", "cause"))
+    causes = F.sort_array(F.collect_list(found))["cause"]
+    return judged.groupBy("notice").agg(
+        F.when(F.size(causes) > 0, causes).otherwise(F.array(F.lit(OTHER))).alias("causes")
+    )
 
 
 def _most_frequent(values: Column) -> Column:
@@ -116,35 +85,51 @@ def _delay_figures() -> list[Column]:
     ]
 
 
-def classify_notices(history: DataFrame, cause_words: Mapping[str, str] = CAUSE_WORDS) -> DataFrame:
+def _exposure_and_causes(
+    history: DataFrame, labelled: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    exposure = checkpoint(_exposure(history))
+    causes = checkpoint(causes_of(exposure, SentenceClassifier(exposure, labelled)))
+    return exposure, measured(causes)
+
+
+def classify_notices(history: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """One row per notice, ignoring case and spacing, with its causes and the delays under it."""
-    causes = F.col("causes")
-    figures = _exposure(history).groupBy("notice").agg(*_delay_figures())
-    return figures.withColumn("causes", sentence_causes(F.col("notice"), cause_words)).select(
-        _most_frequent(causes).alias("cause"),
-        F.array_join(F.array_sort(F.array_distinct(causes)), ",").alias("all_causes"),
+    exposure, causes = _exposure_and_causes(history, labelled)
+    figures = exposure.groupBy("notice").agg(*_delay_figures())
+    return look_up(figures, causes, ["notice"]).select(
+        _most_frequent(F.col("causes")).alias("cause"),
+        F.array_join(F.array_sort(F.array_distinct("causes")), ",").alias("all_causes"),
         *figures.columns,
     )
 
 
-def delays_by_cause(history: DataFrame, cause_words: Mapping[str, str] = CAUSE_WORDS) -> DataFrame:
+def delays_by_cause(history: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """One row per cause, over all notices that mention it. Such a notice counts for each cause."""
-    causes = F.array_distinct(sentence_causes(F.col("notice"), cause_words))
+    exposure, causes = _exposure_and_causes(history, labelled)
     return (
-        _exposure(history)
-        .withColumn("cause", F.explode(causes))
+        look_up(exposure, causes, ["notice"])
+        .withColumn("cause", F.explode(F.array_distinct("causes")))
         .groupBy("cause")
         .agg(F.count_distinct("notice").alias("notices"), *_delay_figures())
     )
 
 
+def _read_labelled(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    is_given = has_table(spark, data_dir, LABELLED_NOTICES)
+    return read_table(spark, data_dir, LABELLED_NOTICES) if is_given else None
+
+
 @job
 def notice_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every notice its cause, such as road works or weather, and the delays seen under it."""
-    return classify_notices(read_history(spark, data_dir))
+    """Give every notice its cause, such as road works or weather, and the delays seen under it.
+
+    The classifier also learns from a table ``labelled_notices``, if there is one.
+    """
+    return classify_notices(read_history(spark, data_dir), _read_labelled(spark, data_dir))
 
 
 @job
 def delay_by_notice_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much longer than usual the waits are under each cause of notice."""
-    return delays_by_cause(read_history(spark, data_dir))
+    return delays_by_cause(read_history(spark, data_dir), _read_labelled(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.clock import hour_of_day
 from lanewatch.functions.numbers import non_negative
 from lanewatch.jobs import job
+from lanewatch.models.features import warn_if_cut_short
 from lanewatch.reports.series import passenger_standard
 from lanewatch.runtime import checkpoint
 from lanewatch.sources.tables import read_history
@@ -52,7 +53,9 @@ def cluster_profiles(history: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     else:
         # The default solver fails when there are fewer distinct profiles than clusters.
         k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
-        assigned = k_means.setPredictionCol("cluster_id").fit(profiles).transform(profiles)
+        model = k_means.setPredictionCol("cluster_id").fit(profiles)
+        warn_if_cut_short(k_means, model.summary.numIter)
+        assigned = model.transform(profiles)
 
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
     one_per_cluster = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("centre")))

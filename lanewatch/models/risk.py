@@ -65,7 +65,7 @@ def score_risk(history: DataFrame, threshold: int = 30, test_hours: int = TEST_H
         risk_features(with_model_inputs(hourly).withColumn("period", period), threshold)
     )
     is_test = F.col("period") >= 0
-    regression = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=30)
+    regression = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=200)
     log_odds = UNTRAINED.refit(regression, features.where(~is_test), F.col("long_wait")).column()
     return features.where(is_test).select(
         *LANE,

@@ -8,6 +8,8 @@ from statistics import fmean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from lanewatch.functions.periods import epoch_hour
@@ -20,10 +22,12 @@ from lanewatch.models import (
     profiles,
     risk,
 )
+from lanewatch.models.features import LinearScore
+from lanewatch.models.sentence_causes import SEED_WORDS, SentenceClassifier, sentences_of
 from lanewatch.quality.readings import READING, approx_distinct_readings
 from lanewatch.reports.distributions import approx_delay_quantiles
 from lanewatch.schemas import HISTORY, LANE
-from lanewatch.sources.tables import read_history
+from lanewatch.sources.tables import read_history, read_table
 from tests.support import by_hand
 from tests.support.by_hand import hours, lane_of
 from tests.support.rows import assert_same_rows, frame, rows_of, stored, utc
@@ -87,6 +91,22 @@ def test_models_score_exactly_the_hours_asked_for(spark, tables):
     assert all(0 <= delay < math.inf for delay in by_hour(estimated, "estimated_delay").values())
 
 
+def test_weights_are_learned_from_thirty_rows(spark):
+    rows, start = spark.range(30).select((F.col("id") / 10).alias("x")), LinearScore({"x": 1.0})
+    line = start.refit(LinearRegression(regParam=1e-6), rows, 7 - 3 * F.col("x"))
+    assert (line.weights["x"], line.intercept) == pytest.approx((-3, 7), abs=1e-3)
+    assert start.refit(LogisticRegression(regParam=0.1), rows, F.col("x") < 1).weights["x"] < 0
+    assert start.refit(LinearRegression(), rows, F.lit(2)) == start
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        start.refit(LogisticRegression(maxIter=1), rows, F.col("x") < 1)
+
+
+def test_a_short_history_is_enough_to_learn_a_forecast(spark):
+    rows = [reading("1", hour, 60 if hour // 3 % 2 else 10) for hour in range(45)]
+    result = forecast.backtest(frame(spark, rows, HISTORY), test_hours=12).toPandas()
+    assert len(result) == 12 and mean_error(result.predicted_delay, result.actual_delay) < 1
+
+
 def test_forecast_beats_assuming_no_change_without_looking_ahead(history):
     result = forecast.backtest(history)
     rows = result.toPandas()
@@ -181,26 +201,30 @@ def test_fewer_profiles_than_clusters(spark):
     assert sorted(result.collect()) == [("A", 12, 5.0, 0, 0.0), ("B", 12, 5.0, 0, 0.0)]
 
 
-def test_extra_lane_effect_is_found_although_booths_follow_demand(spark):
+@pytest.mark.parametrize("subtype, usual_wait", [("standard", 60), ("ready_lanes", 2000)])
+def test_extra_lane_effect_is_found_although_booths_follow_demand(spark, subtype, usual_wait):
     draw, rows, elasticity = random.Random(1), [], -0.5
     for crossing in "ABCDEF":
         for hour in range(24 * 20):
             demand = (2 + math.sin(hour * math.pi / 12)) * draw.lognormvariate(0, 0.6)
             for lane_type in ("commercial", "passenger", "pedestrian"):
-                booths = 2
+                booths, lane = 2, {"lane_type": lane_type}
                 if lane_type == "passenger":
                     booths = max(1, round(3 * demand**0.5 * draw.lognormvariate(0, 0.25)))
-                delay = 60 * demand * booths**elasticity * draw.lognormvariate(0, 0.05) - 5
-                staffing = {"lane_type": lane_type, "lanes_open": str(booths)}
-                rows.append(reading(crossing, hour, max(0, round(delay)), **staffing))
-    cars = pd.DataFrame(rows).query("lane_type == 'passenger'")
+                    lane["lane_subtype"] = subtype
+                delay = usual_wait * demand * booths**elasticity * draw.lognormvariate(0, 0.05) - 5
+                lane["lanes_open"] = str(booths)
+                rows.append(reading(crossing, hour, max(0, round(delay)), **lane))
+    cars = pd.DataFrame(rows).query("lane_type == 'passenger' and delay_minutes != '999'")
     assert cars.lanes_open.astype(int).corr(cars.delay_minutes.astype(int)) > 0.3
 
+    rows += [row | {"lanes_open": "999"} for row in rows[::50]]
     result = extra_lane.minutes_per_extra_lane(frame(spark, rows, HISTORY)).toPandas()
     varied, fixed = result[result.lane_type == "passenger"], result[result.lane_type != "passenger"]
-    assert len(varied) == 6 * 4
+    assert len(varied) == 6 * 4 and varied.hours_seen.sum() == len(cars)
     assert np.allclose(varied.elasticity, elasticity, atol=0.1)
     assert (varied.minutes_saved > 2 * varied.standard_error).all()
+    assert (varied.lane_weight > varied.own_weight).all()
     assert fixed.minutes_saved.isna().all()
 
 
@@ -213,15 +237,16 @@ def test_notices_get_their_cause_and_their_excess_delay(spark):
         "The X-ray unit is under repair.": "equipment",
         "Parade at noon. Fog until nine. Snow later!": "weather",
         "Fairly nice service at the office.": "other",
+        "🚧 123": "other",
     }
     rows = [reading("1", 24 * day, 10, construction_notice=" ") for day in range(3)]
     rows += [reading("1", 24 * (3 + n), 25, construction_notice=t) for n, t in enumerate(causes)]
     rows.append(reading("2", 0, 5, construction_notice="lane 2  is being repaved.\n"))
-    rows.append(reading(None, 0, "N/A", construction_notice="Crash ahead"))
+    rows.append(reading(None, 0, "N/A", construction_notice="Few officers"))
     history = frame(spark, rows, HISTORY)
 
     topics = {row.notice: row for row in notice_causes.classify_notices(history).collect()}
-    expected = {text.lower(): cause for text, cause in causes.items()} | {"crash ahead": "incident"}
+    expected = {text.lower(): cause for text, cause in causes.items()} | {"few officers": "staffing"}
     assert {notice: row.cause for notice, row in topics.items()} == expected
     repaved = topics["lane 2 is being repaved."]
     assert (repaved.crossings, repaved.mean_delay, repaved.mean_excess_delay) == (2, 15, 15)
@@ -230,6 +255,25 @@ def test_notices_get_their_cause_and_their_excess_delay(spark):
     assert per_cause == Counter([*expected.values(), "event"])
 
 
+def test_causes_are_found_in_sentences_that_training_never_saw(spark, samples, history):
+    labelled = read_table(spark, str(samples / "sf0.01"), "labelled_notices")
+    labelled = labelled.withColumn("sentences", sentences_of("notice"))
+    is_held_out = F.xxhash64("sentences") % 3 == 0
+    notices = history.select(F.col("construction_notice").alias("notice")).distinct()
+    classifier = SentenceClassifier(notices, labelled.where(~is_held_out))
+
+    lessons = notices.union(labelled.where(~is_held_out).select("notice"))
+    seen = {row[0] for row in lessons.select(F.explode(sentences_of("notice"))).collect()}
+    truth = {
+        row.notice: set(row.causes) & set(SEED_WORDS)
+        for row in labelled.where(is_held_out).dropna().collect()
+        if row.sentences and seen.isdisjoint(row.sentences)
+    }
+    found = dict(notice_causes.causes_of(labelled.where(is_held_out), classifier).collect())
+    assert len(truth) > 200
+    assert fmean(set(found[notice]) - {"other"} == truth[notice] for notice in truth) > 0.85
+
+
 def test_estimated_quantiles_are_within_half_a_percent_in_rank(spark, tables):
     groups = defaultdict(list)
     for row in stored(tables, "lane_history"):
