@@ -14,6 +14,7 @@ from lanewatch.sql_terms import (
     mountain,
     port_id_of,
     stripped,
+    utc,
     whole,
 )
 
@@ -242,3 +243,21 @@ SELECT {LANE}, day AS snapshot_date, {whole(_latest("delay_minutes"))} AS delay_
 FROM days JOIN {IDENTIFIED} h USING ({LANE})
 WHERE h.snapshot_date <= day GROUP BY {LANE}, day
 """
+
+LOST_TIME = f"""
+WITH counts AS (
+    SELECT {LANE}, date_trunc('hour', {utc("hour_start")}) AS hour_start, max(arrivals) AS n
+    FROM traffic_counts WHERE port_number IS NOT NULL AND arrivals >= 0 GROUP BY ALL
+), waits AS (
+    SELECT *, hour_start::DATE AS count_date, CASE WHEN delay IS NOT NULL THEN n ELSE 0 END AS timed
+    FROM counts LEFT JOIN {HOURLY} USING ({LANE}, hour_start)
+), ranked AS (
+    SELECT *, sum(timed) OVER (one_day ORDER BY delay) AS reached, sum(timed) OVER one_day AS total
+    FROM waits WINDOW one_day AS (PARTITION BY port_number, lane_type, count_date)
+)
+SELECT port_number, lane_type, count_date, sum(n)::BIGINT AS arrivals,
+       sum(timed)::BIGINT AS timed_arrivals,
+       sum(timed * delay) FILTER (total > 0) / 60 AS hours_lost,
+       sum(timed * delay) / nullif(sum(timed), 0) AS mean_wait,
+       min(delay) FILTER (total > 0 AND 10 * reached >= 9 * total) AS p90_wait
+FROM ranked GROUP BY ALL"""
