@@ -7,8 +7,8 @@ its traffic surges but not this lane's booths, stands in for the demand that is
 
 What remains gives the elasticity of delay in open booths. Few crossings vary their staffing enough
 to measure it for each part of the day, so each estimate is drawn, by its precision, towards that of
-its lane's whole day, and that towards all lanes of its kind. The data is observational: a surge that
-hits one lane type alone makes savings look too small.
+its lane's whole day, and that towards all lanes of its kind. The data is observational: a surge
+that hits one lane type alone makes savings look too small.
 """
 
 from __future__ import annotations
@@ -134,9 +134,10 @@ def minutes_per_extra_lane(
     """The saving from one more booth, for every lane and part of the day.
 
     The spreads are how much true elasticities are thought to differ between lanes of one kind, and
-    within a lane's day. ``own_weight`` is the share of an estimate that rests on the row's own data,
-    and ``lane_weight`` that on its lane's at any time. Readings with a count equal to ``placeholder``
-    are unknown and left out. Estimates are null for a kind of lane whose staffing never varies.
+    within a lane's day. ``own_weight`` is the share of an estimate that rests on the row's own
+    data, and ``lane_weight`` that on its lane's at any time. Readings with a count equal to
+    ``placeholder`` are unknown and left out. Estimates are null for a kind of lane whose staffing
+    never varies.
     """
     evidence = checkpoint(_evidence(_deviations(history, placeholder)))
     step = F.log(1 + 1 / F.col("mean_lanes_open"))

@@ -86,7 +86,8 @@ class LinearScore:
     def refit(self, estimator: Predictor, rows: DataFrame, label: Column) -> LinearScore:
         """The weights that a linear MLlib ``estimator`` learns from any number of rows.
 
-        These weights stay only where no fit is defined: without rows, or if all have the same label.
+        These weights stay only where no fit is defined: without rows, or if all have the same
+        label.
         """
         features = array_to_vector(F.array(*self.weights)).alias("features")
         examples = rows.select(features, label.cast("double").alias("label"))

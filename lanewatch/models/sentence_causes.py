@@ -29,7 +29,8 @@ SEED_WORDS = {
     "event": """fair, festival*, parade*, holiday*, concert*, marathon*, protest*, feria*, desfile*,
         fiesta*, manifestacion*, foire*, defile*, fete*, manifestation*""",
     "road_works": """construction, roadwork*, road work*, works, resurfac*, repav*, paving,
-        repaint*, restrip*, detour*, obras, construccion, desvio*, travaux, refection, deviation*""",
+        repaint*, restrip*, detour*, obras, construccion, desvio*, travaux, refection,
+        deviation*""",
     "restriction": """axle*, oversize*, overweight, loads, permit*, prohibit*, restrict*, hazardous,
         ejes, sobrepeso, prohibid*, essieu*, interdi*""",
     "staffing": "staff*, understaff*, officers, strike, personal, huelga, effectif*, greve*",

@@ -1,7 +1,7 @@
 """Upkeep of the history.
 
-Each job publishes a new version of ``lane_history`` in its output location, where reports read it and
-later loads add to it. It starts from the history that is there, or else from that of its input.
+Each job publishes a new version of ``lane_history`` in its output location, where reports read it
+and later loads add to it. It starts from the history that is there, or else from that of its input.
 """
 
 from __future__ import annotations
@@ -72,12 +72,10 @@ def archive_observations(lanes: DataFrame, history: DataFrame) -> DataFrame:
         .agg(usual["port_number"].alias("port_number"), usual["border"].alias("border"))
     )
     is_odd_reading = F.col("status_text").rlike(_ANY_READING)
-    reading = {
-        name: F.coalesce(
-            F.col(name).cast("string"), strip_to_null(first_match("status_text", _ANY_READING, part))
-        )
-        for part, name in enumerate(("update_time", "delay_minutes", "lanes_open"), start=1)
-    }
+    reading = {}
+    for part, column in enumerate(("update_time", "delay_minutes", "lanes_open"), start=1):
+        as_sent = strip_to_null(first_match("status_text", _ANY_READING, part))
+        reading[column] = F.coalesce(F.col(column).cast("string"), as_sent)
     delay = non_negative("delay_minutes")
     status = F.when(delay > 0, "delay").when(delay == 0, "no delay")
     rows = lanes.withColumns(reading).withColumns(
@@ -106,7 +104,8 @@ def rss_history_backfill(
         if not transaction.has(HISTORY_TABLE):
             transaction.replace(HISTORY_TABLE, history, by_day=DAY)
         if transaction.has(BACKFILLED_FILES):
-            new = files.select("file_id").join(transaction.read(BACKFILLED_FILES), "file_id", "anti")
+            taken = transaction.read(BACKFILLED_FILES)
+            new = files.select("file_id").join(taken, "file_id", "anti")
             files = files.join(written(new), "file_id", "semi")
         with cached(archive_items(files).withColumn("reason", reason)) as items:
             added = written(archive_observations(archive_lanes(items), history))
@@ -141,7 +140,8 @@ def repair_midnight_history(
         days = days_in(fixed, DAY)
         if transaction.has(HISTORY_TABLE):
             history = transaction.read(HISTORY_TABLE, days)
-        transaction.replace_days(HISTORY_TABLE, repair_midnight(history).drop("repaired"), DAY, days)
+        rewritten = repair_midnight(history).drop("repaired")
+        transaction.replace_days(HISTORY_TABLE, rewritten, DAY, days)
     return fixed.select(*HISTORY.names)
 
 

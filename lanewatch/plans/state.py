@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +74,14 @@ def migrate_legacy_lanes(
 
 @job
 def lanes_bulk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the lanes as the load files ``lanes_csv`` and ``lanes_tsv``, and list their records."""
+    """Publish the lanes as load files ``lanes_csv`` and ``lanes_tsv``, and list their records."""
     warehouse = Warehouse(spark, output)
     lanes = _current(spark, data_dir, warehouse, LANES)
 
     def export(name: str) -> DataFrame:
         separator = SEPARATORS[name]
-        folder = transaction.export(f"lanes_{name}", lambda to: write_load_files(lanes, to, separator))
+        write = partial(write_load_files, lanes, separator=separator)
+        folder = transaction.export(f"lanes_{name}", write)
         lane_id = split_fields("record", separator)[lanes.columns.index("id")].cast("bigint")
         return read_load_records(spark, folder, separator).select(
             lane_id.alias("id"), F.lit(name).alias("format"), "record"

@@ -15,7 +15,7 @@ _CROSSING_DAY = ("port_number", "lane_type", "count_date")
 
 
 def hourly_arrivals(counts: DataFrame) -> DataFrame:
-    """Each lane's greatest count in every hour, since an hour may be sent again with a part of it."""
+    """Each lane's greatest count in every hour, since an hour may be sent again in part."""
     return (
         identified(counts)
         .where(F.col("arrivals") >= 0)

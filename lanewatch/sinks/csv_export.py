@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def publish_extract(history: DataFrame, warehouse: Warehouse) -> None:
-    """Make ``history`` the current edition of the extract. Until it is whole, the last one stays."""
+    """Make ``history`` the current edition of the extract. Until it is whole, the last stays."""
     rows = history.select(*OBSERVATION_COLUMNS)
     with warehouse.transaction() as transaction:
         transaction.export(EXTRACT, lambda folder: write_csv(rows, folder))

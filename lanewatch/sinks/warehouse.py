@@ -148,7 +148,7 @@ class Transaction(Snapshot):
             self.replace(table, self.read(table).hint("rebalance"))
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill a new folder, which becomes the current edition of export ``name``."""
+        """Have ``write`` fill a new folder, which becomes the current edition of ``name``."""
         folder = f"{name}/{uuid.uuid4()}"
         write(f"{self._root.path}/{folder}")
         self._state["exports"][name] = folder

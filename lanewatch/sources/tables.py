@@ -52,8 +52,8 @@ def read_folder(
 
     The pull time comes from the file's name or, failing that, from when it landed: its modification
     time. A pull's id is that landing time followed by a hash of its path, so ids rise in order of
-    landing. Pulls also get a ``file_id``, which stays the same when the file is touched or copied in
-    again.
+    landing. Pulls also get a ``file_id``, which stays the same when the file is touched or copied
+    in again.
     """
     time, digest = F.coalesce(pull_time("path"), "modificationTime"), F.xxhash64("path")
     is_pulls = "pull_id" in schema.names

@@ -18,12 +18,16 @@ BATCH_BYTES = 2**30
 
 
 def batched_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
-    """A reader that takes files in order of landing, ``batch_bytes`` or one larger file at a time."""
+    """A reader of files in order of landing, ``batch_bytes`` or one larger file at a time."""
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: StructType,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The files that land in the folder ``<data_dir>/<name>.parquet``, as a stream."""
     return batched_reader(spark, batch_bytes).schema(schema).parquet(f"{data_dir}/{name}.parquet")

@@ -1,5 +1,6 @@
 """Small input tables in which odd rows are the rule. Everything in them is made up for the tests,
 including the corrupted documents and files.
+
 """
 
 import csv

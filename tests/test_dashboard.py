@@ -76,7 +76,8 @@ def test_the_report_finds_the_one_current_edition_of_the_extract(spark, tables,
 
     as_text = ({name: value or None for name, value in row.items()} for row in rows)
     expected = hourly_totals(shown(map(by_hand.dashboard_types, as_text)))
-    assert_same_rows(dashboard.hourly_delay_report(spark, warehouse.root).drop("position"), expected)
+    report = dashboard.hourly_delay_report(spark, warehouse.root)
+    assert_same_rows(report.drop("position"), expected)
     folder = locate_export(spark, warehouse.root, "history_csv").first().folder
     assert read_csv(spark, folder, text_schema(OBSERVATION_COLUMNS)).count() == len(rows)
 

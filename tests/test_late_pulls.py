@@ -25,7 +25,8 @@ def land(tmp_path):
     (tmp_path / "feed_pulls").mkdir()
 
     def write(hour, delay, turn):
-        reading = f"<delay_minutes>{delay}</delay_minutes><update_time>At Midnight MDT</update_time>"
+        reading = f"<delay_minutes>{delay}</delay_minutes>"
+        reading += "<update_time>At Midnight MDT</update_time>"
         lanes = f"<pedestrian_lanes><standard_lanes>{reading}</standard_lanes></pedestrian_lanes>"
         path = tmp_path / "feed_pulls" / f"rss-2025-06-01_{hour}-00-00.xml"
         path.write_text(f"<feed><port><port_name>A</port_name>{lanes}</port></feed>")

@@ -246,7 +246,8 @@ def test_notices_get_their_cause_and_their_excess_delay(spark):
     history = frame(spark, rows, HISTORY)
 
     topics = {row.notice: row for row in notice_causes.classify_notices(history).collect()}
-    expected = {text.lower(): cause for text, cause in causes.items()} | {"few officers": "staffing"}
+    expected = {text.lower(): cause for text, cause in causes.items()}
+    expected["few officers"] = "staffing"
     assert {notice: row.cause for notice, row in topics.items()} == expected
     repaved = topics["lane 2 is being repaved."]
     assert (repaved.crossings, repaved.mean_delay, repaved.mean_excess_delay) == (2, 15, 15)

@@ -172,6 +172,6 @@ def test_csv_refresh(spark, tables, warehouse):
 
     rejected = by_hand.quarantine(stored(tables, "feed_pulls"))
     assert_same_rows(warehouse.read("pulls_quarantine"), rejected)
-    overlong = by_hand.overlong_records(stored(tables, "port_files") + stored(tables, "state_files"))
+    all_files = stored(tables, "port_files") + stored(tables, "state_files")
     found = warehouse.read("csv_quarantine").select("file_id", "record_pos")
-    assert sorted(found.collect()) == overlong
+    assert sorted(found.collect()) == by_hand.overlong_records(all_files)

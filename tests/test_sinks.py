@@ -217,5 +217,6 @@ def test_the_feed_refreshes_the_database_once_and_deletes_no_group(
     for output in (warehouse.root, None):
         assert_same_rows(refresh_database(*arguments, output), edited)
         assert_same_rows(filled_database.read("crossing_groups"), groups)
-        assert_same_rows(filled_database.read("lane_history", key="pull_id"), by_hand.history(pulls))
+        history = filled_database.read("lane_history", key="pull_id")
+        assert_same_rows(history, by_hand.history(pulls))
     assert_same_rows(stored_quarantine(warehouse), by_hand.quarantine(pulls))
