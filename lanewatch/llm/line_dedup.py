@@ -27,7 +27,7 @@ from lanewatch.runtime import written
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    return F.trim(F.replace(line, F.lit("\r")))
 
 
 def _line_ids(texts: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def _without(runs: Column, text: Column) -> Column:
             rest = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
             return F.struct(rest.alias("text"), (F.size(lines) - F.size(kept)).alias("n_removed"))
 
-        filled = F.filter(numbers, lambda number: lines[number].rlike(r"[^ \t\r]"))
+        filled = F.filter(numbers, lambda number: _trimmed(lines[number]) != "")
         return let(F.array_except(numbers, let(filled, doomed)), rebuilt)
 
     untouched = F.struct(text.alias("text"), F.lit(0).alias("n_removed"))
@@ -108,7 +108,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """The documents with all :func:`repeated_runs` cut from their ``text``, and ``n_removed`` lines.
 
     The first copy is that with the least ``doc_id``, then the earliest line, so every distinct line
-    survives somewhere. Lines compare without surrounding spaces, tabs and carriage returns. Blank
+    survives somewhere. Lines compare without carriage returns and surrounding spaces. Blank
     lines are passed over, and go only from inside a run; a short line stays unless a neighbour
     repeats with it.
 
