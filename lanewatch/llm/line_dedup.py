@@ -3,6 +3,9 @@
 Each document becomes a sequence of line ids, and all sequences share one suffix array. Suffixes that
 start with the same run are neighbours there, so each stretch of slots with a long enough common
 prefix is one maximal repeated run together with all its copies.
+
+A line that occurs only once is in no repeat, so sequences are broken there. Of sequences that are
+then equal, the suffix array holds the first, so a million copies of a page weigh as much as one.
 """
 
 from __future__ import annotations
@@ -30,22 +33,40 @@ def _trimmed(line: Column) -> Column:
     return F.trim(F.replace(line, F.lit("\r")))
 
 
+def _digest(column: str) -> Column:
+    """A 128-bit hash."""
+    return F.struct(*(F.xxhash64(F.lit(half), column).alias(half) for half in ("high", "low")))
+
+
+def _where() -> Column:
+    return F.struct("doc_id", "place")
+
+
 def _line_ids(texts: DataFrame) -> DataFrame:
-    """The lines that are not blank, each with a 128-bit hash as its ``symbol``."""
+    """The lines that are not blank, each with its digest as its ``symbol``."""
     filled = F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
     lines = texts.select("doc_id", F.posexplode(filled).alias("place", "line"))
-    symbol = F.struct(*(F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")))
-    return lines.select("doc_id", "place", symbol.alias("symbol"), F.length("line").alias("chars"))
+    described = _digest("line").alias("symbol"), F.length("line").alias("chars")
+    return lines.select("doc_id", "place", *described)
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
-    """The later copies of repeated runs: of two or more lines, or of one with ``min_chars`` or more.
+def _sequences(lines: DataFrame) -> DataFrame:
+    """Each unbroken row of repeated ``lines``, with a digest of its ``content``."""
+    repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
+    skipped = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    line = F.struct("place", "symbol", "chars")
+    return (
+        look_up(lines, repeated, ["symbol"], "inner")
+        .withColumn("skipped", skipped)
+        .groupBy("doc_id", "skipped")
+        .agg(F.min("place").alias("place"), F.sort_array(F.collect_list(line)).alias("lines"))
+        .select("doc_id", "place", "lines", _digest("lines.symbol").alias("content"))
+        .withColumns({"n_lines": F.size("lines"), "chars": F.col("lines")[0]["chars"]})
+    )
 
-    A row has the copy's ``doc_id``, ``place`` and ``n_lines``, the ``source_id`` and ``source_place``
-    of the first copy, and the number of ``copies``. A run reaches as far as all its copies agree.
-    Places count the lines that are not blank, from 0. Runs may overlap, but none lies inside another.
-    """
-    suffixes = with_common_prefixes(suffix_array(written(_line_ids(texts_by_id(docs)))))
+
+def _copies_in_intervals(suffixes: DataFrame, min_chars: int) -> DataFrame:
+    """All members but the earliest of each interval of slots whose common prefix is long enough."""
     # A suffix is in one interval for its first two lines, and in a wider one if its first is long.
     depths = F.when(F.col("chars") >= min_chars, F.lit([1, 2])).otherwise(F.lit([2]))
     entries = suffixes.withColumn("least", F.explode(depths))
@@ -56,13 +77,29 @@ def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
         "interval", F.coalesce(opening, "interval")
     )
 
-    where = F.struct("doc_id", "place")
     intervals = members.groupBy("interval").agg(
-        F.min(where).alias("source"),
-        F.min(F.when(joins_previous, F.col("lcp"))).alias("n_lines"),
-        F.count("*").alias("copies"),
+        F.min(_where()).alias("source"), F.min(F.when(joins_previous, F.col("lcp"))).alias("n_lines")
     )
-    later = look_up(members, intervals, ["interval"]).where(where > F.col("source"))
+    return look_up(members, intervals, ["interval"]).where(_where() > F.col("source"))
+
+
+def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
+    """The later copies of repeated runs: of two or more lines, or of one with ``min_chars`` or more.
+
+    A row has the copy's ``doc_id``, ``place`` and ``n_lines``, and the ``source_id`` and
+    ``source_place`` of an earlier one. A run reaches as far as its copies agree. Places count the
+    lines that are not blank, from 0. Runs may overlap, but none lies inside another.
+    """
+    sequences = milestone(_sequences(written(_line_ids(texts_by_id(docs)))))
+    firsts = sequences.groupBy("content").agg(F.min(_where()).alias("source"))
+    sourced = written(look_up(sequences, firsts, ["content"]))
+    is_first = _where() == F.col("source")
+    suffixes = suffix_array(sourced.where(is_first).select("doc_id", F.inline("lines")))
+
+    copy = ("doc_id", "place", "n_lines", "source")
+    equal = sourced.where(~is_first & ((F.col("n_lines") > 1) | (F.col("chars") >= min_chars)))
+    partial = _copies_in_intervals(with_common_prefixes(suffixes), min_chars)
+    later = equal.select(*copy).union(partial.select(*copy))
 
     end = F.col("place") + F.col("n_lines")
     in_order = Window.partitionBy("doc_id").orderBy("place", F.desc("n_lines"))
@@ -76,7 +113,6 @@ def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
             "n_lines",
             F.col("source.doc_id").alias("source_id"),
             F.col("source.place").alias("source_place"),
-            "copies",
         )
     )
 
