@@ -2,21 +2,23 @@
 
 The input has a row for each element of many sequences: ``doc_id``, ``place`` and ``symbol``. Pass k
 of prefix doubling ranks each suffix by its first 2**k symbols, from its own rank and that of the
-suffix 2**(k-1) places on (Manber and Myers, 1993). A suffix whose order is settled takes no further
-part (Dementiev and others, 2008), so passes shrink, and their number is the logarithm of the longest
-repeat. Ranks are given to distinct keys after partial aggregation, so frequent symbols are harmless.
+suffix 2**(k-1) places on (Manber and Myers, 1993). A suffix whose order is settled is not ranked
+again (Dementiev and others, 2008), and the number of passes is the logarithm of the longest repeat.
+Ranks are given to distinct keys after partial aggregation, so frequent symbols are harmless.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lanewatch.llm.corpus import milestone
 from lanewatch.operators.joins import look_up
 from lanewatch.operators.sequences import with_numbers
-from lanewatch.runtime import written
+
+
+def _along_document() -> WindowSpec:
+    return Window.partitionBy("doc_id").orderBy("place")
 
 
 def _ranked(classes: DataFrame, *key: str) -> DataFrame:
@@ -24,74 +26,83 @@ def _ranked(classes: DataFrame, *key: str) -> DataFrame:
     return classes.orderBy(*key).withColumn("rank", F.monotonically_increasing_id())
 
 
-def _with_suffix_at(
-    rows: DataFrame, suffixes: DataFrame, doc_id: str, place: Column, name: str
-) -> DataFrame:
-    """Add ``<name>_ranks`` and ``<name>_depth`` of a suffix, or nulls where the sequence has ended."""
-    described = (F.col(column).alias(f"{name}_{column}") for column in ("ranks", "depth"))
-    table = suffixes.select("doc_id", "place", *described)
-    return look_up(rows, table, {"doc_id": doc_id, "place": place.cast("int")})
+def _paired(suffixes: DataFrame, width: int) -> DataFrame:
+    """Set ``next``: the suffix that starts ``width`` places on, if there is one."""
+    ahead = _along_document().rangeBetween(width, width)
+    return suffixes.withColumn("next", F.first(F.struct("ranks", "depth")).over(ahead))
 
 
-def _double(unsettled: DataFrame, everyone: DataFrame, width: int) -> DataFrame:
-    paired = _with_suffix_at(unsettled, everyone, "doc_id", F.col("place") + width, "next")
-    key = ["ranks", "next_ranks"]
-    classes = _ranked(paired.groupBy(key).agg(F.count("*").alias("peers")), *key)
-    depth = width + F.coalesce("next_depth", F.lit(0))
+def _doubled(paired: DataFrame, width: int) -> DataFrame:
+    """Rank the unsettled suffixes by twice ``width`` symbols, of which each has ``depth``."""
+    unsettled, key = paired.where("not settled"), ["ranks", "next"]
+    classes = _ranked(unsettled.groupBy(key).count(), *key)
+    depth = width + F.coalesce("next.depth", F.lit(0))
     refined = {
         "ranks": F.array_append("ranks", F.col("rank")),
         "depth": depth,
-        "settled": (F.col("peers") == 1) | (depth < 2 * width),
+        "settled": (F.col("count") == 1) | (depth < 2 * width),
     }
-    return look_up(paired, classes, key).withColumns(refined).select(unsettled.columns)
+    ranked = look_up(unsettled, classes, key).withColumns(refined).select(paired.columns)
+    return ranked.union(paired.where("settled"))
 
 
 def suffix_array(elements: DataFrame) -> DataFrame:
     """Sort the suffixes that start with a repeated symbol. A symbol seen only once ends a sequence.
 
-    The result has the other columns of ``elements``, the suffix's ``slot`` from 1, its ``ranks`` of
-    all passes it took part in, and the ``depth`` in symbols that the last of them stands for. Equal
-    suffixes are in order of ``doc_id`` and ``place``.
+    The result has the other columns of ``elements``, the suffix's ``slot`` from 1, and its ``ranks``
+    in all passes that it took part in. Equal suffixes are in order of ``doc_id`` and ``place``.
     """
     repeated = _ranked(elements.groupBy("symbol").count().where("count > 1"), "symbol")
     start = {"ranks": F.array("rank"), "depth": F.lit(1), "settled": F.lit(False)}
     named = look_up(elements, repeated, ["symbol"], "inner").withColumns(start)
-    unsettled = written(named.drop("symbol", "count", "rank"))
-    settled, width = unsettled.limit(0), 1
-    while not unsettled.isEmpty():
-        refined = written(_double(unsettled, settled.union(unsettled), width))
-        settled, unsettled = settled.union(refined.where("settled")), refined.where("not settled")
-        width *= 2
-    return written(with_numbers(settled.drop("settled"), ["ranks", "doc_id", "place"], "slot"))
+    suffixes, width = milestone(_paired(named.drop("symbol", "count", "rank"), 1)), 1
+    while suffixes.where("not settled").count():
+        suffixes, width = milestone(_paired(_doubled(suffixes, width), 2 * width)), 2 * width
+    order = ["ranks", "doc_id", "place"]
+    return with_numbers(suffixes.drop("depth", "settled", "next"), order, "slot")
 
 
 def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     """Add ``lcp``, the number of symbols that each suffix shares with the one in the slot before.
 
-    Two suffixes whose ranks agree up to pass k share 2**k symbols. Both skip those and are compared
-    again, which takes one step for each set bit of the answer.
+    As long as successive suffixes of a document have successive neighbours, that number falls by one.
+    So symbols are compared only from the end of each such chain, and only as far as the ranks leave
+    open. That takes n log n comparisons at most (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     before = suffixes.select(
-        (F.col("slot") + 1).alias("slot"),
-        *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "place", "ranks", "depth")),
+        (F.col("slot") + 1).alias("slot"), F.struct("doc_id", "place", "ranks").alias("other")
     )
-    own = suffixes.withColumnsRenamed({"ranks": "own_ranks", "depth": "own_depth"})
-    pairs = own.join(before, "slot", "left").withColumn("lcp", F.lit(0))
-
-    is_equal = F.coalesce(F.col("own_ranks") == F.col("other_ranks"), F.lit(False))
-    same = F.zip_with("own_ranks", "other_ranks", lambda mine, theirs: mine == theirs)
+    same = F.zip_with("ranks", "other.ranks", lambda own, other: own == other)
     agreed = F.coalesce(F.array_size(F.filter(same, lambda is_same: is_same)), F.lit(0))
-    gain = F.when(is_equal, F.col("own_depth")).otherwise(F.pow(2, agreed - 1).cast("int"))
-    progress = {"lcp": F.col("lcp") + gain, "pending": ~is_equal & (agreed > 1)}
-    compared = ("own_ranks", "own_depth", "other_ranks", "other_depth")
-
-    steps = []
-    while True:
-        steps.append(written(pairs.withColumns(progress).drop(*compared)))
-        pairs = steps[-1].where("pending")
-        if pairs.isEmpty():
-            done = reduce(DataFrame.unionByName, steps).where("not pending")
-            return done.drop("pending", "other_doc_id", "other_place")
-        for name, prefix in (("own", ""), ("other", "other_")):
-            place = F.col(f"{prefix}place") + F.col("lcp")
-            pairs = _with_suffix_at(pairs, suffixes, f"{prefix}doc_id", place, name)
+    shift = (F.col("other.place") - F.col("place")).alias("shift")
+    goes_on = F.lead("diagonal").over(_along_document()) == F.col("diagonal")
+    backwards = Window.partitionBy("doc_id").orderBy(F.desc("place"))
+    chained = milestone(
+        suffixes.join(before, "slot", "left")
+        .withColumn("agreed", agreed)
+        .withColumn("diagonal", F.when(F.col("agreed") > 0, F.struct("other.doc_id", shift)))
+        .drop("other", "ranks")
+        .withColumn("chain_end", F.when(goes_on, None).otherwise(F.col("place")))
+        .withColumn("chain_end", F.min("chain_end").over(backwards))
+    )
+
+    ends = chained.where(F.col("diagonal").isNotNull() & (F.col("place") == F.col("chain_end")))
+    reach = F.sequence("place", F.col("place") + F.pow(2, "agreed").cast("int") - 1)
+    probes = ends.select("doc_id", "chain_end", "diagonal", F.explode(reach).alias("probe"))
+    sides = {
+        "own": {"doc_id": "doc_id", "place": "probe"},
+        "other": {"doc_id": "diagonal.doc_id", "place": F.col("probe") + F.col("diagonal.shift")},
+    }
+    for name, where in sides.items():
+        symbols = suffixes.select("doc_id", "place", F.col("ranks")[0].alias(name))
+        probes = look_up(probes, symbols, where)
+    stops = (
+        probes.where(F.coalesce(F.col("own") != F.col("other"), F.lit(True)))
+        .groupBy("doc_id", "chain_end")
+        .agg(F.min("probe").alias("stop"))
+    )
+    return milestone(
+        look_up(chained, stops, ["doc_id", "chain_end"])
+        .withColumn("lcp", F.coalesce(F.col("stop") - F.col("place"), F.lit(0)))
+        .drop("agreed", "diagonal", "chain_end", "stop")
+    )
