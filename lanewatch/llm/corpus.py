@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Iterator
 
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from lanewatch.runtime import on_all_cores, written
 from lanewatch.sources.tables import read_table
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table."""
@@ -53,19 +54,19 @@ def with_fields(rows: DataFrame, result: Column, of: str | None = None) -> DataF
 
 
 def milestone(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage, after freeing the shuffle files of steps written earlier."""
-    release_shuffles(rows.sparkSession)
-    return written(rows)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of plans that nothing refers to any more.
+    """Write ``rows`` to shared storage, and let go of what it took to compute them.
 
-    It does so when their objects are collected, which by itself can take half an hour. A job of
-    several corpus-sized steps would need disk for all of them at once.
+    Spark otherwise keeps shuffle files and broadcasts until their objects happen to be collected,
+    so a job of several corpus-sized steps would need room for all of them at once.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    spark = rows.sparkSession
+    usual = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return written(rows)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+        spark._jvm.System.gc()
 
 
 def in_blocks(rows: DataFrame, weight: Column, limit: int) -> Iterator[list[Row]]:

@@ -36,7 +36,6 @@ from lanewatch.llm.shingles import (
 from lanewatch.llm.tasks import map_slices, sizes
 from lanewatch.operators.components import component_roots
 from lanewatch.operators.joins import look_up
-from lanewatch.runtime import written
 
 _BAND_RATIO = 1.5
 _CELL_SIDE = 512
@@ -138,7 +137,7 @@ class JaccardJoin:
         sharing = self._sets.where(F.col("digest").isNotNull()).select("doc_id", "digest")
         firsts = sharing.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
         self._originals = milestone(look_up(sharing, firsts, ["digest"]).drop("digest"))
-        self._tiles = written(self._distinct_tiles(self._tile_entries()))
+        self._tiles = milestone(self._distinct_tiles(self._tile_entries()))
 
     def _describe(self, texts: DataFrame) -> DataFrame:
         """Each document's set, with the shared ``tokens`` that can be its first with a partner.
@@ -301,11 +300,11 @@ class JaccardJoin:
         A pass verifies only each member's most promising partners, since one link makes all others
         to that component needless. Passes go on, with a growing quota, until none is passed over.
         """
-        roots = component_roots(self._linked(self._pivot_pairs()).drop("similarity"))
+        roots = component_roots(milestone(self._linked(self._pivot_pairs()).drop("similarity")))
         quota, has_more = 4, True
         while has_more:
             candidates = milestone(self._screened(roots, quota))
-            links = written(self._linked(candidates).drop("similarity"))
+            links = milestone(self._linked(candidates).drop("similarity"))
             if not links.isEmpty():
                 roots = component_roots(roots.union(links))
             quota, has_more = quota * 16, not candidates.where("has_more").isEmpty()

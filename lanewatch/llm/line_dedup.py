@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.jobs import job
 from lanewatch.llm.columns import let
-from lanewatch.llm.corpus import (
-    milestone,
-    one_row_per_id,
-    read_documents,
-    release_shuffles,
-    texts_by_id,
-    with_fields,
-)
+from lanewatch.llm.corpus import milestone, one_row_per_id, read_documents, texts_by_id, with_fields
 from lanewatch.llm.suffix_array import suffix_array, with_common_prefixes
 from lanewatch.operators.joins import look_up
 from lanewatch.operators.sequences import with_earlier_maximum
@@ -155,7 +148,6 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     docs = one_row_per_id(docs)
     run = F.struct("place", "n_lines")
     cuts = milestone(repeated_runs(docs, min_chars).groupBy("doc_id").agg(F.collect_list(run).alias("runs")))
-    release_shuffles(docs.sparkSession)
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(cuts, "doc_id", "left")
     return with_fields(joined, _without(F.col("runs"), F.col("doc.text")), of="doc")
 

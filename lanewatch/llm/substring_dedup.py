@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.jobs import job
 from lanewatch.llm.arrays import covered, equal_runs, lists, ranges, struct_of
-from lanewatch.llm.corpus import milestone, read_documents, release_shuffles, texts_by_id
+from lanewatch.llm.corpus import milestone, read_documents, texts_by_id
 from lanewatch.llm.fingerprints import Groups, match_fingerprints
 from lanewatch.llm.tasks import map_slices, sizes, slices
 from lanewatch.llm.words import Words, gram_hashes
@@ -220,7 +220,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("found"))
     )
-    release_shuffles(docs.sparkSession)
     columns = f"doc_id long, text string, n_words long, removed {_SPANS}"
     return map_slices(texts.join(found, "doc_id", "left"), _cut, columns)
 
