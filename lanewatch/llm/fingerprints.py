@@ -1,7 +1,6 @@
 """Bring together the equal fingerprints of a corpus that has about one for every word.
 
-As Spark rows they would outweigh the text several times. Here each slice of text sends one packed
-row to each bucket, at about five bytes a fingerprint, and buckets multiply with the corpus.
+Each slice of text sends its fingerprints, packed, to their buckets, which multiply with the corpus.
 
 A fingerprint that is seen ``CROWD`` times in one place is *crowded*. All but one of those records
 move to a salted bucket, and a bucket that still overflows hands its crowds on as it reads. So a hot
@@ -16,11 +15,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.arrays import equal_runs, find, scramble
+from lanewatch.llm.packed import PARCELS, deliver, parcels
 from lanewatch.llm.tasks import map_slices
 
 CROWD = 32
@@ -71,40 +70,16 @@ def _surplus(records: np.ndarray) -> np.ndarray:
     return is_member
 
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The random half of each fingerprint as it is; the rest as zigzag steps, byte plane by plane."""
-    smooth = records.copy()
-    smooth[_FINGERPRINT] >>= 32
-    steps = np.diff(smooth, prepend=0)
-    zigzag = np.ascontiguousarray((steps << 1) ^ (steps >> 63))
-    planes = zigzag.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
-    return records[_FINGERPRINT].astype(np.uint32).tobytes() + compressor.compress(planes.tobytes())
-
-
-def _unpack(packed: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[4 * count :]), np.uint8)
-    zigzag = planes.reshape(-1, 8, count).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
-    records = np.cumsum((zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64), axis=1)
-    records[_FINGERPRINT] = records[_FINGERPRINT] << 32 | np.frombuffer(packed, np.uint32, count)
-    return records
-
-
-def _deal(hashes: np.ndarray, doc_ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _deal(
+    hashes: np.ndarray, doc_ids: np.ndarray, values: np.ndarray, buckets: int
+) -> pa.RecordBatch:
     bucket = ((hashes >> 32) * buckets >> 32).astype(np.int64)
     fingerprints = bucket << 32 | hashes.astype(np.uint32)
     records = np.stack([fingerprints, doc_ids, values, np.zeros_like(bucket)])
     salt = int(scramble(doc_ids[:1].astype(np.uint64)).sum()) % buckets
     moved = _surplus(records)
     bucket[moved] = (bucket[moved] + salt) % buckets
-
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    records, bucket = records.take(order, axis=1), bucket[order]
-    starts, counts = equal_runs(bucket)
-    compressor = zstandard.ZstdCompressor(level=1)
-    packed = [_pack(records[:, at : at + count], compressor) for at, count in zip(starts, counts)]
-    return pa.record_batch(
-        {"bucket": bucket[starts], "count": counts, "packed": pa.array(packed, pa.binary())}
-    )
+    return parcels(records, bucket)
 
 
 def gather(parts: Iterator[np.ndarray], room: int = _RECORDS_HELD) -> Iterator[Groups]:
@@ -122,8 +97,16 @@ def gather(parts: Iterator[np.ndarray], room: int = _RECORDS_HELD) -> Iterator[G
     yield Groups(held)
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Enough buckets that one holds about a million words, and that all cores have work."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.ceil(total / _TEXT_BYTES_PER_BUCKET), cores), 2 ** (FINGERPRINT_BITS - 32))
+
+
 def match_fingerprints(
     texts: DataFrame,
+    buckets: int,
     fingerprint: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
     resolve: Callable[[Groups], pa.RecordBatch],
     returns: str,
@@ -133,22 +116,11 @@ def match_fingerprints(
     Given some texts, ``fingerprint`` returns 64-bit hashes, the index of the text that each is from,
     and an integer value to travel with each.
     """
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = min(max(math.ceil(total / _TEXT_BYTES_PER_BUCKET), cores), 2 ** (FINGERPRINT_BITS - 32))
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         batch = batch.take(pc.sort_indices(batch["doc_id"]))
         hashes, owners, values = fingerprint(batch["text"])
         return _deal(hashes, batch["doc_id"].to_numpy()[owners], values, buckets)
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            _unpack(packed.as_py(), count.as_py())
-            for batch in batches
-            for packed, count in zip(batch["packed"], batch["count"])
-        )
-        yield from map(resolve, gather(parts))
-
-    dealt = map_slices(texts, deal, "bucket long, count long, packed binary", _TEXT_BYTES_PER_SLICE)
-    return dealt.groupBy("bucket").applyInArrow(meet, returns)
+    dealt = map_slices(texts, deal, PARCELS, _TEXT_BYTES_PER_SLICE)
+    return deliver(dealt, buckets, lambda parts: map(resolve, gather(parts)), returns)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch.jobs import job
-from lanewatch.llm.arrays import equal_runs, lists, offsets
+from lanewatch.llm.arrays import equal_runs, lists, offsets, ranges, scramble
 from lanewatch.llm.corpus import milestone, one_row_per_id, read_documents, texts_by_id
-from lanewatch.llm.fingerprints import CROWD, FINGERPRINT_BITS, Groups, match_fingerprints
+from lanewatch.llm.fingerprints import (
+    CROWD,
+    FINGERPRINT_BITS,
+    Groups,
+    bucket_count,
+    match_fingerprints,
+)
+from lanewatch.llm.packed import PARCELS, deliver, parcels
 from lanewatch.llm.shingles import (
     at_one_width,
     is_enough,
@@ -44,6 +52,8 @@ _SHINGLES_PER_CELL_SIDE = 2**21
 # A token is a shingle's fingerprint behind its frequency. From here on, that is only "a crowd".
 _FIRST_COMMON_TOKEN = CROWD << FINGERPRINT_BITS
 
+_SETS = "doc_id long, size long, tokens array<long>, digest binary, signature binary, shingles binary"
+
 
 @dataclass(frozen=True)
 class _Tasks:
@@ -56,18 +66,28 @@ class _Tasks:
         hashes, counts = shingle_sets(texts, self.width)
         return hashes, np.repeat(np.arange(len(texts)), counts), np.repeat(counts, counts)
 
-    def shared_tokens(self, groups: Groups) -> pa.RecordBatch:
+    def shared_tokens(self, buckets: int, groups: Groups) -> pa.RecordBatch:
+        """The token of every shingle that several documents have, addressed to its document."""
         frequency = np.where(groups.crowded, CROWD, np.minimum(groups.size, CROWD))
         tokens = frequency << FINGERPRINT_BITS | groups.fingerprints
-        order = np.argsort(groups.doc_ids)
-        firsts, counts = equal_runs(groups.doc_ids[order])
-        return pa.record_batch(
-            {
-                "doc_id": groups.doc_ids[order[firsts]],
-                "size": groups.values[order[firsts]],
-                "tokens": lists(offsets(counts), tokens[order]),
-            }
-        )
+        order = np.lexsort((frequency, groups.doc_ids))
+        records = np.stack([tokens, groups.doc_ids, groups.values]).take(order, axis=1)
+        return parcels(records, scramble(records[1].view(np.uint64)) % buckets)
+
+    def prefixes(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Of each document's shared tokens, those that can be its first with a partner.
+
+        Shingles that no other document has come first in the order, and fill the whole prefix of
+        most sets. Common tokens are not ordered yet, so a prefix that reaches them takes them all.
+        """
+        records = np.hstack(list(parts))
+        tokens, doc_ids, set_sizes = records.take(np.lexsort(records[:2]), axis=1)
+        starts, shared = equal_runs(doc_ids)
+        room = np.maximum(shared - (set_sizes[starts] * self.percent + 99) // 100 + 1, 0)
+        starts, shared, room = (column[room > 0] for column in (starts, shared, room))
+        taken = np.where(tokens[starts + room - 1] < _FIRST_COMMON_TOKEN, room, shared)
+        early = lists(offsets(taken), tokens[ranges(starts, taken)])
+        yield pa.record_batch({"doc_id": doc_ids[starts], "tokens": early})
 
     def describe(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Every set's size, and the set itself only where it has tokens that another may share."""
@@ -140,23 +160,13 @@ class JaccardJoin:
         self._tiles = milestone(self._distinct_tiles(self._tile_entries()))
 
     def _describe(self, texts: DataFrame) -> DataFrame:
-        """Each document's set, with the shared ``tokens`` that can be its first with a partner.
-
-        Shingles that no other document has come first in the order, and fill the whole prefix of
-        most sets. Common tokens are not ordered yet, so a prefix that reaches them takes them all.
-        """
-        tasks, columns = self._tasks, "doc_id long, size long, tokens array<long>"
-        shared = (
-            match_fingerprints(texts, tasks.fingerprints, tasks.shared_tokens, columns)
-            .groupBy("doc_id", "size")
-            .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-        )
-        room = (F.size("tokens") - F.ceil(F.col("size") * tasks.percent / 100) + 1).cast("int")
-        is_rare = F.element_at("tokens", room) < _FIRST_COMMON_TOKEN
-        early = F.when(is_rare, F.slice("tokens", 1, room)).otherwise(F.col("tokens"))
-        prefixes = milestone(shared.where(room > 0).select("doc_id", early.alias("tokens")))
-        columns += ", digest binary, signature binary, shingles binary"
-        return milestone(map_slices(texts.join(prefixes, "doc_id", "left"), tasks.describe, columns))
+        """Each document's size and, if it has early ``tokens`` that others share, its set."""
+        tasks, buckets = self._tasks, bucket_count(texts)
+        resolve = partial(tasks.shared_tokens, buckets)
+        shared = match_fingerprints(texts, buckets, tasks.fingerprints, resolve, PARCELS)
+        prefixes = deliver(shared, buckets, tasks.prefixes, "doc_id long, tokens array<long>")
+        described = texts.join(milestone(prefixes), "doc_id", "left")
+        return milestone(map_slices(described, tasks.describe, _SETS))
 
     def _tile_entries(self) -> DataFrame:
         """Each distinct set under its early tokens, in the bands of its possible smaller partners."""
