@@ -158,6 +158,9 @@ class JaccardJoin:
         firsts = sharing.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
         self._originals = milestone(look_up(sharing, firsts, ["digest"]).drop("digest"))
         self._tiles = milestone(self._distinct_tiles(self._tile_entries()))
+        compared = self._sets.select("doc_id", "size", "signature", "shingles").dropna()
+        in_tiles = self._tiles.select("doc_id").distinct()
+        self._members = milestone(compared.join(in_tiles, "doc_id", "semi"))
 
     def _describe(self, texts: DataFrame) -> DataFrame:
         """Each document's size and, if it has early ``tokens`` that others share, its set."""
@@ -264,7 +267,7 @@ class JaccardJoin:
         in_main = F.col("component") == F.col("main")
         as_row = F.when(~in_main, line(True, "rows", "columns")).otherwise(F.array())
         places = F.inline(F.concat(line(False, "columns", "rows"), as_row))
-        signatures = self._sets.select("doc_id", "signature").dropna()
+        signatures = self._members.select("doc_id", "signature")
         signed = look_up(look_up(members, grids, ["tile"], "inner"), signatures, ["doc_id"])
         member = F.struct("doc_id", "component", "size", "signature", "is_row", in_main.alias("in_main"))
         cells = signed.select("*", places).groupBy("tile", "cell")
@@ -287,12 +290,11 @@ class JaccardJoin:
         return pairs.groupBy("left_id", "right_id").agg(F.max("has_more").alias("has_more"))
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
-        columns = ("size", "signature", "shingles")
-        sets = self._sets.where(F.col("digest").isNotNull()).select("doc_id", *columns)
         for side in ("right", "left"):
-            named = sets.withColumnsRenamed({name: f"{side}_{name}" for name in columns})
-            pairs = look_up(pairs, named, {"doc_id": f"{side}_id"}, "inner")
-        return pairs.mapInArrow(self._tasks.decide, "left_id long, right_id long, similarity double")
+            named = self._members.toDF(*(f"{side}_{name}" for name in self._members.columns))
+            pairs = look_up(pairs, named, {f"{side}_doc_id": f"{side}_id"}, "inner")
+        link = "left_id long, right_id long, similarity double"
+        return pairs.mapInArrow(self._tasks.decide, link)
 
     def membership(self) -> DataFrame:
         """Every ``doc_id`` with ``n_shingles`` and ``original_id``, the least id with an equal set."""
