@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ class Groups:
     """Records that have an equal, ordered by fingerprint, then ``doc_ids``, then ``values``.
 
     For each record, ``first`` is the index of its group's first record, ``size`` the size of that
-    group, and ``crowded`` whether the group is only a part of at least ``CROWD`` equal records.
+    group, and ``crowded`` whether there are ``CROWD`` or more equal records, here or elsewhere.
     Fingerprints are shortened hashes, so now and then different hashes share a group.
     """
 
@@ -49,7 +48,7 @@ class Groups:
         self.fingerprints, self.doc_ids, self.values, crowded = np.ascontiguousarray(records)
         starts, sizes = equal_runs(self.fingerprints)
         self.first, self.size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-        self.crowded = self.any(crowded > 0)
+        self.crowded = self.any(crowded > 0) | (self.size >= CROWD)
 
     def any(self, marks: np.ndarray) -> np.ndarray:
         """For each record, whether one of its group is marked."""
@@ -118,9 +117,9 @@ def match_fingerprints(
     """
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
-        batch = batch.take(pc.sort_indices(batch["doc_id"]))
         hashes, owners, values = fingerprint(batch["text"])
         return _deal(hashes, batch["doc_id"].to_numpy()[owners], values, buckets)
 
-    dealt = map_slices(texts, deal, PARCELS, _TEXT_BYTES_PER_SLICE)
+    # Crowds depend on the slices, so a task that is run again must cut the same ones.
+    dealt = map_slices(texts.sortWithinPartitions("doc_id"), deal, PARCELS, _TEXT_BYTES_PER_SLICE)
     return deliver(dealt, buckets, lambda parts: map(resolve, gather(parts)), returns)

@@ -68,7 +68,7 @@ class _Tasks:
 
     def shared_tokens(self, buckets: int, groups: Groups) -> pa.RecordBatch:
         """The token of every shingle that several documents have, addressed to its document."""
-        frequency = np.where(groups.crowded, CROWD, np.minimum(groups.size, CROWD))
+        frequency = np.where(groups.crowded, CROWD, groups.size)
         tokens = frequency << FINGERPRINT_BITS | groups.fingerprints
         order = np.lexsort((frequency, groups.doc_ids))
         records = np.stack([tokens, groups.doc_ids, groups.values]).take(order, axis=1)

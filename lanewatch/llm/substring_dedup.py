@@ -144,8 +144,10 @@ def _seeds(texts: DataFrame, anchors: _Anchors) -> DataFrame:
         ((F.col("doc_id") != F.col("source_id")) | (F.col("shift") != 0)).alias("is_later"),
         F.max("has_rivals").alias("has_rivals"),
     )
+    # Within a crowd, a task that is run again may name another source, but never another document.
     return (
-        hits.withColumns(located)
+        hits.repartition("doc_id")
+        .withColumns(located)
         .groupBy("doc_id", "source_id", "page", "shift")
         .agg(seed.alias("seed"))
         .groupBy("doc_id", "source_id", "page")
