@@ -31,6 +31,9 @@ from lanewatch.runtime import written
 # No word is empty, so that spelling is free for the end of a text.
 _END_TOKEN = b""
 
+# With this many bytes at most, a bound on the number of listed tokens is one on their size.
+_LONGEST_LISTED = 64
+
 
 def _steady_sum(values: Column, bits: int) -> Column:
     """A sum in fixed point with so many binary places, which comes out alike in any order."""
@@ -91,13 +94,14 @@ def _split_counts(counts: DataFrame, listed: int) -> tuple[Lexicon, DataFrame]:
     is_end = F.col("token") == _END_TOKEN
     totals = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first()
     total, distinct, ends = (value or 0 for value in totals)
-    words = counts.where(~is_end)
-    least = frequency_cut(words, listed).first()[0] or total + 1
-    head = words.where(F.col("n") >= least).toArrow()
+    is_short = F.length("token").between(1, _LONGEST_LISTED)
+    least = frequency_cut(counts.where(is_short), listed).first()[0] or total + 1
+    is_listed = is_short & (F.col("n") >= least)
+    head = counts.where(is_listed).toArrow()
     head = head.sort_by([("n", "descending"), ("token", "ascending")])
     tokens = pa.concat_arrays([pa.array([_END_TOKEN]), *head["token"].chunks])
     lexicon = Lexicon(tokens, np.append(ends, head["n"].to_numpy()), total, distinct)
-    return lexicon, words.where(F.col("n") < least)
+    return lexicon, counts.where(~is_listed & ~is_end)
 
 
 def _mixed_pass(shards: DataFrame, start: LogBilinear, epoch: int) -> np.ndarray:
