@@ -19,8 +19,9 @@ from lanewatch.llm.columns import lower_ascii
 from lanewatch.llm.corpus import read_documents, texts_by_id
 from lanewatch.llm.license_texts import TEMPLATES, Template
 
-# A run of ASCII letters, digits and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and non-ASCII characters. The others are listed one by one, since
+# Java looks single characters up in a table but tries ranges in turn.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 GRAM_WORDS = 3
 
 # In a shorter template one word, such as a version number, makes it another license.
