@@ -12,7 +12,7 @@ import base64
 import math
 import os
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -82,7 +82,7 @@ class Codec:
         self.automaton.make_automaton()
         by_rank = {rank: token for token, rank in ranks.items()}
         self.spellings = pa.array([*map(by_rank.get, range(max(by_rank) + 1)), None], pa.binary())
-        self.split = regex.compile(pattern).findall
+        self.split = partial(regex.compile(pattern).findall, concurrent=False)
         self.compatible = lru_cache(_REMEMBERED)(self._stay_apart)
         self.memo = _PieceMemo(self.encode_piece)
 
