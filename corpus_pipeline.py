@@ -4,8 +4,9 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 last return the columns they were given. Each result is written to shared storage before the next
 stage reads it, so a lost executor costs part of one stage at most.
 
-Null texts and texts without a letter leave in the first stage, and rows without an id in the second,
-where rows that share an id become one. Extra columns pass through; an empty table stays empty.
+Null texts and texts without a letter leave in the first stage, and rows without an id in the
+second, where rows that share an id become one. Extra columns pass through; an empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the languages that the corpus is labelled with."""
+    """Drop documents that are not clearly in a language that the corpus has labels for."""
     identified = identify_languages(_shielded(docs), learn_languages(docs))
     return _restored(identified.where(is_recognised()), docs)
 

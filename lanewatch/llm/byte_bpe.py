@@ -41,7 +41,7 @@ _LONGEST_REMEMBERED_PIECE = 64
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
-    """Read lines of a Base64 token and its rank, by default from ``RANK_FILE`` in ``TOKENIZER_DIR``."""
+    """Read Base64 tokens and their ranks, by default from ``RANK_FILE`` in ``TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
     if file.stat().st_size > MAX_RANK_FILE_BYTES:
         raise ValueError(f"{file} is too large to broadcast")
@@ -68,7 +68,7 @@ class _PieceMemo(dict):
 
 
 class Codec:
-    """Encoder and decoder for one vocabulary. Tokens are Latin-1 text, a character for each byte."""
+    """Encoder and decoder for one vocabulary. Tokens are Latin-1 text, one character a byte."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
@@ -156,7 +156,7 @@ def encode(
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add the bytes ``decoded`` from ``token_ids``: none for a null list, null if an id is unknown."""
+    """Add the bytes ``decoded`` from ``token_ids``: none for null, null if an id is unknown."""
     codec = per_worker(rows.sparkSession, Codec, ranks)
     spell = sliced_udf(lambda ids: codec().decode(ids), "binary")
     return rows.withColumn("decoded", spell("token_ids"))

@@ -146,9 +146,10 @@ def mark_contamination(
     ``item_ids`` (distinct, sorted as text) and ``contaminated``, which is true once hits make up
     ``min_percent`` of the words.
 
-    At most ``block_bytes`` of the benchmark are broadcast at a time; a larger one takes more passes.
-    Null and empty texts have no words, on either side, and an empty benchmark marks nothing. An item
-    without an id marks words but is not listed. Repeated documents are each marked, at any length.
+    At most ``block_bytes`` of the benchmark are broadcast at a time; a larger one takes more
+    passes. Null and empty texts have no words, on either side, and an empty benchmark marks
+    nothing. An item without an id marks words but is not listed. Repeated documents are each
+    marked, at any length.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")

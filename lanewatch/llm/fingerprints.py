@@ -112,8 +112,8 @@ def match_fingerprints(
 ) -> DataFrame:
     """The rows that ``resolve`` makes of the groups of equal fingerprints among ``texts``.
 
-    Given some texts, ``fingerprint`` returns 64-bit hashes, the index of the text that each is from,
-    and an integer value to travel with each.
+    Given some texts, ``fingerprint`` returns 64-bit hashes, the index of the text that each is
+    from, and an integer value to travel with each.
     """
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:

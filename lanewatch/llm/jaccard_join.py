@@ -6,8 +6,8 @@ meets in some tile. There, bit counts of the signatures rule out most pairs, and
 are decided by intersecting their sorted arrays.
 
 Large groups stay cheap. Equal sets are merged beforehand, and so are tiles with the same members.
-For components, members are first tied to a pivot of their tile; after that only pairs from different
-components are looked at, in cells of bounded size.
+For components, members are first tied to a pivot of their tile; after that only pairs from
+different components are looked at, in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -52,7 +52,9 @@ _SHINGLES_PER_CELL_SIDE = 2**21
 # A token is a shingle's fingerprint behind its frequency. From here on, that is only "a crowd".
 _FIRST_COMMON_TOKEN = CROWD << FINGERPRINT_BITS
 
-_SETS = "doc_id long, size long, tokens array<long>, digest binary, signature binary, shingles binary"
+_SETS = (
+    "doc_id long, size long, tokens array<long>, digest binary, signature binary, shingles binary"
+)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class _Tasks:
         )
 
     def screen(self, members: list[dict], quota: int | None) -> Iterator[tuple[int, int, bool]]:
-        """The pairs of a cell that the bitmaps allow: the best ``quota`` of each row, and if more."""
+        """The pairs of a cell that the bitmaps allow: each row's best ``quota``, and if more."""
         bitmaps = at_one_width([member["signature"] for member in members])
         ids, components, set_sizes, is_row, in_main = (
             np.array([member[name] for member in members])
@@ -144,9 +146,9 @@ class JaccardJoin:
     """The links between documents whose sets of ``width``-word shingles overlap by ``percent``.
 
     Words are split at ASCII white space, with A to Z lower-cased, and shingles compare by a 64-bit
-    hash. A text with fewer words is one shingle; a null or blank text has none and links to nothing.
-    A similarity of exactly ``percent`` links. Texts of any length are taken whole. Rows that share
-    an id count once, those without one not at all, and other columns are not read.
+    hash. A text with fewer words is one shingle; a null or blank text has none and links to
+    nothing. A similarity of exactly ``percent`` links. Texts of any length are taken whole. Rows
+    that share an id count once, those without one not at all, and other columns are not read.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 75) -> None:
@@ -172,7 +174,7 @@ class JaccardJoin:
         return milestone(map_slices(described, tasks.describe, _SETS))
 
     def _tile_entries(self) -> DataFrame:
-        """Each distinct set under its early tokens, in the bands of its possible smaller partners."""
+        """Each distinct set under its early tokens, in the bands of possible smaller partners."""
         percent, size = self._tasks.percent, F.col("size")
         distinct = self._sets.join(self._originals.where("doc_id = original_id"), "doc_id", "semi")
         tokens = distinct.select("doc_id", "size", F.explode("tokens").alias("token"))
@@ -226,17 +228,19 @@ class JaccardJoin:
         typical = F.min_by("doc_id", F.struct("rarer", "doc_id"))
         pivots = F.array(typical, F.min_by("doc_id", F.xxhash64("doc_id"))).alias("pivots")
         tiles = self._tiles.groupBy("tile").agg(F.struct(F.count("*"), pivots).alias("choice"))
-        best = look_up(self._tiles, tiles, ["tile"]).groupBy("doc_id").agg(F.max("choice").alias("best"))
         ends = ("doc_id", "pivot")
         return (
-            best.select("doc_id", F.explode("best.pivots").alias("pivot"))
+            look_up(self._tiles, tiles, ["tile"])
+            .groupBy("doc_id")
+            .agg(F.max("choice").alias("best"))
+            .select("doc_id", F.explode("best.pivots").alias("pivot"))
             .where("doc_id != pivot")
             .select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
             .distinct()
         )
 
     def _cells(self, roots: DataFrame | None) -> DataFrame:
-        """Cut tiles into cells: all members are columns, those outside its main component rows too."""
+        """Cut tiles into cells. Members are columns, and outside the main component rows too."""
         members = self._tiles.withColumn("component", F.col("doc_id"))
         if roots is not None:
             members = look_up(self._tiles, roots, {"node": "doc_id"})
@@ -269,8 +273,8 @@ class JaccardJoin:
         places = F.inline(F.concat(line(False, "columns", "rows"), as_row))
         signatures = self._members.select("doc_id", "signature")
         signed = look_up(look_up(members, grids, ["tile"], "inner"), signatures, ["doc_id"])
-        member = F.struct("doc_id", "component", "size", "signature", "is_row", in_main.alias("in_main"))
-        cells = signed.select("*", places).groupBy("tile", "cell")
+        member = F.struct("doc_id", "component", "size", "signature", "is_row", "in_main")
+        cells = signed.select("*", in_main.alias("in_main"), places).groupBy("tile", "cell")
         return cells.agg(F.collect_list(member).alias("members")).select("members")
 
     def _screened(self, roots: DataFrame | None, quota: int | None) -> DataFrame:
@@ -297,13 +301,13 @@ class JaccardJoin:
         return pairs.mapInArrow(self._tasks.decide, link)
 
     def membership(self) -> DataFrame:
-        """Every ``doc_id`` with ``n_shingles`` and ``original_id``, the least id with an equal set."""
+        """Every ``doc_id`` with ``n_shingles`` and ``original_id``, the least id of an equal set."""
         documents = self._sets.select("doc_id", F.col("size").alias("n_shingles"))
         known = documents.join(self._originals, "doc_id", "left")
         return known.withColumn("original_id", F.coalesce("original_id", "doc_id"))
 
     def pairs(self) -> DataFrame:
-        """Every link between two originals: ``left_id``, the greater ``right_id``, ``similarity``."""
+        """Every link between originals: ``left_id``, the greater ``right_id``, ``similarity``."""
         return self._linked(self._screened(roots=None, quota=None))
 
     def components(self) -> DataFrame:
@@ -325,7 +329,7 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Keep the document with the least id of each :class:`JaccardJoin` component, with all columns."""
+    """Keep the whole row of the least id in each :class:`JaccardJoin` component."""
     docs = one_row_per_id(docs)
     later = JaccardJoin(docs, width, percent).components().where("doc_id != component_id")
     return docs.join(milestone(later.select("doc_id")), "doc_id", "anti").select(docs["*"])

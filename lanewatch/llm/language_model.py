@@ -1,10 +1,11 @@
 """Train a log-bilinear model on a whole corpus, and score texts by it and by plain word counts.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and an end after each text.
-All training tokens are counted exactly. Only the most frequent are broadcast; the counts of the rest
-stay in a table that rare tokens are joined to. Every training token also takes part in the descent:
-shards of bounded size each make one pass from the same weights, which are then averaged (McDonald,
-Hall and Mann, 2010). Shards follow from the ids, so the model does not depend on the partitioning.
+All training tokens are counted exactly. Only the most frequent are broadcast; the counts of the
+rest stay in a table that rare tokens are joined to. Every training token also takes part in the
+descent: shards of bounded size each make one pass from the same weights, which are then averaged
+(McDonald, Hall and Mann, 2010). Shards follow from the ids, so the model does not depend on the
+partitioning.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def _steady_sum(values: Column, bits: int) -> Column:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the most frequent others, by falling count, with the totals of all tokens."""
+    """The end token and the most frequent others, by falling count, with totals over all."""
 
     tokens: pa.Array
     counts: np.ndarray
@@ -51,7 +52,7 @@ class Lexicon:
 
     @property
     def smoothed_total(self) -> int:
-        """The sum of all counts when each is raised by one, and one more stands for unseen tokens."""
+        """The sum of all counts, each raised by one, and one more for unseen tokens."""
         return self.total + self.distinct + 1
 
     def masses(self, vocabulary: int) -> np.ndarray:
@@ -60,7 +61,7 @@ class Lexicon:
         return np.append(max(self.smoothed_total - own.sum(), 1), own)
 
     def entries(self, words: Words) -> np.ndarray:
-        """Where each word, and the end of each text, stands in ``tokens``; their length if nowhere."""
+        """Where each word and each text's end stands in ``tokens``; their length if nowhere."""
         found = pc.index_in(words.spelled(), self.tokens).fill_null(len(self.tokens)).to_numpy()
         return np.insert(found, words.bounds[1:], 0)
 
@@ -74,7 +75,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What training gathers. ``rare_counts`` has the ``token`` and count ``n`` of those not listed."""
+    """What training gathers. ``rare_counts`` has the ``token`` and count ``n`` of the rest."""
 
     design: Design
     lexicon: Lexicon
@@ -132,8 +133,8 @@ def train(
     """Learn from all of ``docs``, passing over every token ``epochs`` times.
 
     A null text is an empty one, which is just its end. Rows that share an id count once, and those
-    without one not at all. Without any rows the weights stay as they start. ``listed_tokens`` bounds
-    what is broadcast and, as long as it is well above the vocabulary, changes no score.
+    without one not at all. Without any rows the weights stay as they start. ``listed_tokens``
+    bounds what is broadcast and, as long as it is well above the vocabulary, changes no score.
     """
     if not 2 <= design.vocabulary <= 2**15:
         raise ValueError("the vocabulary must have from 2 to 32768 ids")
@@ -149,7 +150,8 @@ def train(
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"], lower=True)
         ids = short().model_ids(short().entries(words), design.vocabulary).astype(np.int16)
-        return pa.record_batch({"doc_id": batch["doc_id"], "ids": lists(offsets(words.counts + 1), ids)})
+        by_text = lists(offsets(words.counts + 1), ids)
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": by_text})
 
     network = lexicon.network(design, None)
     if lexicon.total:
@@ -172,7 +174,8 @@ class _Scorer:
         """Each text's sums as if its unlisted tokens had never been seen, and those tokens."""
         words = Words(batch["text"], lower=True)
         entries, starts = self.lexicon.entries(words), offsets(words.counts + 1)[:-1]
-        ids, log_counts = self.lexicon.model_ids(entries, self.design.vocabulary), self.log_counts[entries]
+        ids = self.lexicon.model_ids(entries, self.design.vocabulary)
+        log_counts = self.log_counts[entries]
         modelled = self.network.log_probabilities(ids) / math.log(10)
         modelled += (ids == OTHER) * (log_counts - self.log_other_mass)
         is_unlisted = np.delete(entries, starts + words.counts) == len(self.lexicon.tokens)
@@ -193,8 +196,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known`` from training, and two log10 probabilities.
 
     ``base_score`` is that of add-one word counts and ``score`` that of the network, whose share for
-    other tokens is divided among them by the same counts. A null text is scored as an empty one, and
-    any other whole. Rows that share an id count once, those without one not at all, and other
+    other tokens is divided among them by the same counts. A null text is scored as an empty one,
+    and any other whole. Rows that share an id count once, those without one not at all, and other
     columns are not read.
     """
     settings = vars(model.lexicon), vars(model.design), model.weights

@@ -1,7 +1,7 @@
 """Find license wording by diagonal voting, with built-in Spark functions alone.
 
-Every run of three words of a document is hashed and joined to the places where templates have it.
-A copy of a template puts all its votes on one diagonal, the place in the document minus the place in
+Every run of three words of a document is hashed and joined to the places where templates have it. A
+copy of a template puts all its votes on one diagonal, the place in the document minus the place in
 the template. An added or missing word moves the later votes to a diagonal nearby, so neighbouring
 diagonals are merged. Only the votes are shuffled, never the texts.
 """

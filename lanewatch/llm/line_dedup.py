@@ -1,8 +1,8 @@
 """Delete later copies of repeated runs of lines, with built-in Spark functions alone.
 
-Each document becomes a sequence of line ids, and all sequences share one suffix array. Suffixes that
-start with the same run are neighbours there, so each stretch of slots with a long enough common
-prefix is one maximal repeated run together with all its copies.
+Each document becomes a sequence of line ids, and all sequences share one suffix array. Suffixes
+that start with the same run are neighbours there, so each stretch of slots with a long enough
+common prefix is one maximal repeated run together with all its copies.
 
 A line that occurs only once is in no repeat, so sequences are broken there. Of sequences that are
 then equal, the suffix array holds the first, so a million copies of a page weigh as much as one.
@@ -71,7 +71,8 @@ def _copies_in_intervals(suffixes: DataFrame, min_chars: int) -> DataFrame:
     )
 
     intervals = members.groupBy("interval").agg(
-        F.min(_where()).alias("source"), F.min(F.when(joins_previous, F.col("lcp"))).alias("n_lines")
+        F.min(_where()).alias("source"),
+        F.min(F.when(joins_previous, F.col("lcp"))).alias("n_lines"),
     )
     return look_up(members, intervals, ["interval"]).where(_where() > F.col("source"))
 
@@ -146,8 +147,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     pass through, except one named ``n_removed``.
     """
     docs = one_row_per_id(docs)
-    run = F.struct("place", "n_lines")
-    cuts = milestone(repeated_runs(docs, min_chars).groupBy("doc_id").agg(F.collect_list(run).alias("runs")))
+    runs = F.collect_list(F.struct("place", "n_lines")).alias("runs")
+    cuts = milestone(repeated_runs(docs, min_chars).groupBy("doc_id").agg(runs))
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(cuts, "doc_id", "left")
     return with_fields(joined, _without(F.col("runs"), F.col("doc.text")), of="doc")
 

@@ -1,9 +1,10 @@
 """A log-bilinear language model in NumPy, trained by noise-contrastive estimation.
 
-The embeddings of the last few tokens, each through a matrix of its own, add up to a predicted vector.
-A token's logit is its output vector's product with that, plus a bias and its log frequency (Mnih and
-Teh, 2012). Training only tells true tokens from noise. Scoring normalises exactly, first over classes
-of tokens and then within one class, which takes about twice the root of the vocabulary in logits.
+The embeddings of the last few tokens, each through a matrix of its own, add up to a predicted
+vector. A token's logit is its output vector's product with that, plus a bias and its log frequency
+(Mnih and Teh, 2012). Training only tells true tokens from noise. Scoring normalises exactly, first
+over classes of tokens and then within one class, which takes about twice the root of the vocabulary
+in logits.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 
 from lanewatch.llm.arrays import equal_runs
 
-# The id of all tokens outside the vocabulary, and of the one that ends a text and precedes the next.
+# The id of all tokens outside the vocabulary, and of the one that ends a text.
 OTHER, END = 0, 1
 
 _TOKENS_PER_NOISE_DRAW = 32
@@ -90,7 +91,8 @@ class LogBilinear:
         """The ids before each place, nearest first. Nothing is seen beyond the start of a text."""
         columns = [stream.take(places - 1, mode="wrap")]
         for back in range(2, self.design.context + 1):
-            columns.append(np.where(columns[-1] == END, END, stream.take(places - back, mode="wrap")))
+            earlier = stream.take(places - back, mode="wrap")
+            columns.append(np.where(columns[-1] == END, END, earlier))
         return np.stack(columns, axis=1).astype(np.int64)
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +110,7 @@ class LogBilinear:
         as_classes = [self.size + ids // self.class_size for ids in (targets, noise)]
         pull = np.zeros_like(predicted)
         for true, false in ((targets, noise), as_classes):
-            true_rows, false_rows = self.outputs.take(true, axis=0), self.outputs.take(false, axis=0)
+            true_rows, false_rows = (self.outputs.take(ids, axis=0) for ids in (true, false))
             missed = _sigmoid(odds - np.einsum("ij,ij->i", predicted, true_rows))[:, None]
             fooled = _sigmoid(by_draw @ false_rows.mT - odds)
             pull += missed * true_rows - (fooled @ false_rows).reshape(pull.shape)

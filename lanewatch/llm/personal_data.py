@@ -43,7 +43,7 @@ def is_card_number(match: Column) -> Column:
 
 
 def is_iban(match: Column) -> Column:
-    """An account number that leaves 1 modulo 97, read from its fifth character round to its fourth."""
+    """An account number that leaves 1 modulo 97, once its first four characters go last."""
 
     def append(remainder: Column, character: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")
@@ -82,8 +82,8 @@ class Kind:
     """One kind of personal data.
 
     A confirmed match starts at ``score``. ``cues`` and ``doubts`` are alternatives of words that
-    raise and lower it when they stand nearby. ``needs`` is text that every match holds, which spares
-    other documents the search. A ``certain`` kind is reported whatever its score.
+    raise and lower it when they stand nearby. ``needs`` is text that every match holds, which
+    spares other documents the search. A ``certain`` kind is reported whatever its score.
     """
 
     name: str
@@ -161,7 +161,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?=[(0-9])(?<![\w+(]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}-[0-9]{4}(?![\w-])",
+        r"(?=[(0-9])(?<![\w+(]|[0-9][ .-])"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}-[0-9]{4}(?![\w-])",
         score=0.4,
         cues=_PHONE_CUES,
         doubts=_OTHER_NUMBERS,
@@ -219,8 +220,8 @@ def find_personal_data(
     """Add ``spans``, an array of ``start``, ``end``, ``kind`` and ``score``, to every row.
 
     Places count code points from 0, and ends are exclusive. Spans are ordered by start, then as in
-    ``kinds``. Those of one kind never overlap, and a match that its validator refuses is not retried
-    in part. Null and empty texts have no spans; texts of any length are searched whole.
+    ``kinds``. Those of one kind never overlap, and a match that its validator refuses is not
+    retried in part. Null and empty texts have no spans; texts of any length are searched whole.
     """
 
     def reported(kind: Kind, order: int) -> Column:
@@ -232,7 +233,7 @@ def find_personal_data(
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by ``<KIND>``. Overlapping spans share the first one's mask."""
+    """``text`` with each span replaced by ``<KIND>``. Overlapping spans share the first mask."""
 
     def rebuild(characters: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

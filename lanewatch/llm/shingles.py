@@ -17,7 +17,7 @@ _BITS_PER_SHINGLE = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles, end to end, and how many each has.
+    """The sorted, distinct 64-bit hashes of each text's shingles, end to end, and their counts.
 
     A text of fewer than ``width`` words, but at least one, is a single shingle.
     """

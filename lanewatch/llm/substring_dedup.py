@@ -56,7 +56,8 @@ class _Anchors:
     def probes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words(texts)
         starts, owners = words.gram_starts(self.block)
-        return gram_hashes(words.hashes(), self.block)[starts], owners, starts - words.bounds[owners]
+        hashes = gram_hashes(words.hashes(), self.block)
+        return hashes[starts], owners, starts - words.bounds[owners]
 
     def hits(self, groups: Groups) -> pa.RecordBatch:
         """The probes that met a block. A crowd is seen only in parts, so it counts as indexed."""
@@ -73,7 +74,7 @@ class _Anchors:
         )
 
     def excerpts(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The wanted pages of each source, with margins for the windows that reach over the edge."""
+        """The wanted pages of each source, with margins for windows that reach over the edge."""
         words, owners = Words(batch["text"]), _parents(batch["pages"])
         pages = batch["pages"].flatten().to_numpy()
         first = np.maximum(pages * _PAGE_WORDS - (self.block - 1), 0)
@@ -86,7 +87,7 @@ class _Anchors:
         )
 
     def extend(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The repeats that the hits grow into, then the open windows with the hashes of their halves."""
+        """The repeats that hits grow into, then the open windows with hashes of their halves."""
         words, pages = Words(batch["text"]), batch["pages"].flatten()
         source, seeds = Words(pages.field("excerpt")), pages.field("seeds").flatten()
         origin, first, last, is_later, has_rivals = (
@@ -117,7 +118,8 @@ class _Anchors:
         sure_starts, sure_ends = _stretches(opens_repeat, words)
         starts = np.append(sure_starts, open_starts)
         ends = np.append(sure_ends - 1, open_starts) + self.window
-        halves, owners = gram_hashes(words.hashes(), self.block).view(np.int64), words.owners(starts)
+        halves = gram_hashes(words.hashes(), self.block).view(np.int64)
+        owners = words.owners(starts)
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
@@ -158,7 +160,7 @@ def _seeds(texts: DataFrame, anchors: _Anchors) -> DataFrame:
 def _repeats(texts: DataFrame, anchors: _Anchors) -> DataFrame:
     """Word ranges that together cover every repeated window. They may overlap."""
     seeds = milestone(_seeds(texts, anchors))
-    wanted = seeds.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("page").alias("pages"))
+    wanted = seeds.groupBy("source_id").agg(F.collect_set("page")).toDF("doc_id", "pages")
     excerpts = map_slices(
         texts.join(wanted, "doc_id"), anchors.excerpts, "source_id long, page long, excerpt binary"
     )
@@ -171,8 +173,9 @@ def _repeats(texts: DataFrame, anchors: _Anchors) -> DataFrame:
     found = milestone(map_slices(texts.join(pages, "doc_id"), anchors.extend, columns))
 
     windows, place = found.where("is_open"), F.struct("doc_id", "start")
-    shared = windows.groupBy("head", "tail").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    later = windows.join(shared.where("n > 1"), ["head", "tail"]).where(place > F.col("earliest"))
+    content = ["head", "tail"]
+    shared = windows.groupBy(content).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    later = windows.join(shared.where("n > 1"), content).where(place > F.col("earliest"))
     span = ["doc_id", "start", "end"]
     return found.where(~F.col("is_open")).select(span).union(later.select(span))
 
@@ -212,7 +215,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ends. A cut takes the white space after it along.
 
     A null text stays null and an empty one empty; neither has words. Texts of any length are taken
-    whole. Rows that share an id count once, those without one not at all; other columns are not read.
+    whole. Rows that share an id count once, those without one not at all; other columns are not
+    read.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

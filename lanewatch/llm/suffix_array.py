@@ -49,8 +49,9 @@ def _doubled(paired: DataFrame, width: int) -> DataFrame:
 def suffix_array(elements: DataFrame) -> DataFrame:
     """Sort the suffixes that start with a repeated symbol. A symbol seen only once ends a sequence.
 
-    The result has the other columns of ``elements``, the suffix's ``slot`` from 1, and its ``ranks``
-    in all passes that it took part in. Equal suffixes are in order of ``doc_id`` and ``place``.
+    The result has the other columns of ``elements``, the suffix's ``slot`` from 1, and its
+    ``ranks`` in all passes that it took part in. Equal suffixes are in order of ``doc_id`` and
+    ``place``.
     """
     repeated = _ranked(elements.groupBy("symbol").count().where("count > 1"), "symbol")
     start = {"ranks": F.array("rank"), "depth": F.lit(1), "settled": F.lit(False)}
@@ -65,9 +66,9 @@ def suffix_array(elements: DataFrame) -> DataFrame:
 def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     """Add ``lcp``, the number of symbols that each suffix shares with the one in the slot before.
 
-    As long as successive suffixes of a document have successive neighbours, that number falls by one.
-    So symbols are compared only from the end of each such chain, and only as far as the ranks leave
-    open. That takes n log n comparisons at most (Kärkkäinen, Manzini and Puglisi, 2009).
+    As long as successive suffixes of a document have successive neighbours, that number falls by
+    one. So symbols are compared only from the end of each such chain, and only as far as the ranks
+    leave open. That takes n log n comparisons at most (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     before = suffixes.select(
         (F.col("slot") + 1).alias("slot"), F.struct("doc_id", "place", "ranks").alias("other")

@@ -1,9 +1,9 @@
 """Exact top-k inner-product search by distributed histogram selection.
 
-Each pass scores every vector against a block of queries and sums, for each query, a histogram of the
-scores in its current range. The bin with the kth score becomes the next range, until one value is
-left. If more rows have that score than there are places, the same is done on their ids. A last pass
-then lets exactly the winners through. Scores are never stored or shuffled, however many tie.
+Each pass scores every vector against a block of queries and sums, for each query, a histogram of
+the scores in its current range. The bin with the kth score becomes the next range, until one value
+is left. If more rows have that score than there are places, the same is done on their ids. A last
+pass then lets exactly the winners through. Scores are never stored or shuffled, however many tie.
 """
 
 from __future__ import annotations
@@ -171,9 +171,10 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` vectors of greatest inner product: ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and an integer ``vector``. A query is not matched with the row of its
-    own id, and gets all others if there are fewer than ``k``. Ties go to the smaller id. Queries are
-    broadcast in blocks of ``block_cells`` components and histogram bins, each with its own passes.
+    Both tables have ``vec_id`` and an integer ``vector``. A query is not matched with the row of
+    its own id, and gets all others if there are fewer than ``k``. Ties go to the smaller id.
+    Queries are broadcast in blocks of ``block_cells`` components and histogram bins, each with its
+    own passes.
 
     Rows whose id or vector is null, or holds a null, take no part, and rows that share an id count
     once. A shorter vector is read as ending in zeros. A score beyond the range of a long is the
@@ -209,7 +210,9 @@ def quantised(embedding: Column | str, scale: int = 1024) -> Column:
 
 
 @job
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, every: int = 100) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 10, every: int = 100
+) -> DataFrame:
     """The best matches among all embeddings for each one whose id is divisible by ``every``."""
     table = on_all_cores(read_table(spark, data_dir, "embeddings"))
     vectors = table.select("vec_id", quantised("embedding").alias("vector"))

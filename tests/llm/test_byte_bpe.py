@@ -52,7 +52,8 @@ def test_round_trip_of_odd_and_very_long_texts(spark, ranks, by_merging):
     texts = [*ODD_TEXTS, "<|endoftext|>", " " * 5000 + "a", "ab" * 10**6]
     rows = in_id_order(decode(encode(documents(spark, texts), ranks), ranks))
     assert [row["decoded"] for row in rows] == [(text or "").encode() for text in texts]
-    assert [row["token_ids"] for row in rows[:-1]] == [by_merging(text or "") for text in texts[:-1]]
+    for row, text in zip(rows, texts[:-1]):
+        assert row["token_ids"] == by_merging(text or "")
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):

@@ -47,7 +47,8 @@ def test_search_finds_every_occurrence(length, symbols, draw):
 def test_marks_equal_brute_force_however_the_benchmark_is_cut(spark, block_bytes):
     long_item, other = prose(1, 30), prose(2, 13)
     items = [(10, " ".join(long_item)), (9, " ".join(long_item[5:20])), (2, ", ".join(other))]
-    items += [(3, "Two WORDS"), (3, "Two WORDS"), (None, "nameless"), (4, None), (5, "?!"), (6, "É")]
+    items += [(3, "Two WORDS"), (3, "Two WORDS"), (None, "nameless")]
+    items += [(4, None), (5, "?!"), (6, "É")]
     texts = [
         " ".join(prose(3, 50) + long_item[3:22] + prose(4, 50)),
         "-".join(other).upper(),

@@ -40,7 +40,8 @@ def assert_equals_brute_force(spark, texts, width=5, percent=75):
 
 @given(*[st.sets(st.integers(0, 300), min_size=1)] * 2)
 def test_bitmaps_never_underestimate_the_overlap(left, right):
-    bitmaps = at_one_width([signature(scramble(np.array([*own], np.uint64))) for own in (left, right)])
+    hashed = (scramble(np.array([*own], np.uint64)) for own in (left, right))
+    bitmaps = at_one_width(list(map(signature, hashed)))
     assert overlap_bound(len(left), bitmaps[0], len(right), bitmaps[1]) >= len(left & right)
 
 
@@ -64,7 +65,8 @@ def test_large_groups_with_a_common_passage(spark):
     texts = []
     for group, rate in enumerate([0.0, 0.01, 0.03]):
         base = common + prose(10 + group, 80)
-        texts += [[f"e{draw.random()}" if draw.random() < rate else w for w in base] for _ in range(150)]
+        for _ in range(150):
+            texts.append([f"e{draw.random()}" if draw.random() < rate else word for word in base])
     texts += [common + prose(100 + seed, seed % 12) for seed in range(100)]
     draw.shuffle(texts)
     assert_equals_brute_force(spark, list(map(" ".join, texts)))

@@ -58,8 +58,8 @@ def test_scores_depend_neither_on_the_broadcast_bound_nor_on_partitions(spark):
 
 def test_odd_and_empty_tables(spark):
     rows = [(1, "a b", "old"), (1, "a b", "old"), (None, "c", None)]
-    docs, nothing = table(spark, rows, "doc_id long, text string, score string"), documents(spark, [])
-    model = train(docs)
+    docs = table(spark, rows, "doc_id long, text string, score string")
+    model, nothing = train(docs), documents(spark, [])
     assert_base_scores(in_id_order(score(docs, model)), ["a b"], ["a b"])
     assert_base_scores(in_id_order(score(docs, train(nothing))), [], ["a b"])
     assert score(nothing, model).isEmpty()
@@ -67,7 +67,8 @@ def test_odd_and_empty_tables(spark):
 
 def test_network_beats_word_counts_on_held_out_documents(spark, samples):
     folder = str(samples / "sf0.01")
-    rows, docs = in_id_order(likelihood_report(spark, folder)), in_id_order(stored(folder, "documents"))
+    rows = in_id_order(likelihood_report(spark, folder))
+    docs = in_id_order(stored(folder, "documents"))
     lessons = [doc["text"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 7 != 2]
     assert_base_scores(rows, lessons, [doc["text"] for doc in docs])
     assert {row["train_tokens"] for row in rows} == {sum(len(tokens_of(text)) for text in lessons)}

@@ -21,11 +21,12 @@ PHRASES = {one.label: alphanumeric_words(one.text) for one in TEMPLATES if one.k
 
 def test_key_phrases_equal_brute_force(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["CC", "by", "nc", "CC-BY", "under the", "MIT License", "Apache license,", "version 2.0"]
+    parts = ["CC", "by", "nc", "CC-BY", "under the", "MIT License", "Apache license", "version 2"]
     texts = [" ".join(draw.choices(parts, k=25)) for _ in range(200)]
-    texts += ["cc by nc " * 5000, " ".join(prose(1, 200_000)) + " cc by nc", "under the MİT license"]
-    texts += ODD_TEXTS
-    store(tmp_path, "documents", [{"doc_id": at, "text": t} for at, t in enumerate(texts)], DOCUMENTS)
+    texts += ["cc by nc " * 5000, " ".join(prose(1, 200_000)) + " cc by nc"]
+    texts += ["under the MİT license", *ODD_TEXTS]
+    rows = [{"doc_id": at, "text": text} for at, text in enumerate(texts)]
+    store(tmp_path, "documents", rows, DOCUMENTS)
     report = license_report(spark, str(tmp_path))
     assert "Python" not in plan_of(report) and "ExistingRDD" not in plan_of(report)
     for row, text in zip(in_id_order(report), texts, strict=True):
@@ -49,7 +50,8 @@ def test_neighbouring_diagonals_join_an_edited_copy(spark):
     edited = wording[:8] + ["added", "words"] + wording[8:20] + wording[21:]
     scattered = wording[:10] + prose(3, 40) + wording[10:20] + prose(4, 40) + wording[20:]
     texts = [prose(5, 7) + edited, wording + wording, wording[:15], scattered, wording[::-1]]
-    spans = license_spans(documents(spark, map(" ".join, texts)), [Template("own", " ".join(wording))])
+    docs = documents(spark, map(" ".join, texts))
+    spans = license_spans(docs, [Template("own", " ".join(wording))])
     found = sorted(spans.select("doc_id", "first_word", "end_word", "score").collect())
     assert found == [(0, 7, 38, 29 / 31), (1, 0, 30, 1.0), (1, 30, 60, 1.0)]
 

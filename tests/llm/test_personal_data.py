@@ -11,7 +11,8 @@ from tests.support.rows import stored
 
 
 def luhn(digits):
-    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
+    weighted = (int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(digits)))
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
 def digits_of(match):

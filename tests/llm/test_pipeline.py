@@ -14,8 +14,8 @@ COLUMNS = "doc_id long, text string, lang string, n_chars long, score string, co
 def corpus(spark, tmp_path):
     def write(rows, items):
         docs = [
-            {"doc_id": doc_id, "text": text, "lang": "xx", "n_chars": len(text or ""), "score": "own"}
-            for doc_id, text in rows
+            {"doc_id": at, "text": text, "lang": "xx", "n_chars": len(text or ""), "score": "own"}
+            for at, text in rows
         ]
         store(tmp_path, "documents", docs, StructType.fromDDL(COLUMNS))
         items = [{"item_id": at, "text": text} for at, text in enumerate(items)]

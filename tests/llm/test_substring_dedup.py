@@ -52,7 +52,8 @@ def test_hot_passages_and_odd_texts(spark):
 
 
 def test_layout_around_a_cut_is_kept(spark):
-    rows = in_id_order(remove_repeated_passages(documents(spark, ["a b c", "é\n\na  b\tc\nz \n"]), 3))
+    docs = documents(spark, ["a b c", "é\n\na  b\tc\nz \n"])
+    rows = in_id_order(remove_repeated_passages(docs, 3))
     assert [row["text"] for row in rows] == ["a b c", "é\n\nz \n"]
 
 

@@ -11,7 +11,8 @@ VECTORS = "vec_id long, vector array<long>"
 
 def by_brute_force(vectors, queries, k):
     for query_id, query in queries:
-        products = ((sum(map(math.prod, zip(query, own))), at) for at, own in vectors if at != query_id)
+        others = ((at, own) for at, own in vectors if at != query_id)
+        products = ((sum(map(math.prod, zip(query, own))), at) for at, own in others)
         scored = [(max(min(score, 2**63 - 1), -(2**63)), at) for score, at in products]
         best = sorted(scored, key=lambda pair: (-pair[0], pair[1]))[:k]
         yield from ((query_id, rank, at, score) for rank, (score, at) in enumerate(best, 1))
@@ -31,7 +32,8 @@ def test_search_with_a_hot_vector_in_several_blocks(spark, spread):
 
 
 def test_odd_vectors_and_fewer_rows_than_places(spark):
-    vectors = [(1, []), (2, [0, 0]), (3, [-5]), (4, [1, 2, 3]), (5, [2**30 + 1, 1]), (6, [2**62, 7])]
+    vectors = [(1, []), (2, [0, 0]), (3, [-5]), (4, [1, 2, 3])]
+    vectors += [(5, [2**30 + 1, 1]), (6, [2**62, 7])]
     assert_equals_brute_force(spark, vectors, vectors, 10)
 
 
@@ -40,7 +42,8 @@ def test_odd_and_empty_tables(spark):
     vectors, nothing = table(spark, rows, f"{VECTORS}, score int"), table(spark, [], VECTORS)
     assert sorted(top_k(vectors, vectors).collect()) == [(1, 1, 2, 2), (2, 1, 1, 2)]
     alone = vectors.where("vec_id = 1")
-    assert all(top_k(*pair).isEmpty() for pair in [(nothing, alone), (alone, nothing), (alone, alone)])
+    for pair in [(nothing, alone), (alone, nothing), (alone, alone)]:
+        assert top_k(*pair).isEmpty()
 
 
 def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
