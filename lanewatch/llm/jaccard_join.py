@@ -301,7 +301,7 @@ class JaccardJoin:
         return pairs.mapInArrow(self._tasks.decide, link)
 
     def membership(self) -> DataFrame:
-        """Every ``doc_id`` with ``n_shingles`` and ``original_id``, the least id of an equal set."""
+        """Each ``doc_id`` with ``n_shingles`` and ``original_id``, the least id of an equal set."""
         documents = self._sets.select("doc_id", F.col("size").alias("n_shingles"))
         known = documents.join(self._originals, "doc_id", "left")
         return known.withColumn("original_id", F.coalesce("original_id", "doc_id"))

@@ -78,7 +78,7 @@ def _copies_in_intervals(suffixes: DataFrame, min_chars: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
-    """The later copies of repeated runs: of two or more lines, or of one with ``min_chars`` or more.
+    """The later copies of repeated runs: of several lines, or of one with ``min_chars`` or more.
 
     A row has the copy's ``doc_id``, ``place`` and ``n_lines``, and the ``source_id`` and
     ``source_place`` of an earlier one. A run reaches as far as its copies agree. Places count the
@@ -135,7 +135,7 @@ def _without(runs: Column, text: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
-    """The documents with all :func:`repeated_runs` cut from their ``text``, and ``n_removed`` lines.
+    """The documents with all :func:`repeated_runs` cut from ``text``, and ``n_removed`` lines.
 
     The first copy is that with the least ``doc_id``, then the earliest line, so every distinct line
     survives somewhere. Lines compare without carriage returns and surrounding spaces. Blank
