@@ -149,7 +149,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     docs = one_row_per_id(docs)
     runs = F.collect_list(F.struct("place", "n_lines")).alias("runs")
     cuts = milestone(repeated_runs(docs, min_chars).groupBy("doc_id").agg(runs))
-    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(cuts, "doc_id", "left")
+    # Cuts grow with the corpus, so they are never broadcast, however well their files compress.
+    whole_rows = docs.select("doc_id", F.struct("*").alias("doc"))
+    joined = whole_rows.join(cuts.hint("shuffle_hash"), "doc_id", "left")
     return with_fields(joined, _without(F.col("runs"), F.col("doc.text")), of="doc")
 
 
