@@ -170,7 +170,7 @@ class JaccardJoin:
         resolve = partial(tasks.shared_tokens, buckets)
         shared = match_fingerprints(texts, buckets, tasks.fingerprints, resolve, PARCELS)
         prefixes = deliver(shared, buckets, tasks.prefixes, "doc_id long, tokens array<long>")
-        described = texts.join(milestone(prefixes), "doc_id", "left")
+        described = texts.join(milestone(prefixes).hint("merge"), "doc_id", "left")
         return milestone(map_slices(described, tasks.describe, _SETS))
 
     def _tile_entries(self) -> DataFrame:
