@@ -4,9 +4,9 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 last return the columns they were given. Each result is written to shared storage before the next
 stage reads it, so a lost executor costs part of one stage at most.
 
-Null texts and texts without a letter leave in the first stage, and rows without an id in the
-second, where rows that share an id become one. Extra columns pass through; an empty table stays
-empty.
+Null texts and texts without a letter leave in the first stage, as do all if no row has a ``lang``.
+Rows without an id leave in the second, where rows that share an id become one. Ties go to the least
+id, texts are taken whole, extra columns pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations

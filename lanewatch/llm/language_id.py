@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,28 @@ from pyspark.sql import functions as F
 from lanewatch.jobs import job
 from lanewatch.llm.arrays import equal_runs, find, offsets, ranges, struct_of
 from lanewatch.llm.corpus import frequency_cut, in_fold, read_documents, with_fields
-from lanewatch.llm.tasks import per_worker, sizes, sliced_udf, slices
+from lanewatch.llm.tasks import SLICE_BYTES, per_worker, sizes, sliced_udf, slices
 from lanewatch.llm.words import end_to_end
 from lanewatch.runtime import written
 
 UNDETERMINED = "und"
 
+_BYTES_AT_ONCE = 2 * SLICE_BYTES
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
 
 
-def byte_grams(texts: pa.Array, order: int) -> np.ndarray:
-    """Every byte of the texts with the ``order`` before it. Spaces stand before a text's start."""
+def byte_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts with the ``order`` before it. Spaces stand before a text's start.
+
+    They come in bounded portions however long a text is, each with how many are from each text.
+    """
     data, starts = end_to_end(texts)
+    ends = starts + sizes(texts)
     eight_from = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
-    last_eight = eight_from[ranges(starts - 7, sizes(texts))].astype(np.uint64)
-    return last_eight & np.uint64(256 ** (order + 1) - 1)
+    for low in range(0, len(data), _BYTES_AT_ONCE):
+        first, last = (edges.clip(low, low + _BYTES_AT_ONCE) for edges in (starts, ends))
+        last_eight = eight_from[ranges(first - 7, last - first)].astype(np.uint64)
+        yield last_eight & np.uint64(256 ** (order + 1) - 1), last - first
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,14 +107,18 @@ class _Classifier:
         self.trees = {name: ContextTree(*counts[name], order) for name in sorted(counts)}
 
     def _bits(self, texts: pa.Array) -> np.ndarray:
-        """The code length of each text, none of them empty, in a row for each language."""
-        grams = pa.array(byte_grams(texts, self.order)).dictionary_encode()
-        distinct, places = grams.dictionary.to_numpy(), grams.indices.to_numpy()
-        ascending = np.argsort(distinct)
-        distinct, places = distinct[ascending], np.argsort(ascending)[places]
-        starts = offsets(sizes(texts))[:-1]
-        per_byte = (tree.code_lengths(distinct)[places] for tree in self.trees.values())
-        return np.array([np.add.reduceat(bits, starts) for bits in per_byte])
+        """The code length of each text, in a row for each language."""
+        bits = np.zeros((len(self.trees), len(texts)))
+        for grams, per_text in byte_grams(texts, self.order):
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+            ascending = np.argsort(distinct)
+            distinct, places = distinct[ascending], np.argsort(ascending)[places]
+            present = np.flatnonzero(per_text)
+            for sums, tree in zip(bits, self.trees.values()):
+                per_byte = tree.code_lengths(distinct)[places]
+                sums[present] += np.add.reduceat(per_byte, offsets(per_text)[present])
+        return bits
 
     def verdicts(self, texts: pa.Array) -> pa.StructArray:
         names = np.full(len(texts), UNDETERMINED, object)
@@ -131,8 +143,9 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
             for lang in pc.unique(batch["lang"]):
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-                for part in slices(sizes(texts)):
-                    more, often = np.unique(byte_grams(texts[part], order), return_counts=True)
+                sliced = (byte_grams(texts[part], order) for part in slices(sizes(texts)))
+                for portion, _ in chain.from_iterable(sliced):
+                    more, often = np.unique(portion, return_counts=True)
                     grams, counts = _summed(np.append(grams, more), np.append(counts, often))
                 yield pa.record_batch(
                     {"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int64), "n": counts}

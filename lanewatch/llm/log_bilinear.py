@@ -21,6 +21,7 @@ OTHER, END = 0, 1
 
 _TOKENS_PER_NOISE_DRAW = 32
 _TOKENS_PER_PRODUCT = 2048
+_TOKENS_SCORED_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -136,13 +137,18 @@ class LogBilinear:
 
     def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
         """The natural logarithm of each id's probability after those before it."""
-        _, predicted = self._predict(self._contexts(stream, np.arange(len(stream))))
+        parts = math.ceil(len(stream) / _TOKENS_SCORED_AT_ONCE)
+        portions = np.array_split(np.arange(len(stream)), parts)
+        return np.concatenate([self._normalised(stream, places) for places in portions])
+
+    def _normalised(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        _, predicted = self._predict(self._contexts(stream, places))
         of_classes = np.add.reduceat(self.frequencies, np.arange(0, self.size, self.class_size))
         outputs = self.outputs.copy()
         outputs[:, -1] += np.log(np.append(self.frequencies, of_classes))
         tokens, classes = outputs[: self.size], outputs[self.size :]
 
-        own_class, within = np.divmod(stream, self.class_size)
+        own_class, within = np.divmod(stream[places], self.class_size)
         result = _log_softmax_at(predicted, classes, own_class)
         order = np.argsort(own_class.astype(np.uint16), kind="stable")
         for start, count in zip(*equal_runs(own_class[order])):
