@@ -12,7 +12,7 @@ different components are looked at, in cells of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,6 +44,7 @@ from lanewatch.llm.shingles import (
 from lanewatch.llm.tasks import map_slices, sizes
 from lanewatch.operators.components import component_roots
 from lanewatch.operators.joins import look_up
+from lanewatch.runtime import written
 
 _BAND_RATIO = 1.5
 _CELL_SIDE = 512
@@ -52,10 +53,6 @@ _SHINGLES_PER_CELL_SIDE = 2**21
 # A token is a shingle's fingerprint behind its frequency. From here on, that is only "a crowd".
 _FIRST_COMMON_TOKEN = CROWD << FINGERPRINT_BITS
 
-_SETS = (
-    "doc_id long, size long, tokens array<long>, digest binary, signature binary, shingles binary"
-)
-
 
 @dataclass(frozen=True)
 class _Tasks:
@@ -89,20 +86,21 @@ class _Tasks:
         starts, shared, room = (column[room > 0] for column in (starts, shared, room))
         taken = np.where(tokens[starts + room - 1] < _FIRST_COMMON_TOKEN, room, shared)
         early = lists(offsets(taken), tokens[ranges(starts, taken)])
-        yield pa.record_batch({"doc_id": doc_ids[starts], "tokens": early})
+        yield pa.record_batch(
+            {"doc_id": doc_ids[starts], "size": set_sizes[starts], "tokens": early}
+        )
 
-    def describe(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Every set's size, and the set itself only where it has tokens that another may share."""
+    def _sets(self, batch: pa.RecordBatch, **forms: Callable[..., bytes]) -> pa.RecordBatch:
         hashes, counts = shingle_sets(batch["text"], self.width)
-        wanted = list(zip(sizes(batch["tokens"]), np.split(hashes, offsets(counts)[1:-1])))
-        forms = {"digest": xxhash.xxh3_128_digest, "signature": signature, "shingles": bytes}
-        stored = {
-            name: pa.array([form(own) if tokens else None for tokens, own in wanted], pa.binary())
-            for name, form in forms.items()
-        }
-        return pa.record_batch(
-            {"doc_id": batch["doc_id"], "size": counts, "tokens": batch["tokens"], **stored}
-        )
+        sets = np.split(hashes, offsets(counts)[1:-1])
+        columns = {name: pa.array(map(form, sets), pa.binary()) for name, form in forms.items()}
+        return pa.record_batch({"doc_id": batch["doc_id"], "size": counts, **columns})
+
+    def digests(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return self._sets(batch, digest=xxhash.xxh3_128_digest)
+
+    def contents(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return self._sets(batch, signature=signature, shingles=bytes)
 
     def screen(self, members: list[dict], quota: int | None) -> Iterator[tuple[int, int, bool]]:
         """The pairs of a cell that the bitmaps allow: each row's best ``quota``, and if more."""
@@ -154,30 +152,35 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 75) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")
-        self._tasks = _Tasks(width, percent)
-        self._sets = self._describe(texts_by_id(docs))
-        sharing = self._sets.where(F.col("digest").isNotNull()).select("doc_id", "digest")
-        firsts = sharing.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
-        self._originals = milestone(look_up(sharing, firsts, ["digest"]).drop("digest"))
-        self._tiles = milestone(self._distinct_tiles(self._tile_entries()))
-        compared = self._sets.select("doc_id", "size", "signature", "shingles").dropna()
-        in_tiles = self._tiles.select("doc_id").distinct()
-        self._members = milestone(compared.join(in_tiles, "doc_id", "semi"))
-
-    def _describe(self, texts: DataFrame) -> DataFrame:
-        """Each document's size and, if it has early ``tokens`` that others share, its set."""
+        self._tasks, texts = _Tasks(width, percent), texts_by_id(docs)
+        self._membership = milestone(self._equal_sets(texts))
+        originals = self._membership.where("doc_id = original_id")
+        prefixes = milestone(self._prefixes(texts)).join(originals, "doc_id", "semi")
+        self._tiles = milestone(self._distinct_tiles(self._tile_entries(prefixes)))
+        compared = texts.join(self._tiles.select("doc_id").distinct(), "doc_id", "semi")
+        columns = "doc_id long, size long, signature binary, shingles binary"
+        self._members = milestone(map_slices(compared, self._tasks.contents, columns))
+
+    def _equal_sets(self, texts: DataFrame) -> DataFrame:
+        columns = "doc_id long, size long, digest binary"
+        sets = written(map_slices(texts, self._tasks.digests, columns))
+        firsts = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+        original = F.coalesce("first", "doc_id").alias("original_id")
+        n_shingles = F.col("size").alias("n_shingles")
+        return look_up(sets, firsts, ["digest"]).select("doc_id", n_shingles, original)
+
+    def _prefixes(self, texts: DataFrame) -> DataFrame:
+        """The documents that have early ``tokens`` which others share."""
         tasks, buckets = self._tasks, bucket_count(texts)
         resolve = partial(tasks.shared_tokens, buckets)
         shared = match_fingerprints(texts, buckets, tasks.fingerprints, resolve, PARCELS)
-        prefixes = deliver(shared, buckets, tasks.prefixes, "doc_id long, tokens array<long>")
-        described = texts.join(milestone(prefixes).hint("merge"), "doc_id", "left")
-        return milestone(map_slices(described, tasks.describe, _SETS))
+        columns = "doc_id long, size long, tokens array<long>"
+        return deliver(shared, buckets, tasks.prefixes, columns)
 
-    def _tile_entries(self) -> DataFrame:
+    def _tile_entries(self, prefixes: DataFrame) -> DataFrame:
         """Each distinct set under its early tokens, in the bands of possible smaller partners."""
         percent, size = self._tasks.percent, F.col("size")
-        distinct = self._sets.join(self._originals.where("doc_id = original_id"), "doc_id", "semi")
-        tokens = distinct.select("doc_id", "size", F.explode("tokens").alias("token"))
+        tokens = prefixes.select("doc_id", "size", F.explode("tokens").alias("token"))
         counted = look_up(tokens, tokens.groupBy("token").count(), ["token"])
         holders = F.when(F.col("token") >= _FIRST_COMMON_TOKEN, F.col("count")).otherwise(0)
         of_doc = Window.partitionBy("doc_id")
@@ -302,9 +305,7 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``original_id``, the least id of an equal set."""
-        documents = self._sets.select("doc_id", F.col("size").alias("n_shingles"))
-        known = documents.join(self._originals, "doc_id", "left")
-        return known.withColumn("original_id", F.coalesce("original_id", "doc_id"))
+        return self._membership
 
     def pairs(self) -> DataFrame:
         """Every link between originals: ``left_id``, the greater ``right_id``, ``similarity``."""
