@@ -41,7 +41,7 @@ from lanewatch.llm.shingles import (
     shingle_sets,
     signature,
 )
-from lanewatch.llm.tasks import map_slices, sizes
+from lanewatch.llm.tasks import map_slices
 from lanewatch.operators.components import component_roots
 from lanewatch.operators.joins import look_up
 from lanewatch.runtime import written
@@ -136,6 +136,11 @@ class _Tasks:
             yield scored.filter(is_enough(shared, left + right, self.percent))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join whose two sides both grow with the corpus, so neither is broadcast."""
+    return rows.hint("merge")
+
+
 def _band(size: Column) -> Column:
     return F.floor(F.log(_BAND_RATIO, size)).cast("int")
 
@@ -154,10 +159,11 @@ class JaccardJoin:
             raise ValueError("width must be positive, and percent from 1 to 100")
         self._tasks, texts = _Tasks(width, percent), texts_by_id(docs)
         self._membership = milestone(self._equal_sets(texts))
-        originals = self._membership.where("doc_id = original_id")
+        originals = _shuffled(self._membership.where("doc_id = original_id"))
         prefixes = milestone(self._prefixes(texts)).join(originals, "doc_id", "semi")
         self._tiles = milestone(self._distinct_tiles(self._tile_entries(prefixes)))
-        compared = texts.join(self._tiles.select("doc_id").distinct(), "doc_id", "semi")
+        in_tiles = _shuffled(self._tiles.select("doc_id").distinct())
+        compared = texts.join(in_tiles, "doc_id", "semi")
         columns = "doc_id long, size long, signature binary, shingles binary"
         self._members = milestone(map_slices(compared, self._tasks.contents, columns))
 
@@ -299,7 +305,7 @@ class JaccardJoin:
     def _linked(self, pairs: DataFrame) -> DataFrame:
         for side in ("right", "left"):
             named = self._members.toDF(*(f"{side}_{name}" for name in self._members.columns))
-            pairs = look_up(pairs, named, {f"{side}_doc_id": f"{side}_id"}, "inner")
+            pairs = look_up(pairs, _shuffled(named), {f"{side}_doc_id": f"{side}_id"}, "inner")
         link = "left_id long, right_id long, similarity double"
         return pairs.mapInArrow(self._tasks.decide, link)
 
