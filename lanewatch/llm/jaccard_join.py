@@ -105,12 +105,12 @@ class _Tasks:
     def screen(self, members: list[dict], quota: int | None) -> Iterator[tuple[int, int, bool]]:
         """The pairs of a cell that the bitmaps allow: each row's best ``quota``, and if more."""
         bitmaps = at_one_width([member["signature"] for member in members])
-        ids, components, set_sizes, is_row, in_main = (
+        ids, components, set_sizes, is_row, leads = (
             np.array([member[name] for member in members])
-            for name in ("doc_id", "component", "size", "is_row", "in_main")
+            for name in ("doc_id", "component", "size", "is_row", "leads")
         )
         for row in np.flatnonzero(is_row):
-            is_partner = ~is_row & (components != components[row]) & (in_main | (ids > ids[row]))
+            is_partner = ~is_row & (components != components[row]) & (~leads | (ids > ids[row]))
             others = np.flatnonzero(is_partner)
             bound = overlap_bound(set_sizes[row], bitmaps[row], set_sizes[others], bitmaps[others])
             both = set_sizes[row] + set_sizes[others]
@@ -184,7 +184,10 @@ class JaccardJoin:
         return deliver(shared, buckets, tasks.prefixes, columns)
 
     def _tile_entries(self, prefixes: DataFrame) -> DataFrame:
-        """Each distinct set under its early tokens, in the bands of possible smaller partners."""
+        """Each distinct set under its early tokens, in the bands of possible smaller partners.
+
+        A set is ``at_home`` where it can itself be the smaller of a pair.
+        """
         percent, size = self._tasks.percent, F.col("size")
         tokens = prefixes.select("doc_id", "size", F.explode("tokens").alias("token"))
         counted = look_up(tokens, tokens.groupBy("token").count(), ["token"])
@@ -218,7 +221,8 @@ class JaccardJoin:
     def _distinct_tiles(entries: DataFrame) -> DataFrame:
         """The members of the tiles that can hold a pair, with one tile for each set of members."""
         digests = (
-            F.bit_xor(F.xxhash64(F.lit(name), "doc_id")).alias(name) for name in ("tile", "check")
+            F.bit_xor(F.xxhash64(F.lit(name), "doc_id", "at_home")).alias(name)
+            for name in ("tile", "check")
         )
         is_useful = ((F.count("*") > 1) & F.max("at_home")).alias("is_useful")
         chosen = (
@@ -230,7 +234,7 @@ class JaccardJoin:
             .select("tile", "key.*")
         )
         members = look_up(entries, chosen, ["token", "band"], "inner")
-        return members.select("tile", "doc_id", "size", "rarer")
+        return members.select("tile", "doc_id", "size", "rarer", "at_home")
 
     def _pivot_pairs(self) -> DataFrame:
         """Each set with the most typical member of its largest tile, and with an arbitrary one."""
@@ -249,19 +253,29 @@ class JaccardJoin:
         )
 
     def _cells(self, roots: DataFrame | None) -> DataFrame:
-        """Cut tiles into cells. Members are columns, and outside the main component rows too."""
+        """Cut tiles into cells, with all members as columns and those that lead as rows.
+
+        A pair worth a look has one member at home and one outside the tile's main component.
+        Whichever of these two kinds is rarer leads.
+        """
         members = self._tiles.withColumn("component", F.col("doc_id"))
         if roots is not None:
             members = look_up(self._tiles, roots, {"node": "doc_id"})
             members = members.withColumn("component", F.coalesce("root", "doc_id"))
         side = F.least(F.lit(_CELL_SIDE), F.ceil(_SHINGLES_PER_CELL_SIDE / F.max("longest")))
+        outsiders, homes = F.sum("n") - F.max("n"), F.sum("homes")
         grids = (
             members.groupBy("tile", "component")
-            .agg(F.count("*").alias("n"), F.max("size").alias("longest"))
+            .agg(
+                F.count("*").alias("n"),
+                F.count_if("at_home").alias("homes"),
+                F.max("size").alias("longest"),
+            )
             .groupBy("tile")
             .agg(
                 F.max_by("component", F.struct("n", "component")).alias("main"),
-                F.ceil((F.sum("n") - F.max("n")) / side).alias("rows"),
+                (homes < outsiders).alias("homes_lead"),
+                F.ceil(F.least(homes, outsiders) / side).alias("rows"),
                 F.ceil(F.sum("n") / side).alias("columns"),
             )
             .where("rows > 0")
@@ -277,13 +291,14 @@ class JaccardJoin:
                 ),
             )
 
-        in_main = F.col("component") == F.col("main")
-        as_row = F.when(~in_main, line(True, "rows", "columns")).otherwise(F.array())
+        is_outsider = F.col("component") != F.col("main")
+        leads = F.when(F.col("homes_lead"), F.col("at_home")).otherwise(is_outsider)
+        as_row = F.when(leads, line(True, "rows", "columns")).otherwise(F.array())
         places = F.inline(F.concat(line(False, "columns", "rows"), as_row))
         signatures = self._members.select("doc_id", "signature")
         signed = look_up(look_up(members, grids, ["tile"], "inner"), signatures, ["doc_id"])
-        member = F.struct("doc_id", "component", "size", "signature", "is_row", "in_main")
-        cells = signed.select("*", in_main.alias("in_main"), places).groupBy("tile", "cell")
+        member = F.struct("doc_id", "component", "size", "signature", "is_row", "leads")
+        cells = signed.select("*", leads.alias("leads"), places).groupBy("tile", "cell")
         return cells.agg(F.collect_list(member).alias("members")).select("members")
 
     def _screened(self, roots: DataFrame | None, quota: int | None) -> DataFrame:
