@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,9 @@ SEED_WORDS = {
 SEEDED_WEIGHT = 0.2
 UNSEEDED_WEIGHT = 0.02
 
+# Unknown wording makes all causes about equally likely. Below this chance, none is named.
+MIN_CHANCE = 1 / 3
+
 _SENTENCE_END = r"(?U)(?<=[.!?])\s+|[\r\n]+"
 _ACCENTED, _PLAIN = "áàâäçéèêëíîïñóôöúùûü", "aaaaceeeeiiinooouuuu"
 _STEM_LETTERS = 5
@@ -116,17 +120,23 @@ class SentenceClassifier:
         if len(self._causes) > 1:
             label = F.array_position(F.lit(self._causes), F.col("cause")) - 1.0
             regression = LogisticRegression(
-                weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4, maxIter=200
+                weightCol="weight",
+                fitIntercept=False,
+                standardization=False,
+                regParam=1e-3,
+                tol=1e-4,
+                maxIter=200,
             )
             self._model = regression.fit(_with_features(examples).withColumn("label", label))
             warn_if_cut_short(regression, self._model.summary.totalIterations)
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the most likely ``cause`` of each row's ``sentence``. A null one has none."""
+        """Add the ``cause`` of each row's ``sentence``: ``other`` unless one stands out."""
         if self._model is None:
-            scored = rows.withColumn("prediction", F.lit(0))
+            scored, chance = rows.withColumn("prediction", F.lit(0)), F.lit(1.0)
         else:
             scored = self._model.transform(_with_features(rows))
+            chance = F.array_max(vector_to_array(F.col("probability")))
         best = F.get(F.lit(self._causes), F.col("prediction").cast("int"))
-        cause = F.when(F.col("sentence").isNotNull(), best).otherwise(OTHER)
-        return scored.select(*rows.columns, cause.alias("cause"))
+        is_clear = F.col("sentence").isNotNull() & (chance >= MIN_CHANCE)
+        return scored.select(*rows.columns, F.when(is_clear, best).otherwise(OTHER).alias("cause"))
