@@ -85,10 +85,12 @@ def in_blocks(rows: DataFrame, weight: Column, limit: int) -> Iterator[list[Row]
 
 
 def frequency_cut(counts: DataFrame, limit: int, *per: str) -> DataFrame:
-    """For each group ``per``, the ``least`` count ``n`` that no more than ``limit`` rows reach.
+    """For each group ``per``, a ``least`` count ``n`` that no more than ``limit`` rows reach.
 
-    Only the histogram of the counts is sorted, which is tiny next to the counts themselves.
+    It is the lowest such edge of a histogram with eight bins for each doubling of the count.
     """
-    reached_by = F.sum("count").over(Window.partitionBy(*per).orderBy(F.desc("n")))
-    levels = counts.groupBy(*per, "n").count().withColumn("reached_by", reached_by)
-    return levels.where(F.col("reached_by") <= limit).groupBy(*per).agg(F.min("n").alias("least"))
+    level = F.floor(8 * F.log2("n")).alias("level")
+    bins = counts.groupBy(*per, level).agg(F.count("*").alias("rows"), F.min("n").alias("n"))
+    reached_by = F.sum("rows").over(Window.partitionBy(*per).orderBy(F.desc("level")))
+    fitting = bins.withColumn("reached_by", reached_by).where(F.col("reached_by") <= limit)
+    return fitting.groupBy(*per).agg(F.min("n").alias("least"))

@@ -166,7 +166,8 @@ def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 2**20) ->
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text") != "")
     counts = written(_gram_counts(labelled, order))
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    kept = counts.join(frequency_cut(counts, share, "lang"), "lang").where("n >= least")
+    one_per_language = F.broadcast(frequency_cut(counts, share, "lang"))
+    kept = counts.join(one_per_language, "lang").where("n >= least")
     table = kept.select("lang", "gram", "n").toArrow()
     models = {}
     for lang in pc.unique(table["lang"]):
