@@ -76,7 +76,8 @@ def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     same = F.zip_with("ranks", "other.ranks", lambda own, other: own == other)
     agreed = F.coalesce(F.array_size(F.filter(same, lambda is_same: is_same)), F.lit(0))
     shift = (F.col("other.place") - F.col("place")).alias("shift")
-    goes_on = F.lead("diagonal").over(_along_document()) == F.col("diagonal")
+    following = F.lead(F.struct("place", "diagonal")).over(_along_document())
+    goes_on = (following.place == F.col("place") + 1) & (following.diagonal == F.col("diagonal"))
     backwards = Window.partitionBy("doc_id").orderBy(F.desc("place"))
     chained = milestone(
         suffixes.join(before, "slot", "left")
