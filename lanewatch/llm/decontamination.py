@@ -7,7 +7,7 @@ documents are read once for each block of the benchmark, and never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,19 @@ _WORDS_PER_CURSOR = 256
 _HITS = "n_words long, hit_words array<int>, item_ids array<string>"
 
 
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    state = np.zeros(len(rows), np.uint64)
+    for symbols in rows.T:
+        state = scramble(state + symbols.astype(np.uint64) + 1)
+    return state
+
+
 class WuManber:
-    """The shift table and suffix buckets of distinct patterns of one length, one in each row."""
+    """The shift table and suffix buckets of distinct patterns of one length, one in each row.
+
+    Items that follow a template end many patterns alike. So a bucket is kept in order of the hash
+    of the words before the suffix, and is searched by bisection.
+    """
 
     def __init__(self, patterns: np.ndarray) -> None:
         self.patterns = patterns
@@ -43,14 +54,17 @@ class WuManber:
         for start in range(longest_shift):
             slot = self._slot(patterns[:, start : start + self.block])
             self.shifts[slot] = longest_shift - 1 - start
-        self.by_suffix = np.argsort(slot, kind="stable")
-        self.suffixes = slot[self.by_suffix]
+        keys = self._key(patterns)
+        self.by_suffix = np.argsort(keys, kind="stable")
+        self.keys = keys[self.by_suffix]
 
     def _slot(self, blocks: np.ndarray) -> np.ndarray:
-        state = np.zeros(len(blocks), np.uint64)
-        for symbols in blocks.T:
-            state = scramble(state + symbols.astype(np.uint64) + 1)
-        return (state % self.slots).astype(np.int64)
+        return (_hashes(blocks) % self.slots).astype(np.int64)
+
+    def _key(self, windows: np.ndarray) -> np.ndarray:
+        """The suffix bucket of each window in the high bits, and its order there in the low."""
+        order = _hashes(windows[:, : -self.block]).astype(np.uint32)
+        return self._slot(windows[:, -self.block :]) << 32 | order
 
     def _stops(self, windows: np.ndarray) -> np.ndarray:
         """The windows that no shift skips. Many cursors advance together, each over a stretch."""
@@ -64,22 +78,17 @@ class WuManber:
             cursors, limits = cursors[cursors < limits], limits[cursors < limits]
         return np.concatenate(stops)
 
-    def search(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The start and the pattern of every occurrence, in several portions."""
+    def search(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the pattern of every occurrence."""
         if len(symbols) < self.length:
-            return
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         windows = sliding_window_view(symbols, self.length)
         starts = self._stops(windows)
-        suffix = self._slot(windows[starts, -self.block :])
-        entry, end = (np.searchsorted(self.suffixes, suffix, side) for side in ("left", "right"))
-        while len(starts):
-            pattern = self.by_suffix[entry]
-            same = self.patterns[pattern, 0] == symbols[starts]
-            same[same] = (self.patterns[pattern[same]] == windows[starts[same]]).all(axis=1)
-            if same.any():
-                yield starts[same], pattern[same]
-            go_on = ~same & (entry + 1 < end)
-            starts, entry, end = starts[go_on], entry[go_on] + 1, end[go_on]
+        key = self._key(windows[starts])
+        first, end = (np.searchsorted(self.keys, key, side) for side in ("left", "right"))
+        starts, pattern = np.repeat(starts, end - first), self.by_suffix[ranges(first, end - first)]
+        same = (self.patterns[pattern] == windows[starts]).all(axis=1)
+        return starts[same], pattern[same]
 
 
 class BenchmarkIndex:
@@ -109,13 +118,12 @@ class BenchmarkIndex:
         reach = np.zeros(len(words), np.int64)
         found = [set() for _ in range(len(texts))]
         for table, sources, bounds in self.tables:
-            for starts, patterns in table.search(symbols):
-                owners = words.owners(starts)
-                within = starts + table.length <= words.bounds[owners + 1]
-                reach[starts[within]] = table.length
-                for owner, pattern in set(zip(owners[within].tolist(), patterns[within].tolist())):
-                    items = sources[bounds[pattern] : bounds[pattern + 1]]
-                    found[owner].update(self.item_ids[items])
+            starts, patterns = table.search(symbols)
+            owners = words.owners(starts)
+            within = starts + table.length <= words.bounds[owners + 1]
+            reach[starts[within]] = table.length
+            for owner, pattern in set(zip(owners[within].tolist(), patterns[within].tolist())):
+                found[owner].update(self.item_ids[sources[bounds[pattern] : bounds[pattern + 1]]])
         starts = np.flatnonzero(reach)
         hit = np.flatnonzero(covered(starts, starts + reach[starts], len(words)))
         places = (hit - words.bounds[words.owners(hit)]).astype(np.int32)

@@ -37,12 +37,20 @@ def marks(result):
 @given(st.integers(1, 6), st.lists(st.integers(0, 2), max_size=700), st.randoms())
 def test_search_finds_every_occurrence(length, symbols, draw):
     patterns = sorted({tuple(draw.randrange(3) for _ in range(length)) for _ in range(6)})
-    portions = WuManber(np.array(patterns)).search(np.array(symbols))
-    found = sorted((at, patterns[which]) for portion in portions for at, which in zip(*portion))
+    occurrences = WuManber(np.array(patterns)).search(np.array(symbols))
+    found = sorted((at, patterns[which]) for at, which in zip(*occurrences))
     windows = ((at, tuple(symbols[at : at + length])) for at in range(len(symbols)))
     assert found == [(at, window) for at, window in windows if window in patterns]
 
 
+def test_patterns_that_end_alike_are_told_apart_before_they_are_compared():
+    patterns = np.array([[number, 0, 0, 0] for number in range(1, 5001)])
+    search = WuManber(patterns)
+    assert len(set(search.keys >> 32)) == 1 and len(set(search.keys)) == len(patterns)
+    starts, found = search.search(np.array([7, 0, 0, 0, 6000, 0, 0, 0, 5000, 0, 0, 0]))
+    assert (starts.tolist(), found.tolist()) == ([0, 8], [6, 4999])
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 300])
 def test_marks_equal_brute_force_however_the_benchmark_is_cut(spark, block_bytes):
     long_item, other = prose(1, 30), prose(2, 13)
