@@ -96,6 +96,25 @@ class Kind:
     certain: bool = False
 
 
+# The IBAN lengths that end on a full group of four, with their countries. Only the length tells
+# such a number from a short word after it, like BIC or EUR.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    32: "LC",
+}
+_IBAN_AFTER_COUNTRY = "|".join(
+    [
+        *(
+            rf"(?<={countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+            for length, countries in _FULL_GROUP_IBANS.items()
+        ),
+        r"[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    ]
+)
+
 _PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
 _OTHER_NUMBERS = "order|invoice|isbn|serial|tracking|part"
 
@@ -137,7 +156,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"[A-Z](?<!\w.)[A-Z](?:{_IBAN_AFTER_COUNTRY})\b",
         score=0.8,
         cues="iban|account|bank|konto|compte|cuenta",
         confirm=is_iban,

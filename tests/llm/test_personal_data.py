@@ -78,6 +78,14 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert dict(zip(cases, kinds)) == cases
 
 
+def test_a_word_in_capitals_after_an_account_number_is_not_part_of_it(spark):
+    numbers = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332"]
+    numbers += ["PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"]
+    cases = [(number, after) for number in numbers for after in ("", " BIC X", " 2025", " 40 EUR")]
+    for (number, _), spans in zip(cases, spans_in(spark, list(map("".join, cases))), strict=True):
+        assert [(s["start"], s["end"]) for s in spans if s["kind"] == "iban"] == [(0, len(number))]
+
+
 def test_context_moves_the_score_but_keeps_certain_kinds(spark):
     found = spans_in(spark, ["Server 10.0.0.1", "see 10.0.0.1", "10.0.0.1 is the version"])
     assert [span["score"] for (span,) in found] == [0.9, 0.6, 0.3]
