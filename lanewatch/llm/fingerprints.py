@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.arrays import equal_runs, find, scramble
-from lanewatch.llm.packed import PARCELS, deliver, parcels
+from lanewatch.llm.packed import PARCELS, Route
 from lanewatch.llm.tasks import map_slices
 
 CROWD = 32
@@ -70,15 +70,15 @@ def _surplus(records: np.ndarray) -> np.ndarray:
 
 
 def _deal(
-    hashes: np.ndarray, doc_ids: np.ndarray, values: np.ndarray, buckets: int
+    hashes: np.ndarray, doc_ids: np.ndarray, values: np.ndarray, route: Route
 ) -> pa.RecordBatch:
-    bucket = ((hashes >> 32) * buckets >> 32).astype(np.int64)
+    bucket = ((hashes >> 32) * route.buckets >> 32).astype(np.int64)
     fingerprints = bucket << 32 | hashes.astype(np.uint32)
     records = np.stack([fingerprints, doc_ids, values, np.zeros_like(bucket)])
-    salt = int(scramble(doc_ids[:1].astype(np.uint64)).sum()) % buckets
+    salt = int(scramble(doc_ids[:1].astype(np.uint64)).sum()) % route.buckets
     moved = _surplus(records)
-    bucket[moved] = (bucket[moved] + salt) % buckets
-    return parcels(records, bucket)
+    bucket[moved] = (bucket[moved] + salt) % route.buckets
+    return route.send(records, bucket)
 
 
 def gather(parts: Iterator[np.ndarray], room: int = _RECORDS_HELD) -> Iterator[Groups]:
@@ -96,16 +96,17 @@ def gather(parts: Iterator[np.ndarray], room: int = _RECORDS_HELD) -> Iterator[G
     yield Groups(held)
 
 
-def bucket_count(texts: DataFrame) -> int:
+def route_for(texts: DataFrame) -> Route:
     """Enough buckets that one holds about a million words, and that all cores have work."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return min(max(math.ceil(total / _TEXT_BYTES_PER_BUCKET), cores), 2 ** (FINGERPRINT_BITS - 32))
+    buckets = max(math.ceil(total / _TEXT_BYTES_PER_BUCKET), cores)
+    return Route.to(min(buckets, 2 ** (FINGERPRINT_BITS - 32)))
 
 
 def match_fingerprints(
     texts: DataFrame,
-    buckets: int,
+    route: Route,
     fingerprint: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
     resolve: Callable[[Groups], pa.RecordBatch],
     returns: str,
@@ -118,8 +119,8 @@ def match_fingerprints(
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, owners, values = fingerprint(batch["text"])
-        return _deal(hashes, batch["doc_id"].to_numpy()[owners], values, buckets)
+        return _deal(hashes, batch["doc_id"].to_numpy()[owners], values, route)
 
     # Crowds depend on the slices, so a task that is run again must cut the same ones.
     dealt = map_slices(texts.sortWithinPartitions("doc_id"), deal, PARCELS, _TEXT_BYTES_PER_SLICE)
-    return deliver(dealt, buckets, lambda parts: map(resolve, gather(parts)), returns)
+    return route.deliver(dealt, lambda parts: map(resolve, gather(parts)), returns)

@@ -29,10 +29,10 @@ from lanewatch.llm.fingerprints import (
     CROWD,
     FINGERPRINT_BITS,
     Groups,
-    bucket_count,
     match_fingerprints,
+    route_for,
 )
-from lanewatch.llm.packed import PARCELS, deliver, parcels
+from lanewatch.llm.packed import PARCELS, Route
 from lanewatch.llm.shingles import (
     at_one_width,
     is_enough,
@@ -65,13 +65,13 @@ class _Tasks:
         hashes, counts = shingle_sets(texts, self.width)
         return hashes, np.repeat(np.arange(len(texts)), counts), np.repeat(counts, counts)
 
-    def shared_tokens(self, buckets: int, groups: Groups) -> pa.RecordBatch:
+    def shared_tokens(self, route: Route, groups: Groups) -> pa.RecordBatch:
         """The token of every shingle that several documents have, addressed to its document."""
         frequency = np.where(groups.crowded, CROWD, groups.size)
         tokens = frequency << FINGERPRINT_BITS | groups.fingerprints
         order = np.lexsort((frequency, groups.doc_ids))
         records = np.stack([tokens, groups.doc_ids, groups.values]).take(order, axis=1)
-        return parcels(records, scramble(records[1].view(np.uint64)) % buckets)
+        return route.send(records, scramble(records[1].view(np.uint64)) % route.buckets)
 
     def prefixes(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Of each document's shared tokens, those that can be its first with a partner.
@@ -177,11 +177,11 @@ class JaccardJoin:
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
         """The documents that have early ``tokens`` which others share."""
-        tasks, buckets = self._tasks, bucket_count(texts)
-        resolve = partial(tasks.shared_tokens, buckets)
-        shared = match_fingerprints(texts, buckets, tasks.fingerprints, resolve, PARCELS)
+        tasks, route = self._tasks, route_for(texts)
+        resolve = partial(tasks.shared_tokens, route)
+        shared = match_fingerprints(texts, route, tasks.fingerprints, resolve, PARCELS)
         columns = "doc_id long, size long, tokens array<long>"
-        return deliver(shared, buckets, tasks.prefixes, columns)
+        return route.deliver(shared, tasks.prefixes, columns)
 
     def _tile_entries(self, prefixes: DataFrame) -> DataFrame:
         """Each distinct set under its early tokens, in the bands of possible smaller partners.

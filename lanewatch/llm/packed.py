@@ -3,11 +3,17 @@
 Records are the columns of an integer matrix. Its first row is a key whose low 32 bits are random;
 everything else should change little from one record to the next. The records for one bucket travel
 as one row, at about five bytes each.
+
+Buckets multiply with the corpus, but what one sender holds does not, so parcels would shrink to
+single records. A sender therefore has ``MAX_ADDRESSES`` at most. Further buckets share an address,
+where a relay pools the parcels of many senders and packs them anew.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,15 @@ from lanewatch.llm.arrays import equal_runs
 
 PARCELS = "bucket int, count long, packed binary"
 
+MAX_ADDRESSES = 2**13
+
+# Spark tracks a block for each pair of sending and receiving task, so their number is bounded.
+MAX_TASKS = 2**15
+
+_RECORDS_POOLED = 2**20
+
+Receiver = Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
+
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """The random bits as they are, then the rest as zigzag steps, one byte plane after another."""
@@ -49,14 +64,25 @@ def parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def deliver(
-    sent: DataFrame,
-    buckets: int,
-    receive: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
-    returns: str,
-) -> DataFrame:
-    """Give ``receive`` the records of each bucket, parcel by parcel, in a task of their own."""
+def relay(parts: Iterator[np.ndarray], room: int = _RECORDS_POOLED) -> Iterator[pa.RecordBatch]:
+    """Pack records anew for the buckets that their last row names, each time ``room`` have come."""
+
+    def repacked() -> pa.RecordBatch:
+        records = np.hstack(pool)
+        return parcels(records[:-1], records[-1])
+
+    pool, pooled = [], 0
+    for records in parts:
+        pool.append(records)
+        pooled += records.shape[1]
+        if pooled >= room:
+            yield repacked()
+            pool, pooled = [], 0
+    if pool:
+        yield repacked()
 
+
+def _shuffled_to(sent: DataFrame, addresses: int, receive: Receiver, returns: str) -> DataFrame:
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from receive(
             _unpack(packed.as_py(), count.as_py())
@@ -64,4 +90,29 @@ def deliver(
             for packed, count in zip(batch["packed"], batch["count"])
         )
 
-    return sent.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(open_all, returns)
+    by_task = sent.repartitionById(min(addresses, MAX_TASKS), "bucket")
+    return by_task.groupBy("bucket").applyInArrow(open_all, returns)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to so many ``buckets``, of which ``span`` neighbours share an address."""
+
+    buckets: int
+    span: int
+
+    @classmethod
+    def to(cls, buckets: int) -> Route:
+        return cls(buckets, math.ceil(buckets / MAX_ADDRESSES))
+
+    def send(self, records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+        """The ``PARCELS`` that take each record to its ``bucket``."""
+        if self.span > 1:
+            records = np.vstack([records, bucket.astype(np.int64)])
+        return parcels(records, bucket // self.span)
+
+    def deliver(self, sent: DataFrame, receive: Receiver, returns: str) -> DataFrame:
+        """Call ``receive`` once for each bucket, with its records parcel by parcel."""
+        if self.span > 1:
+            sent = _shuffled_to(sent, math.ceil(self.buckets / self.span), relay, PARCELS)
+        return _shuffled_to(sent, self.buckets, receive, returns)

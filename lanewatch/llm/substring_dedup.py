@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lanewatch.jobs import job
 from lanewatch.llm.arrays import covered, equal_runs, lists, ranges, struct_of
 from lanewatch.llm.corpus import milestone, read_documents, texts_by_id
-from lanewatch.llm.fingerprints import Groups, bucket_count, match_fingerprints
+from lanewatch.llm.fingerprints import Groups, match_fingerprints, route_for
 from lanewatch.llm.tasks import map_slices, sizes, slices
 from lanewatch.llm.words import Words, gram_hashes
 
@@ -135,7 +135,7 @@ class _Anchors:
 def _seeds(texts: DataFrame, anchors: _Anchors) -> DataFrame:
     """For each document and page of a source, the hits between them, one seed for each diagonal."""
     columns = "doc_id long, place long, source_id long, source_place long, has_rivals boolean"
-    hits = match_fingerprints(texts, bucket_count(texts), anchors.probes, anchors.hits, columns)
+    hits = match_fingerprints(texts, route_for(texts), anchors.probes, anchors.hits, columns)
     source_place = F.col("source_place")
     located = {"page": F.floor(source_place / _PAGE_WORDS), "shift": F.col("place") - source_place}
     excerpt_start = F.greatest(F.col("page") * _PAGE_WORDS - (anchors.block - 1), F.lit(0))

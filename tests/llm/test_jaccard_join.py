@@ -72,6 +72,11 @@ def test_large_groups_with_a_common_passage(spark):
     assert_equals_brute_force(spark, list(map(" ".join, texts)))
 
 
+def test_relays_change_no_result(spark, relayed):
+    texts = [prose(0, 10) + prose(1 + seed % 9, 60) + prose(20 + seed, 3) for seed in range(120)]
+    assert assert_equals_brute_force(spark, list(map(" ".join, texts)))
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [("x", 3, "a b"), ("x", 3, "a b"), ("y", 9, "A  B"), (None, 4, None), ("z", None, "c")]
     docs = table(spark, rows, "component_id string, doc_id long, text string")

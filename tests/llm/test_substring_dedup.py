@@ -51,6 +51,11 @@ def test_hot_passages_and_odd_texts(spark):
     assert_equals_brute_force(spark, [*map(" ".join, texts), *ODD_TEXTS], 20)
 
 
+def test_relays_change_no_result(spark, relayed):
+    texts = [prose(seed, 7 * seed, 6) for seed in range(40)] + [["la"] * 500]
+    assert_equals_brute_force(spark, list(map(" ".join, texts)), 5)
+
+
 def test_layout_around_a_cut_is_kept(spark):
     docs = documents(spark, ["a b c", "é\n\na  b\tc\nz \n"])
     rows = in_id_order(remove_repeated_passages(docs, 3))
