@@ -6,15 +6,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lanewatch.functions.text import WHITE_SPACE
 from lanewatch.llm.byte_bpe import SPLIT_PATTERN, Codec, decode, encode, read_ranks, token_report
 from tests.llm.made_up import ODD_TEXTS, documents, in_id_order, sha256, table
 from tests.support.rows import stored
 
 
-def plain_encoder(ranks):
-    encoding = tiktoken.Encoding(
-        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+def plain_encoder(ranks, pattern=SPLIT_PATTERN):
+    encoding = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -39,6 +38,19 @@ def test_ids_equal_plain_merging(codec, by_merging, text):
     assert codec.encode(pa.array([text], pa.string())).to_pylist() == [by_merging(text)]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.text(WHITE_SPACE + "aà.") | st.text(" \n\xa0\x1c's1é")))
+def test_any_white_space_in_neighbouring_texts(codec, by_merging, texts):
+    ids = codec.encode(pa.array(["sliced off", *texts], pa.string())[1:])
+    assert ids.to_pylist() == [by_merging(text or "") for text in texts]
+
+
+def test_another_pattern_may_match_across_spaces():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256}
+    ids = Codec(ranks, r"\w+ ?").encode(pa.array(["a a b"]))
+    assert ids.to_pylist() == [plain_encoder(ranks, r"\w+ ?")("a a b")] == [[256, 256, ord("b")]]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=30))
 def test_any_order_of_ranks_is_followed(tokens, text):
