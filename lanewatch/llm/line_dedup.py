@@ -1,8 +1,8 @@
 """Delete later copies of repeated runs of lines, with built-in Spark functions alone.
 
 Each document becomes a sequence of line ids, and all sequences share one suffix array. Suffixes
-that start with the same run are neighbours there, so each stretch of slots with a long enough
-common prefix is one maximal repeated run together with all its copies.
+that start with the same run are neighbours there, so each stretch of slots with a common prefix is
+one maximal repeated run together with all its copies.
 
 A line that occurs only once is in no repeat, so sequences are broken there. Of sequences that are
 then equal, the suffix array holds the first, so a million copies of a page weigh as much as one.
@@ -39,30 +39,28 @@ def _line_ids(texts: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its digest as its ``symbol``."""
     filled = F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
     lines = texts.select("doc_id", F.posexplode(filled).alias("place", "line"))
-    described = _digest("line").alias("symbol"), F.length("line").alias("chars")
-    return lines.select("doc_id", "place", *described)
+    return lines.select("doc_id", "place", _digest("line").alias("symbol"))
 
 
 def _sequences(lines: DataFrame) -> DataFrame:
     """Each unbroken row of repeated ``lines``, with a digest of its ``content``."""
     repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
     skipped = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    line = F.struct("place", "symbol", "chars")
+    line = F.struct("place", "symbol")
     return (
         look_up(lines, repeated, ["symbol"], "inner")
         .withColumn("skipped", skipped)
         .groupBy("doc_id", "skipped")
         .agg(F.min("place").alias("place"), F.sort_array(F.collect_list(line)).alias("lines"))
         .select("doc_id", "place", "lines", _digest("lines.symbol").alias("content"))
-        .withColumns({"n_lines": F.size("lines"), "chars": F.col("lines")[0]["chars"]})
+        .withColumn("n_lines", F.size("lines"))
     )
 
 
-def _copies_in_intervals(suffixes: DataFrame, min_chars: int) -> DataFrame:
-    """All members but the earliest of each interval of slots whose common prefix is long enough."""
-    # A suffix is in one interval for its first two lines, and in a wider one if its first is long.
-    depths = F.when(F.col("chars") >= min_chars, F.lit([1, 2])).otherwise(F.lit([2]))
-    entries = suffixes.withColumn("least", F.explode(depths))
+def _copies_in_intervals(suffixes: DataFrame) -> DataFrame:
+    """All members but the earliest of each interval of slots that have a common prefix."""
+    # A suffix is in one interval for its first two lines, and in a wider one for its first alone.
+    entries = suffixes.withColumn("least", F.explode(F.lit([1, 2])))
     entries = entries.withColumn("slot", F.col("least") * 2**61 + F.col("slot"))
     joins_previous = F.col("lcp") >= F.col("least")
     opening = F.when(~joins_previous, F.col("slot"))
@@ -77,8 +75,8 @@ def _copies_in_intervals(suffixes: DataFrame, min_chars: int) -> DataFrame:
     return look_up(members, intervals, ["interval"]).where(_where() > F.col("source"))
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
-    """The later copies of repeated runs: of several lines, or of one with ``min_chars`` or more.
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The later copies of repeated runs of one or more lines, however short those are.
 
     A row has the copy's ``doc_id``, ``place`` and ``n_lines``, and the ``source_id`` and
     ``source_place`` of an earlier one. A run reaches as far as its copies agree. Places count the
@@ -91,8 +89,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     suffixes = suffix_array(sourced.where(is_first).select("doc_id", F.inline("lines")))
 
     copy = ("doc_id", "place", "n_lines", "source")
-    equal = sourced.where(~is_first & ((F.col("n_lines") > 1) | (F.col("chars") >= min_chars)))
-    partial = _copies_in_intervals(with_common_prefixes(suffixes), min_chars)
+    equal = sourced.where(~is_first)
+    partial = _copies_in_intervals(with_common_prefixes(suffixes))
     later = equal.select(*copy).union(partial.select(*copy))
 
     end = F.col("place") + F.col("n_lines")
@@ -134,13 +132,12 @@ def _without(runs: Column, text: Column) -> Column:
     return F.when(runs.isNull(), untouched).otherwise(let(F.split(text, "\n"), cut))
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with all :func:`repeated_runs` cut from ``text``, and ``n_removed`` lines.
 
     The first copy is that with the least ``doc_id``, then the earliest line, so every distinct line
-    survives somewhere. Lines compare without carriage returns and surrounding spaces. Blank
-    lines are passed over, and go only from inside a run; a short line stays unless a neighbour
-    repeats with it.
+    survives exactly once. Lines compare without carriage returns and surrounding spaces. Blank
+    lines are passed over, and go only from inside a run.
 
     Null and empty texts stay as they are, and a whole copy is left blank. Texts of any length are
     taken whole. Rows that share an id become one, rows without one are left out, and other columns
@@ -148,7 +145,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """
     docs = one_row_per_id(docs)
     runs = F.collect_list(F.struct("place", "n_lines")).alias("runs")
-    cuts = milestone(repeated_runs(docs, min_chars).groupBy("doc_id").agg(runs))
+    cuts = milestone(repeated_runs(docs).groupBy("doc_id").agg(runs))
     # Cuts grow with the corpus, so they are never broadcast, however well their files compress.
     whole_rows = docs.select("doc_id", F.struct("*").alias("doc"))
     joined = whole_rows.join(cuts.hint("shuffle_hash"), "doc_id", "left")
