@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch.jobs import job
@@ -30,6 +31,9 @@ UNDETERMINED = "und"
 _BYTES_AT_ONCE = 2 * SLICE_BYTES
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
 
+# Grams of one length in ascending order, their counts, and the escape count of each one's context.
+GramTable = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def byte_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte of the texts with the ``order`` before it. Spaces stand before a text's start.
@@ -53,13 +57,11 @@ def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class _Level:
     """The contexts of one length, and how often each byte followed each of them."""
 
-    def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, length: int, shorter: _Level | None
-    ) -> None:
+    def __init__(self, table: GramTable, length: int, shorter: _Level | None) -> None:
         self.mask = np.uint64(256 ** (length + 1) - 1)
-        self.grams, self.counts = _summed(grams & self.mask, counts)
-        firsts, self.escapes = equal_runs(self.grams >> 8)
-        self.contexts = self.grams[firsts] >> 8
+        self.grams, self.counts, escapes = table
+        firsts, _ = equal_runs(self.grams >> 8)
+        self.contexts, self.escapes = self.grams[firsts] >> 8, escapes[firsts]
         self.totals = np.add.reduceat(self.counts, firsts)
         # What a context's bytes count in the next shorter one, where an escape rules them out.
         self.ruled_out = np.zeros(len(firsts), np.int64)
@@ -69,12 +71,12 @@ class _Level:
 
 
 class ContextTree:
-    """One language's contexts of every length up to ``order``."""
+    """One language's contexts, from a table for each length, the shortest first."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
-        self.levels = [_Level(grams, counts, 0, None)]
-        for length in range(1, order + 1):
-            self.levels.append(_Level(grams, counts, length, self.levels[-1]))
+    def __init__(self, tables: list[GramTable]) -> None:
+        self.levels = [_Level(tables[0], 0, None)]
+        for length, table in enumerate(tables[1:], 1):
+            self.levels.append(_Level(table, length, self.levels[-1]))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that coding each gram's last byte takes, escapes included."""
@@ -95,16 +97,16 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """For each language, its byte grams of ``order + 1`` bytes and their counts."""
+    """For each language, a table of its grams of each length from 1 to ``order + 1`` bytes."""
 
     order: int
-    counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    counts: dict[str, list[GramTable]]
 
 
 class _Classifier:
-    def __init__(self, order: int, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, order: int, counts: dict[str, list[GramTable]]) -> None:
         self.order = order
-        self.trees = {name: ContextTree(*counts[name], order) for name in sorted(counts)}
+        self.trees = {name: ContextTree(counts[name]) for name in sorted(counts)}
 
     def _bits(self, texts: pa.Array) -> np.ndarray:
         """The code length of each text, in a row for each language."""
@@ -155,24 +157,45 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def _kept_grams(counts: DataFrame, order: int, share: int) -> DataFrame:
+    """The frequent grams of each context ``length``, with full counts and their ``escape``."""
+    level, levels = counts.withColumn("kept", F.lit(False)), []
+    for length in range(order, 0, -1):
+        one_per_language = F.broadcast(frequency_cut(level, share, "lang"))
+        is_kept = F.col("kept") | F.coalesce(F.col("n") >= F.col("least"), F.lit(False))
+        marked = level.join(one_per_language, "lang", "left").withColumn("kept", is_kept)
+        levels.append(marked.drop("least").withColumn("length", F.lit(length)))
+        # Exclusion looks a kept gram up in the next shorter context, so its suffix is kept too.
+        suffix = F.col("gram").bitwiseAND(256**length - 1).alias("gram")
+        summed = F.sum("n").alias("n"), F.max("kept").alias("kept")
+        level = written(marked.groupBy("lang", suffix).agg(*summed))
+    levels.append(level.withColumns({"kept": F.lit(True), "length": F.lit(0)}))
+
+    context = Window.partitionBy("lang", "length", F.shiftrightunsigned("gram", 8))
+    escape = F.sum(F.when(F.col("kept"), 1).otherwise(F.col("n") + 1)).over(context)
+    return reduce(DataFrame.unionByName, levels).withColumn("escape", escape).where("kept")
+
+
 def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 2**20) -> LanguageModels:
     """Count the byte grams of all rows that have a ``lang`` and a ``text``, repeated ones included.
 
-    The models are broadcast, so each language keeps only its most frequent grams, up to an equal
-    share of ``max_grams``. Bytes after a rarer context are coded through an escape.
+    Every length is counted in full. The models are broadcast, so of each length a language then
+    keeps its most frequent grams, up to an equal share of ``max_grams``, along with their suffixes
+    and all single bytes. The counts of the others go to their context's escape.
     """
     if not 0 <= order <= 7:
         raise ValueError("order must be from 0 to 7")
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text") != "")
     counts = written(_gram_counts(labelled, order))
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    one_per_language = F.broadcast(frequency_cut(counts, share, "lang"))
-    kept = counts.join(one_per_language, "lang").where("n >= least")
-    table = kept.select("lang", "gram", "n").toArrow()
+    table = _kept_grams(counts, order, share).drop("kept").toArrow()
     models = {}
     for lang in pc.unique(table["lang"]):
         own = table.filter(pc.equal(table["lang"], lang))
-        models[lang.as_py()] = own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()
+        lengths, grams = own["length"].to_numpy(), own["gram"].to_numpy().view(np.uint64)
+        often, escapes = own["n"].to_numpy(), own["escape"].to_numpy()
+        by_length = np.split(np.lexsort((grams, lengths)), offsets(np.bincount(lengths))[1:-1])
+        models[lang.as_py()] = [(grams[rows], often[rows], escapes[rows]) for rows in by_length]
     return LanguageModels(order, models)
 
 
