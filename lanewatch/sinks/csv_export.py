@@ -14,6 +14,9 @@ EXTRACT = "history_csv"
 # A file with line breaks inside fields can only be read by one task, so files are kept small.
 RECORDS_PER_FILE = 500_000
 
+# As plain text, an edition takes over thirty times the room of the history that it is made from.
+EXTRACT_COMPRESSION = "gzip"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -24,9 +27,10 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Write ``rows`` to a new folder. Null and empty text both become an empty field."""
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.csv(folder, compression=compression)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -34,11 +38,13 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
 
 
-def publish_extract(history: DataFrame, warehouse: Warehouse) -> None:
+def publish_extract(
+    history: DataFrame, warehouse: Warehouse, compression: str = EXTRACT_COMPRESSION
+) -> None:
     """Make ``history`` the current edition of the extract. Until it is whole, the last stays."""
     rows = history.select(*OBSERVATION_COLUMNS)
     with warehouse.transaction() as transaction:
-        transaction.export(EXTRACT, lambda folder: write_csv(rows, folder))
+        transaction.export(EXTRACT, lambda folder: write_csv(rows, folder, compression))
 
 
 def current_extract(spark: SparkSession, location: str) -> DataFrame | None:

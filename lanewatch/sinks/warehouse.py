@@ -5,7 +5,7 @@ to a folder of its own, and a small numbered file then says which folders make u
 
     <root>/lanes/batch=<random>/part-...parquet
     <root>/lane_history/batch=<random>/snapshot_date=2025-03-09/part-...parquet
-    <root>/history_csv/<random>/part-...csv
+    <root>/history_csv/<random>/part-...csv.gz
     <root>/_commits/v0000/000/0000000007.json
 
 Readers follow the newest commit. A job that stops early leaves folders that no commit names, and
