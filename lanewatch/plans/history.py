@@ -6,7 +6,7 @@ and later loads add to it. It starts from the history that is there, or else fro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +19,8 @@ from lanewatch.operators.joins import look_up
 from lanewatch.operators.normalize import local_midnight, repair_midnight, with_clock_columns
 from lanewatch.plans.intake import DAY, pull_day
 from lanewatch.plans.intake import HISTORY as HISTORY_TABLE
-from lanewatch.runtime import cached, written
-from lanewatch.schemas import HISTORY, PULLS, STANDARD, TEXT_FILES
+from lanewatch.runtime import cached, tasks_for, written
+from lanewatch.schemas import HISTORY, LANE, PULLS, STANDARD, TEXT_FILES
 from lanewatch.sinks.csv_export import current_extract, publish_extract
 from lanewatch.sinks.warehouse import Snapshot, Warehouse, days_in
 from lanewatch.sources.rss import archive_items, archive_lanes
@@ -47,10 +47,19 @@ def _current(spark: SparkSession, data_dir: str, stored: Snapshot) -> DataFrame:
 def compact(history: DataFrame) -> DataFrame:
     """One of each set of rows that differ at most in ``pull_id``, gathered by day.
 
-    Repeats go first, on the map side, so that no number of copies can overload a task.
+    One shuffle serves both ends. A lane's rows enter it side by side, where they compress well, and
+    its ranges cut a busy day or crossing into as many tasks as it needs.
     """
-    once = history.groupBy(*HISTORY.names, DAY).agg(F.min("pull_id").alias("pull_id"))
-    return once.select(*history.columns).hint("rebalance", DAY)
+    place = (DAY, *LANE, "snapshot_ts")
+    rest = (name for name in HISTORY.names if name not in place)
+    copies = Window.partitionBy(*place, *rest).orderBy(F.asc_nulls_last("pull_id"))
+    return (
+        history.sortWithinPartitions(*LANE, "snapshot_ts")
+        .repartitionByRange(tasks_for(history), *place)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+    )
 
 
 def archive_observations(lanes: DataFrame, history: DataFrame) -> DataFrame:

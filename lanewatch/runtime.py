@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# So many history rows take about 150 MB in a task that sorts or groups them.
+ROWS_PER_TASK = 300_000
+
 # Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
 SMALL_BYTES_PER_CORE = 4 * 2**20
 
@@ -92,6 +96,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many partitions keep all cores busy and hold :data:`ROWS_PER_TASK` of ``rows`` at most.
+
+    Spark sizes partitions by their compressed bytes, which says little of rows as alike as these.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def on_all_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Spread ``rows`` evenly if they, or their ``source``, are too small to be read in parallel.
 

@@ -3,7 +3,11 @@
 import gzip
 from pathlib import Path
 
-from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS
+from pyspark.sql.types import StructType
+
+from lanewatch.plans import history
+from lanewatch.plans.intake import pull_day
+from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
 from tests.support.rows import assert_same_rows, frame, utc
 
@@ -34,3 +38,16 @@ def test_an_edition_takes_a_fraction_of_its_text(spark, warehouse):
     assert 10 * sum(map(len, files)) < sum(map(len, texts))
     expected = [{name: row.get(name) for name in OBSERVATION_COLUMNS} for row in rows]
     assert_same_rows(current_extract(spark, warehouse.root), expected)
+
+
+def test_compaction_shuffles_sorted_rows_once_and_keeps_the_first_pull(spark, capsys):
+    def as_stored(rows):
+        return frame(spark, rows, StructType([PULLS["pull_id"], *HISTORY])).select("*", pull_day())
+
+    others = [READING | {"hours": ""}, READING | {"port_pos": 1}, READING | {"port_number": None}]
+    copies = [READING | {"pull_id": pull_id} for pull_id in (9, None, 4)]
+    compacted = history.compact(as_stored(copies + others * 2))
+    compacted.explain()
+    _, *below_shuffles = capsys.readouterr().out.split("Exchange")
+    assert len(below_shuffles) == 1 and "Sort" in below_shuffles[0]
+    assert_same_rows(compacted, as_stored([copies[-1], *others]))
