@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +23,11 @@ ROWS_PER_TASK = 300_000
 # Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
 SMALL_BYTES_PER_CORE = 4 * 2**20
 
+# The most stored bytes that one task reads of these tables. History compresses about eightyfold, so
+# Spark's usual split would give a task some 25 million rows to sort or group.
+SPLIT_BYTES = {"lane_history": 4 * 2**20}
+_FILES_PER_SPLIT = 32
+
 # No result depends on these settings.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -117,6 +124,26 @@ def on_all_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def scan(
+    spark: SparkSession, table: str, paths: list[str], schema: StructType | None, **options: str
+) -> DataFrame:
+    """The Parquet files of ``table``, in splits no larger than :data:`SPLIT_BYTES` has for it.
+
+    Spark takes the split size from the session that opened the files. So they are opened in a copy
+    of ``spark``, whose own settings stay as they are, and the rows are then handed back to it.
+    """
+    if table not in SPLIT_BYTES:
+        return spark.read.load(paths, "parquet", schema, **options)
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split = min(usual, SPLIT_BYTES[table])
+    copy.conf.set("spark.sql.files.maxPartitionBytes", split)
+    copy.conf.set("spark.sql.files.openCostInBytes", split // _FILES_PER_SPLIT)
+    rows = copy.read.load(paths, "parquet", schema, **options)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return spark.range(1).select(*nulls).limit(0).union(rows)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order.
 

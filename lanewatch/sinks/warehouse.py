@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewatch.filesystem import Folder
-from lanewatch.runtime import new_folder
+from lanewatch.runtime import new_folder, scan
 
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -101,8 +101,9 @@ class Snapshot:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self._spark.range(1).select(*nulls).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", f"{self._root.path}/{table}")
-        return reader.parquet(*(f"{self._root.path}/{f}" for f in folders)).select(*schema.names)
+        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        rows = scan(self._spark, table, paths, schema, basePath=f"{self._root.path}/{table}")
+        return rows.select(*schema.names)
 
     def read_or(self, table: str, initial: DataFrame) -> DataFrame:
         """The stored table, or ``initial`` until one has been committed."""

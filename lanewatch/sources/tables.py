@@ -15,7 +15,7 @@ from lanewatch import schemas
 from lanewatch.filesystem import Folder
 from lanewatch.functions.delimited import decode
 from lanewatch.functions.file_names import pull_time
-from lanewatch.runtime import on_all_cores
+from lanewatch.runtime import on_all_cores, scan
 from lanewatch.sinks.warehouse import Warehouse
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -29,8 +29,7 @@ def read_table(
         committed = Warehouse(spark, data_dir).latest()
         if committed.has(name):
             return committed.read(name).select(*(schema.names if schema else "*"))
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return scan(spark, name, [f"{data_dir}/{name}.parquet"], schema)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -1,15 +1,21 @@
 """The disk that a job takes, and the memory that one of its tasks does."""
 
 import gzip
+import random
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
-from tests.support.rows import assert_same_rows, frame, utc
+from tests.support.rows import assert_same_rows, frame, session_settings, utc
 
 READING = {
     "snapshot_ts": utc("2024-10-20 06:00"),
@@ -51,3 +57,34 @@ def test_compaction_shuffles_sorted_rows_once_and_keeps_the_first_pull(spark, ca
     _, *below_shuffles = capsys.readouterr().out.split("Exchange")
     assert len(below_shuffles) == 1 and "Sort" in below_shuffles[0]
     assert_same_rows(compacted, as_stored([copies[-1], *others]))
+
+
+@pytest.fixture
+def long_history(spark, tmp_path):
+    """One day in 14 MB, planned as if for one core. The notices are made-up noise."""
+    noise = random.Random(0)
+    rows = [
+        READING
+        | {"snapshot_ts": READING["snapshot_ts"] + timedelta(seconds=second)}
+        | {"construction_notice": noise.randbytes(5000).hex()}
+        for second in range(1400)
+    ]
+    table = pa.Table.from_pylist(rows, to_arrow_schema(HISTORY))
+    pq.write_table(table, tmp_path / "lane_history.parquet", row_group_size=50, compression="none")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        before = spark.conf.getAll
+        yield str(tmp_path)
+        assert spark.conf.getAll == before
+
+
+def assert_written_in_parts(warehouse):
+    files = Path(warehouse.root).glob("lane_history/*/*/part-*")
+    rows = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(rows) == 1400 and max(rows) <= 500
+
+
+def test_repair_sorts_a_bounded_part_of_the_history_in_each_task(spark, long_history, warehouse):
+    assert history.repair_midnight_history(spark, long_history, warehouse.root).count() == 1400
+    assert_written_in_parts(warehouse)
+    repaired = warehouse.read("lane_history")
+    assert repaired.sparkSession is spark and repaired.rdd.getNumPartitions() >= 4
