@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
-from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS
+from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
-from tests.support.rows import assert_same_rows, frame, session_settings, utc
+from tests.support.rows import assert_same_rows, frame, session_settings, store, utc
 
 READING = {
     "snapshot_ts": utc("2024-10-20 06:00"),
@@ -88,3 +88,9 @@ def test_repair_sorts_a_bounded_part_of_the_history_in_each_task(spark, long_his
     assert_written_in_parts(warehouse)
     repaired = warehouse.read("lane_history")
     assert repaired.sparkSession is spark and repaired.rdd.getNumPartitions() >= 4
+
+
+def test_backfill_sorts_a_bounded_part_of_the_history_in_each_task(spark, long_history, warehouse):
+    store(long_history, "rss_archive", [], TEXT_FILES)
+    assert history.rss_history_backfill(spark, long_history, warehouse.root).isEmpty()
+    assert_written_in_parts(warehouse)
