@@ -8,7 +8,7 @@ Each reader here gives null for a document that is not well-formed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from xml.parsers.expat import ExpatError, ParserCreate
@@ -23,6 +23,10 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 # Tasks carry these few functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# As Python objects, records take many times the room of their XML. They are handed on after so many
+# bytes of it, however many documents Spark sends at once.
+SLICE_BYTES = 2**20
+
 
 def _tags(schema: StructType) -> dict:
     """A schema as nested dictionaries of tag names, with ``None`` for each leaf."""
@@ -77,18 +81,33 @@ def _root_of(document: bytes) -> Element:
     return builder.close()
 
 
+def _slices(documents: pa.Array) -> Iterator[list[bytes]]:
+    """The documents in runs that end on reaching :data:`SLICE_BYTES`. Null counts as empty."""
+    run, size = [], 0
+    for document in documents:
+        run.append(document.as_py() or b"")
+        size += len(run[-1])
+        if size >= SLICE_BYTES:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def _parse(column: str, read: Callable[[Element], object], result: DataType) -> Column:
     arrow_type = to_arrow_type(result)
 
-    def read_document(document: bytes | None) -> object:
+    def read_document(document: bytes) -> object:
         try:
-            return read(_root_of(document or b""))
+            return read(_root_of(document))
         except ExpatError:
             return None
 
     @F.arrow_udf(result)
-    def parse_xml(documents: pa.Array) -> pa.Array:
-        return pa.array([read_document(document.as_py()) for document in documents], arrow_type)
+    def parse_xml(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            for run in _slices(documents):
+                yield pa.array([read_document(document) for document in run], arrow_type)
 
     # The result is repeatable, but saying so would let a pushed-down filter parse everything twice.
     return parse_xml.asNondeterministic()(F.col(column).cast("binary"))

@@ -2,12 +2,14 @@
 
 import gzip
 import random
+import tracemalloc
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,7 @@ from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
+from lanewatch.sources import feed
 from tests.support.rows import assert_same_rows, frame, session_settings, store, utc
 
 READING = {
@@ -94,3 +97,27 @@ def test_backfill_sorts_a_bounded_part_of_the_history_in_each_task(spark, long_h
     store(long_history, "rss_archive", [], TEXT_FILES)
     assert history.rss_history_backfill(spark, long_history, warehouse.root).isEmpty()
     assert_written_in_parts(warehouse)
+
+
+def assert_parses_in_little_memory(monkeypatch, plan):
+    """Give the parser that ``plan`` sends to its tasks one batch of 17 MB of made-up documents."""
+    parsers, arrow_udf = [], F.arrow_udf
+
+    def recording(result):
+        return lambda parser: parsers.append(parser) or arrow_udf(parser, result)
+
+    monkeypatch.setattr(F, "arrow_udf", recording)
+    plan()
+    port = f"<port><hours>{'x' * 400}</hours></port>"
+    batch = pa.array([f"<r>{port * 40}</r>", None, "<r>"] * 1000, pa.binary())
+    tracemalloc.start()
+    try:
+        counts = [n for part in parsers[0](iter([batch])) for n in part.value_lengths().to_pylist()]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts == [40, None, None] * 1000 and peak < batch.nbytes / 3
+
+
+def test_pulls_are_parsed_a_slice_at_a_time(spark, monkeypatch):
+    assert_parses_in_little_memory(monkeypatch, lambda: feed.parse_pulls(frame(spark, [], PULLS)))
