@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
+from lanewatch.quality.pulls import tag_usage
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
 from lanewatch.sources import feed
@@ -121,3 +122,7 @@ def assert_parses_in_little_memory(monkeypatch, plan):
 
 def test_pulls_are_parsed_a_slice_at_a_time(spark, monkeypatch):
     assert_parses_in_little_memory(monkeypatch, lambda: feed.parse_pulls(frame(spark, [], PULLS)))
+
+
+def test_tags_are_counted_a_slice_at_a_time(spark, monkeypatch):
+    assert_parses_in_little_memory(monkeypatch, lambda: tag_usage(frame(spark, [], PULLS)))
