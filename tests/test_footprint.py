@@ -19,6 +19,7 @@ from lanewatch.quality.pulls import tag_usage
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
 from lanewatch.sources import feed
+from lanewatch.streaming.feed import stream_pulls
 from tests.support.rows import assert_same_rows, frame, session_settings, store, utc
 
 READING = {
@@ -126,3 +127,9 @@ def test_pulls_are_parsed_a_slice_at_a_time(spark, monkeypatch):
 
 def test_tags_are_counted_a_slice_at_a_time(spark, monkeypatch):
     assert_parses_in_little_memory(monkeypatch, lambda: tag_usage(frame(spark, [], PULLS)))
+
+
+def test_streamed_pulls_are_parsed_a_slice_at_a_time(spark, monkeypatch, tmp_path):
+    (tmp_path / "feed_pulls.parquet").mkdir()
+    pulls = stream_pulls(spark, str(tmp_path))
+    assert_parses_in_little_memory(monkeypatch, lambda: feed.parse_pulls(pulls))
