@@ -21,7 +21,7 @@ from lanewatch.plans.intake import DAY, pull_day
 from lanewatch.plans.intake import HISTORY as HISTORY_TABLE
 from lanewatch.runtime import cached, tasks_for, written
 from lanewatch.schemas import HISTORY, LANE, PULLS, STANDARD, TEXT_FILES
-from lanewatch.sinks.csv_export import current_extract, publish_extract
+from lanewatch.sinks.csv_export import EXTRACT_COMPRESSION, current_extract, publish_extract
 from lanewatch.sinks.warehouse import Snapshot, Warehouse, days_in
 from lanewatch.sources.rss import archive_items, archive_lanes
 from lanewatch.sources.tables import read_files, read_history, read_table
@@ -155,11 +155,17 @@ def repair_midnight_history(
 
 
 @job
-def history_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def history_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    compression: str = EXTRACT_COMPRESSION,
+) -> DataFrame:
     """Publish the history as the dashboard's CSV extract, and read it back.
 
     The dashboard's reports find the current edition when they are given ``output`` as their input.
+    For a reader that cannot unpack gzip, pass ``none`` as the ``compression``.
     """
     warehouse = Warehouse(spark, output)
-    publish_extract(read_history(spark, data_dir), warehouse)
+    publish_extract(read_history(spark, data_dir), warehouse, compression)
     return current_extract(spark, warehouse.root)

@@ -133,3 +133,12 @@ def test_streamed_pulls_are_parsed_a_slice_at_a_time(spark, monkeypatch, tmp_pat
     (tmp_path / "feed_pulls.parquet").mkdir()
     pulls = stream_pulls(spark, str(tmp_path))
     assert_parses_in_little_memory(monkeypatch, lambda: feed.parse_pulls(pulls))
+
+
+def test_the_export_is_compressed_unless_plain_text_is_asked_for(spark, tmp_path, warehouse):
+    store(tmp_path, "lane_history", [READING] * 3, HISTORY)
+    packed = history.history_csv_export(spark, str(tmp_path), warehouse.root)
+    unpacked = [gzip.decompress(file) for file in extract_files(warehouse)]
+    plain = history.history_csv_export(spark, str(tmp_path), warehouse.root, compression="none")
+    assert extract_files(warehouse) == unpacked and packed.count() == 3
+    assert_same_rows(packed, plain)
