@@ -21,7 +21,7 @@ from lanewatch.jobs import job
 from lanewatch.models.features import DELAY_OFFSET, with_model_inputs
 from lanewatch.operators.joins import look_up
 from lanewatch.reports.series import identified, pull_hour, with_delay
-from lanewatch.runtime import checkpoint
+from lanewatch.runtime import checkpoint, tasks_for
 from lanewatch.schemas import LANE
 from lanewatch.sources.tables import read_history
 
@@ -55,7 +55,7 @@ def _deviations(history: DataFrame, placeholder: int | None) -> DataFrame:
         .where((F.col("open") > 0) & ~is_unknown)
         .groupBy(*LANE, pull_hour())
         .agg(F.avg("delay").alias("delay"), F.avg("open").alias("open"))
-        .repartition("port_number")
+        .repartition(tasks_for(history), "port_number")
     )
     return (
         with_model_inputs(hours)

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 import tracemalloc
 from datetime import timedelta
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanewatch import runtime
+from lanewatch.models import extra_lane
 from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
 from lanewatch.quality.pulls import tag_usage
@@ -142,3 +145,9 @@ def test_the_export_is_compressed_unless_plain_text_is_asked_for(spark, tmp_path
     plain = history.history_csv_export(spark, str(tmp_path), warehouse.root, compression="none")
     assert extract_files(warehouse) == unpacked and packed.count() == 3
     assert_same_rows(packed, plain)
+
+
+def test_the_booth_model_gets_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2)
+    extra_lane._deviations(frame(spark, [READING] * 998, HISTORY), None).explain()
+    assert re.search(r"hashpartitioning\(port_number#\d+, 499\)", capsys.readouterr().out)
