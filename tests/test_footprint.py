@@ -151,3 +151,16 @@ def test_the_booth_model_gets_more_tasks_for_more_rows(spark, monkeypatch, capsy
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2)
     extra_lane._deviations(frame(spark, [READING] * 998, HISTORY), None).explain()
     assert re.search(r"hashpartitioning\(port_number#\d+, 499\)", capsys.readouterr().out)
+
+
+def test_leaves_stay_with_their_pull_across_slices(spark, monkeypatch):
+    texts = {n: str(n) * 300_000 for n in range(10)}
+    pulls = [
+        {"pull_id": n, "snapshot_ts": utc("2025-03-09"), "payload": f"<r><port><a>{text}</a>{end}"}
+        for n, text in texts.items()
+        for end in ("</port></r>", "")
+    ]
+    one_batch = frame(spark, pulls, PULLS).coalesce(1)
+    rows = feed.port_leaves(one_batch).collect()
+    assert sorted((row.pull_id, row.leaves["a"]) for row in rows) == list(texts.items())
+    assert_parses_in_little_memory(monkeypatch, lambda: feed.port_leaves(one_batch))
