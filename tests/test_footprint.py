@@ -4,6 +4,7 @@ import gzip
 import random
 import re
 import tracemalloc
+import uuid
 from datetime import timedelta
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from lanewatch.models import extra_lane
 from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
 from lanewatch.quality.pulls import tag_usage
+from lanewatch.reports import changes
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
 from lanewatch.sources import feed
@@ -164,3 +166,20 @@ def test_leaves_stay_with_their_pull_across_slices(spark, monkeypatch):
     rows = feed.port_leaves(one_batch).collect()
     assert sorted((row.pull_id, row.leaves["a"]) for row in rows) == list(texts.items())
     assert_parses_in_little_memory(monkeypatch, lambda: feed.port_leaves(one_batch))
+
+
+def rows_and_scan_tasks(report):
+    context, tag = report.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        rows = report.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(tag)))
+    return rows, tracker.getStageInfo(min(first_job.stageIds)).numTasks
+
+
+def test_daily_state_groups_a_bounded_part_in_each_task(spark, long_history):
+    rows, tasks = rows_and_scan_tasks(changes.daily_lane_state(spark, long_history))
+    assert tasks >= 4 and [(row.delay_minutes, row.lanes_open) for row in rows] == [(5, 2)]
