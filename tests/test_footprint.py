@@ -21,6 +21,7 @@ from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
 from lanewatch.quality.pulls import tag_usage
 from lanewatch.reports import changes
+from lanewatch.reports.distributions import weekly_delay_profile
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
 from lanewatch.sources import feed
@@ -183,3 +184,8 @@ def rows_and_scan_tasks(report):
 def test_daily_state_groups_a_bounded_part_in_each_task(spark, long_history):
     rows, tasks = rows_and_scan_tasks(changes.daily_lane_state(spark, long_history))
     assert tasks >= 4 and [(row.delay_minutes, row.lanes_open) for row in rows] == [(5, 2)]
+
+
+def test_the_weekly_profile_groups_a_bounded_part_in_each_task(spark, long_history):
+    rows, tasks = rows_and_scan_tasks(weekly_delay_profile(spark, long_history))
+    assert tasks >= 4 and [(row.hours_seen, row.max_delay) for row in rows] == [(1, 5)]
