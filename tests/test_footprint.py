@@ -189,3 +189,8 @@ def test_daily_state_groups_a_bounded_part_in_each_task(spark, long_history):
 def test_the_weekly_profile_groups_a_bounded_part_in_each_task(spark, long_history):
     rows, tasks = rows_and_scan_tasks(weekly_delay_profile(spark, long_history))
     assert tasks >= 4 and [(row.hours_seen, row.max_delay) for row in rows] == [(1, 5)]
+
+
+def test_status_intervals_group_a_bounded_part_in_each_task(spark, long_history):
+    rows, tasks = rows_and_scan_tasks(changes.lane_status_intervals(spark, long_history))
+    assert tasks >= 4 and [(row.snapshots, row.valid_to) for row in rows] == [(1400, None)]
