@@ -13,7 +13,7 @@ from lanewatch.functions.periods import hour_start
 from lanewatch.jobs import job
 from lanewatch.models.features import shrunk_mean, to_minutes, with_model_inputs, with_typical
 from lanewatch.reports.series import along_lane, greatest_delay, identified, pull_hour
-from lanewatch.runtime import checkpoint
+from lanewatch.runtime import checkpoint, tasks_for
 from lanewatch.schemas import LANE
 from lanewatch.sources.tables import read_history
 
@@ -24,7 +24,7 @@ USUAL_PERSISTENCE = 0.8
 MAX_PERSISTENCE = 0.95
 
 
-def _with_surprise(hours: DataFrame) -> DataFrame:
+def _with_surprise(hours: DataFrame, tasks: int) -> DataFrame:
     """Add each lane's ``usual`` log delay at that clock hour, and the ``surprise`` on top of it."""
     lane, same_hour = Window.partitionBy(*LANE), Window.partitionBy(*LANE, "clock_hour")
     excess = F.col("log_delay") - F.col("usual")
@@ -35,6 +35,7 @@ def _with_surprise(hours: DataFrame) -> DataFrame:
 
     return (
         with_typical(hours, known=F.col("log_delay").isNotNull())
+        .repartition(tasks, *LANE)
         .withColumnRenamed("typical", "usual")
         .withColumn("usual", refined(lane, doubt=0.5))
         .withColumn("usual", refined(same_hour, doubt=2))
@@ -97,7 +98,7 @@ def estimate_pending(history: DataFrame, holdout_every: int = 11) -> DataFrame:
         )
     )
     return (
-        _with_estimate(_with_surprise(with_model_inputs(hours)))
+        _with_estimate(_with_surprise(with_model_inputs(hours), tasks_for(history)))
         .where(F.col("kind").isNotNull())
         .select(
             *LANE,

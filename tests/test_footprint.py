@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from lanewatch import runtime
 from lanewatch.models import extra_lane
+from lanewatch.models.imputation import pending_delay_estimate
 from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
 from lanewatch.quality.pulls import tag_usage
@@ -194,3 +195,11 @@ def test_the_weekly_profile_groups_a_bounded_part_in_each_task(spark, long_histo
 def test_status_intervals_group_a_bounded_part_in_each_task(spark, long_history):
     rows, tasks = rows_and_scan_tasks(changes.lane_status_intervals(spark, long_history))
     assert tasks >= 4 and [(row.snapshots, row.valid_to) for row in rows] == [(1400, None)]
+
+
+def test_pending_estimates_get_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2)
+    store(tmp_path, "lane_history", [READING] * 998, HISTORY)
+    pending_delay_estimate(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"hashpartitioning\(port_number.*, (\d+)\)", plan) == ["499"]
