@@ -12,7 +12,7 @@ import base64
 import math
 import os
 from array import array
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -36,7 +36,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_RANK_FILE_BYTES = 64 * 2**20
 
-_REMEMBERED = 2**18
+# Every Python worker has caches of its own, so they are bounded in bytes and not in entries.
+_MEMO_BYTES = 40 * 2**20
+_MEMO_BYTES_PER_ENTRY = 140
+# A prime, so that the pairs spread over all slots. Each takes eight bytes.
+_PAIR_SLOTS = 1_048_573
 _LONGEST_REMEMBERED_PIECE = 64
 
 
@@ -53,17 +57,21 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class _PieceMemo(dict):
-    """The packed ids of recently seen short pieces."""
+    """The packed ids of short pieces. Frequent ones come early, so the newer half makes room."""
 
     def __init__(self, encode) -> None:
         self.encode = encode
+        self.load = 0
 
     def __missing__(self, piece: str) -> bytes:
         packed = array("i", self.encode(piece.encode())).tobytes()
-        if len(self) >= 2 * _REMEMBERED:
-            self.clear()
+        if self.load >= _MEMO_BYTES:
+            while self.load > _MEMO_BYTES // 2:
+                dropped, ids = self.popitem()
+                self.load -= _MEMO_BYTES_PER_ENTRY + len(dropped) + len(ids)
         if len(piece) <= _LONGEST_REMEMBERED_PIECE:
             self[piece] = packed
+            self.load += _MEMO_BYTES_PER_ENTRY + len(piece) + len(packed)
         return packed
 
 
@@ -83,11 +91,18 @@ class Codec:
         by_rank = {rank: token for token, rank in ranks.items()}
         self.spellings = pa.array([*map(by_rank.get, range(max(by_rank) + 1)), None], pa.binary())
         self.split = partial(regex.compile(pattern).findall, concurrent=False)
-        self.compatible = lru_cache(_REMEMBERED)(self._stay_apart)
+        self.numbers = {token: number for number, token in enumerate(self.next_shorter, 1)}
+        self.verdicts = array("q", [0]) * _PAIR_SLOTS
         self.memo = _PieceMemo(self.encode_piece)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == [left, right]
+    def compatible(self, left: str, right: str) -> bool:
+        """Whether two tokens stay apart. A slot has its last pair's number, negated if not."""
+        pair = self.numbers[left] << 32 | self.numbers[right]
+        verdict = self.verdicts[pair % _PAIR_SLOTS]
+        if verdict != pair and verdict != -pair:
+            verdict = pair if self._merged(left + right) == [left, right] else -pair
+            self.verdicts[pair % _PAIR_SLOTS] = verdict
+        return verdict > 0
 
     def _merged(self, short: str) -> list[str]:
         """What merging makes of the bytes of one or two tokens, lowest rank first."""

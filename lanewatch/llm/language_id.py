@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lanewatch.jobs import job
 from lanewatch.llm.arrays import equal_runs, find, offsets, ranges, struct_of
 from lanewatch.llm.corpus import frequency_cut, in_fold, read_documents, with_fields
-from lanewatch.llm.tasks import SLICE_BYTES, per_worker, sizes, sliced_udf, slices
+from lanewatch.llm.tasks import SLICE_BYTES, per_worker, release_memory, sizes, sliced_udf, slices
 from lanewatch.llm.words import end_to_end
 from lanewatch.runtime import written
 
@@ -152,6 +152,7 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
                 yield pa.record_batch(
                     {"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int64), "n": counts}
                 )
+        release_memory()
 
     partial = labelled.mapInArrow(count, "lang string, gram long, n long")
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -31,6 +33,13 @@ def sizes(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would idle on it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to bounded slices of texts or lists."""
 
@@ -38,6 +47,8 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callab
         for values in batches:
             for part in slices(sizes(values)):
                 yield function(values[part])
+            del values
+        release_memory()
 
     return F.arrow_udf(run, returns)
 
@@ -54,6 +65,8 @@ def map_slices(
         for batch in batches:
             for part in slices(sizes(batch["text"]), limit):
                 yield function(batch[part])
+            del batch
+        release_memory()
 
     return rows.mapInArrow(run, returns)
 

@@ -1,4 +1,5 @@
 import base64
+import sys
 
 import pyarrow as pa
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lanewatch.functions.text import WHITE_SPACE
+from lanewatch.llm import byte_bpe
 from lanewatch.llm.byte_bpe import SPLIT_PATTERN, Codec, decode, encode, read_ranks, token_report
 from tests.llm.made_up import ODD_TEXTS, documents, in_id_order, sha256, table
 from tests.support.rows import stored
@@ -94,3 +96,21 @@ def test_report_on_a_sample(spark, samples, by_merging):
         ids = by_merging(doc["text"])
         assert (row["n_tokens"], row["ids_sha256"]) == (len(ids), sha256(",".join(map(str, ids))))
         assert row["decoded_sha256"] == sha256(doc["text"])
+
+
+def test_remembered_pieces_take_bounded_memory():
+    memo, peak = byte_bpe._PieceMemo(list), 0
+    for number in range(400_000):
+        assert len(memo[f"{number:020}"]) == 80
+        if number % 20_000 == 0:
+            peak = max(peak, sum(map(sys.getsizeof, (memo, *memo, *memo.values()))))
+    assert peak < 48 * 2**20
+
+
+def test_crowded_caches_change_no_ids(ranks, by_merging, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 2000)
+    monkeypatch.setattr(byte_bpe, "_PAIR_SLOTS", 7)
+    # Made-up words, long enough to need several tokens each.
+    letters = str.maketrans("01234567", "aeinstré")
+    text = " ".join(f"{number**7:o}".translate(letters) for number in range(900))
+    assert Codec(ranks).encode(pa.array([text] * 2)).to_pylist() == [by_merging(text)] * 2
