@@ -19,7 +19,7 @@ from lanewatch.operators.joins import look_up
 from lanewatch.operators.normalize import local_midnight, repair_midnight, with_clock_columns
 from lanewatch.plans.intake import DAY, pull_day
 from lanewatch.plans.intake import HISTORY as HISTORY_TABLE
-from lanewatch.runtime import cached, tasks_for, written
+from lanewatch.runtime import cached, for_unsorted_write, tasks_for, written
 from lanewatch.schemas import HISTORY, LANE, PULLS, STANDARD, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT_COMPRESSION, current_extract, publish_extract
 from lanewatch.sinks.warehouse import Snapshot, Warehouse, days_in
@@ -111,7 +111,7 @@ def rss_history_backfill(
     with Warehouse(spark, output).transaction() as transaction:
         history = _current(spark, data_dir, transaction)
         if not transaction.has(HISTORY_TABLE):
-            transaction.replace(HISTORY_TABLE, history, by_day=DAY)
+            transaction.replace(HISTORY_TABLE, for_unsorted_write(history), by_day=DAY)
         if transaction.has(BACKFILLED_FILES):
             taken = transaction.read(BACKFILLED_FILES)
             new = files.select("file_id").join(taken, "file_id", "anti")
@@ -150,7 +150,7 @@ def repair_midnight_history(
         if transaction.has(HISTORY_TABLE):
             history = transaction.read(HISTORY_TABLE, days)
         rewritten = repair_midnight(history).drop("repaired")
-        transaction.replace_days(HISTORY_TABLE, rewritten, DAY, days)
+        transaction.replace_days(HISTORY_TABLE, for_unsorted_write(rewritten), DAY, days)
     return fixed.select(*HISTORY.names)
 
 

@@ -28,6 +28,9 @@ SMALL_BYTES_PER_CORE = 4 * 2**20
 SPLIT_BYTES = {"lane_history": 4 * 2**20}
 _FILES_PER_SPLIT = 32
 
+# The most files that a task fills side by side. Each holds its own Parquet buffers.
+MAX_OPEN_FILES = 64
+
 # No result depends on these settings.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -124,6 +127,17 @@ def on_all_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def _copy_of(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, in which they can be changed without harm."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def _handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` as a DataFrame of ``spark``, whose settings then govern its actions."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return spark.range(1).select(*nulls).limit(0).union(rows)
+
+
 def scan(
     spark: SparkSession, table: str, paths: list[str], schema: StructType | None, **options: str
 ) -> DataFrame:
@@ -134,14 +148,23 @@ def scan(
     """
     if table not in SPLIT_BYTES:
         return spark.read.load(paths, "parquet", schema, **options)
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy = _copy_of(spark)
     usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     split = min(usual, SPLIT_BYTES[table])
     copy.conf.set("spark.sql.files.maxPartitionBytes", split)
     copy.conf.set("spark.sql.files.openCostInBytes", split // _FILES_PER_SPLIT)
-    rows = copy.read.load(paths, "parquet", schema, **options)
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
-    return spark.range(1).select(*nulls).limit(0).union(rows)
+    return _handed_to(spark, copy.read.load(paths, "parquet", schema, **options))
+
+
+def for_unsorted_write(rows: DataFrame) -> DataFrame:
+    """``rows``, such that a partitioned write sends each straight to the file of its partition.
+
+    Spark would first sort all rows of a task, which spills on a large row group, since no split can
+    cut one. It now sorts only what a task has left on reaching :data:`MAX_OPEN_FILES` partitions.
+    """
+    copy = _copy_of(rows.sparkSession)
+    copy.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+    return _handed_to(copy, rows)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -203,3 +203,27 @@ def test_pending_estimates_get_more_tasks_for_more_rows(spark, tmp_path, monkeyp
     pending_delay_estimate(spark, str(tmp_path)).explain()
     plan = capsys.readouterr().out
     assert re.findall(r"hashpartitioning\(port_number.*, (\d+)\)", plan) == ["499"]
+
+
+def plans_of_writes(spark, folder):
+    """The plans of the latest writes below ``folder``, oldest first."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(20)
+    plans = (latest.apply(n).physicalPlanDescription() for n in range(latest.size()))
+    return [plan for plan in plans if f"Arguments: file:{folder}" in plan]
+
+
+@pytest.mark.parametrize("job", [history.rss_history_backfill, history.repair_midnight_history])
+def test_the_history_is_filed_by_day_without_a_sort(spark, tmp_path, warehouse, monkeypatch, job):
+    monkeypatch.setattr(runtime, "MAX_OPEN_FILES", 2, raising=False)
+    times = [READING["snapshot_ts"] + timedelta(days=n % 5, seconds=n) for n in range(20)]
+    store(tmp_path, "lane_history", [READING | {"snapshot_ts": time} for time in times], HISTORY)
+    store(tmp_path, "rss_archive", [], TEXT_FILES)
+    settings = spark.conf.getAll
+    job(spark, str(tmp_path), warehouse.root)
+    assert "Sort" not in plans_of_writes(spark, f"{warehouse.root}/lane_history/")[0]
+    assert spark.conf.getAll == settings
+    assert_same_rows(
+        warehouse.read("lane_history").select("snapshot_ts", "snapshot_date"),
+        [{"snapshot_ts": time, "snapshot_date": time.date()} for time in times],
+    )
