@@ -11,7 +11,8 @@ from lanewatch.functions.periods import hour_in, hour_start, utc_day, weekday_in
 from lanewatch.functions.text import empty_to_null, fold, strip
 from lanewatch.jobs import job
 from lanewatch.operators.lookups import PORT_KEY, attach_port_ids
-from lanewatch.reports.series import hourly_delays, identified, with_delay
+from lanewatch.reports.series import hourly_delays, identified, pull_hour, with_delay
+from lanewatch.runtime import tasks_for
 from lanewatch.schemas import LANE
 from lanewatch.sources.tables import read_history, read_ports
 
@@ -22,11 +23,16 @@ ROLLUP_LEVELS = ("crossing", "port", "border", "all")
 
 
 def weekly_profile(history: DataFrame, region: str = MOUNTAIN) -> DataFrame:
-    """Each lane's mean and greatest hourly delay by weekday and hour in ``region``."""
-    start = hour_start("hour")
-    when = [weekday_in(start, region).alias("weekday"), hour_in(start, region).alias("hour_mdt")]
+    """Each lane's mean and greatest hourly delay by weekday and hour in ``region``.
+
+    One shuffle, with more tasks for more rows, serves both groupings. It spreads a busy lane over
+    the hours of the week.
+    """
+    start = hour_start(pull_hour())
+    when = {"weekday": weekday_in(start, region), "hour_mdt": hour_in(start, region)}
+    spread = history.withColumns(when).repartition(tasks_for(history), *LANE, *when)
     return (
-        hourly_delays(history)
+        hourly_delays(spread, *when)
         .groupBy(*LANE, *when)
         .agg(
             F.count("*").alias("hours_seen"),

@@ -49,12 +49,15 @@ def greatest_delay() -> Column:
     return F.max(non_negative("delay_minutes")).alias("delay")
 
 
-def hourly_delays(history: DataFrame) -> DataFrame:
-    """Each lane's greatest ``delay`` in every ``hour`` in which it has one."""
+def hourly_delays(history: DataFrame, *hour_labels: str) -> DataFrame:
+    """Each lane's greatest ``delay`` in every ``hour`` in which it has one.
+
+    ``hour_labels`` name columns to keep that follow from the hour, such as its weekday.
+    """
     return (
         identified(history)
         .where(F.col("delay_minutes").isNotNull())
-        .groupBy(*LANE, pull_hour())
+        .groupBy(*LANE, pull_hour(), *hour_labels)
         .agg(greatest_delay())
         .where(F.col("delay").isNotNull())
     )

@@ -227,3 +227,23 @@ def test_the_history_is_filed_by_day_without_a_sort(spark, tmp_path, warehouse,
         warehouse.read("lane_history").select("snapshot_ts", "snapshot_date"),
         [{"snapshot_ts": time, "snapshot_date": time.date()} for time in times],
     )
+
+
+def partitions_of_shuffles(report, capsys):
+    """The number of partitions of each shuffle, from the last shuffle to the first."""
+    report.explain()
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)]
+
+
+def test_the_weekly_profile_gets_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2)
+    # Mountain clocks showed one o'clock twice that night.
+    delays = {"07:10": "5", "07:40": "30", "08:10": "10", "08:40": "N/A"}
+    rows = [
+        READING | {"snapshot_ts": utc(f"2024-11-03 {time}"), "delay_minutes": delay}
+        for time, delay in delays.items()
+    ]
+    store(tmp_path, "lane_history", rows * 130, HISTORY)
+    profile = weekly_delay_profile(spark, str(tmp_path))
+    assert partitions_of_shuffles(profile, capsys) == [260]
+    assert profile.collect() == [("007", "passenger", "standard", 7, 1, 2, 20.0, 30)]
