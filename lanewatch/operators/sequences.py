@@ -20,14 +20,25 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Column) -> DataFrame:
+def runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    block: Column,
+    tasks: int | None = None,
+) -> DataFrame:
     """Condense each key's rows into maximal runs of equal ``value``, null equal to null.
 
     ``order`` must be unique within a key, and ``block``, such as its day, must never decrease along
     it. A run has the keys, the value, ``run_start``, ``run_end`` (the start of the next run, null
-    for the last) and ``run_length`` in rows.
+    for the last) and ``run_length`` in rows. The sorting is shared among so many ``tasks``, or
+    among as many as the session chooses.
     """
 
+    def spread(part: DataFrame, by: str) -> DataFrame:
+        return part.repartition(tasks, *keys, by) if tasks else part
+
     def continues(window: WindowSpec) -> Column:
         same_value = F.lag(value).over(window).eqNullSafe(F.col(value))
         return same_value & (F.row_number().over(window) > 1)
@@ -36,6 +47,7 @@ def runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Co
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = (
         rows.select(*keys, order, value, block.alias("_block"))
+        .transform(spread, "_block")
         .withColumns(
             {
                 "_row": F.row_number().over(in_block),
@@ -59,6 +71,7 @@ def runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Co
     so_far = seam.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         pieces.withColumn("_inner_block", F.when(is_inner, F.col("_block")))
+        .transform(spread, "_inner_block")
         .withColumns(
             {
                 "_end": F.coalesce("_end", F.lead(order).over(seam)),

@@ -14,6 +14,7 @@ from lanewatch.functions.text import empty_to_null, fold, has_text, strip, strip
 from lanewatch.jobs import job
 from lanewatch.operators.sequences import runs, with_previous
 from lanewatch.reports.series import identified
+from lanewatch.runtime import tasks_for
 from lanewatch.schemas import COUNT_COLUMNS, LANE, RECORD_ID, RECORD_ORDER, SLOTS
 from lanewatch.sources.tables import read_history, read_port_records
 
@@ -50,7 +51,8 @@ def status_intervals(history: DataFrame) -> DataFrame:
         .groupBy("snapshot_ts", *LANE)
         .agg(F.max(strip("operational_status")).alias("operational_status"))
     )
-    return runs(statuses, LANE, "snapshot_ts", "operational_status", utc_day("snapshot_ts")).select(
+    day, tasks = utc_day("snapshot_ts"), tasks_for(history)
+    return runs(statuses, LANE, "snapshot_ts", "operational_status", day, tasks).select(
         *LANE,
         F.col("run_start").alias("valid_from"),
         F.col("run_end").alias("valid_to"),
@@ -68,8 +70,9 @@ def posted_notices(history: DataFrame) -> DataFrame:
         .groupBy("port_number", "snapshot_ts")
         .agg(F.max(empty_to_null(fold("construction_notice"))).alias("notice"))
     )
+    day, tasks = utc_day("snapshot_ts"), tasks_for(history)
     return (
-        runs(notices, ["port_number"], "snapshot_ts", "notice", utc_day("snapshot_ts"))
+        runs(notices, ["port_number"], "snapshot_ts", "notice", day, tasks)
         .where(F.col("notice").isNotNull())
         .select(
             "port_number",

@@ -247,3 +247,18 @@ def test_the_weekly_profile_gets_more_tasks_for_more_rows(spark, tmp_path, monke
     profile = weekly_delay_profile(spark, str(tmp_path))
     assert partitions_of_shuffles(profile, capsys) == [260]
     assert profile.collect() == [("007", "passenger", "standard", 7, 1, 2, 20.0, 30)]
+
+
+@pytest.mark.parametrize("job", [changes.lane_status_intervals, changes.notice_periods])
+def test_periods_get_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, capsys, job):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2)
+    rows = [
+        READING
+        | {"snapshot_ts": READING["snapshot_ts"] + timedelta(hours=hour)}
+        | dict.fromkeys(["operational_status", "construction_notice"], text)
+        for hour, text in enumerate(["open"] * 100 + ["closed"] * 3 + ["open"] * 417)
+    ]
+    store(tmp_path, "lane_history", rows, HISTORY)
+    periods = job(spark, str(tmp_path))
+    assert partitions_of_shuffles(periods, capsys)[:2] == [260, 260]
+    assert sorted(row.snapshots for row in periods.collect()) == [3, 100, 417]
