@@ -19,6 +19,9 @@ from lanewatch.sinks.warehouse import Warehouse
 from lanewatch.sources.tables import is_plain_folder, read_folder
 from lanewatch.streaming.runner import BATCH_BYTES, batched_reader, start, stream_table
 
+# The bytes of XML after which Spark ends a batch for a Python worker. No document is ever cut.
+WORKER_BATCH_BYTES = 4 * 2**20
+
 
 def stream_pulls(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The pulls as they land, be it as Parquet files or as one XML file each."""
@@ -27,13 +30,22 @@ def stream_pulls(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BY
     return stream_table(spark, data_dir, "feed_pulls", PULLS, batch_bytes)
 
 
+def _ready_to_parse(batch: DataFrame) -> DataFrame:
+    """A micro-batch that reaches all cores, and each Python worker in small portions.
+
+    A stream runs in its own copy of the session, so the caller's settings stay as they are.
+    """
+    batch.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", WORKER_BATCH_BYTES)
+    return on_all_cores(batch)
+
+
 def start_history_load(
     pulls: DataFrame, warehouse: Warehouse, every: str | None = None, parse_midnight: bool = False
 ) -> StreamingQuery:
     """Append each accepted pull to history once, however late, and quarantine the others."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_history(on_all_cores(batch), warehouse, parse_midnight=parse_midnight)
+        load_history(_ready_to_parse(batch), warehouse, parse_midnight=parse_midnight)
 
     return start(pulls, warehouse, "history", load, every)
 
@@ -47,7 +59,7 @@ def start_refresh(
     """
 
     def run(batch: DataFrame, _: int) -> None:
-        replace(refresh, skip_stale=True).run(on_all_cores(batch))
+        replace(refresh, skip_stale=True).run(_ready_to_parse(batch))
 
     return start(pulls, refresh.warehouse, "refresh", run, every)
 

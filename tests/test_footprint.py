@@ -20,12 +20,14 @@ from lanewatch.models import extra_lane
 from lanewatch.models.imputation import pending_delay_estimate
 from lanewatch.plans import history
 from lanewatch.plans.intake import pull_day
+from lanewatch.plans.refresh import FeedRefresh
 from lanewatch.quality.pulls import tag_usage
 from lanewatch.reports import changes
 from lanewatch.reports.distributions import weekly_delay_profile
 from lanewatch.schemas import HISTORY, OBSERVATION_COLUMNS, PULLS, TEXT_FILES
 from lanewatch.sinks.csv_export import EXTRACT, current_extract, publish_extract
 from lanewatch.sources import feed
+from lanewatch.streaming import feed as streams
 from lanewatch.streaming.feed import stream_pulls
 from tests.support.rows import assert_same_rows, frame, session_settings, store, utc
 
@@ -229,6 +231,29 @@ def test_the_history_is_filed_by_day_without_a_sort(spark, tmp_path, warehouse,
     )
 
 
+@pytest.mark.parametrize("start", ["start_refresh", "start_history_load"])
+def test_a_stream_sends_its_workers_small_batches(spark, tmp_path, warehouse, monkeypatch, start):
+    @F.arrow_udf("long")
+    def bytes_in_batch(payloads: pa.Array) -> pa.Array:
+        return pa.array([payloads.nbytes] * len(payloads))
+
+    def measure(pulls):
+        sizes.extend(row[0] for row in pulls.select(bytes_in_batch("payload")).collect())
+
+    # The payloads are 20 MB of made-up filler, in a file that one task reads.
+    pull = {"snapshot_ts": utc("2025-03-09"), "payload": "x" * 100_000}
+    sizes, folder, settings = [], tmp_path / "feed_pulls.parquet", spark.conf.getAll
+    folder.mkdir()
+    store(folder, "landed", [pull | {"pull_id": n} for n in range(200)], PULLS)
+    monkeypatch.setattr(runtime, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(FeedRefresh, "run", lambda _, pulls: measure(pulls))
+    monkeypatch.setattr(streams, "load_history", lambda pulls, *_, **__: measure(pulls))
+    target = FeedRefresh(warehouse, None, None, None) if start == "start_refresh" else warehouse
+    getattr(streams, start)(stream_pulls(spark, str(tmp_path)), target).awaitTermination()
+    assert len(sizes) == 200 and max(sizes) < 5_000_000
+    assert spark.conf.getAll == settings
+
+
 def partitions_of_shuffles(report, capsys):
     """The number of partitions of each shuffle, from the last shuffle to the first."""
     report.explain()
